@@ -4,6 +4,8 @@ Row-level amounts are doubles rounded with halves to even. Totals and means are
 whole cents, so they don't depend on how Spark partitions the rows or orders the additions.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,3 +74,9 @@ def percentage(part: Column, whole: Column, halves_to_even: bool = False) -> Col
 def share(condition: Column | str) -> Column:
     """Aggregate: the fraction of non-null conditions that are true."""
     return F.avg(as_column(condition).cast("int"))
+
+
+def log_size(value: Column | str) -> Column:
+    """The logarithm of one plus a size or duration; null unless it is finite and not negative."""
+    value = as_column(value)
+    return F.when((value >= 0) & (value < math.inf), F.log1p(value))

@@ -1,5 +1,7 @@
 """Zoneless times. No expression here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def days(count: int) -> Column:
     return hours(24 * count)
 
 
+def is_before(time: Column | str, day: date) -> Column:
+    """Whether `time` lies before the start of `day`."""
+    return as_column(time) < F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def is_on_time(delivered: Column | str, estimated: Column | str) -> Column:
     """Whether delivery came at or before the estimate; false if either time is missing."""
     return F.coalesce(as_column(delivered) <= as_column(estimated), F.lit(False))

@@ -1 +1 @@
-"""Statistical and predictive models."""
+"""Statistical and predictive models of delivery, satisfaction, demand and customers."""

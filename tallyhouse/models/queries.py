@@ -1 +1,116 @@
-"""Each model."""
+"""Each model fitted and applied on the raw tables of a data folder.
+
+Predictive models learn from purchases before `cutoff` and are judged on the later ones.
+"""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.models import (
+    categories,
+    complaints,
+    delivery,
+    forecast,
+    recommendations,
+    retention,
+    satisfaction,
+    segments,
+)
+from tallyhouse.plans.inputs import catalog_in, facts_in, summary_in, table_in
+from tallyhouse.reports.customers import customer_measures
+from tallyhouse.sources import tables
+from tallyhouse.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+CUTOFF = date(2018, 7, 1)
+
+_GOODS = (tables.ORDER_ITEMS, tables.PRODUCTS, tables.SELLERS)
+
+
+def _tables_in(spark: SparkSession, data_dir: str, *wanted: Table) -> list[DataFrame]:
+    return [table_in(spark, data_dir, table) for table in wanted]
+
+
+def _durations_in(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    goods = _tables_in(spark, data_dir, *_GOODS)
+    return delivery.expected_durations(summary_in(spark, data_dir), *goods, cutoff)
+
+
+def _purchases_in(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    items = table_in(spark, data_dir, tables.ORDER_ITEMS)
+    return recommendations.purchases_before(summary_in(spark, data_dir), items, cutoff)
+
+
+def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """The chance, as known at purchase, that each order arrives after its promised date."""
+    predictions = delivery.predict_lateness(_durations_in(spark, data_dir, cutoff))
+    log.info("lateness on orders from %s: %s", cutoff, delivery.lateness_quality(predictions))
+    return predictions
+
+
+def delivery_days_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Each order's likely delivery time, and a promise that nine in ten will keep."""
+    predictions = delivery.predict_delivery_days(_durations_in(spark, data_dir, cutoff))
+    log.info("days on orders from %s: %s", cutoff, delivery.delivery_days_quality(predictions))
+    return predictions
+
+
+def late_review_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars that a late delivery costs in each state, with a 95% confidence interval."""
+    return satisfaction.late_review_gap(summary_in(spark, data_dir))
+
+
+def review_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate effects of lateness, waiting, freight share and order size on the score."""
+    return satisfaction.score_regression(summary_in(spark, data_dir))
+
+
+def seller_review_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers' review scores with the effect of the products they sell taken out."""
+    sources = _tables_in(spark, data_dir, tables.ORDER_ITEMS, tables.REVIEWS)
+    return satisfaction.seller_effects(*sources)
+
+
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, months: int = 5
+) -> DataFrame:
+    """Each category's monthly revenue forecast into the November peak, beside what happened."""
+    return forecast.forecast_revenue(facts_in(spark, data_dir), cutoff, months)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Ten new products for each customer, learned from purchases alone."""
+    purchases = _purchases_in(spark, data_dir, cutoff)
+    return recommendations.recommend(purchases, recommendations.taste_groups(purchases))
+
+
+def category_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Ten new products for each customer, from the catalog categories that they buy from."""
+    groups = recommendations.category_groups(catalog_in(spark, data_dir))
+    return recommendations.recommend(_purchases_in(spark, data_dir, cutoff), groups)
+
+
+def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted category for every product, to fill gaps and to spot misfiled products."""
+    wanted = (tables.PRODUCTS, tables.CATEGORY_TRANSLATION, tables.ORDER_ITEMS)
+    return categories.impute_categories(*_tables_in(spark, data_dir, *wanted))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five segments of customers by recency, frequency and spend."""
+    return segments.segment_customers(customer_measures(summary_in(spark, data_dir)))
+
+
+def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring themes of poor reviews, and their weight per category and month."""
+    sources = _tables_in(spark, data_dir, tables.REVIEWS, tables.ORDERS, tables.ORDER_ITEMS)
+    return complaints.complaint_themes(*sources, catalog_in(spark, data_dir))
+
+
+def late_delivery_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The future revenue that late first deliveries cost in each state."""
+    goods = _tables_in(spark, data_dir, *_GOODS)
+    return retention.revenue_lost_to_lateness(summary_in(spark, data_dir), *goods)

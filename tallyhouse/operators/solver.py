@@ -1,68 +1,86 @@
-"""Solve a large sparse linear system whose unknowns and coefficients stay in DataFrames.
+"""Solve a large linear system whose unknowns are tied together by belonging to common pools.
 
-This is the conjugate gradient method with diagonal scaling, in the form of Chronopoulos and Gear
-(1989), which needs one matrix product and one aggregation per step. Only three numbers per step
-leave the cluster.
+The pools are baskets that hold products, or products that sellers share. The matrix of all pairs
+within a pool is never built: values flow into their pools and back.
+
+The method is conjugate gradients with diagonal scaling, in the form of Chronopoulos and Gear
+(1989), in which a step is a single Spark query. Only three numbers per step leave the cluster.
 """
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import attach
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_FIXED = ("own", "diagonal", "tolerance")
+_MOVING = ("value", "residual", "direction", "image")
+
 
-def solve(
-    equations: DataFrame,
-    coupling: Callable[[DataFrame], DataFrame],
-    tolerance: float,
-    max_steps: int = 500,
-) -> DataFrame:
-    """The `value` of each `node` for which `own * value + coupling(values) = target`.
+def solve_pooled(equations: DataFrame, links: DataFrame, max_steps: int = 500) -> DataFrame:
+    """Add to `equations` the `value` of each `node` for which `own * value - inflow = target`.
 
-    `equations` has one row per node with `own`, `target` and `diagonal`, the whole matrix's
-    entry for the node. `coupling` maps (node, value) rows to (node, term) rows, which are added
-    up per node. The matrix must be symmetric and positive definite. On return, no equation is
-    off by more than `tolerance`.
+    `links` has one row per `node` and `pool` with a `weight`. A pool holds the weighted sum of
+    its nodes' values, and a node's inflow is the weighted sum of its pools. `own` must be large
+    enough to make the system positive definite. On return, no equation is off by more than its
+    `tolerance`.
     """
-    zeros = [F.lit(0.0).alias(name) for name in ("value", "direction", "image")]
-    state = equations.select("node", "own", "diagonal", F.col("target").alias("residual"), *zeros)
-    residual = F.col("residual")
-    probe = residual / F.col("diagonal")
-    probe_image = F.col("own") * probe + F.col("term")
-    step_size = previous_energy = None
+    # Every step shuffles the ids, so they are replaced by numbers.
+    equations = materialize(equations.withColumn("id", F.monotonically_increasing_id()))
+    pools = links.select("pool").distinct().withColumn("pool_id", F.monotonically_increasing_id())
+    links = links.join(materialize(pools), "pool").join(equations.select("node", "id"), "node")
+    links = materialize(links.select("id", "pool_id", "weight"))
+
+    echoes = links.groupBy("id").agg(F.sum(F.col("weight") ** 2).alias("echo"))
+    state = equations.join(echoes, "id", "left").selectExpr(
+        "id",
+        "own",
+        "own - zeroifnull(echo) AS diagonal",
+        "tolerance",
+        "target AS residual",
+        *(f"0D AS {name}" for name in ("value", "direction", "image")),
+    )
+    probe = F.col("residual") / F.col("diagonal")
+    probe_image = F.col("own") * probe - F.zeroifnull("inflow")
+    totals = [F.sum(name).alias(name) for name in (*_FIXED, *_MOVING, "inflow")]
+    measures = [
+        F.sum(F.col("residual") * probe).alias("energy"),
+        F.sum(probe_image * probe).alias("curvature"),
+        F.count_if(F.abs("residual") > F.col("tolerance")).alias("unsolved"),
+    ]
 
+    step_size = last_energy = None
     for step in range(max_steps):
-        terms = coupling(state.select("node", probe.alias("value")))
-        state = materialize(_add_up(state.unionByName(terms, allowMissingColumns=True)))
-        energy, curvature, worst = state.agg(
-            F.sum(residual * probe), F.sum(probe_image * probe), F.max(F.abs(residual))
-        ).first()
-        if worst is None or worst <= tolerance:
+        inflows = _through_pools(state.select("id", probe.alias("probe")), links)
+        state = state.unionByName(inflows, allowMissingColumns=True).groupBy("id").agg(*totals)
+        observation = Observation()
+        state = materialize(state.observe(observation, *measures))
+        energy, curvature, unsolved = observation.get.values()
+        if not unsolved:
             log.info("solved in %d steps", step)
-            return state.select("node", "value")
+            return equations.join(state.select("id", "value"), "id").drop("id")
 
-        momentum = energy / previous_energy if step else 0.0
+        momentum = energy / last_energy if step else 0.0
         step_size = energy / (curvature - momentum * energy / step_size if step else curvature)
-        previous_energy = energy
+        last_energy = energy
         direction = probe + momentum * F.col("direction")
         image = probe_image + momentum * F.col("image")
-        state = state.select(
-            "node",
-            "own",
-            "diagonal",
-            (residual - step_size * image).alias("residual"),
-            (F.col("value") + step_size * direction).alias("value"),
-            direction.alias("direction"),
-            image.alias("image"),
+        state = state.withColumns(
+            {
+                "value": F.col("value") + step_size * direction,
+                "residual": F.col("residual") - step_size * image,
+                "direction": direction,
+                "image": image,
+                "inflow": F.lit(0.0),
+            }
         )
-    raise ArithmeticError(f"no solution within {tolerance} after {max_steps} steps")
+    raise ArithmeticError(f"{unsolved} equations are still unsolved after {max_steps} steps")
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != "node"]
-    return rows.groupBy("node").agg(*sums)
+def _through_pools(probes: DataFrame, links: DataFrame) -> DataFrame:
+    pooled = links.join(probes, "id").groupBy("pool_id").agg(F.expr("sum(weight * probe) AS held"))
+    return attach(links, pooled, "pool_id", how="inner").selectExpr("id", "weight * held AS inflow")

@@ -16,7 +16,7 @@ from tallyhouse.operators.baskets import (
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.facts import categorised
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.solver import solve
+from tallyhouse.operators.solver import solve_pooled
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.literals import small_frame
 
@@ -55,23 +55,18 @@ def anchor_products(
     `relative_error` of its constant term, then no score is off by more than that fraction.
     """
     sized = with_basket_size(basket_members(items))
-    members = sized.select("order_id", F.col("product_id").alias("node"), "size")
-    weight = F.sum(F.col("size") - 1).cast("double")
-    equations = members.groupBy("node").agg(
-        weight.alias("diagonal"),
-        # A basket also returns a product's own share to it, which this term takes out again.
+    node = F.col("product_id").alias("node")
+    weight = F.sum(F.col("size") - 1)
+    equations = sized.groupBy(node).agg(
+        weight.alias("total_weight"),
+        # A basket also returns a product's own share to it, which the second term makes up for.
         (weight + damping * F.count("*")).alias("own"),
         F.lit(1 - damping).alias("target"),
+        F.lit(relative_error * (1 - damping)).alias("tolerance"),
     )
-
-    def through_baskets(shares: DataFrame) -> DataFrame:
-        pooled = members.join(shares, "node").groupBy("order_id")
-        pooled = pooled.agg((-damping * F.sum("value")).alias("term"))
-        return attach(members, pooled, "order_id", how="inner").select("node", "term")
-
-    shares = solve(equations, through_baskets, tolerance=relative_error * (1 - damping))
-    scores = shares.join(equations, "node").select(
-        F.col("node").alias("product_id"), (F.col("value") * F.col("diagonal")).alias("score")
+    links = sized.select(node, F.col("order_id").alias("pool"), F.lit(damping**0.5).alias("weight"))
+    scores = solve_pooled(equations, links).select(
+        F.col("node").alias("product_id"), (F.col("value") * F.col("total_weight")).alias("score")
     )
     return partner_counts(sized).join(scores, "product_id")
 
