@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import marker_to_null
 from tallyhouse.operators.cleaning import UNKNOWN_CATEGORY, clean_orders, has_poor_score
+from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rollups import smallest_listed
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.literals import small_frame
@@ -38,9 +39,9 @@ def complaint_themes(
     """
     theme = ["theme", "theme_words"]
     per_order = materialize(classify_complaints(reviews).groupBy("order_id", *theme).count())
-    months = clean_orders(orders.join(per_order, "order_id", "semi"))
+    months = clean_orders(attach(orders, per_order, "order_id", how="semi"))
     categories = (
-        items.join(per_order, "order_id", "semi")
+        attach(items, per_order, "order_id", how="semi")
         .join(catalog, "product_id")
         .groupBy("order_id")
         .agg(F.collect_set("category_en").alias("categories"))

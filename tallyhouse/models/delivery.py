@@ -2,16 +2,20 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import share
 from tallyhouse.functions.times import days_between, is_before
-from tallyhouse.models.features import ORDER_NUMBERS, fit_encoder, fit_ridge, order_features
+from tallyhouse.models.features import (
+    ORDER_NUMBERS,
+    fit_encoder,
+    fit_lateness,
+    fit_ridge,
+    order_features,
+)
 from tallyhouse.scratch import materialize
 
 # With fewer orders than this of either outcome, the late share is predicted for every order.
@@ -94,12 +98,11 @@ def predict_lateness(durations: DataFrame) -> DataFrame:
 
     later = durations.where(~F.col("is_training"))
     if min(late, total - late) < _FEWEST_EXAMPLES:
-        chance = F.lit((late + 1) / (total + 2))
+        later = later.withColumn("late_probability", F.lit((late + 1) / (total + 2)))
     else:
-        labelled = with_features(training).withColumn("label", F.col("is_late").cast("double"))
-        later = LogisticRegression().fit(labelled).transform(with_features(later))
-        chance = vector_to_array("probability")[1]
-    return later.select("order_id", "is_late", F.round(chance, _DECIMALS).alias("late_probability"))
+        later = fit_lateness(with_features(training), total).transform(with_features(later))
+    chance = F.round("late_probability", _DECIMALS).alias("late_probability")
+    return later.select("order_id", "is_late", chance)
 
 
 def delivery_days_quality(predictions: DataFrame) -> dict[str, float | None]:

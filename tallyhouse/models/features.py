@@ -4,7 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +107,15 @@ def fit_ridge(training: DataFrame, label: str, rows: int) -> LinearRegressionMod
         labelCol=label, solver="normal", regParam=PRIOR_ORDERS / rows, standardization=False
     )
     return regression.fit(training)
+
+
+def fit_lateness(training: DataFrame, rows: int) -> GeneralizedLinearRegressionModel:
+    """A logistic regression of `is_late` on `features`, which adds `late_probability`.
+
+    Reweighted least squares needs a handful of passes over the data, where gradient methods
+    need dozens.
+    """
+    regression = GeneralizedLinearRegression(
+        family="binomial", predictionCol="late_probability", regParam=PRIOR_ORDERS / rows, tol=1e-4
+    )
+    return regression.fit(training.withColumn("label", F.col("is_late").cast("double")))

@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_cents
@@ -68,14 +68,14 @@ def project_total(history: dict[int, int], start: int, months: int) -> list[floa
     return np.maximum(np.polyval(line, future - start) * season[future % 12], 0).tolist()
 
 
-def _in_peak():
+def _in_peak() -> Column:
     return (F.col("month") % 12 + 1).isin(*PEAK_MONTHS)
 
 
 def _category_shares(past: DataFrame) -> DataFrame:
     """Each category's share of revenue outside the peak, and inside it as far as it is known."""
 
-    def share_where(condition):
+    def share_where(condition: Column) -> Column:
         own = F.zeroifnull(F.sum(F.when(condition, F.col("cents"))))
         return F.try_divide(own, F.sum(own).over(Window.partitionBy()))
 

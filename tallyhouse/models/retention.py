@@ -1,7 +1,5 @@
 """Estimate the future revenue that late deliveries cost."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from tallyhouse.functions.numbers import log_size
 from tallyhouse.functions.times import days
 from tallyhouse.models.features import (
     ORDER_NUMBERS,
-    PRIOR_ORDERS,
     fit_encoder,
+    fit_lateness,
     fit_ridge,
     order_features,
 )
@@ -55,20 +53,19 @@ def revenue_lost_to_lateness(
     if not 0 < late < total:
         return small_frame(summary.sparkSession, [], _SCHEMA)
 
-    described = order_features(firsts.withColumn("is_training", F.lit(True)), items, products, sellers)
-    described = materialize(described.withColumns(numbers))
+    firsts = firsts.withColumn("is_training", F.lit(True))
+    described = materialize(order_features(firsts, items, products, sellers).withColumns(numbers))
     encoded = fit_encoder(described, [*ORDER_NUMBERS, *numbers]).transform(described)
-    encoded = encoded.withColumn("label", F.col("is_late").cast("double"))
+    encoded = materialize(encoded.select("customer_state", "is_late", "spend", "features"))
     spending = fit_ridge(encoded.where(~F.col("is_late")), "spend", total - late)
-    lateness = LogisticRegression(regParam=PRIOR_ORDERS / late, tol=1e-4).fit(encoded)
+    lateness = fit_lateness(encoded, late)
 
-    expected = spending.transform(encoded).withColumnRenamed("prediction", "expected")
-    odds = F.exp(vector_to_array("rawPrediction")[1])
-    customers = lateness.transform(expected).select(
+    odds = F.col("late_probability") / (1 - F.col("late_probability"))
+    customers = lateness.transform(spending.transform(encoded)).select(
         F.col("customer_state").alias("state"),
         "is_late",
         "spend",
-        (F.col("spend") - F.col("expected")).alias("surprise"),
+        (F.col("spend") - F.col("prediction")).alias("surprise"),
         F.when(F.col("is_late"), 1.0).otherwise(odds).alias("weight"),
     )
     return _pooled_across_states(_state_estimates(customers))

@@ -4,12 +4,12 @@ The pools are baskets that hold products, or products that sellers share. The ma
 within a pool is never built: values flow into their pools and back.
 
 The method is conjugate gradients with diagonal scaling, in the form of Chronopoulos and Gear
-(1989), in which a step is a single Spark query. Only three numbers per step leave the cluster.
+(1989), which stores its vectors once per step. Only three numbers per step leave the cluster.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
@@ -57,9 +57,8 @@ def solve_pooled(equations: DataFrame, links: DataFrame, max_steps: int = 500) -
     for step in range(max_steps):
         inflows = _through_pools(state.select("id", probe.alias("probe")), links)
         state = state.unionByName(inflows, allowMissingColumns=True).groupBy("id").agg(*totals)
-        observation = Observation()
-        state = materialize(state.observe(observation, *measures))
-        energy, curvature, unsolved = observation.get.values()
+        state = materialize(state)
+        energy, curvature, unsolved = state.agg(*measures).first()
         if not unsolved:
             log.info("solved in %d steps", step)
             return equations.join(state.select("id", "value"), "id").drop("id")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_each
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.rates import CURRENCY_PAIR, newest_rate
+from tallyhouse.scratch import materialize
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_files import FILE_POSITION, read_export
 from tallyhouse.sources.literals import small_frame
-from tallyhouse.sources.review_drops import parse_drops, read_drops
+from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS, parse_drops, read_drops
 from tallyhouse.sources.tables import EXCHANGE_RATES, RAW_TABLES, REVIEWS, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -85,13 +87,11 @@ def load_review_drops(warehouse: Warehouse, folder: str) -> None:
 
     Records with more fields than their header go to `MALFORMED_REVIEWS` instead.
     """
-    records = parse_drops(read_drops(warehouse.spark, folder)).persist()
+    with temporary_settings(warehouse.spark, SMALL_FILE_SETTINGS):
+        records = materialize(parse_drops(read_drops(warehouse.spark, folder)))
     malformed = F.col("has_extra_fields")
-    try:
-        for table, belongs in ((REVIEW_RECORDS, ~malformed), (MALFORMED_REVIEWS, malformed)):
-            warehouse.replace(table, records.where(belongs).select(table.columns))
-    finally:
-        records.unpersist()
+    for table, belongs in ((REVIEW_RECORDS, ~malformed), (MALFORMED_REVIEWS, malformed)):
+        warehouse.replace(table, records.where(belongs).select(table.columns))
 
 
 def store_rate(warehouse: Warehouse, rate: float) -> None:

@@ -13,6 +13,9 @@ from tallyhouse.functions.text import marker_to_null, parse_decimal
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.tables import REVIEWS
 
+# Spark otherwise reckons 4 MB for opening a file, and starts a task for every 32 tiny ones.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def write_drops(review_files: DataFrame, folder: str) -> None:
     """Write each row's `content` to `<folder>/<file_id>.csv`, from the executors.
