@@ -48,8 +48,9 @@ def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 32) -> D
     merely share a taste.
     """
     products = purchases.select("product_id", F.hash("product_id").alias("id")).distinct()
+    one_group = products.select("product_id", F.lit(0).alias("group"))
     if purchases.isEmpty():
-        return products.select("product_id", F.lit(0).alias("group"))
+        return one_group
     ratings = purchases.select(
         F.hash("customer_id").alias("user"),
         F.hash("product_id").alias("item"),
@@ -62,6 +63,9 @@ def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 32) -> D
     tastes = factorisation.fit(ratings).itemFactors
     vectors = tastes.select("id", array_to_vector("features").alias("taste"))
     directions = materialize(Normalizer(inputCol="taste", outputCol="features").transform(vectors))
+    groups = directions.select("features").distinct().limit(groups).count()
+    if groups < 2:
+        return one_group
     grouped = KMeans(k=groups, predictionCol="group", seed=0).fit(directions).transform(directions)
     return products.join(grouped, "id").select("product_id", "group")
 

@@ -29,8 +29,12 @@ def segment_customers(customers: DataFrame, segments: int = 5, restarts: int = 3
     features = array_to_vector("point")
     points = materialize(placed.groupBy("point").count().withColumn("features", features))
 
+    # With a seeding step per centre, even points at very different distances all get found.
+    clusters = min(segments, points.count())
+    settings = {"k": clusters, "initSteps": clusters, "maxIter": 100, "tol": 0.005}
+
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", maxIter=100, tol=0.005, seed=seed).fit(points)
+        return KMeans(weightCol="count", seed=seed, **settings).fit(points)
 
     def shortcoming(model: KMeansModel) -> tuple[int, float]:
         return -len(model.clusterCenters()), model.summary.trainingCost

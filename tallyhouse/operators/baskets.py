@@ -6,7 +6,7 @@ in its other baskets, and what the held ones add is settled by lookups. The larg
 held back by all its products, so it is never paired up.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
@@ -37,31 +37,43 @@ def shared_baskets(members: DataFrame, at_least: int, wide: int = WIDE_BASKET) -
     """
     if at_least < 1:
         raise ValueError("at_least must be at least 1")
-    popular = members.groupBy("product_id").agg(F.count("*").alias("orders"))
-    popular = popular.where(F.col("orders") >= at_least)
-    sized = with_basket_size(attach(members, popular, "product_id", how="inner"))
-
-    seekers = _with_held(sized, at_least - 1, wide)
-    seekers = seekers.where(~F.array_contains("held", F.col("order_id")))
-    met = (
-        _meet(seekers, sized.withColumnRenamed("orders", "partner_orders"))
-        .where(F.col("product_id") < F.col("partner"))
-        .groupBy("product_id", "partner", "orders", "partner_orders", "held")
-        .count()
-    )
+    sized = _of_popular_products(members, at_least)
+    met = _meet(_searching(_with_held(sized, at_least - 1, wide)), _as_partners(sized))
     return (
-        _with_times_held(met, sized, wide)
-        .select(
-            F.col("product_id").alias("product_a"),
-            F.col("partner").alias("product_b"),
-            (F.col("count") + F.col("times_held")).alias("pair_orders"),
-            F.col("orders").alias("orders_a"),
-            F.col("partner_orders").alias("orders_b"),
-        )
-        .where(F.col("pair_orders") >= at_least)
+        _count_shared(met.where(F.col("product_id") < F.col("partner")), sized, wide)
+        .where(F.col("shared") >= at_least)
+        .select("product_id", "partner", "shared", "orders", "partner_orders")
+        .toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
     )
 
 
+def strong_links(
+    members: DataFrame, at_least: int, min_pct: int, most_held: int = 4, wide: int = WIDE_BASKET
+) -> DataFrame:
+    """Enough (product_id, partner) links to connect all products that are strongly linked.
+
+    Two products are if they share `at_least` baskets, and `min_pct` per cent of either's. Those
+    that owe this to held baskets alone are all linked to each other, and a star stands for that.
+    """
+
+    def suffices(shared: Column, orders: Column) -> Column:
+        return (shared >= at_least) & (shared * 100 >= orders * min_pct)
+
+    sized = materialize(_with_held(_of_popular_products(members, at_least), most_held, wide))
+    partners = _as_partners(sized).withColumn("partner_holds", F.size("held") > 0).drop("held")
+    # A partner that holds nothing back finds every pair itself, so one direction is enough.
+    is_needed = (F.col("product_id") < F.col("partner")) | F.col("partner_holds")
+    met = _count_shared(_meet(_searching(sized), partners).where(is_needed), sized, wide)
+    found = met.where(suffices(F.col("shared"), F.greatest("orders", "partner_orders")))
+
+    holders = sized.where(F.get("held", 0) == F.col("order_id"))
+    cliques = holders.withColumn("baskets", F.explode(_subsets("held")))
+    cliques = cliques.where(suffices(F.size("baskets"), F.col("orders")))
+    centres = cliques.groupBy("baskets").agg(F.min("product_id").alias("partner"))
+    stars = attach(cliques, centres, "baskets", how="inner")
+    return found.select("product_id", "partner").union(stars.select("product_id", "partner"))
+
+
 def partner_counts(sized: DataFrame, most_held: int = 8, wide: int = WIDE_BASKET) -> DataFrame:
     """For each product of `with_basket_size`, how many others share a basket with it.
 
@@ -81,7 +93,7 @@ def partner_counts(sized: DataFrame, most_held: int = 8, wide: int = WIDE_BASKET
 
     per_basket = newcomers(held_visits.drop("product_id").distinct(), "basket")
     from_held = attach(held_visits, per_basket, "basket", "held", how="inner")
-    from_others = newcomers(visits.where(place == 0), "product_id")
+    from_others = newcomers(_searching(visits), "product_id")
     return (
         from_held.select("product_id", "count")
         .union(from_others.select("product_id", "count"))
@@ -90,6 +102,35 @@ def partner_counts(sized: DataFrame, most_held: int = 8, wide: int = WIDE_BASKET
     )
 
 
+def _of_popular_products(members: DataFrame, at_least: int) -> DataFrame:
+    """`with_basket_size` for products in `at_least` baskets, with that number as `orders`."""
+    popular = members.groupBy("product_id").agg(F.count("*").alias("orders"))
+    popular = popular.where(F.col("orders") >= at_least)
+    return with_basket_size(attach(members, popular, "product_id", how="inner"))
+
+
+def _searching(members: DataFrame) -> DataFrame:
+    return members.where(~F.array_contains("held", F.col("order_id")))
+
+
+def _as_partners(members: DataFrame) -> DataFrame:
+    return members.withColumnRenamed("orders", "partner_orders")
+
+
+def _count_shared(met: DataFrame, sized: DataFrame, wide: int) -> DataFrame:
+    """One row per pair that has met, with the number of all its `shared` baskets."""
+    pairs = met.groupBy("product_id", "partner", "orders", "partner_orders", "held").count()
+    shared = F.col("count") + F.col("times_held")
+    return _with_times_held(pairs, sized, wide).withColumn("shared", shared)
+
+
+def _subsets(ids: str) -> Column:
+    def with_and_without(subsets: Column, extra: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.array_append(subset, extra)))
+
+    return F.aggregate(ids, F.array(F.array()).cast("array<array<string>>"), with_and_without)
+
+
 def _with_held(sized: DataFrame, count: int, wide: int) -> DataFrame:
     """Add `held`: the product's `count` largest wide baskets, largest first."""
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")

@@ -40,7 +40,7 @@ class FactInputs:
         """Inputs for a batch of orders, with the large tables cut down before any roll-up."""
 
         def matching(table: DataFrame, key: str) -> DataFrame:
-            return join_matching_nulls(table, orders.select(key), key, "semi")
+            return join_matching_nulls(table, orders.select(key).distinct(), key, "semi")
 
         return replace(
             self,

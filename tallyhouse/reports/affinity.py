@@ -11,6 +11,7 @@ from tallyhouse.operators.baskets import (
     basket_members,
     partner_counts,
     shared_baskets,
+    strong_links,
     with_basket_size,
 )
 from tallyhouse.operators.components import connected_components
@@ -37,10 +38,8 @@ def product_families(items: DataFrame, min_orders: int = 2, min_pct: int = 5) ->
     A link needs `min_orders` shared orders that make `min_pct` per cent of either product's, so
     a best seller doesn't tie the whole catalog together.
     """
-    pairs = shared_baskets(materialize(basket_members(items)), min_orders)
-    links = pairs.where(F.col("pair_orders") * 100 >= F.greatest("orders_a", "orders_b") * min_pct)
-    families = connected_components(links.select("product_a", "product_b"))
-    families = families.toDF("product_id", "family_id")
+    links = strong_links(materialize(basket_members(items)), min_orders, min_pct)
+    families = connected_components(links).toDF("product_id", "family_id")
     sizes = families.groupBy("family_id").agg(F.count("*").alias("family_size"))
     return attach(families, sizes, "family_id").select("product_id", "family_id", "family_size")
 

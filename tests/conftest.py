@@ -1,5 +1,7 @@
 """Fixtures shared by the tests."""
 
+import os
+
 import pytest
 
 from tallyhouse.session import temporary_settings
@@ -42,3 +44,15 @@ def messy_shop(tmp_path_factory):
 def empty_shop(tmp_path_factory):
     """A data folder in which every table is empty."""
     return write_tables(tmp_path_factory.mktemp("empty_shop"), {})
+
+
+def pytest_configure(config):
+    config.addinivalue_line("markers", "thorough: runs only if THOROUGH_TESTS is set")
+
+
+def pytest_collection_modifyitems(config, items):
+    """Leave out the repeats of every query on further data sets, unless they are asked for."""
+    if not os.environ.get("THOROUGH_TESTS"):
+        left_out = [item for item in items if item.get_closest_marker("thorough")]
+        config.hook.pytest_deselected(items=left_out)
+        items[:] = [item for item in items if item not in left_out]

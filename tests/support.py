@@ -6,10 +6,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.definitions import with_dependencies
 from tallyhouse.session import build_session
 from tallyhouse.sources import tables
 from tallyhouse.sources.literals import small_frame
@@ -98,6 +100,12 @@ def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(folder: str, statement: str) -> pd.DataFrame:
+    """What DuckDB gives for a statement, which may use the library's definitions."""
+    with open_duckdb(folder) as connection:
+        return connection.sql(with_dependencies(statement)).df()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows equally often, in any order. Doubles may differ in their last few bits."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
