@@ -17,7 +17,7 @@ from tallyhouse.operators.cleaning import (
     clean_products,
     has_delivered_status,
 )
-from tallyhouse.operators.joins import attach, join_matching_nulls
+from tallyhouse.operators.joins import attach, fits_broadcast, join_matching_nulls
 from tallyhouse.operators.rates import with_usd
 from tallyhouse.operators.rollups import payment_rollup, review_rollup
 from tallyhouse.sources.tables import FACTS
@@ -37,10 +37,15 @@ class FactInputs:
     rate: float
 
     def for_orders(self, orders: DataFrame) -> "FactInputs":
-        """Inputs for a batch of orders, with the large tables cut down before any roll-up."""
+        """Inputs for a materialized batch of orders, with the large tables cut down to it.
+
+        For a small batch, that takes one scan of each table and no shuffle.
+        """
+        is_small = fits_broadcast(orders.select("order_id", "customer_id"))
 
         def matching(table: DataFrame, key: str) -> DataFrame:
-            return join_matching_nulls(table, orders.select(key).distinct(), key, "semi")
+            keys = F.broadcast(orders.select(key)) if is_small else orders.select(key).distinct()
+            return join_matching_nulls(table, keys, key, "semi")
 
         return replace(
             self,

@@ -11,6 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# What a broadcast hash table needs for an entry, besides the key's own bytes.
+_ENTRY_BYTES = 64
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
     """Join on `key`, with null equal to null. The result keeps the left side's key."""
@@ -32,6 +36,16 @@ def attach(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") ->
     )
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether stored keys stay within `BROADCAST_LIMIT_BYTES`.
+
+    Spark doesn't know a checkpoint's size. Left to itself it shuffles the large side of a join
+    before it notices that the other is small.
+    """
+    entry = F.octet_length(F.concat_ws("", *keys.columns)) + _ENTRY_BYTES
+    return keys.agg(F.zeroifnull(F.sum(entry))).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -13,8 +13,13 @@ from tallyhouse.functions.text import marker_to_null, parse_decimal
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.tables import REVIEWS
 
-# Spark otherwise reckons 4 MB for opening a file, and starts a task for every 32 tiny ones.
-SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+# Session settings for reading very many tiny files. By default Spark starts a task for listing
+# each single file, and one for reading every 32.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    "spark.sql.files.openCostInBytes": "128k",
+}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_drops(review_files: DataFrame, folder: str) -> None:
@@ -41,9 +46,9 @@ def write_drops(review_files: DataFrame, folder: str) -> None:
 def read_drops(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per CSV file in the folder: `file_id`, from its name, and `content`."""
     reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder, wholetext=True, pathGlobFilter="*.csv")
+    files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, pathGlobFilter="*.csv")
     file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
-    return files.select(file_id.alias("file_id"), F.col("value").alias("content"))
+    return files.select(file_id.alias("file_id"), F.col("content").cast("string"))
 
 
 def parse_drops(files: DataFrame) -> DataFrame:

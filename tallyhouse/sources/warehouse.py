@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.scratch import materialize, new_folder
+from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.scratch import new_folder
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.literals import small_frame
 from tallyhouse.sources.tables import Table
@@ -65,13 +66,13 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._overwrite(table, rows, "static")
+        self._overwrite(table, _clustered(table, rows), "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall and leave the others alone.
 
         Spark stages the new files and swaps them in after the last task has succeeded, so
-        `rows` may read the table itself.
+        `rows` may read the table itself. They are written as they come, without a shuffle.
         """
         if not table.partition_by:
             raise ValueError(f"table {table.name} has no partitions")
@@ -81,7 +82,8 @@ class Warehouse:
         """Add a micro-batch to a table partitioned by batch; adding it again changes nothing."""
         if BATCH_ID not in table.partition_by:
             raise ValueError(f"table {table.name} is not partitioned by {BATCH_ID}")
-        self.replace_partitions(table, rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
+        rows = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        self.replace_partitions(table, _clustered(table, rows))
 
     def merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], changed: DataFrame | None = None
@@ -89,23 +91,30 @@ class Warehouse:
         """Put `rows` in place of the stored rows with their keys, rewriting few partitions.
 
         `changed` lists the keys to replace, by default those of `rows`; a listed key without
-        new rows disappears. Keys must not be null. Merging the same rows again changes nothing.
+        new rows disappears. Keys must not be null. Both frames are read several times, so they
+        should be materialized. Merging the same rows again changes nothing.
         """
+        keys = (rows if changed is None else changed).select(*key)
+        rows = rows.select(table.columns)
         if not self.has(table):
-            self.replace(table, rows.select(table.columns))
+            self.replace(table, rows)
             return
-        key = list(key)
-        rows = materialize(rows.select(table.columns))
-        keys = (rows if changed is None else changed).select(key)
         stored = self.read(table)
+        is_small = fits_broadcast(keys)
+        keys = F.broadcast(keys) if is_small else keys
 
         touched = _touched_partitions(table, stored, rows, keys).collect()
         if not touched:
             return
-        in_touched = _partition_label(table).isin([partition.label for partition in touched])
-        merged = stored.where(in_touched).join(keys, key, "anti").unionByName(rows)
         if emptied := [partition for partition in touched if not partition.has_rows]:
-            merged = merged.unionByName(self._tombstones(table, emptied), allowMissingColumns=True)
+            rows = rows.unionByName(self._tombstones(table, emptied), allowMissingColumns=True)
+        in_touched = _partition_label(table).isin([partition.label for partition in touched])
+        kept = stored.where(in_touched).join(keys, keys.columns, "anti")
+        if is_small:
+            # Without a shuffle, the kept rows are still grouped by partition.
+            merged = _clustered(table, rows).unionByName(kept, allowMissingColumns=True)
+        else:
+            merged = _clustered(table, rows.unionByName(kept, allowMissingColumns=True))
         self.replace_partitions(table, merged)
         log.info("%s: rewrote %d partitions", table.name, len(touched))
 
@@ -115,14 +124,16 @@ class Warehouse:
         return small_frame(self.spark, values, schema).withColumn(TOMBSTONE, F.lit(True))
 
     def _overwrite(self, table: Table, rows: DataFrame, partition_mode: str) -> None:
-        if table.partition_by:
-            # Rebalancing gives few, well-sized files and splits a hot partition over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
 
 
-def _partition_label(table: Table):
+def _clustered(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows into few, well-sized files, splitting a hot partition over many tasks."""
+    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+
+
+def _partition_label(table: Table) -> Column:
     return F.concat_ws("/", *table.partition_by)
 
 

@@ -72,8 +72,7 @@ def append_facts(
     """Enrich arriving orders from the static `inputs` and append them to `LIVE_FACTS`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        facts = build_facts(inputs.for_orders(materialize(batch)))
-        warehouse.append_batch(LIVE_FACTS, facts, batch_id)
+        warehouse.append_batch(LIVE_FACTS, build_facts(inputs.for_orders(batch)), batch_id)
 
     return [maintain(orders, warehouse, LIVE_FACTS, "append", store)]
 
@@ -94,8 +93,8 @@ def track_monthly_revenue(
         warehouse.replace(LIVE_MONTHLY_REVENUE, report)
 
     def store(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch.select(ORDERS.columns))
-        entries = _order_revenue(inputs.for_orders(changed))
+        changed = batch.select(ORDERS.columns)
+        entries = materialize(_order_revenue(inputs.for_orders(changed)))
         warehouse.merge(ORDER_REVENUE, entries, ["order_id"], changed)
         publish()
 
@@ -147,7 +146,6 @@ def track_overdue(updates: DataFrame, warehouse: Warehouse) -> list[DataStreamWr
     is_closed = F.coalesce(F.col("order_status").isin(*CLOSED_STATUSES), F.lit(False))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
         warehouse.append_batch(FEED_CLOCK, batch.agg(F.max("changed_at").alias("clock")), batch_id)
         changed = batch.where(F.isnotnull("order_id"))
         still_open = (

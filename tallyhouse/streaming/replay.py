@@ -11,12 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.operators.batches import split_in_order
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.review_drops import read_drops, write_drops
+from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS, read_drops, write_drops
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import catch_up, read_feed
+from tallyhouse.streaming.runner import SHUFFLE_PARTITIONS, catch_up, read_feed
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
 
 
@@ -58,13 +57,15 @@ def replay(
     target = Warehouse.scratch(spark)
     folders = [f"{target.root}/landing/{feed.table.name}" for feed in feeds]
     cut_up = [split_in_order(source.read(feed.table), feed.arrival, batches) for feed in feeds]
-    with temporary_settings(spark, {_SHUFFLE_PARTITIONS: str(_state_partitions(source, feeds))}):
-        for landing in zip_longest(*cut_up):
-            for feed, batch, folder in zip(feeds, landing, folders, strict=True):
-                if batch is not None:
-                    feed.land(batch, folder)
-            streams = [feed.stream(spark, at) for feed, at in zip(feeds, folders, strict=True)]
-            catch_up(spark, job(*streams, target))
+    settings = {SHUFFLE_PARTITIONS: str(_state_partitions(source, feeds)), **SMALL_FILE_SETTINGS}
+    for landing in zip_longest(*cut_up):
+        for feed, batch, folder in zip(feeds, landing, folders, strict=True):
+            if batch is not None:
+                feed.land(batch, folder)
+        streams = [feed.stream(spark, folder) for feed, folder in zip(feeds, folders, strict=True)]
+        writers = job(*streams, target)
+        with temporary_settings(spark, settings):
+            catch_up(spark, writers)
     return target
 
 
@@ -72,4 +73,4 @@ def _state_partitions(source: Warehouse, feeds: Sequence[Feed]) -> int:
     """Spark never merges small state partitions, so a small replay asks for fewer of them."""
     size = sum(filesystem.size(source.spark, source.path(feed.table)) for feed in feeds)
     wanted = max(2, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
-    return min(wanted, int(source.spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return min(wanted, int(source.spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -57,7 +57,7 @@ def alert_on_poor_reviews(
     reviews: DataFrame,
     warehouse: Warehouse,
     within_days: int = 14,
-    lanes: int = 8,
+    lanes: int = 4,
 ) -> list[DataStreamWriter]:
     """Append to `SUPPORT_ALERTS` each poor review that follows a late delivery, only once.
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.scratch import materialize
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -16,9 +17,13 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job's output waits for a watermark, so a batch without input would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BATCH_SETTING_NAMES = ("spark.sql.adaptive.enabled", SHUFFLE_PARTITIONS)
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -39,8 +44,19 @@ def maintain(
     mode: str,
     store_batch: Callable[[DataFrame, int], None],
 ) -> DataStreamWriter:
-    """Keep a table current through `store_batch`, which must bear seeing a batch twice."""
-    return _writer(rows, warehouse, table).outputMode(mode).foreachBatch(store_batch)
+    """Keep a table current through `store_batch`, which must bear seeing a batch twice.
+
+    It gets each batch materialized. Spark turns adaptive execution off inside a stateful stream,
+    so the settings for batch work are brought back while it runs.
+    """
+    batch_settings = {name: warehouse.spark.conf.get(name) for name in _BATCH_SETTING_NAMES}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        with temporary_settings(batch.sparkSession, batch_settings):
+            store_batch(batch, batch_id)
+
+    return _writer(rows, warehouse, table).outputMode(mode).foreachBatch(store)
 
 
 def upsert_to(rows: DataFrame, warehouse: Warehouse, table: Table, key: str) -> DataStreamWriter:

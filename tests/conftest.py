@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from tallyhouse.operators import joins
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.warehouse import Warehouse
 from tests import samples
@@ -28,6 +29,13 @@ def many_slices(spark):
         yield
 
 
+@pytest.fixture(params=["small batch", "large batch"])
+def either_batch_size(request, monkeypatch):
+    """Run once with a batch's keys broadcast, and once as if they were too many for that."""
+    if request.param == "large batch":
+        monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def small_shop(tmp_path_factory):
     """A data folder with five orders whose results were worked out by hand."""

@@ -33,7 +33,7 @@ def data_files(warehouse, table, partition):
     return sorted(Path(warehouse.path(table), partition).rglob("*.parquet"))
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse, either_batch_size):
     warehouse.replace(STOCK, stock(spark, ("a", 1, 1), ("b", 1, 2), ("b", 2, 2), (None, 1, 2)))
     untouched = data_files(warehouse, STOCK, "month=1")
     for _ in range(2):
