@@ -2,11 +2,12 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.operators.rates import FALLBACK_RATE
 from tallyhouse.plans import incremental
 from tallyhouse.plans.etl import run_etl
 from tallyhouse.plans.inputs import fact_inputs
@@ -14,7 +15,6 @@ from tallyhouse.plans.reporting import refresh_dashboard
 from tallyhouse.session import build_session
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import BadExportError
-from tallyhouse.sources.literals import small_frame
 from tallyhouse.sources.warehouse import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries that can be run by name.")
 
-    def command(name: str, run, *positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for positional in positionals:
@@ -51,12 +51,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     etl = command("etl", _etl, "csv_dir", "warehouse")
-    etl.add_argument("--rate-pages", help="Parquet of fetched converter pages")
+    rate = etl.add_mutually_exclusive_group()
+    rate.add_argument("--rate", type=float, default=FALLBACK_RATE, help="dollars per real")
+    rate.add_argument("--rate-pages", help="Parquet of converter pages; the newest sets the rate")
     etl.add_argument("--run-id", help="give a stopped run's id again to skip its finished stages")
     etl.add_argument("--export", nargs=2, action="append", default=[], metavar=("TABLE", "FILE"))
     command("dashboard", _dashboard, "warehouse")
     command("apply-updates", _apply_updates, "warehouse", "updates")
-    command("merge-reviews", _merge_reviews, "warehouse", "review_files")
+    command("apply-reviews", _apply_reviews, "warehouse", "review_files")
     command("restate", _restate, "warehouse", "rate_pages").add_argument("year", type=int)
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -65,17 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _read(spark: SparkSession, path: str, table: tables.Table):
+def _read(spark: SparkSession, path: str, table: tables.Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load CSV exports, rebuild the fact table and export it."""
-    pages = small_frame(spark, [], tables.RATE_PAGES.schema)
+    rate = options.rate
     if options.rate_pages:
-        pages = _read(spark, options.rate_pages, tables.RATE_PAGES)
+        rate = _read(spark, options.rate_pages, tables.RATE_PAGES)
     folders = options.csv_dir, options.warehouse
-    run_etl(spark, *folders, pages, export_names=dict(options.export), run_id=options.run_id)
+    run_etl(spark, *folders, rate, export_names=dict(options.export), run_id=options.run_id)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,12 +94,11 @@ def _apply_updates(spark: SparkSession, options: argparse.Namespace) -> None:
     incremental.refresh_facts(warehouse, fact_inputs(warehouse), updates)
 
 
-def _merge_reviews(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a Parquet batch of review files into the current reviews."""
+def _apply_reviews(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply a Parquet batch of review files to the stored fact table's scores."""
     warehouse = Warehouse(spark, options.warehouse)
-    if not warehouse.has(incremental.CURRENT_REVIEWS):
-        incremental.seed_reviews(warehouse, warehouse.read_or_empty(tables.REVIEWS))
-    incremental.upsert_reviews(warehouse, _read(spark, options.review_files, tables.REVIEW_FILES))
+    files = _read(spark, options.review_files, tables.REVIEW_FILES)
+    incremental.refresh_scores(warehouse, warehouse.read_or_empty(tables.REVIEWS), files)
 
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -100,8 +100,9 @@ def _lexicon(complaints: DataFrame, theme_counts: range) -> list[tuple]:
     vocabulary = list(counter.vocabulary)
     if not vocabulary:
         return []
+    flagged = counter.transform(complaints)
     # Scaled to length 1, a long comment adds no more to the graph than it has words.
-    scaled = Normalizer(inputCol="flags", outputCol="vector").transform(counter.transform(complaints))
+    scaled = Normalizer(inputCol="flags", outputCol="vector").transform(flagged)
     matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled.select("vector")))
     graph = matrix.computeGramianMatrix().toArray()
 

@@ -49,7 +49,8 @@ def order_features(
     records = parcels.groupBy("seller_id").agg(
         F.sum("handling").alias("all_handling"), F.count("handling").alias("all_orders")
     )
-    records = records.join(smallest_listed(sellers, "seller_id", "seller_state"), "seller_id", "left")
+    states = smallest_listed(sellers, "seller_id", "seller_state")
+    records = records.join(states, "seller_id", "left")
     other_orders = F.col("all_orders") - F.isnotnull("handling").cast("int")
     other_handling = F.col("all_handling") - F.zeroifnull("handling")
     slowness = (other_handling - other_orders * F.col("usual")) / (other_orders + PRIOR_ORDERS)

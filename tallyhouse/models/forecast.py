@@ -6,10 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import sum_cents
 from tallyhouse.functions.times import month_index, month_of_index
 from tallyhouse.operators.facts import categorised, delivered
-from tallyhouse.reports.revenue import PEAK_MONTHS
+from tallyhouse.reports.revenue import PEAK_MONTHS, revenue_cents
 from tallyhouse.scratch import materialize
 
 # A category must have sold about this many units in the peak for its own peak to count half.
@@ -31,7 +30,7 @@ def forecast_revenue(facts: DataFrame, first_month: date, months: int) -> DataFr
             F.col("category_en").alias("category"),
             month_index("order_purchase_timestamp").alias("month"),
         )
-        .agg(F.zeroifnull(sum_cents("item_revenue_usd")).alias("cents"), F.count("*").alias("units"))
+        .agg(revenue_cents(), F.count("*").alias("units"))
     )
     past = totals.where(F.col("month") < start)
     history = dict(past.groupBy("month").agg(F.sum("cents")).collect())

@@ -87,7 +87,9 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = C
     return recommendations.recommend(purchases, recommendations.taste_groups(purchases))
 
 
-def category_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def category_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Ten new products for each customer, from the catalog categories that they buy from."""
     groups = recommendations.category_groups(catalog_in(spark, data_dir))
     return recommendations.recommend(_purchases_in(spark, data_dir, cutoff), groups)

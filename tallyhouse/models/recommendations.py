@@ -73,24 +73,8 @@ def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 32) -> D
 def recommend(
     purchases: DataFrame, groups: DataFrame, count: int = 10, obvious: int = 10
 ) -> DataFrame:
-    """Each customer's `count` best products, leaving out their own and the `obvious` best sellers."""
-    popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    by_buyers = [F.desc("buyers"), "product_id"]
-    candidates = popularity.join(popularity.orderBy(by_buyers).limit(obvious), "product_id", "anti")
-    in_groups = candidates.join(groups, "product_id").select(
-        *candidates.columns, F.concat(F.lit("group "), "group").alias("shelf")
-    )
-    stock = in_groups.union(candidates.withColumn("shelf", F.lit(_WHOLE_CATALOG)))
-    ranked = running_sums(stock.withColumn("one", F.lit(1)), ["shelf"], by_buyers, ["one", "buyers"])
-    shelves = materialize(
-        ranked.select(
-            "shelf",
-            "product_id",
-            F.col("running_one").alias("place"),
-            (F.col("buyers") / F.col("total_buyers")).alias("appeal"),
-        )
-    )
-
+    """Each customer's `count` best products, apart from their own and the `obvious` leaders."""
+    shelves = materialize(_shelves(purchases, groups, obvious))
     # Going as much deeper into a shelf as they own of it, customers find enough new products.
     visits = _visits(purchases, shelves).withColumn("depth", F.col("owned") + count)
     sections = F.explode(F.sequence(F.lit(0), _section(F.col("depth"))))
@@ -110,6 +94,24 @@ def recommend(
     )
 
 
+def _shelves(purchases: DataFrame, groups: DataFrame, obvious: int) -> DataFrame:
+    """Each candidate's `place` on its shelves, and as `appeal` its share of their purchases."""
+    popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    by_buyers = [F.desc("buyers"), "product_id"]
+    candidates = popularity.join(popularity.orderBy(by_buyers).limit(obvious), "product_id", "anti")
+    in_groups = candidates.join(groups, "product_id").select(
+        *candidates.columns, F.concat(F.lit("group "), "group").alias("shelf")
+    )
+    stock = in_groups.union(candidates.withColumn("shelf", F.lit(_WHOLE_CATALOG)))
+    stock = stock.withColumn("products", F.lit(1))
+    return running_sums(stock, ["shelf"], by_buyers, ["products", "buyers"]).select(
+        "shelf",
+        "product_id",
+        F.col("running_products").alias("place"),
+        (F.col("buyers") / F.col("total_buyers")).alias("appeal"),
+    )
+
+
 def _visits(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
     """How many products each customer owns of each shelf; everybody visits the whole catalog."""
     owned = purchases.join(shelves, "product_id").select("customer_id", "shelf", "product_id")

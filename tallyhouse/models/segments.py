@@ -41,7 +41,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, restarts: int = 3
 
     model = min(run_each(customers.sparkSession, fit, range(restarts)), key=shortcoming)
     clustered = model.transform(placed.withColumn("features", features))
-    spends = clustered.groupBy("prediction").agg(F.avg("spend_brl").alias("spend")).collect()
-    by_spend = [row.prediction for row in sorted(spends, key=lambda row: (row.spend, row.prediction))]
+    spends = clustered.groupBy("prediction").avg("spend_brl").collect()
+    by_spend = [cluster for cluster, _ in sorted(spends, key=lambda row: (row[1], row[0]))]
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
     return clustered.select(*customers.columns, segment.alias("segment"))

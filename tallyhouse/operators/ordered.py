@@ -98,9 +98,9 @@ def _accumulate(
     sliced = ordered_slices(rows, by, order)
     all_slices = Window.partitionBy(GROUP)
     earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    spanning = boundary_rows(sliced) if by else sliced
     corrections = (
-        boundary_rows(sliced)
-        .groupBy(GROUP, SLICE)
+        spanning.groupBy(GROUP, SLICE)
         .agg(*(aggregate(name).alias(name) for name in columns))
         .select(
             GROUP,

@@ -1,12 +1,14 @@
 """The exchange rate from Brazilian reais to US dollars."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.markup import after_span_start, leading_number, span_text
 from tallyhouse.functions.numbers import nan_to_null, to_usd
+from tallyhouse.functions.times import is_before
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +47,9 @@ def usable_rate() -> Column:
 
 
 def newest_rate(pages: DataFrame) -> float:
-    """The rate on the newest page, the only one that is parsed. Older pages never stand in."""
-    newest = pages.orderBy(page_recency().desc()).limit(1)
-    page = extract_rates(newest).first()
+    """The rate on the newest page, the only one that is read. Older pages never stand in."""
+    newest_id = pages.agg(F.max_by("page_id", page_recency())).first()[0]
+    page = extract_rates(pages.where(F.col("page_id") == F.lit(newest_id))).first()
     if page is None or page.is_fallback:
         log.warning("no rate on the newest page; using the fallback %.2f", FALLBACK_RATE)
         return FALLBACK_RATE
@@ -56,7 +58,8 @@ def newest_rate(pages: DataFrame) -> float:
 
 def closing_rate(pages: DataFrame, year: int) -> float | None:
     """The last usable rate fetched in `year`, if there is one."""
-    rates = extract_rates(pages.where(F.year("fetched_at") == year))
+    too_early, in_time = (is_before("fetched_at", date(year + ahead, 1, 1)) for ahead in (0, 1))
+    rates = extract_rates(pages.where(~too_early & in_time))
     usable_recency = F.when(usable_rate().isNotNull(), page_recency())
     return rates.agg(F.max_by("rate", usable_recency)).first()[0]
 

@@ -94,13 +94,9 @@ def load_review_drops(warehouse: Warehouse, folder: str) -> None:
         warehouse.replace(table, records.where(belongs).select(table.columns))
 
 
-def store_rate(warehouse: Warehouse, rate: float) -> None:
-    """Replace the rate table with the one rate from reais to dollars."""
+def refresh_rate(warehouse: Warehouse, source: DataFrame | float) -> None:
+    """Replace the rate table with a given rate, or with that on the newest of fetched pages."""
+    rate = newest_rate(source) if isinstance(source, DataFrame) else float(source)
     row = small_frame(warehouse.spark, [(CURRENCY_PAIR, rate)], EXCHANGE_RATES.schema)
     warehouse.replace(EXCHANGE_RATES, row)
     log.info("stored the rate %s = %s", CURRENCY_PAIR, rate)
-
-
-def refresh_rate(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Replace the rate table with the rate on the newest fetched page."""
-    store_rate(warehouse, newest_rate(pages))

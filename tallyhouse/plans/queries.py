@@ -92,6 +92,14 @@ def master_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.FACTS)
 
 
+def master_review_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table, then bring its scores up to date with late and edited reviews."""
+    warehouse = _with_stored_facts(spark, data_dir)
+    reviews = table_in(spark, data_dir, tables.REVIEWS)
+    incremental.refresh_scores(warehouse, reviews, table_in(spark, data_dir, tables.REVIEW_FILES))
+    return warehouse.read(tables.FACTS)
+
+
 def year_rate_backfill(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """Store the fact table, restate one year at its closing rate and total every month."""
     warehouse = _with_stored_facts(spark, data_dir)

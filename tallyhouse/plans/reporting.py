@@ -35,7 +35,7 @@ def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The reports as one long table of (report, label, measure, value), for charting tools."""
 
     def cells(name: str, report: DataFrame) -> DataFrame:
-        label = next((F.col(column) for column in report.columns if column in _LABELS), F.lit("all"))
+        label = next((F.col(label) for label in _LABELS if label in report.columns), F.lit("all"))
         measures = [column for column in report.columns if column not in _LABELS + _SORT_KEYS]
         wide = report.select(
             F.lit(name).alias("report"),

@@ -86,7 +86,7 @@ def frequent_category_sets(
     needed = max(min_orders, math.ceil(Fraction(str(min_share)) * total), 1)
     if needed > total:
         return small_frame(items.sparkSession, [], _CATEGORY_SET_SCHEMA)
-    # The miner rounds its share up to whole baskets; aiming half a basket low makes that exact.
+    # The miner takes the ceiling of share times baskets; aiming half a basket low makes it exact.
     model = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets)
     return model.freqItemsets.select(
         F.array_join(F.sort_array("items"), " | ").alias("categories"),

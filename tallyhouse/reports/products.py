@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import share, sum_cents
+from tallyhouse.functions.numbers import share
 from tallyhouse.operators.facts import categorised, delivered
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.reports.dashboard import revenue_usd
+from tallyhouse.reports.revenue import revenue_cents
 
 # Lower ends of the weight bands, in grams.
 WEIGHT_BANDS = (0, 500, 1000, 2000, 5000, 10000)
@@ -18,7 +19,7 @@ def product_pareto(facts: DataFrame, core_pct: int = 80) -> DataFrame:
         delivered(facts)
         .where(F.isnotnull("product_id"))
         .groupBy("product_id")
-        .agg(F.zeroifnull(sum_cents("item_revenue_usd")).alias("cents"), F.lit(1).alias("products"))
+        .agg(revenue_cents(), F.lit(1).alias("products"))
     )
     ranked = running_sums(products, [], [F.desc("cents"), "product_id"], ["cents", "products"])
     ahead = (F.col("running_cents") - F.col("cents")).cast("decimal(30, 0)")

@@ -18,7 +18,8 @@ PEAK_MONTHS = (11, 12)
 BASELINE_WEEKS = 4
 
 
-def _revenue_cents() -> Column:
+def revenue_cents() -> Column:
+    """Aggregate: revenue in dollar cents, 0 without values."""
     return F.zeroifnull(sum_cents("item_revenue_usd")).alias("cents")
 
 
@@ -41,7 +42,7 @@ def revenue_growth(facts: DataFrame) -> DataFrame:
             F.col("customer_state").alias("state"),
             month_index("order_purchase_timestamp").alias("month"),
         )
-        .agg(_revenue_cents())
+        .agg(revenue_cents())
     )
     history = Window.partitionBy("state").orderBy("month")
     this_year = Window.partitionBy("state", F.floor(F.col("month") / 12)).orderBy("month")
@@ -58,7 +59,7 @@ def revenue_growth(facts: DataFrame) -> DataFrame:
 def _daily_category_cents(facts: DataFrame) -> DataFrame:
     day = F.to_date("order_purchase_timestamp").alias("order_date")
     category = F.col("category_en").alias("category")
-    return delivered(facts).groupBy(category, day).agg(_revenue_cents())
+    return delivered(facts).groupBy(category, day).agg(revenue_cents())
 
 
 def daily_revenue_rolling(facts: DataFrame) -> DataFrame:
@@ -84,13 +85,14 @@ def revenue_peak_days(facts: DataFrame, top_n: int = 20) -> DataFrame:
     calendar is needed. The last steps see one row per day.
     """
     is_own_day = F.col("weeks") == 0
+    handed_on = F.when(is_own_day, 0).otherwise(F.col("cents"))
     per_category = (
         _daily_category_cents(facts)
         .withColumn("weeks", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))))
         .groupBy("category", F.date_add("order_date", 7 * F.col("weeks")).alias("order_date"))
         .agg(
             F.sum(F.when(is_own_day, F.col("cents"))).alias("cents"),
-            (F.sum(F.when(is_own_day, 0).otherwise(F.col("cents"))) / BASELINE_WEEKS).alias("usual"),
+            (F.sum(handed_on) / BASELINE_WEEKS).alias("usual"),
         )
     )
     excess = F.col("cents") - F.col("usual")

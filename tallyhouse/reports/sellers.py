@@ -1,7 +1,7 @@
 """Revenue, punctuality and satisfaction by seller and by shipping lane.
 
-Items are reduced to one row per order and seller before they meet the orders, so an order with
-several sellers counts once for each, and a dominant seller is spread over its orders.
+Items are first added up per order and seller, so an order with several sellers counts once for
+each, and a dominant seller is spread over its orders.
 """
 
 from pyspark.sql import DataFrame
@@ -16,12 +16,9 @@ from tallyhouse.operators.summary import distinct_items, having
 
 def seller_scorecard(summary: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: delivered revenue, missed hand-overs, late orders and mean score."""
-    handovers = (
-        having(distinct_items(items), "order_id", "seller_id")
-        .select("order_id", "seller_id", "item_revenue", parse_time("shipping_limit_date").alias("due"))
-        .transform(attach, summary.where("is_delivered"), "order_id", how="inner")
-    )
-    missed = F.col("shipped_at") > F.col("due")
+    sold = having(distinct_items(items), "seller_id")
+    handovers = attach(sold, summary.where("is_delivered"), "order_id", how="inner")
+    missed = F.col("shipped_at") > parse_time("shipping_limit_date")
     per_order = handovers.groupBy("seller_id", "order_id").agg(
         F.count("*").alias("items"),
         sum_money("item_revenue").alias("revenue"),

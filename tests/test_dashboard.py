@@ -141,11 +141,12 @@ def test_the_first_payment_method_follows_file_position(spark):
         (5, "o", "boleto", None),
         (1, None, "debit_card", 1.0),
     )
-    assert tuples(payment_rollup(frame(spark, tables.PAYMENTS, lines))) == [("o", "boleto", None, 0)]
+    payments = frame(spark, tables.PAYMENTS, lines)
+    assert tuples(payment_rollup(payments)) == [("o", "boleto", None, 0)]
 
 
 def test_review_means_round_halves_to_even_and_need_no_comment_column(spark):
-    scores = records("order_id review_score", *(("o", score) for score in (5.0, 4.0, 4.0, 4.0, NAN)))
+    scores = [{"order_id": "o", "review_score": score} for score in (5.0, 4.0, 4.0, 4.0, NAN)]
     reviews = frame(spark, tables.REVIEWS, scores)
     assert tuples(review_rollup(clean_reviews(reviews))) == [("o", 4.2)]
 

@@ -107,7 +107,8 @@ def test_review_gaps_and_their_intervals(spark, folder):
 
 def test_small_groups_get_students_wider_interval(spark):
     scores = [("XX", late, score) for late in (False, True) for score in (1.0, 2.0, 3.0, 4.0, 5.0)]
-    summary = small_frame(spark, scores, "customer_state string, is_late boolean, review_score double")
+    schema = "customer_state string, is_late boolean, review_score double"
+    summary = small_frame(spark, scores, schema)
     # The standard error is 1, with eight degrees of freedom.
     assert late_review_gap(summary).first().gap_high == pytest.approx(2.306, abs=0.01)
 

@@ -62,7 +62,9 @@ def test_nothing_is_written_when_loading_cannot_start(spark, exports, pages, tmp
     assert not output.exists()
 
 
-def test_a_stopped_run_resumes_and_a_new_run_starts_over(spark, exports, pages, warehouse, small_shop):
+def test_a_stopped_run_resumes_and_a_new_run_starts_over(
+    spark, exports, pages, warehouse, small_shop
+):
     started = []
 
     def run(run_id, stop_at=None):
@@ -145,9 +147,9 @@ def test_rejected_rows_are_kept_whole_and_only_once(spark, small_shop, warehouse
     for _ in range(2):
         listed = quarantine_rejects(Warehouse(spark, small_shop), warehouse)
     assert listed.count() == 4
-    items = warehouse.read(quarantine_of(tables.ORDER_ITEMS)).select("product_id", "price", "reason")
+    items = warehouse.read(quarantine_of(tables.ORDER_ITEMS))
     expected = [("p2", 0.0, "nonpositive_price"), ("p1", 10.0, "missing_freight")]
-    assert_same_rows(tuples(items), expected)
+    assert_same_rows(tuples(items.select("product_id", "price", "reason")), expected)
 
 
 def test_the_command_line_runs_a_day_of_jobs(spark, exports, warehouse, tmp_path, capsys):
@@ -162,7 +164,7 @@ def test_the_command_line_runs_a_day_of_jobs(spark, exports, warehouse, tmp_path
     assert main(["dashboard", warehouse.root]) == 1
     assert main(["etl", exports, warehouse.root]) == 0
     assert main(["apply-updates", warehouse.root, f"{feeds}/order_updates.parquet"]) == 0
-    assert main(["merge-reviews", warehouse.root, f"{feeds}/review_files.parquet"]) == 0
+    assert main(["apply-reviews", warehouse.root, f"{feeds}/review_files.parquet"]) == 0
     assert main(["restate", warehouse.root, f"{feeds}/rate_pages.parquet", "2018"]) == 0
     assert main(["dashboard", warehouse.root]) == 0
     assert "195.0" in capsys.readouterr().out

@@ -116,7 +116,8 @@ def test_recommendations_find_more_later_purchases_than_popularity(spark, name,
     ).dropna()
     early, later = bought[bought.early], bought[~bought.early]
     owned, wanted = (rows.groupby("customer_id").product_id.agg(set) for rows in (early, later))
-    ranking = list(early.groupby("product_id").size().sort_values(ascending=False, kind="stable").index)
+    buyers = early.groupby("product_id").size()
+    ranking = list(buyers.sort_values(ascending=False, kind="stable").index)
 
     result = QUERIES[name](spark, data_dir("sf0.1")).toPandas()
     offered = result.groupby("customer_id").product_id.agg(set)
@@ -136,19 +137,20 @@ def test_recommendations_are_the_best_of_all_candidates(spark, many_slices):
     group = {product: number % 4 for number, product in enumerate(catalog[:120])}
     sizes = {f"c{number}": chance.randint(1, 9) for number in range(40)} | {"big": 130, "all": 147}
     owned = {customer: set(chance.sample(catalog, size)) for customer, size in sizes.items()}
-    buyers = pd.Series([product for products in owned.values() for product in products]).value_counts()
+    pairs = [(customer, product) for customer, products in owned.items() for product in products]
+    buyers = pd.Series([product for _, product in pairs]).value_counts()
     candidates = sorted(buyers.index, key=lambda product: (-buyers[product], product))[10:]
 
     def score(customer, product):
         shelf = [other for other in candidates if group.get(other, -1) == group.get(product)]
-        own_shelf = len(owned[customer] & set(shelf)) * (buyers[product] / max(buyers[shelf].sum(), 1))
-        return max(own_shelf, buyers[product] / buyers[candidates].sum())
+        appeal = buyers[product] / max(buyers[shelf].sum(), 1)
+        liking = len(owned[customer] & set(shelf))
+        return max(liking * appeal, buyers[product] / buyers[candidates].sum())
 
     expected = []
     for customer, products in owned.items():
         new = sorted(set(candidates) - products, key=lambda p: (-score(customer, p), p))
         expected += [(customer, rank, product) for rank, product in enumerate(new[:10], start=1)]
-    pairs = [(customer, product) for customer, products in owned.items() for product in products]
     found = recommendations.recommend(
         small_frame(spark, pairs, "customer_id string, product_id string"),
         small_frame(spark, list(group.items()), "product_id string, group int"),
@@ -173,7 +175,8 @@ def test_a_products_own_category_plays_no_part_in_its_prediction(spark):
         result = impute_categories(frame(spark, tables.PRODUCTS, products), *nothing)
         return {row[0]: row[2:] for row in tuples(result)}
 
-    others = [("a", "light", 10.0), ("b", "light", 12.0), ("c", "heavy", 900.0), ("d", "heavy", None)]
+    others = [("a", "light", 10.0), ("b", "light", 12.0), ("c", "heavy", 900.0)]
+    others.append(("d", "heavy", None))
     seen = {verdicts(*others, ("x", label, 11.0))["x"] for label in ("light", "heavy", "own", None)}
     assert len(seen) == 1 and seen.pop()[0] == "Light"
     assert verdicts(("x", "own", 1.0), ("y", None, None)) == {"x": (None, None), "y": ("Own", 1.0)}
@@ -202,13 +205,15 @@ def test_few_distinct_customers_each_get_a_segment(spark, spends):
 def test_planted_complaint_themes_are_found(spark):
     # Comments made up for the test. Each draws on one theme, some only after much filler.
     chance = random.Random(5)
-    themes = ["courier parcel tracking", "cracked dented torn", "size colour model", "rude refund phone"]
+    themes = ["courier parcel slow", "cracked dented torn", "size colour model", "rude refund call"]
     rows = []
     for number in range(200):
+        filler = "it was the " * chance.choice([0, 2000])
         words = chance.sample(themes[number % 4].split(), 2)
-        rows.append((f"r{number}", "it was the " * chance.choice([0, 2000]) + ", ".join(words).upper()))
-    comments = [*rows, *rows[:9], ("odd", "zzz 🐌"), ("marker", "n/a"), ("silent", None)]
-    reviews = [{"review_score": 1.0, **row} for row in records("review_id review_comment_message", *comments)]
+        rows.append((f"r{number}", filler + ", ".join(words).upper()))
+    rows += [*rows[:9], ("odd", "zzz 🐌"), ("marker", "n/a"), ("silent", None)]
+    comments = records("review_id review_comment_message", *rows)
+    reviews = [{"review_score": 1.0, **row} for row in comments]
     reviews.append({"review_id": "glad", "review_score": 5.0, "review_comment_message": "parcel"})
 
     classified = complaints.classify_complaints(frame(spark, tables.REVIEWS, reviews)).collect()
@@ -250,7 +255,8 @@ def test_a_planted_loss_is_recovered_despite_a_confounding_season(spark, tmp_pat
     buy("latest", datetime(2018, 1, 1), 0, 1.0)
     contents = {tables.ORDERS: orders, tables.ORDER_ITEMS: items, tables.CUSTOMERS: customers}
 
-    states = QUERIES["late_delivery_revenue_loss"](spark, write_tables(tmp_path, contents)).collect()
+    shop = write_tables(tmp_path, contents)
+    states = QUERIES["late_delivery_revenue_loss"](spark, shop).collect()
     assert sorted(row.state for row in states) == ["A", "B"]
     for row in states:
         assert row.raw_gap_brl < 0

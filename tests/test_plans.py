@@ -64,7 +64,12 @@ def test_the_year_filter_skips_partitions(spark, small_shop, warehouse):
 
 @pytest.mark.parametrize(
     ("table", "key"),
-    [("items", "order_id"), ("items", "product_id"), ("orders", "customer_id"), ("orders", "order_id")],
+    [
+        ("items", "order_id"),
+        ("items", "product_id"),
+        ("orders", "customer_id"),
+        ("orders", "order_id"),
+    ],
 )
 def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, table, key):
     inputs = fact_inputs(Warehouse(spark, data_dir("sf0.01")))

@@ -14,6 +14,7 @@ from tallyhouse.streaming.runner import catch_up, read_feed
 from tests.samples import SMALL_SHOP, at, order, records, update
 from tests.support import assert_same_rows, frame, tuples
 
+DECEMBER = "2017-12-31 23:00:00"
 JANUARY = "2018-01-10 10:00:00"
 PROMISE = "2018-01-20 00:00:00"
 
@@ -77,7 +78,7 @@ def test_monthly_revenue_follows_cancellations_and_corrections(warehouse, inputs
     assert report() == {"2018-01": 77.0}
     rig.send(
         update(2, "2018-03-01", "2018-04-01", order("o3", "c1", "delivered", JANUARY)),
-        update(3, "2018-03-01", "2018-04-01", order("o2", "c2", "delivered", "2017-12-31 00:00:00")),
+        update(3, "2018-03-01", "2018-04-01", order("o2", "c2", "delivered", DECEMBER)),
     )
     rig.repeat_last_batch()
     assert report() == {"2017-12": 44.0, "2018-01": 33.0}
