@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import is_before
 from tallyhouse.operators.facts import categorised
+from tallyhouse.operators.filters import where_known
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import running_sums
-from tallyhouse.operators.summary import having
 from tallyhouse.scratch import materialize
 
 _WHOLE_CATALOG = "all"
@@ -30,8 +30,8 @@ _FIRST_SECTION = 16
 def purchases_before(summary: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
     """Distinct (customer_id, product_id) of orders placed before `cutoff` and delivered, stored."""
     orders = summary.where(F.col("is_delivered") & is_before("purchased_at", cutoff))
-    buyers = having(orders, "customer_id").select("order_id", "customer_id")
-    bought = attach(having(items, "product_id"), buyers, "order_id", how="inner")
+    buyers = where_known(orders, "customer_id").select("order_id", "customer_id")
+    bought = attach(where_known(items, "product_id"), buyers, "order_id", how="inner")
     return materialize(bought.select("customer_id", "product_id").distinct())
 
 

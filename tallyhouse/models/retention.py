@@ -13,8 +13,8 @@ from tallyhouse.models.features import (
     order_features,
 )
 from tallyhouse.models.satisfaction import NORMAL_975
+from tallyhouse.operators.filters import where_known
 from tallyhouse.operators.joins import attach
-from tallyhouse.operators.summary import having
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.literals import small_frame
 
@@ -73,11 +73,12 @@ def revenue_lost_to_lateness(
 
 def _first_deliveries(summary: DataFrame, horizon_days: int) -> DataFrame:
     """Each customer's first delivery, if old enough, with what they went on to `spend`."""
-    orders = materialize(having(summary.where("is_delivered"), "customer_id").drop("review_score"))
+    orders = where_known(summary.where("is_delivered"), "customer_id")
+    orders = materialize(orders.drop("review_score"))
     earliest = F.min_by(F.struct(orders.columns), F.struct("purchased_at", "order_id"))
     watch_ends = F.col("estimated_at") + days(horizon_days)
     firsts = materialize(
-        having(orders, "is_late", "customer_state")
+        where_known(orders, "is_late", "customer_state")
         .groupBy("customer_id")
         .agg(earliest.alias("first"))
         .select("first.*")

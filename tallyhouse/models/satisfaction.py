@@ -5,10 +5,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_between
+from tallyhouse.operators.filters import where_known
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rollups import review_rollup
 from tallyhouse.operators.solver import solve_pooled
-from tallyhouse.operators.summary import having
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.literals import small_frame
 
@@ -34,7 +34,7 @@ def late_review_gap(summary: DataFrame) -> DataFrame:
         late_variance**2, late_orders - 1
     )
     states = (
-        having(summary, "is_late", "review_score", "customer_state")
+        where_known(summary, "is_late", "review_score", "customer_state")
         .groupBy(F.col("customer_state").alias("state"))
         .agg(
             on_time_orders.alias("on_time_orders"),
@@ -72,7 +72,7 @@ def score_regression(summary: DataFrame) -> DataFrame:
         "item_count": F.col("item_count").cast("double"),
     }
     names = [*terms, "review_score"]
-    orders = having(summary, "is_late", "review_score").where(
+    orders = where_known(summary, "is_late", "review_score").where(
         (F.col("value_brl") > 0) & (F.col("delivered_at") >= F.col("purchased_at"))
     )
     covariances = [F.covar_pop(*sorted((row, column))) for row in names for column in names]

@@ -76,21 +76,24 @@ def with_translation(products: DataFrame, translation: DataFrame) -> DataFrame:
     return join_matching_nulls(products, translation, "product_category_name", "left")
 
 
-def category_label() -> Column:
-    """A readable category: the English name, else the shop's own, else 'Unknown'."""
-    name = F.coalesce(
-        "product_category_name_english", "product_category_name", F.lit(UNKNOWN_CATEGORY)
-    )
+def category_label(name: Column | str) -> Column:
+    """A category name as a readable label, such as 'Rain Gear' for ' rain_gear'."""
     return strip(title_label(name))
 
 
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
-    """Products with the label `category_en` and without their text lengths and photo count."""
+    """Products with `category_en`: the English name, else the shop's own, else 'Unknown'.
+
+    English names are labelled before the join, so only untranslated products need a label of
+    their own. Text lengths and photo counts are dropped.
+    """
+    labelled = translation.withColumn("label", category_label("product_category_name_english"))
+    label = F.coalesce("label", category_label("product_category_name"), F.lit(UNKNOWN_CATEGORY))
     measures = {name: nan_to_null(name) for name in PRODUCT_MEASURES if name in products.columns}
     return (
-        with_translation(products, translation)
-        .withColumns({**measures, "category_en": category_label()})
-        .drop(*PRODUCT_LISTING_COUNTS)
+        with_translation(products, labelled)
+        .withColumns({**measures, "category_en": label})
+        .drop("label", *PRODUCT_LISTING_COUNTS)
     )
 
 

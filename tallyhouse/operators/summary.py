@@ -73,8 +73,3 @@ def summarise_orders(
         "total_payment",
         "review_score",
     )
-
-
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """Rows in which none of the columns is null."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

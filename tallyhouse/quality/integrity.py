@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import nan_to_null
+from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.joins import union_all
-from tallyhouse.reports.sketches import distinct_sketch
 from tallyhouse.sources import tables
 from tallyhouse.sources.literals import small_frame
 from tallyhouse.sources.tables import Table

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_cents
 from tallyhouse.functions.times import days, days_between, month_index, month_of_index
+from tallyhouse.operators.filters import where_known
 from tallyhouse.operators.ordered import as_of_join
 from tallyhouse.operators.quantiles import ranked_values
-from tallyhouse.operators.summary import having
 from tallyhouse.scratch import materialize
 
 RFM_GRADES = 5
 
 
 def _purchases(summary: DataFrame) -> DataFrame:
-    return having(summary.where("is_delivered"), "customer_id")
+    return where_known(summary.where("is_delivered"), "customer_id")
 
 
 def cohort_retention(summary: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def repurchase_after_late(summary: DataFrame, window_days: int = 90) -> DataFram
     )
     deadline = F.col("delivered_at") + days(window_days)
     last_purchase = orders.select(F.max("purchased_at")).scalar()
-    watched = having(orders, "customer_id", "is_late").where(deadline <= last_purchase)
-    purchases = having(orders, "customer_id").groupBy(
+    watched = where_known(orders, "customer_id", "is_late").where(deadline <= last_purchase)
+    purchases = where_known(orders, "customer_id").groupBy(
         "customer_id", F.col("purchased_at").alias("next_at")
     )
 

@@ -17,7 +17,7 @@ from tallyhouse.functions.times import (
 )
 from tallyhouse.operators import quantiles
 from tallyhouse.operators.cleaning import has_poor_score
-from tallyhouse.operators.summary import having
+from tallyhouse.operators.filters import where_known
 
 ON_TIME_TARGET_PCT = 80
 STAGES = {
@@ -35,7 +35,7 @@ def below_target(on_time: Column, total: Column) -> Column:
 def delivery_percentiles(summary: DataFrame) -> DataFrame:
     """Exact percentiles of the days from purchase to delivery, per state."""
     durations = (
-        having(summary, "customer_state")
+        where_known(summary, "customer_state")
         .where(F.col("is_delivered") & (F.col("delivered_at") >= F.col("purchased_at")))
         .select(
             F.col("customer_state").alias("state"),
@@ -58,7 +58,7 @@ def delay_vs_review(summary: DataFrame, widest_days: int = 14) -> DataFrame:
     delay = F.ceil(days_between("estimated_at", "delivered_at"))
     clamped = F.greatest(F.least(delay, F.lit(widest_days)), F.lit(-widest_days))
     return (
-        having(summary, "is_late", "review_score")
+        where_known(summary, "is_late", "review_score")
         .groupBy(clamped.cast("int").alias("delay_days"))
         .agg(
             F.count("*").alias("order_count"),
@@ -70,7 +70,7 @@ def delay_vs_review(summary: DataFrame, widest_days: int = 14) -> DataFrame:
 
 def fulfilment_stage_times(summary: DataFrame) -> DataFrame:
     """Mean and median hours in each of the `STAGES`, per month, for late and punctual orders."""
-    spans = having(summary, "is_late").select(
+    spans = where_known(summary, "is_late").select(
         year_month("purchased_at").alias("order_yearmonth"),
         "is_late",
         *(seconds_between(*ends).alias(stage) for stage, ends in STAGES.items()),
@@ -108,7 +108,7 @@ def open_order_backlog(summary: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("state").orderBy("day")
     levels = (
-        having(summary, "customer_state")
+        where_known(summary, "customer_state")
         .where(F.col("is_delivered") & (opens < closes))
         .select(F.col("customer_state").alias("state"), F.inline(changes))
         .groupBy("state", "day")
@@ -135,7 +135,7 @@ def _first_midnight(time: str) -> Column:
 def on_time_target_streaks(summary: DataFrame) -> DataFrame:
     """Runs of consecutive purchase months in which a state missed the on-time target."""
     missed = (
-        having(summary, "is_late", "customer_state")
+        where_known(summary, "is_late", "customer_state")
         .groupBy(F.col("customer_state").alias("state"), month_index("purchased_at").alias("month"))
         .agg(F.count("*").alias("orders"), F.count_if("is_late").alias("late"))
         .where(below_target(F.col("orders") - F.col("late"), F.col("orders")))

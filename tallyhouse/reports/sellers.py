@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import share, sum_money, sum_to_cent
 from tallyhouse.functions.times import days_between, parse_time
+from tallyhouse.operators.filters import where_known
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rollups import smallest_listed
-from tallyhouse.operators.summary import distinct_items, having
+from tallyhouse.operators.summary import distinct_items
 
 
 def seller_scorecard(summary: DataFrame, items: DataFrame) -> DataFrame:
     """Per seller: delivered revenue, missed hand-overs, late orders and mean score."""
-    sold = having(distinct_items(items), "seller_id")
+    sold = where_known(distinct_items(items), "seller_id")
     handovers = attach(sold, summary.where("is_delivered"), "order_id", how="inner")
     missed = F.col("shipped_at") > parse_time("shipping_limit_date")
     per_order = handovers.groupBy("seller_id", "order_id").agg(
@@ -39,13 +40,13 @@ def seller_scorecard(summary: DataFrame, items: DataFrame) -> DataFrame:
 
 def shipping_lanes(summary: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Freight, transit time and lateness from each seller state to each customer state."""
-    states = having(smallest_listed(sellers, "seller_id", "seller_state"), "seller_state")
+    states = where_known(smallest_listed(sellers, "seller_id", "seller_state"), "seller_state")
     shipments = (
         attach(distinct_items(items), states, "seller_id", how="inner")
         .groupBy("order_id", "seller_state")
         .agg(sum_money("freight_value").alias("freight"))
     )
-    orders = having(summary.where("is_delivered"), "customer_state")
+    orders = where_known(summary.where("is_delivered"), "customer_state")
     transit = days_between("shipped_at", "delivered_at")
     return (
         shipments.join(orders, "order_id")

@@ -1,15 +1,13 @@
 """Approximate reports from mergeable summaries of bounded size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.cleaning import clean_order_items
 from tallyhouse.operators.facts import delivered
 from tallyhouse.sources.tables import Table
 
-# 2^14 registers: a standard error of 0.8% in 16 kB.
-SKETCH_PRECISION = 14
-
 MONTHLY_SKETCHES = Table(
     "category_month_sketches",
     {
@@ -22,11 +20,6 @@ MONTHLY_SKETCHES = Table(
 )
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of non-null values of any type, empty text included."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
-
-
 def monthly_sketches(facts: DataFrame) -> DataFrame:
     """The rows of `MONTHLY_SKETCHES`: delivered orders and customers per category and month."""
     return (

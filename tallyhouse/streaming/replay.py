@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.batches import split_in_order
-from tallyhouse.session import temporary_settings
+from tallyhouse.session import SHUFFLE_PARTITIONS, temporary_settings
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS, read_drops, write_drops
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import SHUFFLE_PARTITIONS, catch_up, read_feed
+from tallyhouse.streaming.runner import catch_up, read_feed
 
-_INPUT_BYTES_PER_STATE_PARTITION = 2 * 1024 * 1024
+_INPUT_BYTES_PER_STATE_PARTITION = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.scratch import materialize
-from tallyhouse.session import temporary_settings
+from tallyhouse.session import SHUFFLE_PARTITIONS, temporary_settings
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -22,7 +22,6 @@ STATE_SETTINGS = {
     # No job's output waits for a watermark, so a batch without input would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BATCH_SETTING_NAMES = ("spark.sql.adaptive.enabled", SHUFFLE_PARTITIONS)
 
 
