@@ -12,10 +12,13 @@ from tallyhouse.plans import incremental
 from tallyhouse.plans.etl import run_etl
 from tallyhouse.plans.inputs import fact_inputs
 from tallyhouse.plans.reporting import refresh_dashboard
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, temporary_settings
 from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import BadExportError
+from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS
 from tallyhouse.sources.warehouse import MissingTableError, Warehouse
+from tallyhouse.streaming import runner
+from tallyhouse.streaming.jobs import JOBS
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     command("apply-updates", _apply_updates, "warehouse", "updates")
     command("apply-reviews", _apply_reviews, "warehouse", "review_files")
     command("restate", _restate, "warehouse", "rate_pages").add_argument("year", type=int)
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("landing_dir", help="holds one folder per feed, named after its table")
+    stream.add_argument("warehouse")
+    stream.add_argument("--every", help="keep running, with a batch every '30 seconds', say")
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
@@ -107,8 +115,20 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     incremental.restate_year(Warehouse(spark, options.warehouse), pages, options.year)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job until it has caught up with the files that have landed."""
+    with temporary_settings(spark, SMALL_FILE_SETTINGS):
+        warehouse = Warehouse(spark, options.warehouse)
+        writers = JOBS[options.job].writers(options.landing_dir, warehouse, warehouse)
+        if options.every:
+            runner.start(spark, writers, processingTime=options.every)
+            spark.streams.awaitAnyTermination()
+        else:
+            runner.catch_up(spark, writers)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query on a folder of Parquet tables."""
+    """Run a query on the raw tables of a warehouse or any folder of Parquet tables."""
     result = QUERIES[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_STRICT_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r]*+)'
+
+
+def is_strict_record(text: Column) -> Column:
+    """Whether quotes stand only around whole fields, or doubled inside them."""
+    return text.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z")
 
 
 def split_records(content: Column) -> Column:

@@ -77,7 +77,7 @@ def append_facts(
     return [maintain(orders, warehouse, LIVE_FACTS, "append", store)]
 
 
-def track_monthly_revenue(
+def track_revenue(
     updates: DataFrame, warehouse: Warehouse, inputs: FactInputs
 ) -> list[DataStreamWriter]:
     """Keep `LIVE_MONTHLY_REVENUE` current as the orders of `inputs` change.

@@ -1,75 +1,55 @@
 """Each streaming job replayed over the tables of a data folder, returning its final table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import month_key, parse_time
-from tallyhouse.plans.inputs import fact_inputs
-from tallyhouse.sources import tables
 from tallyhouse.sources.warehouse import BATCH_ID, Warehouse
 from tallyhouse.streaming import orders, punctuality, reviews
-from tallyhouse.streaming.replay import CsvDropFeed, Feed, replay
-
-
-def _update_feed() -> Feed:
-    return Feed(tables.ORDER_UPDATES, F.col("received_at"))
+from tallyhouse.streaming.jobs import JOBS
+from tallyhouse.streaming.replay import replay
 
 
-def _order_feed() -> Feed:
-    return Feed(tables.ORDERS, month_key(parse_time("order_purchase_timestamp")))
+def _replayed(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    return replay(Warehouse(spark, data_dir), JOBS[job])
 
 
 def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load review files as they land, keeping each valid record once."""
-    feed = CsvDropFeed(tables.REVIEW_FILES, F.col("received_at"))
-    stored = replay(Warehouse(spark, data_dir), [feed], reviews.ingest_reviews)
-    return stored.read(reviews.LIVE_REVIEWS)
+    return _replayed(spark, data_dir, "review_ingest").read(reviews.LIVE_REVIEWS)
 
 
 def stream_master_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich orders as they arrive and append them to a stored fact table."""
-    source = Warehouse(spark, data_dir)
-    job = partial(orders.append_facts, inputs=fact_inputs(source))
-    return replay(source, [_order_feed()], job).read(orders.LIVE_FACTS).drop(BATCH_ID)
+    return _replayed(spark, data_dir, "fact_append").read(orders.LIVE_FACTS).drop(BATCH_ID)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue current while orders are delivered, corrected and cancelled."""
-    source = Warehouse(spark, data_dir)
-    job = partial(orders.track_monthly_revenue, inputs=fact_inputs(source))
-    report = replay(source, [_update_feed()], job).read(orders.LIVE_MONTHLY_REVENUE)
+    report = _replayed(spark, data_dir, "monthly_revenue").read(orders.LIVE_MONTHLY_REVENUE)
     return report.orderBy("order_year", "order_month")
 
 
 def stream_payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each order's payment roll-up current as payment lines arrive."""
-    feed = Feed(tables.PAYMENTS, F.col("src_pos"))
-    stored = replay(Warehouse(spark, data_dir), [feed], orders.track_payments)
-    return stored.read(orders.LIVE_PAYMENTS).drop(*orders.LIVE_PAYMENTS.partition_by)
+    rollup = _replayed(spark, data_dir, "payment_rollup").read(orders.LIVE_PAYMENTS)
+    return rollup.drop(*orders.LIVE_PAYMENTS.partition_by)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each order's status from a feed that repeats and reorders updates."""
-    stored = replay(Warehouse(spark, data_dir), [_update_feed()], orders.track_status)
-    return stored.read(orders.LIVE_STATUS).drop(*orders.LIVE_STATUS.partition_by)
+    status = _replayed(spark, data_dir, "order_status").read(orders.LIVE_STATUS)
+    return status.drop(*orders.LIVE_STATUS.partition_by)
 
 
 def stream_on_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the on-time rate of reported deliveries over a sliding week."""
-    stored = replay(Warehouse(spark, data_dir), [_update_feed()], punctuality.watch_on_time_rate)
-    return stored.read(punctuality.ON_TIME_WINDOWS)
+    return _replayed(spark, data_dir, "on_time_windows").read(punctuality.ON_TIME_WINDOWS)
 
 
 def stream_delivery_review_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert support when a poor review follows a late delivery."""
-    feeds = [_order_feed(), Feed(tables.REVIEWS, month_key(parse_time("review_creation_date")))]
-    stored = replay(Warehouse(spark, data_dir), feeds, reviews.alert_on_poor_reviews)
-    return stored.read(reviews.SUPPORT_ALERTS)
+    return _replayed(spark, data_dir, "support_alerts").read(reviews.SUPPORT_ALERTS)
 
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a list of open orders that have passed their promised date."""
-    stored = replay(Warehouse(spark, data_dir), [_update_feed()], orders.track_overdue)
-    return stored.read(orders.OVERDUE_ORDERS)
+    return _replayed(spark, data_dir, "overdue_orders").read(orders.OVERDUE_ORDERS)

@@ -1,76 +1,61 @@
 """Backfill a streaming job by replaying stored tables through it."""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import month_key, parse_time
 from tallyhouse.operators.batches import split_in_order
 from tallyhouse.session import SHUFFLE_PARTITIONS, temporary_settings
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS, read_drops, write_drops
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS, write_drops
+from tallyhouse.sources.tables import ORDERS, PAYMENTS, REVIEW_FILES, REVIEWS, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import catch_up, read_feed
+from tallyhouse.streaming.jobs import StreamJob
+from tallyhouse.streaming.runner import catch_up
 
 _INPUT_BYTES_PER_STATE_PARTITION = 8 * 1024 * 1024
 
 
-@dataclass(frozen=True)
-class Feed:
-    """A stored table that lands as Parquet files, in rising order of `arrival`."""
+def replay(source: Warehouse, job: StreamJob, batches: int = 3) -> Warehouse:
+    """Run a job over the tables of `source`, unchanged and whole, and return the new warehouse.
 
-    table: Table
-    arrival: Column
-
-    def land(self, batch: DataFrame, folder: str) -> None:
-        batch.write.mode("append").parquet(folder)
+    The job is started after each landing and stops when it has caught up, as on a schedule.
+    """
+    target = Warehouse.scratch(source.spark)
+    landing = f"{target.root}/landing"
+    cut_up = [split_in_order(source.read(feed), _arrival(feed), batches) for feed in job.feeds]
+    settings = {SHUFFLE_PARTITIONS: str(_state_partitions(source, job)), **SMALL_FILE_SETTINGS}
+    for arrivals in zip_longest(*cut_up):
+        for feed, batch in zip(job.feeds, arrivals, strict=True):
+            if batch is not None:
+                _land(batch, feed, f"{landing}/{feed.name}")
+        writers = job.writers(landing, source, target)
+        with temporary_settings(source.spark, settings):
+            catch_up(source.spark, writers)
+    return target
 
-    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_feed(spark, folder, self.table)
 
+def _arrival(feed: Table) -> Column:
+    """What puts a table's rows roughly into the order in which they came."""
+    if feed is ORDERS:
+        return month_key(parse_time("order_purchase_timestamp"))
+    if feed is REVIEWS:
+        return month_key(parse_time("review_creation_date"))
+    return F.col("src_pos" if feed is PAYMENTS else "received_at")
 
-class CsvDropFeed(Feed):
-    """A table of file contents that lands as one CSV file per row."""
 
-    def land(self, batch: DataFrame, folder: str) -> None:
+def _land(batch: DataFrame, feed: Table, folder: str) -> None:
+    if feed is REVIEW_FILES:
         write_drops(batch, folder)
-
-    def stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        return read_drops(spark, folder, streaming=True)
-
-
-def replay(
-    source: Warehouse,
-    feeds: Sequence[Feed],
-    job: Callable[..., Sequence[DataStreamWriter]],
-    batches: int = 3,
-) -> Warehouse:
-    """Run `job(*streams, warehouse)` over tables of `source` and return the new warehouse.
-
-    The job is started after each landing and stops when it has caught up, as on a schedule.
-    """
-    spark = source.spark
-    target = Warehouse.scratch(spark)
-    folders = [f"{target.root}/landing/{feed.table.name}" for feed in feeds]
-    cut_up = [split_in_order(source.read(feed.table), feed.arrival, batches) for feed in feeds]
-    settings = {SHUFFLE_PARTITIONS: str(_state_partitions(source, feeds)), **SMALL_FILE_SETTINGS}
-    for landing in zip_longest(*cut_up):
-        for feed, batch, folder in zip(feeds, landing, folders, strict=True):
-            if batch is not None:
-                feed.land(batch, folder)
-        streams = [feed.stream(spark, folder) for feed, folder in zip(feeds, folders, strict=True)]
-        writers = job(*streams, target)
-        with temporary_settings(spark, settings):
-            catch_up(spark, writers)
-    return target
+    else:
+        batch.write.mode("append").parquet(folder)
 
 
-def _state_partitions(source: Warehouse, feeds: Sequence[Feed]) -> int:
+def _state_partitions(source: Warehouse, job: StreamJob) -> int:
     """Spark never merges small state partitions, so a small replay asks for fewer of them."""
-    size = sum(filesystem.size(source.spark, source.path(feed.table)) for feed in feeds)
+    size = sum(filesystem.size(source.spark, source.path(feed)) for feed in job.feeds)
     wanted = max(2, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
     return min(wanted, int(source.spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -16,6 +16,7 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.csv_files import FILE_POSITION, BadExportError
 from tallyhouse.sources.review_drops import write_drops
 from tallyhouse.sources.warehouse import MissingTableError, Warehouse
+from tallyhouse.streaming.orders import LIVE_STATUS
 from tests.samples import SMALL_SHOP, order, page, records, update
 from tests.support import assert_same_rows, frame, tuples, write_tables
 
@@ -170,5 +171,8 @@ def test_the_command_line_runs_a_day_of_jobs(spark, exports, warehouse, tmp_path
     assert "195.0" in capsys.readouterr().out
     assert main(["query", "review_rollup", warehouse.root, "--output", f"{tmp_path}/scores"]) == 0
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 3
+    spark.read.parquet(f"{feeds}/order_updates.parquet").write.parquet(f"{feeds}/order_updates")
+    assert main(["stream", "order_status", feeds, warehouse.root]) == 0
+    assert warehouse.read(LIVE_STATUS).first().order_status == "cancelled"
     assert main(["list"]) == 0
     assert "monthly_revenue" in capsys.readouterr().out

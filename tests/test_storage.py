@@ -1,5 +1,7 @@
 """The warehouse, CSV files and shared working storage."""
 
+import csv
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -99,11 +101,12 @@ def test_exports_are_typed_by_column_name(spark, tmp_path, line_end, large_file_
     (tmp_path / "items.csv").write_bytes(line_end.join(lines).encode())
     items = read_export(spark, str(tmp_path / "items.csv"), tables.ORDER_ITEMS, large_file_bytes)
     assert items.columns == ["price", "order_id", "gift.note", "order_item_id"]
-    assert tuples(items) == [
+    expected = [
         (1.5, ' a,"b"\nc\\', "007", 2),
         (None, None, "N/A ", None),
         *[(None, None, None, None)] * 2,
     ]
+    assert_same_rows(tuples(items), expected)
 
 
 @pytest.mark.parametrize("large_file_bytes", [0, 10**6])
@@ -120,6 +123,38 @@ def test_payments_are_numbered_in_file_order(spark, tmp_path, large_file_bytes):
     assert len({position for position, _ in lines}) == len(lines)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_with_line_breaks_in_fields_are_shared_among_tasks(
+    spark, many_slices, tmp_path, caplog, line_end
+):
+    chance = random.Random(8)
+    texts = [text for text in AWKWARD_TEXT if text != "N/A"] + ['a\n\n"b"\n' * 400, "order_id"]
+    rows = [(chance.choice(texts), chance.choice(texts)) for _ in range(300)]
+    for name, part in (("a.csv", rows[:250]), ("b.csv", rows[250:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            writer = csv.writer(file, lineterminator=line_end)
+            writer.writerows([("order_id", "payment_type"), (), *part])
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        payments = sorted(tuples(read_export(spark, str(tmp_path), tables.PAYMENTS, 0)))
+    assert [row[1:] for row in payments] == rows
+    assert "one task" not in caplog.text
+
+
+def test_stray_quotes_in_a_large_file_merge_no_records(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('seller_id,seller_city\na,12" pan\nb,x\nc,8" pan\n')
+    sellers = read_export(spark, str(tmp_path), tables.SELLERS, large_file_bytes=0)
+    assert tuples(sellers) == [("a", '12" pan'), ("b", "x"), ("c", '8" pan')]
+    assert "one task" in caplog.text
+
+
+@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
+def test_files_of_one_export_must_agree_on_their_header(spark, tmp_path, large_file_bytes):
+    (tmp_path / "a.csv").write_text('seller_id,seller_city\na,"x\ny"\n')
+    (tmp_path / "b.csv").write_text("seller_city,seller_id\nz,b\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_export(spark, str(tmp_path), tables.SELLERS, large_file_bytes).collect()
+
+
 @pytest.mark.parametrize("content", ["", "order_id;price\n1;2\n"])
 def test_an_export_with_no_known_column_is_refused(spark, tmp_path, content):
     (tmp_path / "items.csv").write_text(content)

@@ -67,7 +67,7 @@ def test_appended_facts_keep_source_repeats_but_not_replays(warehouse, inputs):
 
 
 def test_monthly_revenue_follows_cancellations_and_corrections(warehouse, inputs):
-    rig = Rig(warehouse, partial(orders.track_monthly_revenue, inputs=inputs), tables.ORDER_UPDATES)
+    rig = Rig(warehouse, partial(orders.track_revenue, inputs=inputs), tables.ORDER_UPDATES)
 
     def report():
         return dict(rig.stored(orders.LIVE_MONTHLY_REVENUE, "order_yearmonth", "revenue_usd"))
