@@ -27,13 +27,13 @@ def attach(rows: DataFrame, per_key: DataFrame, *key: str, how: str = "left") ->
 
     A plain join would reuse the aggregate's partitioning, which pins every key to one task.
     Joining on the key's hash as well gives both sides a shuffle that Spark is free to split.
+    Several aggregates attached in a row on one key share that shuffle.
     """
-    key_hash = F.xxhash64(*key)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(per_key.withColumn("_key_hash", key_hash), ["_key_hash", *key], how)
-        .drop("_key_hash")
-    )
+    their_key = [f"_their_{name}" for name in key]
+    equalities = [f"xxhash64({', '.join(key)}) = xxhash64({', '.join(their_key)})"]
+    equalities += [f"{ours} = {theirs}" for ours, theirs in zip(key, their_key, strict=True)]
+    per_key = per_key.withColumnsRenamed(dict(zip(key, their_key, strict=True)))
+    return rows.join(per_key, F.expr(" AND ".join(equalities)), how).drop(*their_key)
 
 
 def fits_broadcast(keys: DataFrame) -> bool:
