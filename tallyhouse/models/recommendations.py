@@ -40,27 +40,28 @@ def category_groups(catalog: DataFrame) -> DataFrame:
     return categorised(catalog).select("product_id", F.col("category_en").alias("group")).distinct()
 
 
-def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 32) -> DataFrame:
+def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 16) -> DataFrame:
     """(product_id, group), with products grouped by having similar buyers.
 
     Implicit matrix factorisation places every product in a space of tastes, and k-means groups
-    them by direction. The factorisation takes 32-bit ids, so ids are hashed; two that collide
-    merely share a taste.
+    them by direction. The factorisation takes 32-bit ids, so ids are hashed, and two that collide
+    share a taste. Where the catalog has categories, `category_groups` serves better, the more so
+    the larger the catalog.
     """
-    products = purchases.select("product_id", F.hash("product_id").alias("id")).distinct()
+    products = purchases.select("product_id").distinct().withColumn("id", F.hash("product_id"))
+    products = materialize(products)
     one_group = products.select("product_id", F.lit(0).alias("group"))
-    if purchases.isEmpty():
+    if not (catalog_size := products.count()):
         return one_group
     ratings = purchases.select(
         F.hash("customer_id").alias("user"),
         F.hash("product_id").alias("item"),
         F.lit(1.0).alias("rating"),
     )
-    blocks = purchases.rdd.getNumPartitions()
-    factorisation = ALS(
-        implicitPrefs=True, rank=factors, alpha=10.0, regParam=1.0, maxIter=8, seed=0
-    ).setNumBlocks(blocks)
-    tastes = factorisation.fit(ratings).itemFactors
+    # A purchase is weighed against all products not bought, so its weight grows with the catalog.
+    weights = {"alpha": catalog_size / 20, "regParam": catalog_size / 50}
+    factorisation = ALS(implicitPrefs=True, rank=factors, maxIter=8, seed=0, **weights)
+    tastes = factorisation.setNumBlocks(purchases.rdd.getNumPartitions()).fit(ratings).itemFactors
     vectors = tastes.select("id", array_to_vector("features").alias("taste"))
     directions = materialize(Normalizer(inputCol="taste", outputCol="features").transform(vectors))
     groups = directions.select("features").distinct().limit(groups).count()
@@ -71,14 +72,18 @@ def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 32) -> D
 
 
 def recommend(
-    purchases: DataFrame, groups: DataFrame, count: int = 10, obvious: int = 10
+    purchases: DataFrame, groups: DataFrame, count: int = 10, obvious: int = 10, prior: float = 30
 ) -> DataFrame:
-    """Each customer's `count` best products, apart from their own and the `obvious` leaders."""
+    """Each customer's `count` best products, apart from their own and the `obvious` leaders.
+
+    A customer's liking for a group is the number of its products that they own, and that for the
+    whole catalog is `prior`. The higher it is, the more general popularity decides.
+    """
     shelves = materialize(_shelves(purchases, groups, obvious))
     # Going as much deeper into a shelf as they own of it, customers find enough new products.
     visits = _visits(purchases, shelves).withColumn("depth", F.col("owned") + count)
     sections = F.explode(F.sequence(F.lit(0), _section(F.col("depth"))))
-    liking = F.when(F.col("shelf") == _WHOLE_CATALOG, 1).otherwise(F.col("owned"))
+    liking = F.when(F.col("shelf") == _WHOLE_CATALOG, prior).otherwise(F.col("owned"))
     offers = (
         visits.withColumn("section", sections)
         .join(shelves.withColumn("section", _section(F.col("place"))), ["shelf", "section"])

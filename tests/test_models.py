@@ -145,7 +145,7 @@ def test_recommendations_are_the_best_of_all_candidates(spark, many_slices):
         shelf = [other for other in candidates if group.get(other, -1) == group.get(product)]
         appeal = buyers[product] / max(buyers[shelf].sum(), 1)
         liking = len(owned[customer] & set(shelf))
-        return max(liking * appeal, buyers[product] / buyers[candidates].sum())
+        return max(liking * appeal, 30 * (buyers[product] / buyers[candidates].sum()))
 
     expected = []
     for customer, products in owned.items():
