@@ -18,6 +18,7 @@ BATCH_ID = "batch_id"
 # Spark overwrites only partitions that receive a row. A partition that a merge empties is
 # therefore given one row with this flag, which `Warehouse.read` leaves out.
 TOMBSTONE = "_tombstone"
+_PENDING = Table("pending", {"is_pending": "boolean"})
 
 
 class MissingTableError(LookupError):
@@ -25,16 +26,21 @@ class MissingTableError(LookupError):
 
 
 class Warehouse:
-    """Tables kept as `<root>/<name>.parquet`, each a Parquet file or a folder of them."""
+    """Tables kept as `<root>/<name>.parquet`, each a Parquet file or a folder of them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A table has one writer at a time. Lost tasks never harm it. With `staged_rewrites`, neither
+    does losing the whole application in mid-rewrite, at the price of writing those rows twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, staged_rewrites: bool = True):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.staged_rewrites = staged_rewrites
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        """A new, empty warehouse in the cluster's shared folder, for this application only."""
+        return cls(spark, new_folder(spark, "warehouse"), staged_rewrites=False)
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
@@ -64,26 +70,38 @@ class Warehouse:
             log.warning("%s; treating it as empty", error)
             return small_frame(self.spark, [], table.schema)
 
+    def read_for_update(self, table: Table) -> DataFrame:
+        """The stored rows, after finishing any rewrite that an earlier run left half done."""
+        staging = self._staging(table)
+        if staging.has(_PENDING) and staging.read(_PENDING).first().is_pending:
+            log.warning("%s: finishing an interrupted rewrite", table.name)
+            self._publish_staged(table)
+        return self.read(table)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self._overwrite(table, _clustered(table, rows), "static")
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall and leave the others alone.
+        """Replace the stored partitions in which `rows` fall and leave the others alone.
 
-        Spark stages the new files and swaps them in after the last task has succeeded, so
-        `rows` may read the table itself. They are written as they come, without a shuffle.
+        `rows` may come from `read_for_update` of the same table. They are not shuffled.
         """
         if not table.partition_by:
             raise ValueError(f"table {table.name} has no partitions")
-        self._overwrite(table, rows, "dynamic" if self.has(table) else "static")
+        if not self.staged_rewrites:
+            self._overwrite(table, rows, "dynamic")
+            return
+        self._staging(table).replace(_staged_rows(table), rows)
+        self._mark_pending(table, True)
+        self._publish_staged(table)
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch to a table partitioned by batch; adding it again changes nothing."""
         if BATCH_ID not in table.partition_by:
             raise ValueError(f"table {table.name} is not partitioned by {BATCH_ID}")
         rows = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        self.replace_partitions(table, _clustered(table, rows))
+        self._overwrite(table, _clustered(table, rows), "dynamic" if self.has(table) else "static")
 
     def merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], changed: DataFrame | None = None
@@ -99,7 +117,7 @@ class Warehouse:
         if not self.has(table):
             self.replace(table, rows)
             return
-        stored = self.read(table)
+        stored = self.read_for_update(table)
         is_small = fits_broadcast(keys)
         keys = F.broadcast(keys) if is_small else keys
 
@@ -118,6 +136,18 @@ class Warehouse:
         self.replace_partitions(table, merged)
         log.info("%s: rewrote %d partitions", table.name, len(touched))
 
+    def _staging(self, table: Table) -> "Warehouse":
+        # Inside the table's folder, it is hidden from readers and goes when the table is replaced.
+        return Warehouse(self.spark, f"{self.path(table)}/_staging")
+
+    def _mark_pending(self, table: Table, is_pending: bool) -> None:
+        mark = small_frame(self.spark, [(is_pending,)], _PENDING.schema)
+        self._staging(table).replace(_PENDING, mark)
+
+    def _publish_staged(self, table: Table) -> None:
+        self._overwrite(table, self._staging(table).read(_staged_rows(table)), "dynamic")
+        self._mark_pending(table, False)
+
     def _tombstones(self, table: Table, partitions: Sequence) -> DataFrame:
         schema = ", ".join(f"{name} {table.types[name]}" for name in table.partition_by)
         values = [[partition[name] for name in table.partition_by] for partition in partitions]
@@ -128,6 +158,10 @@ class Warehouse:
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
 
 
+def _staged_rows(table: Table) -> Table:
+    return Table("rows", {**table.types, TOMBSTONE: "boolean"})
+
+
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     """Shuffle rows into few, well-sized files, splitting a hot partition over many tasks."""
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows

@@ -54,7 +54,9 @@ def test_a_merge_can_empty_a_partition_and_fill_it_again(spark, warehouse):
     assert tuples(warehouse.read(STOCK)) == [("a", 2, 1)]
 
 
-def test_a_failed_partition_write_leaves_the_table_as_it_was(spark, warehouse):
+@pytest.mark.parametrize("staged", [True, False])
+def test_a_failed_partition_write_leaves_the_table_as_it_was(spark, warehouse, staged):
+    warehouse.staged_rewrites = staged
     warehouse.replace(STOCK, stock(spark, ("a", 1, 1)))
     failing = warehouse.read(STOCK).withColumn("units", F.raise_error("id").cast("int"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
@@ -62,6 +64,22 @@ def test_a_failed_partition_write_leaves_the_table_as_it_was(spark, warehouse):
     assert tuples(warehouse.read(STOCK)) == [("a", 1, 1)]
 
 
+def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, warehouse, monkeypatch):
+    warehouse.replace(STOCK, stock(spark, ("a", 1, 1), ("bystander", 1, 1), ("b", 1, 2)))
+    changes = stock(spark, ("a", 2, 1), ("b", 2, 3))
+
+    def lose_a_partition(table):
+        for file in data_files(warehouse, table, "month=1"):
+            file.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(warehouse, "_publish_staged", lose_a_partition)
+        warehouse.merge(STOCK, changes, ["id"])
+    warehouse.merge(STOCK, changes, ["id"])
+    assert_same_rows(tuples(warehouse.read(STOCK)), [*tuples(changes), ("bystander", 1, 1)])
+
+
 def test_a_repeated_batch_is_stored_once(spark, warehouse):
     log = Table("log", {"id": "bigint", BATCH_ID: "bigint"}, (BATCH_ID,))
     for batch_id in (0, 0, 1, 1):
