@@ -20,8 +20,8 @@ def forecast_revenue(facts: DataFrame, first_month: date, months: int) -> DataFr
     """Forecast `months` months from `first_month` on, using only earlier purchases.
 
     Single categories are too noisy for a trend of their own. The whole shop's revenue is
-    forecast instead and divided by each category's share, taken separately inside and outside
-    the peak months. `actual_usd` shows what was really sold.
+    forecast instead and split among the categories by their past shares, inside and outside the
+    peak months. `actual_usd` shows what was really sold.
     """
     start = first_month.year * 12 + first_month.month - 1
     totals = materialize(

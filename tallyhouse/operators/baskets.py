@@ -3,7 +3,8 @@
 A basket is the set of products in one order. Listing a basket's pairs takes time quadratic in
 its size, so each product *holds back* its few largest wide baskets: it looks for partners only
 in its other baskets, and what the held ones add is settled by lookups. The largest basket is
-held back by all its products, so it is never paired up.
+held back by all its products, so it is never paired up. In a narrow basket a product meets at
+most `WIDE_BASKET` others, so that work grows only with the number of rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,8 +53,9 @@ def strong_links(
 ) -> DataFrame:
     """Enough (product_id, partner) links to connect all products that are strongly linked.
 
-    Two products are if they share `at_least` baskets, and `min_pct` per cent of either's. Those
-    that owe this to held baskets alone are all linked to each other, and a star stands for that.
+    A link is strong with `at_least` shared baskets that make `min_pct` per cent of each product's
+    own. Products for which the same held baskets are enough are all linked to each other; a star
+    stands in for those links.
     """
 
     def suffices(shared: Column, orders: Column) -> Column:

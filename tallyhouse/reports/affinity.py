@@ -35,7 +35,7 @@ def bought_together(items: DataFrame, min_orders: int = 3) -> DataFrame:
 def product_families(items: DataFrame, min_orders: int = 2, min_pct: int = 5) -> DataFrame:
     """Products connected by chains of strong co-purchase, named after the smallest id.
 
-    A link needs `min_orders` shared orders that make `min_pct` per cent of either product's, so
+    A link needs `min_orders` shared orders that make `min_pct` per cent of each product's, so
     a best seller doesn't tie the whole catalog together.
     """
     links = strong_links(materialize(basket_members(items)), min_orders, min_pct)
