@@ -92,7 +92,8 @@ def category_recommendations(
 ) -> DataFrame:
     """Ten new products for each customer, from the catalog categories that they buy from."""
     groups = recommendations.category_groups(catalog_in(spark, data_dir))
-    return recommendations.recommend(_purchases_in(spark, data_dir, cutoff), groups)
+    # Unlike learned groups, categories need little backing from general popularity.
+    return recommendations.recommend(_purchases_in(spark, data_dir, cutoff), groups, prior=1)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
