@@ -2,11 +2,24 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import temporary_settings
+from tallyhouse.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_STEP_SETTINGS = {
+    # Nothing reads a step's shuffle files once its table is written, so free them at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -30,3 +43,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage; the copy survives the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield `store`, which writes rows to a new folder in the shared one and reads them back.
+
+    Unlike a checkpoint, such a table is compressed, can be read by column and has a size that
+    Spark plans joins by. The tables go when the block ends: `materialize` what must outlive it.
+    """
+    folder = new_folder(spark, "tables")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        with temporary_settings(spark, _STEP_SETTINGS):
+            rows.write.parquet(path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        filesystem.remove(spark, folder)

@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a working folder. Only for folders that the calling run has made itself."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     filesystem, path = _resolve(spark, location)
