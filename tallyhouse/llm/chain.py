@@ -11,11 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import HashIndex, block_bounds, flat_bytes, offsets_of, owners_of
+from tallyhouse.llm.arrays import HashIndex, block_bounds, flat_bytes, offsets_of
 from tallyhouse.llm.shingles import Words, plain_words, sorted_distinct
 
 # Stems let a model recognise forms of a word that the examples lack.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 SHAPE_MEASURES = 3
 
 _STEPS = 200
@@ -25,10 +25,11 @@ _RIDGE_PENALTY = 0.1
 
 
 class Features(NamedTuple):
-    """Text `rows[i]` holds vocabulary entry `terms[i]`; `dense` has one row per text."""
+    """Text `rows[i]` holds `amounts[i]` of entry `terms[i]`; `dense` has one row per text."""
 
     rows: np.ndarray
     terms: np.ndarray
+    amounts: np.ndarray
     dense: np.ndarray
     vocabulary_size: int
 
@@ -38,9 +39,13 @@ class Features(NamedTuple):
 
     def subset(self, chosen: np.ndarray) -> "Features":
         """The features of the texts that the mask `chosen` marks."""
-        entries = chosen[self.rows]
-        rows = (np.cumsum(chosen) - 1)[self.rows[entries]]
-        return self._replace(rows=rows, terms=self.terms[entries], dense=self.dense[chosen])
+        own = self.entries(chosen[self.rows])
+        return own._replace(rows=(np.cumsum(chosen) - 1)[own.rows], dense=self.dense[chosen])
+
+    def entries(self, kept: np.ndarray) -> "Features":
+        """All texts, with only the entries that the mask `kept` marks."""
+        rows, terms, amounts = (part[kept] for part in (self.rows, self.terms, self.amounts))
+        return self._replace(rows=rows, terms=terms, amounts=amounts)
 
 
 class Link(NamedTuple):
@@ -52,7 +57,8 @@ class Link(NamedTuple):
 
     def probabilities(self, features: Features) -> np.ndarray:
         """The chance that each text is of the category."""
-        sums = np.bincount(features.rows, self.term_weights[features.terms], len(features.dense))
+        products = self.term_weights[features.terms] * features.amounts
+        sums = np.bincount(features.rows, products, len(features.dense))
         return (1 + np.tanh((sums + features.dense @ self.dense_weights + self.bias) / 2)) / 2
 
 
@@ -105,12 +111,13 @@ def term_hashes(words: Words) -> np.ndarray:
 
 
 def extract_features(texts: pa.Array, vocabulary: HashIndex) -> Features:
-    """The terms that each text holds; its length, variety of words and share of bytes in words."""
+    """How often each text uses each term; its length, variety and share of bytes in words."""
     words = plain_words(texts)
     hashes = term_hashes(words)
     positions, terms = vocabulary.find(hashes.ravel())
-    offsets = np.searchsorted(positions, words.offsets * hashes.shape[1])
-    terms, offsets = sorted_distinct(terms, offsets)
+    rows = np.searchsorted(words.offsets, positions // hashes.shape[1], "right") - 1
+    entries, uses = np.unique(rows * len(vocabulary.keys) + terms, return_counts=True)
+    rows, terms = np.divmod(entries, len(vocabulary.keys))
 
     counts = np.diff(words.offsets)
     distinct = np.diff(sorted_distinct(hashes[:, 0].copy(), words.offsets)[1])
@@ -120,7 +127,7 @@ def extract_features(texts: pa.Array, vocabulary: HashIndex) -> Features:
         np.log1p(distinct) / np.log(2 + counts),
         word_bytes / np.maximum(np.diff(flat_bytes(texts)[1]), 1),
     ]
-    return Features(owners_of(offsets), terms, np.column_stack(shape), len(vocabulary.keys))
+    return Features(rows, terms, np.log2(1 + uses), np.column_stack(shape), len(vocabulary.keys))
 
 
 def evidence(hits: np.ndarray, texts: np.ndarray, base_rate: float) -> np.ndarray:
@@ -164,8 +171,7 @@ def _fit_link(features: Features, label: np.ndarray, min_evidence: float) -> Lin
     telling = evidence(hits, texts, base_rate) >= min_evidence
     scales = telling * (np.log((hits + base_rate) / (texts - hits + 1 - base_rate)) - base_odds)
     centre = features.dense.sum(axis=0) / max(len(label), 1)
-    used = telling[features.terms]
-    centred = Features(features.rows[used], features.terms[used], features.dense - centre, size)
+    centred = features.entries(telling[features.terms])._replace(dense=features.dense - centre)
 
     def link_of(values: np.ndarray) -> Link:
         return Link(values[:size] * scales, values[size:-1], values[-1] + base_odds)
@@ -173,7 +179,8 @@ def _fit_link(features: Features, label: np.ndarray, min_evidence: float) -> Lin
     values, momentum, variance = np.zeros((3, size + len(centre) + 1))
     for step in range(_STEPS):
         errors = link_of(values).probabilities(centred) - label
-        by_term = np.bincount(centred.terms, errors[centred.rows], size) * scales + _LASSO_PENALTY
+        by_term = np.bincount(centred.terms, errors[centred.rows] * centred.amounts, size)
+        by_term = by_term * scales + _LASSO_PENALTY
         gradient = np.concatenate([by_term, errors @ centred.dense, [errors.sum()]])
         gradient += _RIDGE_PENALTY * values
         momentum += 0.1 * (gradient - momentum)

@@ -42,8 +42,9 @@ class Words(NamedTuple):
         return sums
 
     def stem_hashes(self, size: int) -> np.ndarray:
-        """A hash of each word's first `size` bytes, at most 8, unlike that of any whole word."""
-        return ~self._leading(self.starts, np.minimum(self.lengths, size))
+        """A hash of each longer word's first `size` bytes, at most 8; other words hash whole."""
+        hashes = self._leading(self.starts, np.minimum(self.lengths, size))
+        return np.where(self.lengths > size, ~hashes, hashes)
 
     def _leading(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Hash each length together with up to eight bytes from its start."""

@@ -26,6 +26,10 @@ from tallyhouse.llm.rows import valid_text
 from tallyhouse.llm.shingles import plain_words, sorted_distinct
 from tallyhouse.scratch import Store, scratch_tables
 
+_ENCODED = (
+    "terms array<int>, amounts array<float>, dense array<double>, labels array<double>, fold long"
+)
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> DataFrame:
     """The `text` and the label columns of at most `max_examples` labelled ids, chosen by hash.
@@ -68,12 +72,12 @@ def fit_chain(
         rows = store(rows)
         # Screening is lenient, because each fold decides again without its held-out examples.
         vocabulary = _screened_terms(rows, len(categories), min_evidence * 2 / 3, store)
-        schema = "terms array<long>, dense array<double>, labels array<double>, fold long"
-        table = rows.mapInArrow(partial(_encode, vocabulary=vocabulary), schema).toArrow()
+        table = rows.mapInArrow(partial(_encode, vocabulary=vocabulary), _ENCODED).toArrow()
 
     terms, offsets = flat_lists(table["terms"])
     dense = flat_lists(table["dense"])[0].reshape(-1, SHAPE_MEASURES)
-    features = Features(owners_of(offsets), terms, dense, len(vocabulary.keys))
+    amounts = flat_lists(table["amounts"])[0]
+    features = Features(owners_of(offsets), terms, amounts, dense, len(vocabulary.keys))
     labels = flat_lists(table["labels"])[0].reshape(-1, len(categories))
     fold = table["fold"].to_numpy()
     return ClassifierChain.fit(categories, vocabulary, features, labels, fold, min_evidence)
@@ -154,7 +158,8 @@ def _encode(batches: Iterable[pa.RecordBatch], vocabulary: HashIndex) -> Iterato
         offsets = np.searchsorted(features.rows, np.arange(len(block) + 1))
         yield pa.record_batch(
             {
-                "terms": as_lists(features.terms, offsets),
+                "terms": as_lists(features.terms.astype(np.int32), offsets),
+                "amounts": as_lists(features.amounts.astype(np.float32), offsets),
                 "dense": as_lists(features.dense),
                 "labels": block["labels"],
                 "fold": block["fold"],
