@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_STRICT_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r]*+)'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,'
 
 
-def is_strict_record(text: Column) -> Column:
-    """Whether quotes stand only around whole fields, or doubled inside them."""
-    return text.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z")
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at a line's end. Only a field's first quote opens one."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    left_open = text.rlike(rf'\A\uFEFF?+(?:{_CLOSED_FIELD})*+"{_QUOTED_TEXT}\z')
+    return F.when(line.contains('"'), left_open).otherwise(starts_inside)
 
 
 def split_records(content: Column) -> Column:
@@ -33,3 +35,9 @@ def unquote(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
     value = F.replace(inside, F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), value).otherwise(field)
+
+
+def field_values(record: Column) -> Column:
+    """The values of a record's fields."""
+    unquoted = F.transform(split_fields(record), unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))

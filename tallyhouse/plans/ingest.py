@@ -13,7 +13,7 @@ from tallyhouse.operators.rates import CURRENCY_PAIR, newest_rate
 from tallyhouse.scratch import materialize
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.csv_files import FILE_POSITION, read_export
+from tallyhouse.sources.csv_files import FILE_POSITION, Export, read_export
 from tallyhouse.sources.literals import small_frame
 from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS, parse_drops, read_drops
 from tallyhouse.sources.tables import EXCHANGE_RATES, RAW_TABLES, REVIEWS, Table
@@ -24,14 +24,36 @@ log = logging.getLogger(__name__)
 REVIEW_RECORDS = Table("review_records", {"file_id": "bigint", **REVIEWS.types})
 MALFORMED_REVIEWS = Table("malformed_review_records", {"file_id": "bigint", "record": "string"})
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
+
+@dataclass(frozen=True)
+class Load:
+    """A loaded table with the columns found, and what became of its export's records."""
+
+    table: Table
+    records: int
+    set_aside: int
+    bad_numbers: int
+
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The tables that a load replaced, with the columns it found, and those it left alone."""
+    """What a load did to each table that it replaced, and the tables that it left alone."""
 
-    replaced: list[Table]
+    loads: list[Load]
     skipped: list[Table]
 
+    @property
+    def replaced(self) -> list[Table]:
+        return [load.table for load in self.loads]
+
+
+def set_aside_records(table: Table) -> Table:
+    """Where the records of a table's export go that have more fields than its header."""
+    types = {"table_name": "string", "file": "string", "record": "string"}
+    return Table(f"set_aside_{table.name}_records", types)
+
 
 def ingest_exports(
     warehouse: Warehouse, csv_dir: str, export_names: Mapping[str, str] | None = None
@@ -40,6 +62,7 @@ def ingest_exports(
 
     A table's export is the folder `<table>` or the file `<table>.csv`, unless `export_names`
     maps the table to another name. The folder and the headers are checked before any write.
+    Records with too many fields are kept whole in the table's `set_aside_records`.
     """
     spark = warehouse.spark
     export_names = export_names or {}
@@ -48,7 +71,7 @@ def ingest_exports(
     if not filesystem.holds_data(spark, csv_dir):
         raise FileNotFoundError(f"the export folder {csv_dir} is missing or empty")
 
-    def open_export(table: Table) -> DataFrame | None:
+    def open_export(table: Table) -> Export | None:
         given = export_names.get(table.name)
         for name in [given] if given else [table.name, f"{table.name}.csv"]:
             if filesystem.holds_data(spark, f"{csv_dir}/{name}"):
@@ -56,32 +79,69 @@ def ingest_exports(
         log.warning("no export of %s in %s; skipping it", table.name, csv_dir)
         return None
 
-    def store(table: Table) -> Table:
-        warehouse.replace(table, exports[table])
-        log.info("replaced %s", table.name)
-        return Table(table.name, dict(exports[table].dtypes))
-
-    exports = dict(zip(RAW_TABLES, run_each(spark, open_export, RAW_TABLES), strict=True))
-    skipped = [table for table, rows in exports.items() if rows is None]
-    replaced = run_each(spark, store, [table for table in RAW_TABLES if table not in skipped])
-    return IngestReport(replaced, skipped)
+    # Both scans of an export must cut it into the same blocks, even if executors come and go.
+    splits = spark.conf.get(_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_SPLITS_SETTING: splits}):
+        exports = dict(zip(RAW_TABLES, run_each(spark, open_export, RAW_TABLES), strict=True))
+        found = [table for table in RAW_TABLES if exports[table]]
+        loads = run_each(spark, lambda table: _load(warehouse, table, exports[table]), found)
+    return IngestReport(loads, [table for table in RAW_TABLES if table not in found])
+
+
+def _load(warehouse: Warehouse, table: Table, export: Export) -> Load:
+    warehouse.replace(table, export.rows)
+    load = Load(Table(table.name, dict(export.rows.dtypes)), **export.counts.get)
+    aside = set_aside_records(table)
+    if load.set_aside:
+        warehouse.replace(aside, export.set_aside.withColumn("table_name", F.lit(table.name)))
+    else:
+        warehouse.clear(aside)
+    log.log(
+        logging.WARNING if load.set_aside or load.bad_numbers else logging.INFO,
+        "%s: %d rows, %d columns, %d records set aside, %d unreadable numbers",
+        table.name,
+        load.records - load.set_aside,
+        len(_exported_columns(load.table)),
+        load.set_aside,
+        load.bad_numbers,
+    )
+    return load
+
+
+def _exported_columns(table: Table) -> list[str]:
+    return [name for name in table.columns if name != FILE_POSITION]
 
 
 def stored_sizes(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
-    """Rows, exported columns and null cells of each table, as measured in storage."""
+    """Rows, exported columns, null cells and characters of each table, as measured in storage."""
 
     def measure(table: Table) -> DataFrame:
-        exported = [name for name in table.columns if name != FILE_POSITION]
+        exported = _exported_columns(table)
+        texts = [f"`{name}`" for name in exported if table.types[name] == "string"]
+        characters = (F.zeroifnull(F.sum(F.length(text))) for text in texts)
         return warehouse.read(table).select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.lit(len(exported)).alias("n_cols"),
             sum(F.count_if(F.isnull(f"`{name}`")) for name in exported).alias("n_nulls"),
+            sum(characters, F.lit(0).cast("bigint")).alias("n_chars"),
         )
 
     return union_all(map(measure, tables))
 
 
+def load_accounts(warehouse: Warehouse, report: IngestReport) -> DataFrame:
+    """Per loaded table: what the load counted as it read, beside what is found in storage."""
+    counted = small_frame(
+        warehouse.spark,
+        [(load.table.name, load.records, load.set_aside, load.bad_numbers) for load in report.loads],
+        "table_name string, n_records bigint, set_aside bigint, bad_numbers bigint",
+    )
+    measures = ["n_records", "set_aside", "n_rows", "n_cols", "bad_numbers", "n_nulls", "n_chars"]
+    stored = stored_sizes(warehouse, report.replaced)
+    return stored.join(counted, "table_name").select("table_name", *measures)
+
+
 def load_review_drops(warehouse: Warehouse, folder: str) -> None:
     """Replace `REVIEW_RECORDS` with the records of a folder of review files.
 
