@@ -46,6 +46,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return keys.agg(F.zeroifnull(F.sum(entry))).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
+def sized(keys: DataFrame) -> DataFrame:
+    """Stored keys, marked for broadcast if `fits_broadcast` finds them small enough."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)

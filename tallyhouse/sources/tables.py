@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,9 +25,9 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the table's columns; those that they lack are null."""
         present = set(rows.columns)
-        return rows.select(
+        return rows.selectExpr(
             [
-                F.col(name) if name in present else F.lit(None).cast(kind).alias(name)
+                f"`{name}`" if name in present else f"CAST(NULL AS {kind}) AS `{name}`"
                 for name, kind in self.types.items()
             ]
         )

@@ -1,12 +1,16 @@
-"""A folder of Parquet tables, written only through Spark's own save modes."""
+"""A folder of plain Parquet tables, whose contents change only through Spark's own save modes."""
 
 import logging
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.concurrency import run_each
+from tallyhouse.operators.joins import sized
 from tallyhouse.scratch import new_folder
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.literals import small_frame
@@ -15,32 +19,44 @@ from tallyhouse.sources.tables import Table
 log = logging.getLogger(__name__)
 
 BATCH_ID = "batch_id"
-# Spark overwrites only partitions that receive a row. A partition that a merge empties is
-# therefore given one row with this flag, which `Warehouse.read` leaves out.
-TOMBSTONE = "_tombstone"
-_PENDING = Table("pending", {"is_pending": "boolean"})
+# Spark overwrites nothing smaller than a folder. Each file of a partition therefore has a folder
+# `part=<number>` to itself, which lets a merge replace it and spare its neighbours.
+PART = "part"
+# New rows join a partition's newest part while it has fewer rows than this.
+ROWS_PER_PART = 500_000
+# So few keys are handed to the Parquet reader, which then skips the pages that lack them.
+_FEW_KEYS = 100
+# The record that staged rows are complete, with the folders that publishing them leaves empty.
+_PENDING = Table("pending", {"emptied": "array<string>"})
 
 
 class MissingTableError(LookupError):
     """A job needs a table that was never stored, or whose write didn't finish."""
 
 
+class _MergePlan(NamedTuple):
+    """The (partition, first part, parts) for new rows, and the folders that change or empty."""
+
+    places: list[tuple[str, int, int]]
+    rewritten: list[str]
+    emptied: list[str]
+
+
 class Warehouse:
     """Tables kept as `<root>/<name>.parquet`, each a Parquet file or a folder of them.
 
-    A table has one writer at a time. Lost tasks never harm it. With `staged_rewrites`, neither
-    does losing the whole application in mid-rewrite, at the price of writing those rows twice.
+    A table has one writer at a time. Lost tasks never harm it, and neither does losing the whole
+    application in the middle of a merge. Partition values must be numbers.
     """
 
-    def __init__(self, spark: SparkSession, root: str, staged_rewrites: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.staged_rewrites = staged_rewrites
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder, for this application only."""
-        return cls(spark, new_folder(spark, "warehouse"), staged_rewrites=False)
+        """A new, empty warehouse in the cluster's shared folder."""
+        return cls(spark, new_folder(spark, "warehouse"))
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
@@ -54,13 +70,18 @@ class Warehouse:
         if not self.has(table):
             raise MissingTableError(f"table {table.name} is missing or unfinished in {self.root}")
 
+    def as_stored(self, table: Table) -> Table:
+        """The table with any further columns that its files hold."""
+        self.require(table)
+        if not filesystem.holds_data(self.spark, self.path(table)):
+            return table
+        stored = self.spark.read.parquet(self.path(table)).drop(*_folder_columns(table))
+        return replace(table, types={**table.types, **dict(stored.dtypes), **table.types})
+
     def read(self, table: Table) -> DataFrame:
         """The stored rows, read with the table's schema."""
-        self.require(table)
-        if not table.partition_by:
-            return self.spark.read.schema(table.schema).parquet(self.path(table))
-        reader = self.spark.read.schema(f"{table.schema}, {TOMBSTONE} boolean")
-        return reader.parquet(self.path(table)).where(F.isnull(TOMBSTONE)).select(table.columns)
+        rows = self._scan(table)
+        return table.conform(rows) if table.partition_by else rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The stored rows of an optional table; a missing one is reported and counts as empty."""
@@ -72,29 +93,20 @@ class Warehouse:
 
     def read_for_update(self, table: Table) -> DataFrame:
         """The stored rows, after finishing any rewrite that an earlier run left half done."""
-        staging = self._staging(table)
-        if staging.has(_PENDING) and staging.read(_PENDING).first().is_pending:
-            log.warning("%s: finishing an interrupted rewrite", table.name)
-            self._publish_staged(table)
+        self._recover(table)
         return self.read(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._overwrite(table, _clustered(table, rows), "static")
+        rows = _clustered(table, rows)
+        if PART in _folder_columns(table):
+            rows = _sorted(table, rows.withColumn(PART, F.spark_partition_id()))
+        self._overwrite(table, rows, "static")
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the stored partitions in which `rows` fall and leave the others alone.
-
-        `rows` may come from `read_for_update` of the same table. They are not shuffled.
-        """
-        if not table.partition_by:
-            raise ValueError(f"table {table.name} has no partitions")
-        if not self.staged_rewrites:
-            self._overwrite(table, rows, "dynamic")
-            return
-        self._staging(table).replace(_staged_rows(table), rows)
-        self._mark_pending(table, True)
-        self._publish_staged(table)
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows, if it is stored at all."""
+        if self.has(table):
+            self.replace(table, small_frame(self.spark, [], table.schema))
 
     def append_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch to a table partitioned by batch; adding it again changes nothing."""
@@ -103,63 +115,96 @@ class Warehouse:
         rows = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         self._overwrite(table, _clustered(table, rows), "dynamic" if self.has(table) else "static")
 
+    def rewrite(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what `change` makes of the whole partitions that it picks; spare the others.
+
+        It must keep all columns that it is given, and move no row to another partition.
+        """
+        self._recover(table)
+        self._swap_in(table, change(self._scan(table)), emptied=[])
+
     def merge(
         self, table: Table, rows: DataFrame, key: Sequence[str], changed: DataFrame | None = None
     ) -> None:
-        """Put `rows` in place of the stored rows with their keys, rewriting few partitions.
+        """Put `rows` in place of the stored rows with their keys, rewriting only their files.
 
         `changed` lists the keys to replace, by default those of `rows`; a listed key without
-        new rows disappears. Keys must not be null. Both frames are read several times, so they
+        new rows disappears, and null matches null. Both frames are read several times, so they
         should be materialized. Merging the same rows again changes nothing.
         """
         keys = (rows if changed is None else changed).select(*key)
-        rows = rows.select(table.columns)
+        rows = table.conform(rows)
         if not self.has(table):
             self.replace(table, rows)
             return
-        stored = self.read_for_update(table)
-        is_small = fits_broadcast(keys)
-        keys = F.broadcast(keys) if is_small else keys
-
-        touched = _touched_partitions(table, stored, rows, keys).collect()
-        if not touched:
+        self._recover(table)
+        if not (some_keys := [row[0] for row in keys.head(_FEW_KEYS + 1)]):
             return
-        if emptied := [partition for partition in touched if not partition.has_rows]:
-            rows = rows.unionByName(self._tombstones(table, emptied), allowMissingColumns=True)
-        in_touched = _partition_label(table).isin([partition.label for partition in touched])
-        kept = stored.where(in_touched).join(keys, keys.columns, "anti")
-        if is_small:
-            # Without a shuffle, the kept rows are still grouped by partition.
-            merged = _clustered(table, rows).unionByName(kept, allowMissingColumns=True)
-        else:
-            merged = _clustered(table, rows.unionByName(kept, allowMissingColumns=True))
-        self.replace_partitions(table, merged)
-        log.info("%s: rewrote %d partitions", table.name, len(touched))
+        stored = likely = self._scan(table)
+        if len(some_keys) <= _FEW_KEYS and None not in some_keys:
+            likely = stored.where(F.col(key[0]).isin(some_keys))
+        keys = sized(keys).toDF(*(f"_{name}" for name in key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+
+        plan = _plan_merge(table, stored, likely.join(keys, same_key, "semi"), rows)
+        if plan.places or plan.rewritten:
+            in_rewritten = _folder_of(_folder_columns(table)).isin(plan.rewritten)
+            kept = stored.where(in_rewritten).join(keys, same_key, "anti")
+            self._swap_in(table, _placed(table, rows, plan).unionByName(kept), plan.emptied)
+            log.info("%s: rewrote %d parts", table.name, len(plan.rewritten))
+
+    def _swap_in(self, table: Table, parts: DataFrame, emptied: Sequence[str]) -> None:
+        """Replace whole parts. They are staged first, so that a broken swap can be done again."""
+        if PART not in _folder_columns(table):
+            raise ValueError(f"table {table.name} is not partitioned for merges")
+        staging = self._staging(table)
+        staging.replace(_staged_rows(table), parts)
+        staging.replace(_PENDING, small_frame(self.spark, [(emptied,)], _PENDING.schema))
+        self._publish_staged(table, emptied)
+        filesystem.remove(self.spark, staging.path(_PENDING))
+        filesystem.remove(self.spark, staging.path(_staged_rows(table)))
+
+    def _recover(self, table: Table) -> None:
+        staging = self._staging(table)
+        if staging.has(_PENDING) and (pending := staging.read(_PENDING).first()):
+            log.warning("%s: finishing an interrupted rewrite", table.name)
+            self._publish_staged(table, pending.emptied)
+            staging.clear(_PENDING)
+            staging.clear(_staged_rows(table))
+
+    def _publish_staged(self, table: Table, emptied: Sequence[str]) -> None:
+        staged = self._staging(table).read(_staged_rows(table))
+        one_file_each = staged.repartition(*_folder_columns(table))
+        self._overwrite(table, _sorted(table, one_file_each), "dynamic")
+        nothing = staged.drop(*_folder_columns(table)).limit(0)
+        folders = [f"{self.path(table)}/{folder}" for folder in emptied]
+        run_each(self.spark, lambda folder: nothing.write.parquet(folder, "overwrite"), folders)
 
     def _staging(self, table: Table) -> "Warehouse":
         # Inside the table's folder, it is hidden from readers and goes when the table is replaced.
         return Warehouse(self.spark, f"{self.path(table)}/_staging")
 
-    def _mark_pending(self, table: Table, is_pending: bool) -> None:
-        mark = small_frame(self.spark, [(is_pending,)], _PENDING.schema)
-        self._staging(table).replace(_PENDING, mark)
-
-    def _publish_staged(self, table: Table) -> None:
-        self._overwrite(table, self._staging(table).read(_staged_rows(table)), "dynamic")
-        self._mark_pending(table, False)
-
-    def _tombstones(self, table: Table, partitions: Sequence) -> DataFrame:
-        schema = ", ".join(f"{name} {table.types[name]}" for name in table.partition_by)
-        values = [[partition[name] for name in table.partition_by] for partition in partitions]
-        return small_frame(self.spark, values, schema).withColumn(TOMBSTONE, F.lit(True))
+    def _scan(self, table: Table) -> DataFrame:
+        self.require(table)
+        layout = _staged_rows(table) if PART in _folder_columns(table) else table
+        return self.spark.read.schema(layout.schema).parquet(self.path(table))
 
     def _overwrite(self, table: Table, rows: DataFrame, partition_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-        writer.partitionBy(*table.partition_by).parquet(self.path(table))
+        writer.partitionBy(*_folder_columns(table)).parquet(self.path(table))
+
+
+def _folder_columns(table: Table) -> tuple[str, ...]:
+    is_merged = table.partition_by and BATCH_ID not in table.partition_by
+    return (*table.partition_by, PART) if is_merged else table.partition_by
+
+
+def _folder_of(columns: Sequence[str]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in columns))
 
 
 def _staged_rows(table: Table) -> Table:
-    return Table("rows", {**table.types, TOMBSTONE: "boolean"})
+    return Table("rows", {**table.types, PART: "int"})
 
 
 def _clustered(table: Table, rows: DataFrame) -> DataFrame:
@@ -167,22 +212,39 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
 
 
-def _partition_label(table: Table) -> Column:
-    return F.concat_ws("/", *table.partition_by)
-
-
-def _touched_partitions(
-    table: Table, stored: DataFrame, rows: DataFrame, keys: DataFrame
-) -> DataFrame:
-    """One row per partition that loses or gains rows, found by scanning key columns only."""
-    old = stored.join(keys.withColumn("touched", F.lit(True)), keys.columns, "left").select(
-        *table.partition_by, "touched", F.isnull("touched").alias("has_rows")
-    )
-    new = rows.select(*table.partition_by, F.lit(True), F.lit(True))
-    return (
-        old.union(new)
-        .groupBy(*table.partition_by)
-        .agg(F.bool_or("touched").alias("touched"), F.bool_or("has_rows").alias("has_rows"))
-        .where("touched")
-        .withColumn("label", _partition_label(table))
-    )
+def _sorted(table: Table, parts: DataFrame) -> DataFrame:
+    """Order each file by the table's first column, its key, so that lookups can skip pages."""
+    return parts.sortWithinPartitions(*_folder_columns(table), table.columns[0])
+
+
+def _plan_merge(table: Table, stored: DataFrame, losing: DataFrame, new: DataFrame) -> _MergePlan:
+    """Decide which parts change, from one count per file of the partitions concerned."""
+    partition = _folder_of(table.partition_by)
+
+    def counts(rows: DataFrame) -> dict[tuple[str, int | None], int]:
+        per_part = rows.groupBy(*_folder_columns(table)).count().select(partition, PART, "count")
+        return {(name, part): count for name, part, count in per_part.collect()}
+
+    changes = counts(losing.unionByName(new, allowMissingColumns=True))
+    held = counts(stored.where(partition.isin(list({name for name, _ in changes}))))
+    rewritten = changes.keys() & held.keys()
+    emptied = {part for part in rewritten if changes[part] == held[part]}
+    newest, places = dict(sorted(held)), []
+    for name, arriving in ((name, rows) for (name, part), rows in changes.items() if part is None):
+        last = (name, newest.get(name, 0))
+        if held.get(last, 0) - changes.get(last, 0) + arriving <= ROWS_PER_PART:
+            places.append((*last, 1))
+            rewritten.add(last)
+            emptied.discard(last)
+        else:
+            places.append((name, last[1] + 1, math.ceil(arriving / ROWS_PER_PART)))
+    folders = ([f"{name}/{PART}={part}" for name, part in parts] for parts in (rewritten, emptied))
+    return _MergePlan(places, *folders)
+
+
+def _placed(table: Table, rows: DataFrame, plan: _MergePlan) -> DataFrame:
+    """Deal new rows out to the parts that the plan gives to their partition."""
+    places = small_frame(rows.sparkSession, plan.places, "_partition string, _first int, _parts int")
+    whole_row = F.hash(*(f"`{name}`" for name in rows.columns))
+    placed = rows.join(places, _folder_of(table.partition_by) == F.col("_partition"))
+    return placed.select(rows["*"], (F.col("_first") + F.pmod(whole_row, "_parts")).alias(PART))

@@ -6,13 +6,16 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources import tables
-from tallyhouse.sources.csv_files import BadExportError, read_csv, read_export, write_csv
+from tallyhouse.sources import csv_lines, tables
+from tallyhouse.sources import warehouse as storage
+from tallyhouse.sources.csv_files import read_csv, read_export, write_csv
+from tallyhouse.sources.csv_lines import BadExportError
 from tallyhouse.sources.literals import small_frame
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import BATCH_ID, MissingTableError
@@ -50,25 +53,37 @@ def test_a_merge_can_empty_a_partition_and_fill_it_again(spark, warehouse):
     both = stock(spark, ("a", 0, 0), ("b", 0, 0))
     warehouse.merge(STOCK, stock(spark, ("a", 1, 3)), ["id"], changed=both)
     assert tuples(warehouse.read(STOCK)) == [("a", 1, 3)]
+    assert tuples(spark.read.parquet(warehouse.path(STOCK)).select(STOCK.columns)) == [("a", 1, 3)]
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(warehouse, STOCK, "")) == 1
     warehouse.merge(STOCK, stock(spark, ("a", 2, 1)), ["id"])
     assert tuples(warehouse.read(STOCK)) == [("a", 2, 1)]
 
 
-@pytest.mark.parametrize("staged", [True, False])
-def test_a_failed_partition_write_leaves_the_table_as_it_was(spark, warehouse, staged):
-    warehouse.staged_rewrites = staged
+def test_a_one_key_merge_spares_the_other_files_of_its_month(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 20)
+    rows = [(f"id{number}", 1, 1) for number in range(100)]
+    warehouse.replace(STOCK, stock(spark, *rows[:10]))
+    warehouse.merge(STOCK, stock(spark, *rows[10:]), ["id"])
+    before = set(data_files(warehouse, STOCK, "month=1"))
+    monkeypatch.setattr(storage, "ROWS_PER_PART", 5)
+    warehouse.merge(STOCK, stock(spark, ("id0", 2, 1)), ["id"])
+    assert len(before) == 6 and len(before - set(data_files(warehouse, STOCK, "month=1"))) == 1
+    assert_same_rows(tuples(warehouse.read(STOCK)), [("id0", 2, 1), *rows[1:]])
+
+
+def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace(STOCK, stock(spark, ("a", 1, 1)))
-    failing = warehouse.read(STOCK).withColumn("units", F.raise_error("id").cast("int"))
+    failure = F.raise_error("id").cast("int")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        warehouse.replace_partitions(STOCK, failing)
-    assert tuples(warehouse.read(STOCK)) == [("a", 1, 1)]
+        warehouse.rewrite(STOCK, lambda rows: rows.withColumn("units", failure))
+    assert tuples(warehouse.read_for_update(STOCK)) == [("a", 1, 1)]
 
 
 def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, warehouse, monkeypatch):
     warehouse.replace(STOCK, stock(spark, ("a", 1, 1), ("bystander", 1, 1), ("b", 1, 2)))
     changes = stock(spark, ("a", 2, 1), ("b", 2, 3))
 
-    def lose_a_partition(table):
+    def lose_a_partition(table, _):
         for file in data_files(warehouse, table, "month=1"):
             file.unlink()
         raise KeyboardInterrupt
@@ -106,78 +121,107 @@ def test_csv_round_trip_loses_nothing_but_empty_text(spark, tmp_path):
     assert_same_rows(read_back, [*rows, (None, 1.0, None, None)])
 
 
+@pytest.fixture(params=["128m", "700"], ids=["whole files", "many blocks"])
+def any_file_size(spark, request):
+    """Read small files once whole, and once cut into blocks as large ones are."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": request.param,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
-def test_exports_are_typed_by_column_name(spark, tmp_path, line_end, large_file_bytes):
+def test_exports_are_typed_by_column_name(spark, tmp_path, line_end):
     lines = [
         "\N{BYTE ORDER MARK}price,order_id,gift.note,order_item_id",
-        '1.5," a,""b""\nc\\",007,2.0',
+        '1.5," a,""b""\r\nc\\",007,2.0',
         "NA,null,N/A ,None",
         "cheap,,,1.5",
+        "dear,Rio, Centro,RJ,1",
         ",,,",
+        "2,short",
     ]
-    (tmp_path / "items.csv").write_bytes(line_end.join(lines).encode())
-    items = read_export(spark, str(tmp_path / "items.csv"), tables.ORDER_ITEMS, large_file_bytes)
-    assert items.columns == ["price", "order_id", "gift.note", "order_item_id"]
+    (tmp_path / "my items.csv").write_bytes(line_end.join(lines).encode())
+    items = read_export(spark, str(tmp_path / "my items.csv"), tables.ORDER_ITEMS)
+    assert items.rows.columns == ["price", "order_id", "gift.note", "order_item_id"]
     expected = [
-        (1.5, ' a,"b"\nc\\', "007", 2),
+        (1.5, ' a,"b"\r\nc\\', "007", 2),
         (None, None, "N/A ", None),
         *[(None, None, None, None)] * 2,
+        (2.0, "short", None, None),
     ]
-    assert_same_rows(tuples(items), expected)
+    assert_same_rows(tuples(items.rows), expected)
+    assert items.counts.get == {"records": 6, "set_aside": 1, "bad_numbers": 2}
+    assert tuples(items.set_aside) == [(f"file:{tmp_path}/my items.csv", "dear,Rio, Centro,RJ,1")]
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
-def test_payments_are_numbered_in_file_order(spark, tmp_path, large_file_bytes):
+def test_payments_are_numbered_in_file_order(spark, tmp_path, any_file_size):
     parts = {"a 1.csv": range(10), "a!.csv": range(10, 3000), "b%.csv": range(3000, 3500)}
     parts["ç.csv"] = range(3500, 3600)
     for name, numbers in parts.items():
         (tmp_path / name).write_text("order_id\n" + "".join(f"{n}\n" for n in numbers))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        payments = read_export(spark, str(tmp_path), tables.PAYMENTS, large_file_bytes)
-        lines = sorted(tuples(payments))
-        assert (payments.rdd.getNumPartitions() > len(parts)) == (large_file_bytes == 0)
+    lines = sorted(tuples(read_export(spark, str(tmp_path), tables.PAYMENTS).rows))
     assert [int(order_id) for _, order_id in lines] == list(range(3600))
     assert len({position for position, _ in lines}) == len(lines)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_large_files_with_line_breaks_in_fields_are_shared_among_tasks(
-    spark, many_slices, tmp_path, caplog, line_end
-):
-    chance = random.Random(8)
-    texts = [text for text in AWKWARD_TEXT if text != "N/A"] + ['a\n\n"b"\n' * 400, "order_id"]
+def test_quoted_text_survives_at_any_file_size(spark, tmp_path, any_file_size, line_end):
+    chance, header = random.Random(8), ("order_id", "payment_type")
+    texts = [text for text in AWKWARD_TEXT if text != "N/A"] + [',"\n', '\n",', "x" * 60 + "\n"]
     rows = [(chance.choice(texts), chance.choice(texts)) for _ in range(300)]
+    rows[99:99] = [header, ('a\n\n"b"\n' * 300, "long " * 400)]
     for name, part in (("a.csv", rows[:250]), ("b.csv", rows[250:])):
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
-            writer = csv.writer(file, lineterminator=line_end)
-            writer.writerows([("order_id", "payment_type"), (), *part])
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        payments = sorted(tuples(read_export(spark, str(tmp_path), tables.PAYMENTS, 0)))
+            csv.writer(file, lineterminator=line_end).writerows([(), header, (), *part])
+    payments = sorted(tuples(read_export(spark, str(tmp_path), tables.PAYMENTS).rows))
     assert [row[1:] for row in payments] == rows
-    assert "one task" not in caplog.text
-
-
-def test_stray_quotes_in_a_large_file_merge_no_records(spark, tmp_path, caplog):
-    (tmp_path / "a.csv").write_text('seller_id,seller_city\na,12" pan\nb,x\nc,8" pan\n')
-    sellers = read_export(spark, str(tmp_path), tables.SELLERS, large_file_bytes=0)
-    assert tuples(sellers) == [("a", '12" pan'), ("b", "x"), ("c", '8" pan')]
-    assert "one task" in caplog.text
-
-
-@pytest.mark.parametrize("large_file_bytes", [0, 10**6])
-def test_files_of_one_export_must_agree_on_their_header(spark, tmp_path, large_file_bytes):
-    (tmp_path / "a.csv").write_text('seller_id,seller_city\na,"x\ny"\n')
-    (tmp_path / "b.csv").write_text("seller_city,seller_id\nz,b\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_export(spark, str(tmp_path), tables.SELLERS, large_file_bytes).collect()
 
 
-@pytest.mark.parametrize("content", ["", "order_id;price\n1;2\n"])
-def test_an_export_with_no_known_column_is_refused(spark, tmp_path, content):
-    (tmp_path / "items.csv").write_text(content)
-    with pytest.raises(BadExportError, match="order_items"):
-        read_export(spark, str(tmp_path / "items.csv"), tables.ORDER_ITEMS)
+@pytest.mark.parametrize("few_blocks", [True, False])
+def test_stray_quotes_neither_merge_records_nor_tasks(spark, tmp_path, monkeypatch, few_blocks):
+    monkeypatch.setattr(csv_lines, "BROADCAST_LIMIT_BYTES", 10**6 * few_blocks)
+    (tmp_path / "a.csv").write_text("seller_id,seller_city\n" + 'a,12" pan\nb,"x\ny"\n' * 99)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        sellers = read_export(spark, str(tmp_path), tables.SELLERS).rows
+        found = tuples(sellers.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:2] for row in found], [("a", '12" pan'), ("b", "x\ny")] * 99)
+    assert len({row[2] for row in found}) >= 7 or not few_blocks
+
+
+def test_a_record_that_never_ends_stops_the_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "a.csv").write_text('seller_id\n"a\n' + "b\n" * 99 + 'c"\n')
+    with pytest.raises(Exception, match="unclosed quote"):
+        read_export(spark, str(tmp_path), tables.SELLERS).rows.collect()
+
+
+@pytest.mark.parametrize(
+    ("files", "complaint"),
+    [
+        ([""], "none of the columns of order_items"),
+        (["order_id;price\n1;2\n"], "none of the columns of order_items"),
+        (["order_id,price\n", "price,order_id\n"], "different headers"),
+        (["order_id,price,Price\n"], "distinct names"),
+        (['order_id\n"a\nb\n'], "ends inside a quoted field"),
+    ],
+)
+def test_an_unreadable_export_is_refused_when_opened(spark, tmp_path, files, complaint):
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(content)
+    with pytest.raises(BadExportError, match=complaint):
+        read_export(spark, str(tmp_path), tables.ORDER_ITEMS)
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with scratch.scratch_tables(spark) as store:
+        stored = store(spark.range(3))
+        files = [Path(file.removeprefix("file://")) for file in stored.inputFiles()]
+        kept = scratch.materialize(stored)
+        assert all(file.exists() for file in files)
+    assert kept.count() == 3 and not any(file.exists() for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():
