@@ -4,6 +4,8 @@ Order-level values repeat on every item row. Null keys match each other and repe
 multiply rows; `quality.integrity` measures how often that happens.
 """
 
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,15 +19,21 @@ from tallyhouse.operators.cleaning import (
     clean_products,
     has_delivered_status,
 )
-from tallyhouse.operators.joins import attach, fits_broadcast, join_matching_nulls
+from tallyhouse.operators.joins import fits_broadcast, join_matching_nulls
+from tallyhouse.operators.lanes import Lanes
 from tallyhouse.operators.rates import with_usd
 from tallyhouse.operators.rollups import payment_rollup, review_rollup
-from tallyhouse.sources.tables import FACTS
+from tallyhouse.sources.tables import FACTS, ORDER_ITEMS, ORDERS, Table
+from tallyhouse.sources.warehouse import PART
+
+# What tells apart the rows that share a hot key, so that they can be dealt out to tasks.
+_ORDER_IDENTITY = ("order_id", "customer_id", "order_purchase_timestamp")
+_ITEM_IDENTITY = ("order_id", "order_item_id", "product_id", "price")
 
 
 @dataclass(frozen=True)
 class FactInputs:
-    """The raw tables and the exchange rate from which fact rows are derived."""
+    """The raw tables and the exchange rate from which the rows of `table` are derived."""
 
     orders: DataFrame
     items: DataFrame
@@ -35,6 +43,23 @@ class FactInputs:
     payments: DataFrame
     reviews: DataFrame
     rate: float
+    table: Table = FACTS
+
+    def with_extra_columns(self, orders: DataFrame, items: DataFrame) -> "FactInputs":
+        """Inputs whose fact rows also carry the further columns of these orders and items.
+
+        A name that both have, or that the fact table uses itself, gets `_x` for orders and `_y`
+        for items.
+        """
+        of_orders = {name: kind for name, kind in orders.dtypes if name not in ORDERS.types}
+        of_items = {name: kind for name, kind in items.dtypes if name not in ORDER_ITEMS.types}
+        uses = Counter(name.lower() for name in (*of_orders, *of_items, *FACTS.columns, PART))
+        types, renamed = dict(FACTS.types), []
+        for rows, extras, suffix in ((orders, of_orders, "_x"), (items, of_items, "_y")):
+            names = {name: name + suffix * (uses[name.lower()] > 1) for name in extras}
+            types |= {names[name]: kind for name, kind in extras.items()}
+            renamed.append(rows.withColumnsRenamed(names))
+        return replace(self, orders=renamed[0], items=renamed[1], table=replace(FACTS, types=types))
 
     def for_orders(self, orders: DataFrame) -> "FactInputs":
         """Inputs for a materialized batch of orders, with the large tables cut down to it.
@@ -60,69 +85,62 @@ class FactInputs:
 def build_facts(inputs: FactInputs) -> DataFrame:
     """Clean and join the raw tables into fact rows.
 
-    Everything that belongs to an order is joined and derived before orders fan out into items.
+    Orders with their customers, both roll-ups and the items meet in one partitioning by order.
+    Products come last, since an order without items has a null product, which may be listed too.
     """
-    orders = clean_orders(inputs.orders)
+    items = with_usd(clean_order_items(inputs.items), inputs.rate)
     products = clean_products(inputs.products, inputs.translation)
-    lines = (
-        order_lines(inputs.orders, clean_order_items(inputs.items))
-        .transform(with_product, products)
-        .transform(with_usd, inputs.rate)
-    )
-    return (
-        orders.transform(with_payment, inputs.payments)
-        .transform(with_review, inputs.reviews)
-        .transform(with_customer, inputs.customers)
-        .transform(with_delivery_measures)
-        .transform(with_lines, lines)
-        .select(FACTS.columns)
+    orders = with_customer(with_delivery_measures(clean_orders(inputs.orders)), inputs.customers)
+    by_order = Lanes.plan(inputs.orders, items, "order_id")
+    return inputs.table.conform(
+        by_order.enter(orders, _ORDER_IDENTITY)
+        .transform(by_order.attach, inputs.payments, payment_rollup)
+        .transform(by_order.attach, inputs.reviews, review_rollup)
+        .transform(by_order.join, items, _ITEM_IDENTITY)
+        .transform(by_order.leave)
+        .transform(with_product, products, sold=items)
     )
 
 
-def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The items, plus one blank line for each order id that has none.
-
-    With the blank lines an inner join keeps every order. Unlike a left join, it lets Spark
-    split an order that holds a large part of all items.
-    """
-    ordered = orders.select("order_id", F.lit(False).alias("has_item"))
-    sold = items.select("order_id", F.lit(True).alias("has_item"))
-    blank_lines = (
-        ordered.union(sold)
-        .groupBy("order_id")
-        .agg(F.bool_or("has_item").alias("has_item"))
-        .where(~F.col("has_item"))
-        .select("order_id")
-    )
-    return items.unionByName(blank_lines, allowMissingColumns=True)
-
+def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Fan orders out into their items; an order without any keeps one row."""
+    lanes = Lanes.plan(orders, items, "order_id")
+    return lanes.leave(lanes.join(lanes.enter(orders, _ORDER_IDENTITY), items, _ITEM_IDENTITY))
 
-def with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fan orders out into their `order_lines`."""
-    return join_matching_nulls(orders, lines, "order_id", "inner")
 
+def with_product(rows: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """Add category and weight from cleaned products; an unlisted product is 'Unknown'.
 
-def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add category and weight from cleaned products; an unlisted product is 'Unknown'."""
+    If `rows` are dear to compute, hot products are sought in the items `sold` instead.
+    """
     details = products.select("product_id", "category_en", "product_weight_g")
-    joined = join_matching_nulls(lines, details, "product_id", "left")
+    lanes = Lanes.plan(sold or rows, details, "product_id", unseen_nulls=sold is not None)
+    joined = lanes.leave(lanes.join(lanes.enter(rows, _ITEM_IDENTITY), details, details.columns))
     return joined.fillna({"category_en": UNKNOWN_CATEGORY})
 
 
 def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's city and state, once for each time the customer is listed."""
-    addresses = customers.select("customer_id", "customer_city", "customer_state")
-    return join_matching_nulls(orders, addresses, "customer_id", "left")
+    places = customers.select("customer_id", "customer_city", "customer_state")
+    lanes = Lanes.plan(orders, places, "customer_id")
+    return lanes.leave(lanes.join(lanes.enter(orders, _ORDER_IDENTITY), places, places.columns))
 
 
 def with_payment(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the roll-up of each order's payment lines."""
-    return attach(orders, payment_rollup(payments), "order_id")
+    return _with_rollup(orders, payments, payment_rollup)
 
 
 def with_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Add each order's mean review score."""
-    return attach(orders, review_rollup(reviews), "order_id")
+    return _with_rollup(orders, reviews, review_rollup)
+
+
+def _with_rollup(
+    orders: DataFrame, table: DataFrame, rollup: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    lanes = Lanes.plan(orders, None, "order_id")
+    return lanes.leave(lanes.attach(lanes.enter(orders, _ORDER_IDENTITY), table, rollup))
 
 
 def with_delivery_measures(orders: DataFrame) -> DataFrame:

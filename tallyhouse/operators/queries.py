@@ -13,6 +13,7 @@ from tallyhouse.sources import tables
 from tallyhouse.sources.warehouse import Warehouse
 
 _ORDER = ["order_id", "customer_id", "order_status"]
+_PURCHASED = "order_purchase_timestamp"
 _ITEM = ["order_id", "order_item_id", "product_id"]
 
 
@@ -101,9 +102,7 @@ def currency_convert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders fanned out into their valid items; an order without any keeps one row."""
-    orders = table_in(spark, data_dir, tables.ORDERS)
-    lines = facts.order_lines(orders, clean_order_items(spark, data_dir))
-    joined = facts.with_lines(cleaning.clean_orders(orders), lines)
+    joined = facts.with_items(clean_orders(spark, data_dir), clean_order_items(spark, data_dir))
     return joined.select(*_ORDER, "order_item_id", "product_id", "item_revenue")
 
 
@@ -115,20 +114,20 @@ def join_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their customer's city and state."""
-    orders = clean_orders(spark, data_dir).select(_ORDER)
-    return facts.with_customer(orders, table_in(spark, data_dir, tables.CUSTOMERS))
+    orders = clean_orders(spark, data_dir).select(*_ORDER, _PURCHASED)
+    return facts.with_customer(orders, table_in(spark, data_dir, tables.CUSTOMERS)).drop(_PURCHASED)
 
 
 def join_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with the roll-up of their payments."""
-    orders = clean_orders(spark, data_dir).select(_ORDER)
-    return facts.with_payment(orders, table_in(spark, data_dir, tables.PAYMENTS))
+    orders = clean_orders(spark, data_dir).select(*_ORDER, _PURCHASED)
+    return facts.with_payment(orders, table_in(spark, data_dir, tables.PAYMENTS)).drop(_PURCHASED)
 
 
 def join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their mean review score."""
-    orders = clean_orders(spark, data_dir).select(_ORDER)
-    return facts.with_review(orders, table_in(spark, data_dir, tables.REVIEWS))
+    orders = clean_orders(spark, data_dir).select(*_ORDER, _PURCHASED)
+    return facts.with_review(orders, table_in(spark, data_dir, tables.REVIEWS)).drop(_PURCHASED)
 
 
 def delivered_filter(spark: SparkSession, data_dir: str) -> DataFrame:

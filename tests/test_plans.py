@@ -1,27 +1,28 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.definitions import definition
+from tallyhouse.operators import facts, lanes
+from tallyhouse.operators.cleaning import clean_orders, clean_products
 from tallyhouse.operators.facts import build_facts
 from tallyhouse.plans.inputs import fact_inputs
 from tallyhouse.plans.transform import rebuild_facts
 from tallyhouse.reports.dashboard import year_overview
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import data_dir, final_plan
+from tests.support import assert_matches_sql, data_dir, final_plan
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    # A key is split by the tasks that produced it, so small stages must not merge into one task.
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
 }
 
 
@@ -58,24 +59,62 @@ def test_leaders_are_cut_down_before_the_ranking_shuffle(spark):
 
 
 def test_the_year_filter_skips_partitions(spark, small_shop, warehouse):
-    facts = rebuild_facts(Warehouse(spark, small_shop), warehouse)
-    assert re.search(r"PartitionFilters: [^\]]*= 2018", final_plan(year_overview(facts, 2018)))
+    stored = rebuild_facts(Warehouse(spark, small_shop), warehouse)
+    assert re.search(r"PartitionFilters: [^\]]*= 2018", final_plan(year_overview(stored, 2018)))
+
+
+def test_the_fact_join_shuffles_each_large_side_once(spark):
+    inputs = fact_inputs(Warehouse(spark, data_dir("sf0.001")))
+    with temporary_settings(spark, AS_ON_A_CLUSTER):
+        plan = final_plan(build_facts(replace(inputs, translation=F.broadcast(inputs.translation))))
+    assert plan.count("Exchange hashpartitioning") == 8 and plan.count("FileScan") == 7
 
 
 @pytest.mark.parametrize(
-    ("table", "key"),
+    ("join", "hot_table", "key", "hot_value"),
     [
-        ("items", "order_id"),
-        ("items", "product_id"),
-        ("orders", "customer_id"),
-        ("orders", "order_id"),
+        ("items", "items", "order_id", "hot"),
+        ("items", "orders", "order_id", None),
+        ("products", "items", "product_id", "hot"),
+        ("products", "products", "product_id", None),
+        ("customers", "orders", "customer_id", None),
+        ("customers", "customers", "customer_id", "hot"),
+        ("payments", "orders", "order_id", "hot"),
+        ("reviews", "orders", "order_id", None),
     ],
 )
-def test_a_key_with_a_third_of_all_rows_is_split_over_tasks(spark, table, key):
+def test_a_key_with_a_third_of_a_side_is_split_without_help_from_spark(
+    spark, monkeypatch, join, hot_table, key, hot_value
+):
+    monkeypatch.setattr(lanes, "ONE_TASK_BYTES", 0)
     inputs = fact_inputs(Warehouse(spark, data_dir("sf0.01")))
-    rows = getattr(inputs, table)
-    hot = F.when(F.xxhash64(*rows.columns) % 3 == 0, "hot").otherwise(F.col(key))
-    skewed = replace(inputs, **{table: rows.withColumn(key, hot).repartition(8)})
+    sides = {
+        **vars(inputs),
+        "orders": clean_orders(inputs.orders),
+        "products": clean_products(inputs.products, inputs.translation),
+    }
+    operator, left = {
+        "items": (facts.with_items, "orders"),
+        "products": (facts.with_product, "items"),
+        "customers": (facts.with_customer, "orders"),
+        "payments": (facts.with_payment, "orders"),
+        "reviews": (facts.with_review, "orders"),
+    }[join]
+
+    def skewed(name):
+        rows, hot = sides[name].dropna(subset=key), F.lit(hot_value).cast("string")
+        if name != hot_table:
+            return rows.union(rows.limit(1).withColumn(key, hot))
+        return rows.withColumn(key, F.when(F.xxhash64("*") % 3 == 0, hot).otherwise(F.col(key)))
+
     with temporary_settings(spark, AS_ON_A_CLUSTER):
-        plan = final_plan(build_facts(skewed))
-    assert re.search(rf"Join\(skew=true\) .*{key}", plan)
+        joined = operator(skewed(left), skewed(join)).withColumn("task", F.spark_partition_id())
+        tasks = Counter(row.task for row in joined.collect() if row[key] == hot_value)
+    assert tasks.total() > 100 and max(tasks.values()) < 0.4 * tasks.total()
+
+
+def test_splitting_hot_keys_changes_no_fact_row(spark, messy_shop, monkeypatch):
+    monkeypatch.setattr(lanes, "ONE_TASK_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        rows = build_facts(fact_inputs(Warehouse(spark, messy_shop)))
+    assert_matches_sql(rows, definition("analytics_master"), messy_shop)
