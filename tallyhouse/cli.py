@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.rates import FALLBACK_RATE
-from tallyhouse.plans import incremental
+from tallyhouse.plans import corrections, incremental
 from tallyhouse.plans.etl import run_etl
-from tallyhouse.plans.inputs import fact_inputs
-from tallyhouse.plans.reporting import refresh_dashboard
+from tallyhouse.plans.inputs import inputs_as_built
+from tallyhouse.plans.reporting import dashboard_view, refresh_dashboard
+from tallyhouse.reports.dashboard import FEWEST_CATEGORIES, MOST_CATEGORIES
 from tallyhouse.session import build_session, temporary_settings
 from tallyhouse.sources import tables
-from tallyhouse.sources.csv_files import BadExportError
+from tallyhouse.sources.csv_lines import BadExportError
 from tallyhouse.sources.review_drops import SMALL_FILE_SETTINGS
 from tallyhouse.sources.warehouse import MissingTableError, Warehouse
 from tallyhouse.streaming import runner
@@ -59,9 +60,18 @@ def _parser() -> argparse.ArgumentParser:
     rate.add_argument("--rate-pages", help="Parquet of converter pages; the newest sets the rate")
     etl.add_argument("--run-id", help="give a stopped run's id again to skip its finished stages")
     etl.add_argument("--export", nargs=2, action="append", default=[], metavar=("TABLE", "FILE"))
+    etl.add_argument("--extra-columns", action="store_true", help="of orders and items: keep them")
     command("dashboard", _dashboard, "warehouse")
+    report = command("report", _report, "warehouse")
+    report.add_argument("names", nargs="*", help="of dashboard reports; without any, all eight")
+    report.add_argument("--year", type=int, help="of the monthly reports")
+    shown = range(FEWEST_CATEGORIES, MOST_CATEGORIES + 1)
+    report.add_argument("--categories", type=int, default=10, choices=shown, metavar="N")
     command("apply-updates", _apply_updates, "warehouse", "updates")
     command("apply-reviews", _apply_reviews, "warehouse", "review_files")
+    correct = command("apply-export", _apply_export, "warehouse")
+    correct.add_argument("table", choices=[table.name for table in corrections.JOIN_KEYS])
+    correct.add_argument("corrected", help="the whole corrected table, as Parquet")
     command("restate", _restate, "warehouse", "rate_pages").add_argument("year", type=int)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=JOBS)
@@ -85,7 +95,8 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.rate_pages:
         rate = _read(spark, options.rate_pages, tables.RATE_PAGES)
     folders = options.csv_dir, options.warehouse
-    run_etl(spark, *folders, rate, export_names=dict(options.export), run_id=options.run_id)
+    choices = {"extra_columns": options.extra_columns, "run_id": options.run_id}
+    run_etl(spark, *folders, rate, export_names=dict(options.export), **choices)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,11 +106,28 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         report.show(50, truncate=False)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print reports from the stored fact table, for one year and a number of categories."""
+    reports = dashboard_view(Warehouse(spark, options.warehouse), options.year, options.categories)
+    if unknown := set(options.names) - reports.keys():
+        raise SystemExit(f"no report {', '.join(unknown)}; choose from {', '.join(reports)}")
+    for name in options.names or reports:
+        print(name)
+        reports[name].show(50, truncate=False)
+
+
+def _apply_export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace one raw table, and derive the fact rows of the orders that this affects anew."""
+    (table,) = (table for table in corrections.JOIN_KEYS if table.name == options.table)
+    corrected = spark.read.parquet(options.corrected)
+    corrections.apply_corrected_table(Warehouse(spark, options.warehouse), table, corrected)
+
+
 def _apply_updates(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a Parquet batch of order updates to the stored fact table."""
     warehouse = Warehouse(spark, options.warehouse)
     updates = _read(spark, options.updates, tables.ORDER_UPDATES)
-    incremental.refresh_facts(warehouse, fact_inputs(warehouse), updates)
+    incremental.refresh_facts(warehouse, inputs_as_built(warehouse), updates)
 
 
 def _apply_reviews(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,7 +156,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query on the raw tables of a warehouse or any folder of Parquet tables."""
+    """Run a query on a warehouse or any folder of Parquet tables."""
     result = QUERIES[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)

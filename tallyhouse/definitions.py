@@ -4,7 +4,7 @@ Each lies in the `sql` folder of the package whose query it describes. They are
 clarity, not speed, and the tests compare the Spark results with them.
 
 A line `-- uses: a, b` names other definitions that a statement reads. An entry `a as t` lets
-definition `a` stand in for the table `t` in the entries after it.
+definition `a` stand in for the table or definition `t` in the entries after it.
 """
 
 from pathlib import Path
@@ -18,16 +18,18 @@ def has_definition(name: str) -> bool:
     return name in _FILES
 
 
-def definition(name: str) -> str:
-    """The statement of that name, complete with all that it uses."""
-    return with_dependencies(_FILES[name].read_text(encoding="utf-8"))
+def definition(name: str, given: frozenset[str] = frozenset()) -> str:
+    """The statement of that name, complete with all that it uses and that isn't `given`."""
+    return with_dependencies(_FILES[name].read_text(encoding="utf-8"), given)
 
 
-def with_dependencies(statement: str) -> str:
+def with_dependencies(statement: str, given: frozenset[str] = frozenset()) -> str:
     """`statement` preceded by the definitions that it uses, as common table expressions."""
     lists = [line.removeprefix(_USES) for line in statement.splitlines() if line.startswith(_USES)]
-    entries = [entry.partition(" as ") for listed in lists for entry in listed.split(", ")]
-    if not entries:
-        return statement
-    used = ",\n".join(f"{alias or name} AS (\n{definition(name)})" for name, _, alias in entries)
-    return f"WITH {used}\nSELECT * FROM (\n{statement})"
+    used = []
+    for entry in (entry for listed in lists for entry in listed.split(", ")):
+        name, _, alias = entry.partition(" as ")
+        if name not in given:
+            used.append(f"{alias or name} AS (\n{definition(name, given)})")
+        given |= {alias}
+    return "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{statement})" if used else statement

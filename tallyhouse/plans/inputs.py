@@ -11,9 +11,12 @@ from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def fact_inputs(warehouse: Warehouse) -> FactInputs:
-    """Orders, items and products must be stored; any other table may be missing."""
-    return FactInputs(
+def fact_inputs(warehouse: Warehouse, extra_columns: bool = False) -> FactInputs:
+    """Orders, items and products must be stored; any other table may be missing.
+
+    With `extra_columns`, whatever else the stored orders and items hold reaches the fact rows.
+    """
+    inputs = FactInputs(
         orders=warehouse.read(tables.ORDERS),
         items=warehouse.read(tables.ORDER_ITEMS),
         products=warehouse.read(tables.PRODUCTS),
@@ -23,6 +26,15 @@ def fact_inputs(warehouse: Warehouse) -> FactInputs:
         reviews=warehouse.read_or_empty(tables.REVIEWS),
         rate=stored_rate(warehouse.read_or_empty(tables.EXCHANGE_RATES)),
     )
+    if not extra_columns:
+        return inputs
+    whole = (warehouse.as_stored(table) for table in (tables.ORDERS, tables.ORDER_ITEMS))
+    return inputs.with_extra_columns(*map(warehouse.read, whole))
+
+
+def inputs_as_built(warehouse: Warehouse) -> FactInputs:
+    """`fact_inputs`, with extra columns if the warehouse's fact table was built with them."""
+    return fact_inputs(warehouse, warehouse.as_stored(tables.FACTS).columns != tables.FACTS.columns)
 
 
 def table_in(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -31,8 +43,11 @@ def table_in(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows derived on the fly from the raw tables of `data_dir`."""
-    return build_facts(fact_inputs(Warehouse(spark, data_dir)))
+    """The stored fact table of `data_dir`, updates included, or else rows derived on the fly."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.has(tables.FACTS):
+        return warehouse.read(tables.FACTS)
+    return build_facts(fact_inputs(warehouse))
 
 
 def summary_in(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,14 @@ def year_rate_backfill(spark: SparkSession, data_dir: str, year: int = 2017) ->
     warehouse = _with_stored_facts(spark, data_dir)
     incremental.restate_year(warehouse, table_in(spark, data_dir, tables.RATE_PAGES), year)
     return monthly_totals(warehouse.read(tables.FACTS)).drop("order_count")
+
+
+def dashboard_current_view(
+    spark: SparkSession, data_dir: str, year: int = 2017, categories: int = 7
+) -> DataFrame:
+    """Store, update and restate the fact table, then list the cells of its filtered dashboard."""
+    warehouse = _with_stored_facts(spark, data_dir)
+    source = Warehouse(spark, data_dir)
+    incremental.refresh_facts(warehouse, fact_inputs(source), source.read(tables.ORDER_UPDATES))
+    incremental.restate_year(warehouse, source.read(tables.RATE_PAGES), year)
+    return reporting.report_cells(reporting.dashboard_view(warehouse, year, categories))

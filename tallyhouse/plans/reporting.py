@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_each
 from tallyhouse.operators.joins import union_all
-from tallyhouse.reports.dashboard import all_reports
+from tallyhouse.reports.dashboard import all_reports, filtered_reports
 from tallyhouse.sources.tables import FACTS, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -31,6 +31,16 @@ def refresh_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(reports, run_each(warehouse.spark, store, reports), strict=True))
 
 
+def dashboard_view(
+    warehouse: Warehouse, year: int | None = None, categories: int = 10
+) -> dict[str, DataFrame]:
+    """The eight reports as the dashboard's filters cut them, from the stored fact table alone.
+
+    They are lazy, so only those that are used get computed.
+    """
+    return filtered_reports(warehouse.read(FACTS), year, categories)
+
+
 def report_cells(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The reports as one long table of (report, label, measure, value), for charting tools."""
 

@@ -187,3 +187,14 @@ def all_reports(facts: DataFrame) -> dict[str, DataFrame]:
         "review_distribution": review_distribution(facts),
         "late_vs_review": late_vs_review(facts),
     }
+
+
+def filtered_reports(facts: DataFrame, year: int | None, categories: int) -> dict[str, DataFrame]:
+    """`all_reports` as they are shown: the two monthly ones for `year`, and rankings cut short."""
+    return all_reports(facts) | {
+        "monthly_revenue": monthly_revenue(in_year(facts, year)),
+        "top_categories": category_slice(facts, categories),
+        "revenue_by_state": top_states(facts),
+        "payment_breakdown": payment_share(facts),
+        "delivery_performance": delivery_performance(in_year(facts, year)),
+    }

@@ -13,7 +13,8 @@ from tallyhouse.plans.reporting import refresh_dashboard
 from tallyhouse.plans.transform import exported_facts, rebuild_facts
 from tallyhouse.quality.quarantine import quarantine_of, quarantine_rejects
 from tallyhouse.sources import tables
-from tallyhouse.sources.csv_files import FILE_POSITION, BadExportError
+from tallyhouse.sources.csv_files import FILE_POSITION
+from tallyhouse.sources.csv_lines import BadExportError
 from tallyhouse.sources.review_drops import write_drops
 from tallyhouse.sources.warehouse import MissingTableError, Warehouse
 from tallyhouse.streaming.orders import LIVE_STATUS
@@ -48,7 +49,35 @@ def test_a_reload_replaces_what_is_there_and_keeps_the_rest(warehouse, exports,
     (tmp_path / "again" / "buyers.csv").write_text("customer_id,customer_state,note\n")
     report = ingest.ingest_exports(warehouse, str(tmp_path / "again"), {"customers": "buyers.csv"})
     sizes = ingest.stored_sizes(warehouse, [*report.replaced, tables.PAYMENTS])
-    assert_same_rows(tuples(sizes), [("customers", 0, 3, 0), ("payments", 4, 4, 1)])
+    assert_same_rows(tuples(sizes), [("customers", 0, 3, 0, 0), ("payments", 4, 4, 1, 36)])
+
+
+def test_a_load_accounts_for_every_record_and_a_rerun_replaces_the_bad_ones(
+    warehouse, tmp_path, caplog
+):
+    aside, file = ingest.set_aside_records(tables.PAYMENTS), tmp_path / "payments.csv"
+    file.write_text("order_id,payment_value\na,1\nb,(2)\nc,3,50\n")
+    report = ingest.ingest_exports(warehouse, str(tmp_path))
+    assert "payments: 2 rows, 2 columns, 1 records set aside, 1 unreadable" in caplog.text
+    assert tuples(ingest.load_accounts(warehouse, report)) == [("payments", 3, 1, 2, 2, 1, 1, 2)]
+    assert tuples(warehouse.read(aside)) == [("payments", f"file:{file}", "c,3,50")]
+    file.write_text("order_id,payment_value\nc,3.50\n")
+    ingest.ingest_exports(warehouse, str(tmp_path))
+    assert warehouse.read(aside).isEmpty()
+
+
+def test_extra_columns_reach_the_export_and_outlast_an_update(spark, exports, warehouse, tmp_path):
+    Path(exports, "order_items.csv").write_text(
+        "order_id,price,freight_value,lot.code,part\no1,1,0,007,a\no2,2,0,NA,b\n"
+    )
+    change = update(1, "2018-03-01", "2018-03-01", order("o2", "c2", "lost", "2018-01-20 08:00:00"))
+    feeds = write_tables(tmp_path / "feeds", {tables.ORDER_UPDATES: [change]})
+    assert main(["etl", exports, warehouse.root, "--extra-columns"]) == 0
+    assert main(["apply-updates", warehouse.root, f"{feeds}/order_updates.parquet"]) == 0
+    table = warehouse.as_stored(tables.FACTS)
+    for facts in (exported_facts(warehouse, table), warehouse.read(table)):
+        items = facts.where("price > 0").select("order_id", "`lot.code`", "part_y")
+        assert_same_rows(tuples(items), [("o1", "007", "a"), ("o2", None, "b")])
 
 
 def test_nothing_is_written_when_loading_cannot_start(spark, exports, pages, tmp_path):
@@ -169,6 +198,12 @@ def test_the_command_line_runs_a_day_of_jobs(spark, exports, warehouse, tmp_path
     assert main(["restate", warehouse.root, f"{feeds}/rate_pages.parquet", "2018"]) == 0
     assert main(["dashboard", warehouse.root]) == 0
     assert "195.0" in capsys.readouterr().out
+    assert main(["query", "kpi_summary", warehouse.root]) == 0
+    assert "195.0" in capsys.readouterr().out
+    for year in ("2017", "2018"):
+        assert main(["report", warehouse.root, "kpi_summary", "monthly_revenue", "--year", year]) == 0
+        shown = capsys.readouterr().out
+        assert "195.0" in shown and ("165.0" in shown) == (year == "2018")
     assert main(["query", "review_rollup", warehouse.root, "--output", f"{tmp_path}/scores"]) == 0
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 3
     spark.read.parquet(f"{feeds}/order_updates.parquet").write.parquet(f"{feeds}/order_updates")
