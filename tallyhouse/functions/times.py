@@ -79,9 +79,3 @@ def month_of_index(index: Column | str) -> Column:
     """The `year_month` text of a `month_index`."""
     index = as_column(index)
     return F.format_string("%04d-%02d", F.floor(index / 12), index % 12 + 1)
-
-
-def as_instant(time: Column | str) -> Column:
-    """A zoneless time read as UTC, for watermarks, which accept only instants."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(seconds_between(epoch, time))

@@ -8,6 +8,7 @@ from tallyhouse.functions.numbers import sum_cents
 from tallyhouse.functions.times import month_key, parse_time, whole_days_between
 from tallyhouse.operators.cleaning import DELIVERED, has_delivered_status
 from tallyhouse.operators.facts import FactInputs, build_facts, delivered
+from tallyhouse.operators.joins import sized
 from tallyhouse.operators.rollups import latest_updates, payment_rollup, update_version
 from tallyhouse.reports.dashboard import MONTH
 from tallyhouse.scratch import materialize
@@ -62,7 +63,8 @@ LIVE_STATUS = Table(
     partition_by=("month",),
 )
 OPEN_ORDERS = Table("open_orders", {**_OPEN_ORDER_TYPES, "month": "int"}, ("month",))
-FEED_CLOCK = Table("feed_clock", {"clock": "timestamp_ntz", BATCH_ID: "bigint"}, (BATCH_ID,))
+# One row. Its constant partition lets it be rewritten in stages, so that no stop can lose it.
+FEED_CLOCK = Table("feed_clock", {"clock": "timestamp_ntz", "feed": "int"}, ("feed",))
 OVERDUE_ORDERS = Table("overdue_orders", {**_OPEN_ORDER_TYPES, "overdue_days": "int"})
 
 
@@ -83,29 +85,39 @@ def track_revenue(
     """Keep `LIVE_MONTHLY_REVENUE` current as the orders of `inputs` change.
 
     `ORDER_REVENUE` holds what each delivered order adds to its month, starting from the export.
-    A batch replaces the entries of its orders, and the report is summed from that narrow table.
+    A batch replaces the entries of its orders, and only the months that they leave or enter are
+    summed again.
     """
 
-    def publish() -> None:
-        months = warehouse.read(ORDER_REVENUE).groupBy(MONTH)
-        revenue = (F.sum("cents") / 100).alias("revenue_usd")
-        report = months.agg(revenue, F.count("order_id").alias("order_count"))
-        warehouse.replace(LIVE_MONTHLY_REVENUE, report)
-
     def store(batch: DataFrame, _: int) -> None:
         changed = batch.select(ORDERS.columns)
+        keys = sized(changed.select("order_id"))
         entries = materialize(_order_revenue(inputs.for_orders(changed)))
+        stored = warehouse.read_for_update(ORDER_REVENUE)
+        moving = stored.join(keys, "order_id", "semi").unionByName(entries)
+        month = F.col("order_year") * 100 + F.col("order_month")
+        is_touched = month.isin(moving.agg(F.collect_set(month)).first()[0])
+        current = stored.where(is_touched).join(keys, "order_id", "anti").unionByName(entries)
+        spared = warehouse.read(LIVE_MONTHLY_REVENUE).where(~is_touched)
+        # The report goes first: once the entries are merged, a rerun can't tell what they left.
+        report = materialize(_monthly_revenue(current).unionByName(spared))
+        warehouse.replace(LIVE_MONTHLY_REVENUE, report.coalesce(1))
         warehouse.merge(ORDER_REVENUE, entries, ["order_id"], changed)
-        publish()
 
     if not warehouse.has(ORDER_REVENUE):
         warehouse.replace(ORDER_REVENUE, _order_revenue(inputs))
     if not warehouse.has(LIVE_MONTHLY_REVENUE):
-        publish()
+        entries = warehouse.read_for_update(ORDER_REVENUE)
+        warehouse.replace(LIVE_MONTHLY_REVENUE, _monthly_revenue(entries))
     newest = latest_updates(updates.where(F.isnotnull("order_id")))
     return [maintain(newest, warehouse, LIVE_MONTHLY_REVENUE, "update", store)]
 
 
+def _monthly_revenue(entries: DataFrame) -> DataFrame:
+    revenue = (F.sum("cents") / 100).alias("revenue_usd")
+    return entries.groupBy(MONTH).agg(revenue, F.count("order_id").alias("order_count"))
+
+
 def _order_revenue(inputs: FactInputs) -> DataFrame:
     per_order = delivered(build_facts(inputs)).groupBy("order_id", *MONTH)
     return per_order.agg(sum_cents("item_revenue_usd").alias("cents"))
@@ -145,8 +157,8 @@ def track_overdue(updates: DataFrame, warehouse: Warehouse) -> list[DataStreamWr
     """
     is_closed = F.coalesce(F.col("order_status").isin(*CLOSED_STATUSES), F.lit(False))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(FEED_CLOCK, batch.agg(F.max("changed_at").alias("clock")), batch_id)
+    def store(batch: DataFrame, _: int) -> None:
+        _advance_clock(warehouse, batch.select(F.max("changed_at").alias("clock")))
         changed = batch.where(F.isnotnull("order_id"))
         still_open = (
             changed.withColumn("estimated_at", parse_time("order_estimated_delivery_date"))
@@ -161,3 +173,11 @@ def track_overdue(updates: DataFrame, warehouse: Warehouse) -> list[DataStreamWr
         warehouse.replace(OVERDUE_ORDERS, overdue.select(OVERDUE_ORDERS.columns))
 
     return [maintain(latest_updates(updates), warehouse, OVERDUE_ORDERS, "update", store)]
+
+
+def _advance_clock(warehouse: Warehouse, latest: DataFrame) -> None:
+    if warehouse.has(FEED_CLOCK):
+        later = F.greatest("clock", latest.scalar())
+        warehouse.rewrite(FEED_CLOCK, lambda row: row.withColumn("clock", later))
+    else:
+        warehouse.replace(FEED_CLOCK, latest.withColumn("feed", F.lit(0)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import as_instant, hours, is_on_time, parse_time
+from tallyhouse.functions.times import hours, is_on_time, parse_time
 from tallyhouse.operators.cleaning import has_delivered_status
 from tallyhouse.reports.delivery import below_target
 from tallyhouse.sources.tables import ORDER_UPDATES, Table
@@ -25,34 +25,21 @@ LATE_REPORTS = Table("late_delivery_reports", ORDER_UPDATES.types)
 
 
 def watch_on_time_rate(
-    updates: DataFrame,
-    warehouse: Warehouse,
-    reporting_hours: int = 72,
-    feed_disorder: str = "90 days",
+    updates: DataFrame, warehouse: Warehouse, reporting_hours: int = 72
 ) -> list[DataStreamWriter]:
     """Keep `ON_TIME_WINDOWS` current: weeks that start at every midnight, against the target.
 
     Deliveries received more than `reporting_hours` after the change go to `LATE_REPORTS`
-    instead. The feed must be in order of `received_at` to within `feed_disorder`. Ids are
-    forgotten after that, which is safe because a repeat keeps its first `received_at`.
+    instead. Every update counts once, however late and out of order its file lands.
     """
     deliveries = updates.where(has_delivered_status())
     is_timely = F.col("received_at") <= F.col("changed_at") + hours(reporting_hours)
-
-    def once_each(rows: DataFrame) -> DataFrame:
-        arrivals = rows.withColumn("arrival", as_instant("received_at"))
-        return arrivals.withWatermark("arrival", feed_disorder).dropDuplicates(
-            ["update_id", "arrival"]
-        )
-
     on_time = is_on_time(
         parse_time("order_delivered_customer_date"), parse_time("order_estimated_delivery_date")
     )
-    timely = deliveries.where(is_timely).select(
-        "update_id", "received_at", "changed_at", on_time.alias("on_time")
-    )
+    timely = deliveries.where(is_timely).select("update_id", "changed_at", on_time.alias("on_time"))
     windows = (
-        once_each(timely)
+        timely.dropDuplicates(["update_id"])
         .groupBy(F.window("changed_at", "7 days", "1 day"))
         .agg(F.count("*").alias("deliveries"), F.count_if("on_time").alias("on_time_count"))
         .select(
@@ -67,7 +54,8 @@ def watch_on_time_rate(
     def store(all_windows: DataFrame, _: int) -> None:
         warehouse.replace(ON_TIME_WINDOWS, all_windows)
 
+    too_late = deliveries.where(~is_timely).dropDuplicates(["update_id"])
     return [
         maintain(windows, warehouse, ON_TIME_WINDOWS, "complete", store),
-        append_to(once_each(deliveries.where(~is_timely)), warehouse, LATE_REPORTS),
+        append_to(too_late, warehouse, LATE_REPORTS),
     ]

@@ -22,12 +22,15 @@ STATE_SETTINGS = {
     # No job's output waits for a watermark, so a batch without input would have nothing to emit.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A backlog is worked off in batches of at most this much input, each of which is a restart point.
+MAX_BATCH_BYTES = 16 * 1024**3
 _BATCH_SETTING_NAMES = ("spark.sql.adaptive.enabled", SHUFFLE_PARTITIONS)
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the table's schema."""
-    return spark.readStream.schema(table.schema).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(folder)
 
 
 def append_to(rows: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:

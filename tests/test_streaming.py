@@ -116,6 +116,7 @@ def test_orders_fall_overdue_as_the_clock_moves_and_leave_when_closed(warehouse)
     assert overdue_after(2, "2018-01-23 12:00", None, "created") == [("o", 3)]
     assert overdue_after(3, "2018-01-10", "o", "cancelled") == [("o", 3)]
     assert overdue_after(4, "2018-01-12", "o", "delivered") == []
+    assert rig.stored(orders.FEED_CLOCK, "clock") == [(at("2018-01-23 12:00"),)]
 
 
 def test_weekly_windows_count_each_timely_report_once(warehouse):
@@ -133,6 +134,13 @@ def test_weekly_windows_count_each_timely_report_once(warehouse):
     assert rig.stored(punctuality.LATE_REPORTS, "update_id") == [(2,)]
 
 
+def test_a_timely_report_counts_although_it_lands_five_months_late(warehouse):
+    rig = Rig(warehouse, punctuality.watch_on_time_rate, tables.ORDER_UPDATES)
+    for update_id, day in enumerate(["2018-06-01", "2018-06-20", "2018-01-01"]):
+        rig.send(update(update_id, day, day, order("o", "c", "delivered", JANUARY)))
+    assert rig.stored(punctuality.ON_TIME_WINDOWS, "deliveries") == [(1,)] * 21
+
+
 def test_a_resent_review_is_stored_once_and_bad_records_apart(warehouse):
     rig = Rig(warehouse, reviews.ingest_reviews, tables.REVIEW_FILES)
     rig.send({"file_id": 1, "content": "review_id,review_score\nr,4\nr,6\nr,\nr,4,x\n"})
