@@ -5,12 +5,15 @@ its size, so each product *holds back* its few largest wide baskets: it looks fo
 in its other baskets, and what the held ones add is settled by lookups. The largest basket is
 held back by all its products, so it is never paired up. In a narrow basket a product meets at
 most `WIDE_BASKET` others, so that work grows only with the number of rows.
+
+Where the pairs themselves aren't wanted, products with the same set of wide baskets are first
+collapsed into one of their *kind*. However many huge orders overlap, only kinds are paired up.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.joins import attach, union_all
 from tallyhouse.scratch import materialize
 
 # Baskets with more products than this are wide. It affects speed only, never results.
@@ -24,10 +27,10 @@ def basket_members(items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").dropna().distinct()
 
 
-def with_basket_size(members: DataFrame) -> DataFrame:
-    """The members of baskets with at least two products, and the basket's `size`, stored."""
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(attach(members, sizes, "order_id", how="inner"))
+def with_basket_size(members: DataFrame, fewest: int = 2) -> DataFrame:
+    """The members of baskets with at least `fewest` products, and the basket's `size`, stored."""
+    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
+    return materialize(attach(members, sizes.where(F.col("size") >= fewest), "order_id", how="inner"))
 
 
 def shared_baskets(members: DataFrame, at_least: int, wide: int = WIDE_BASKET) -> DataFrame:
@@ -54,44 +57,117 @@ def strong_links(
     """Enough (product_id, partner) links to connect all products that are strongly linked.
 
     A link is strong with `at_least` shared baskets that make `min_pct` per cent of each product's
-    own. Products for which the same held baskets are enough are all linked to each other; a star
-    stands in for those links.
+    own. Products of one kind that need the same number of baskets, or for which the same held
+    baskets are enough, are all linked to each other; a star stands in for those links.
     """
+    # From here on, a product's `orders` are those that it must share for a link.
+    needed = F.greatest(F.lit(at_least), F.ceil(F.col("orders") * min_pct / 100))
+    sized = _of_popular_products(members, at_least).withColumn("orders", needed)
+    is_strong = F.col("shared") >= F.greatest("orders", "partner_orders")
+    kinds = _kinds(sized, wide)
+    in_narrow = _narrow_pairs(sized, kinds, wide, "orders").where(is_strong)
+
+    able = sized.where(F.col("size") > wide).join(kinds, "product_id").where("wide_orders >= orders")
+    leaders = able.groupBy("kind", "orders").agg(F.min("product_id").alias("partner"))
+    followers = materialize(attach(able, leaders, "kind", "orders"))
+    links = [in_narrow, followers]
+    leading = followers.where("product_id = partner").select("order_id", "product_id", "orders")
+    if not leading.isEmpty():
+        links += _links_by_holding_back(with_basket_size(leading), is_strong, most_held, wide)
+    return union_all(frame.select("product_id", "partner") for frame in links)
+
+
+def partner_counts(sized: DataFrame, most_held: int = 8, wide: int = WIDE_BASKET) -> DataFrame:
+    """For each product of `with_basket_size`, how many others share a basket with it."""
+    kinds = _kinds(sized, wide)
+    leaders = kinds.groupBy("kind").agg(
+        F.min("product_id").alias("product_id"), F.count("*").alias("stands_for")
+    )
+    leading = sized.where(F.col("size") > wide).drop("size").join(leaders, "product_id")
+    reach = _reach(with_basket_size(leading.drop("kind"), fewest=1), most_held, wide)
+    per_kind = reach.join(leaders, "product_id").select("kind", (F.col("reach") - 1).alias("count"))
+    strangers = _narrow_pairs(sized, kinds, wide).where("shared_wide = 0")
+    return (
+        strangers.select(F.explode(F.array("product_id", "partner")).alias("product_id"))
+        .withColumn("count", F.lit(1))
+        .union(attach(kinds, per_kind, "kind").select("product_id", "count"))
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("partner_count"))
+    )
+
 
-    def suffices(shared: Column, orders: Column) -> Column:
-        return (shared >= at_least) & (shared * 100 >= orders * min_pct)
+def _kinds(sized: DataFrame, wide: int) -> DataFrame:
+    """Per product in a wide basket: its `wide_orders`, and as `kind` a 128-bit digest of them."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("a", "b")]
+    return materialize(
+        sized.where(F.col("size") > wide)
+        .groupBy("product_id")
+        .agg(F.count("*").alias("wide_orders"), F.struct(*halves).alias("kind"))
+    )
 
-    sized = materialize(_with_held(_of_popular_products(members, at_least), most_held, wide))
+
+def _narrow_pairs(sized: DataFrame, kinds: DataFrame, wide: int, *carried: str) -> DataFrame:
+    """Each pair that meets in a narrow basket, with all its `shared` and its `shared_wide` ones."""
+    own = ["product_id", "wide_orders", *carried]
+    theirs = ["partner", *(f"partner_{name}" for name in own[1:])]
+    narrow = sized.where(F.col("size") <= wide).join(kinds, "product_id", "left")
+    narrow = narrow.select("order_id", *own)
+    pairs = materialize(
+        narrow.join(narrow.toDF("order_id", *theirs), "order_id")
+        .where(F.col("product_id") < F.col("partner"))
+        .groupBy(*own, *theirs)
+        .count()
+    )
+    # The product with fewer wide baskets lists them, and the other is looked up in each.
+    pair = F.array("product_id", "partner")
+    has_fewer = F.col("wide_orders") <= F.col("partner_wide_orders")
+    ends = F.when(has_fewer, pair).otherwise(F.reverse(pair))
+    in_wide = sized.where(F.col("size") > wide).select("order_id", "product_id")
+    also_wide = (
+        pairs.dropna(subset=["wide_orders", "partner_wide_orders"])
+        .withColumns({"lister": ends[0], "sought": ends[1]})
+        .join(in_wide.toDF("order_id", "lister"), "lister")
+        .join(in_wide.toDF("order_id", "sought"), ["order_id", "sought"], "semi")
+        .groupBy("product_id", "partner")
+        .agg(F.count("*").alias("shared_wide"))
+    )
+    counted = pairs.join(also_wide, ["product_id", "partner"], "left").fillna({"shared_wide": 0})
+    return counted.withColumn("shared", F.col("count") + F.col("shared_wide"))
+
+
+def _links_by_holding_back(
+    sized: DataFrame, is_strong: Column, most_held: int, wide: int
+) -> list[DataFrame]:
+    """Strong pairs that meet, and stars of products whose held baskets give the `orders` needed."""
+    sized = materialize(_with_held(sized, most_held, wide))
     partners = _as_partners(sized).withColumn("partner_holds", F.size("held") > 0).drop("held")
     # A partner that holds nothing back finds every pair itself, so one direction is enough.
     is_needed = (F.col("product_id") < F.col("partner")) | F.col("partner_holds")
     met = _count_shared(_meet(_searching(sized), partners).where(is_needed), sized, wide)
-    found = met.where(suffices(F.col("shared"), F.greatest("orders", "partner_orders")))
 
     holders = sized.where(F.get("held", 0) == F.col("order_id"))
     cliques = holders.withColumn("baskets", F.explode(_subsets("held")))
-    cliques = cliques.where(suffices(F.size("baskets"), F.col("orders")))
+    cliques = cliques.where(F.size("baskets") >= F.col("orders"))
     centres = cliques.groupBy("baskets").agg(F.min("product_id").alias("partner"))
-    stars = attach(cliques, centres, "baskets", how="inner")
-    return found.select("product_id", "partner").union(stars.select("product_id", "partner"))
+    return [met.where(is_strong), attach(cliques, centres, "baskets", how="inner")]
 
 
-def partner_counts(sized: DataFrame, most_held: int = 8, wide: int = WIDE_BASKET) -> DataFrame:
-    """For each product of `with_basket_size`, how many others share a basket with it.
+def _reach(sized: DataFrame, most_held: int, wide: int) -> DataFrame:
+    """Per product: the sum of `stands_for` over all products in its baskets, itself included.
 
     A product's held baskets are taken from largest to smallest, and each adds the members that
     the larger ones lack. That number is the same for all products with the same larger baskets,
     so it is worked out once for them all. The product then searches its other baskets itself.
     """
-    visits = _with_held(sized, most_held, wide)
+    visits = materialize(_with_held(sized.drop("stands_for"), most_held, wide))
     place = F.array_position("held", F.col("order_id")).cast("int")
     held_visits = visits.where(place > 0).withColumn("held", F.slice("held", 1, place - 1))
-    held_visits = materialize(held_visits.withColumn("basket", F.col("order_id")))
+    held_visits = held_visits.withColumn("basket", F.col("order_id"))
 
     def newcomers(seekers: DataFrame, owner: str) -> DataFrame:
-        met = _meet(seekers, sized).select(owner, "held", "partner").distinct()
+        met = _meet(seekers, sized).select(owner, "held", "partner", "stands_for").distinct()
         unseen = _with_times_held(met, sized, wide).where(F.col("times_held") == 0)
-        return unseen.groupBy(owner, "held").count()
+        return unseen.groupBy(owner, "held").agg(F.sum("stands_for").alias("count"))
 
     per_basket = newcomers(held_visits.drop("product_id").distinct(), "basket")
     from_held = attach(held_visits, per_basket, "basket", "held", how="inner")
@@ -100,7 +176,7 @@ def partner_counts(sized: DataFrame, most_held: int = 8, wide: int = WIDE_BASKET
         from_held.select("product_id", "count")
         .union(from_others.select("product_id", "count"))
         .groupBy("product_id")
-        .agg((F.sum("count") - 1).alias("partner_count"))
+        .agg(F.sum("count").alias("reach"))
     )
 
 

@@ -184,6 +184,18 @@ def test_huge_baskets_are_never_paired_up(spark):
     assert tuples(product_families(members).drop("product_id").distinct()) == [("p0", size)]
 
 
+def test_many_overlapping_huge_baskets_are_never_paired_up_either(spark):
+    # Each of twelve orders lacks another twelfth of the products: thirty billion pairs in all.
+    size = 72_000
+    huge = spark.range(12 * size).where("id % 12 != id div 12 % 12")
+    huge = huge.selectExpr("concat('huge', id % 12)", "concat('p', id div 12)")
+    members = members_of(spark, [["p1", "p2", "other"]]).union(huge)
+    partners = baskets.partner_counts(baskets.with_basket_size(members))
+    counts = dict(tuples(partners.groupBy("partner_count").count()))
+    assert counts == {size - 1: size - 2, size: 2, 2: 1}
+    assert tuples(product_families(members).drop("product_id").distinct()) == [("p0", size)]
+
+
 def test_components_follow_long_chains(spark, chance):
     nodes = chance.sample(range(1000), 700)
     chain, star, ring = nodes[:500], nodes[500:650], nodes[650:]
