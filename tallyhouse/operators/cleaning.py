@@ -64,11 +64,15 @@ def with_item_revenue(items: DataFrame) -> DataFrame:
     )
 
 
-def clean_order_items(items: DataFrame) -> DataFrame:
-    """Items with a positive price and a known freight, which may be zero or negative."""
+def is_valid_item() -> Column:
+    """Whether an item has a positive price and a known freight, which may be zero or negative."""
     priced = (F.col("price") > 0) & ~F.isnan("price")
-    has_freight = F.isnotnull("freight_value") & ~F.isnan("freight_value")
-    return with_item_revenue(items.where(priced & has_freight))
+    return priced & F.isnotnull("freight_value") & ~F.isnan("freight_value")
+
+
+def clean_order_items(items: DataFrame) -> DataFrame:
+    """The valid items, with their revenue."""
+    return with_item_revenue(items.where(is_valid_item()))
 
 
 def with_translation(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.scratch import materialize
 
+_STRETCH = 1000
+
 
 def fill_gaps(totals: DataFrame, by: str, period: str) -> DataFrame:
     """Give every group a row for each period from the first to the last of all groups.
@@ -12,7 +14,15 @@ def fill_gaps(totals: DataFrame, by: str, period: str) -> DataFrame:
     `totals` has one row per group and period, a date or a month index. Missing totals become 0.
     """
     totals = materialize(totals)
-    calendar = totals.select(F.sequence(F.min(period), F.max(period))).scalar()
-    groups = totals.select(by).distinct().withColumn("calendar", calendar)
-    grid = groups.select(by, F.explode("calendar").alias(period))
+    first, last = (totals.select(end(period)).scalar() for end in (F.min, F.max))
+    groups = totals.select(by).distinct().withColumns({"first": first, "last": last})
+    # Stretch by stretch, so that a stray date centuries away makes no enormous array.
+    length = (F.col("last") - F.col("first")).cast("int")
+    starts = F.sequence(F.lit(0), length, F.lit(_STRETCH))
+    steps = F.sequence("start", F.least(F.col("start") + _STRETCH - 1, length))
+    grid = (
+        groups.withColumn("start", F.explode(starts))
+        .withColumn("step", F.explode(steps))
+        .select(by, (F.col("first") + F.col("step")).alias(period))
+    )
     return grid.join(totals, [by, period], "left").fillna(0)

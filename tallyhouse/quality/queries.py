@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.inputs import summary_in, table_in
-from tallyhouse.quality import anomalies, integrity, quarantine
+from tallyhouse.plans.inputs import fact_inputs, summary_in, table_in
+from tallyhouse.quality import anomalies, audit, integrity, quarantine
 from tallyhouse.sources import tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -37,3 +37,8 @@ def order_timeline_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item prices far from their product's usual price, such as slipped decimal points."""
     return anomalies.price_outliers(table_in(spark, data_dir, tables.ORDER_ITEMS))
+
+
+def revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every exported item on its way into reported revenue."""
+    return audit.revenue_audit(fact_inputs(Warehouse(spark, data_dir)))

@@ -1,13 +1,14 @@
 """Which products carry the business, and what shipping them costs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import share
+from tallyhouse.functions.numbers import share, sum_money
 from tallyhouse.operators.facts import categorised, delivered
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.reports.dashboard import revenue_usd
 from tallyhouse.reports.revenue import revenue_cents
+from tallyhouse.scratch import materialize
 
 # Lower ends of the weight bands, in grams.
 WEIGHT_BANDS = (0, 500, 1000, 2000, 5000, 10000)
@@ -68,3 +69,52 @@ def freight_by_weight(facts: DataFrame) -> DataFrame:
             share(freight == 0).alias("free_share"),
         )
     )
+
+
+def revenue_change_drivers(facts: DataFrame) -> DataFrame:
+    """Split each category's change in delivered revenue on the year before into five causes.
+
+    Products sold in both years add a volume effect, at the earlier year's price, and a price
+    effect. The others are new or lapsed. With the change in freight these add up to `change_brl`.
+    """
+    sold = materialize(
+        delivered(facts)
+        .where(F.isnotnull("product_id"))
+        .groupBy(F.col("category_en").alias("category"), "product_id", "order_year")
+        .agg(
+            F.count("*").alias("units"),
+            sum_money("price").alias("goods"),
+            sum_money("freight_value").alias("freight"),
+        )
+    )
+    first, last = (sold.select(end("order_year")).scalar() for end in (F.min, F.max))
+
+    def total(name: str, years_ago: int) -> Column:
+        return F.sum(F.when(F.col("years_ago") == years_ago, F.col(name)).otherwise(0))
+
+    units, goods = total("units", 0), total("goods", 0)
+    old_units, old_goods = total("units", 1), total("goods", 1)
+    stayed, old_price = (units > 0) & (old_units > 0), F.try_divide(old_goods, old_units)
+    freight = total("freight", 0) - total("freight", 1)
+    causes = {
+        "volume_brl": F.when(stayed, (units - old_units) * old_price),
+        "price_brl": F.when(stayed, goods - units * old_price),
+        "new_brl": F.when(old_units == 0, goods),
+        "lapsed_brl": F.when(units == 0, -old_goods),
+        "freight_brl": freight,
+        "change_brl": goods - old_goods + freight,
+    }
+    return (
+        sold.withColumn("years_ago", F.explode(F.lit([0, 1])))
+        .withColumn("order_year", F.col("order_year") + F.col("years_ago"))
+        .where((F.col("order_year") > first) & (F.col("order_year") <= last))
+        .groupBy("category", "order_year", "product_id")
+        .agg(*(amount.alias(name) for name, amount in causes.items()))
+        .groupBy("category", "order_year")
+        .agg(*(_without_dust(F.sum(name)).alias(name) for name in causes))
+    )
+
+
+def _without_dust(amount: Column) -> Column:
+    """Zero for no amount, and for what only the rounding of doubles has left."""
+    return F.when(F.abs(amount) > 1e-6, amount).otherwise(0.0)

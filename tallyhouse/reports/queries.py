@@ -1,7 +1,7 @@
-"""Each report run straight from the raw tables of a data folder.
+"""Each report run on a data folder.
 
-Spark reads only the tables and columns that the report needs. Where the fact table is stored
-already, pass it to the report's function instead.
+Reports on fact rows use the folder's stored fact table if it has one, and so agree with the
+dashboard. Otherwise Spark reads only the raw tables and columns that the report needs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +144,11 @@ def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.installment_profile(summary_in(spark, data_dir))
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly revenue change by units, prices, range of products and freight."""
+    return products.revenue_change_drivers(facts_in(spark, data_dir))
+
+
 def product_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog ranked by revenue, marking the products that make the first 80%."""
     return products.product_pareto(facts_in(spark, data_dir))
