@@ -1,5 +1,7 @@
 """Predict a product's category from its measures, listing and price."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
@@ -16,9 +18,11 @@ from tallyhouse.sources.tables import PRODUCT_LISTING_COUNTS, PRODUCT_MEASURES
 _LISTED = (*PRODUCT_MEASURES, *PRODUCT_LISTING_COUNTS)
 _FEATURES = (*_LISTED, "price")
 
-# The model is broadcast, at some 250 bytes per category.
-MOST_CATEGORIES = 100_000
+# The model is broadcast in blocks of about this many categories, at some 250 bytes each.
+CATEGORIES_PER_BLOCK = 100_000
 _SCORES_AT_ONCE = 2_000_000
+# A block's best category, its log likelihood, and the whole block's likelihood relative to that.
+_VERDICT = "struct<fit: double, category: string, odds: double>"
 # Each category starts from the belief that it is average and varies less than the whole catalog.
 # The weights say how many products that belief is worth.
 _PRIOR_MEAN_WEIGHT = 0.25
@@ -35,22 +39,30 @@ def impute_categories(products: DataFrame, translation: DataFrame, items: DataFr
     """
     profiles = _profiles(products, translation, items)
     powers = [[F.sum(F.col(name) ** power) for name in _FEATURES] for power in (0, 1, 2)]
-    classes = (
+    classes = materialize(
         profiles.where(F.isnotnull("known_category"))
         .groupBy("known_category")
-        .agg(F.count("*"), F.array([F.array(sums) for sums in powers]))
-        .head(MOST_CATEGORIES + 1)
+        .agg(F.count("*").alias("size"), F.array([F.array(sums) for sums in powers]).alias("sums"))
+    )
+    blocks = math.ceil(classes.count() / CATEGORIES_PER_BLOCK)
+    verdicts = []
+    for block in range(blocks):
+        if some := classes.where(F.pmod(F.hash("known_category"), F.lit(blocks)) == block).collect():
+            names, sizes, sums = zip(*sorted(some), strict=True)
+            model = (np.array(names, object), np.array(sizes), np.nan_to_num(np.array(sums, float)))
+            verdicts.append(_verdict(products.sparkSession.sparkContext.broadcast(model)))
+
+    possible = F.filter("verdicts", lambda verdict: verdict["odds"].isNotNull())
+    best = F.array_max(possible)
+    all_odds = F.aggregate(
+        possible, F.lit(0.0), lambda total, one: total + one["odds"] * F.exp(one["fit"] - best["fit"])
+    )
+    return profiles.withColumn("verdicts", F.array(*verdicts).cast(f"array<{_VERDICT}>")).select(
+        "product_id",
+        "known_category",
+        best["category"].alias("predicted_category"),
+        F.round(F.try_divide(F.lit(1), all_odds), 6).alias("confidence"),
     )
-    if len(classes) > MOST_CATEGORIES:
-        raise ValueError(f"more than {MOST_CATEGORIES} categories; is the category column broken?")
-
-    verdict = F.lit(None).cast("struct<predicted_category string, confidence double>")
-    if classes:
-        names, sizes, sums = zip(*sorted(classes), strict=True)
-        model = (np.array(names, object), np.array(sizes), np.nan_to_num(np.array(sums, float)))
-        verdict = _verdict(products.sparkSession.sparkContext.broadcast(model))
-    judged = profiles.withColumn("verdict", verdict)
-    return judged.select("product_id", "known_category", "verdict.*")
 
 
 def _profiles(products: DataFrame, translation: DataFrame, items: DataFrame) -> DataFrame:
@@ -96,11 +108,11 @@ def _verdict(model: Broadcast) -> Column:
         without_itself = (powers[rows] * log_density_terms(sums[own] - powers[rows])).sum((1, 2))
         with np.errstate(divide="ignore", invalid="ignore"):
             fits[rows, own] = without_itself + np.log(sizes[own] - 1)
-            confidence = 1 / np.exp(fits - fits.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(np.isnan(confidence), None, names[fits.argmax(axis=1)])
-        return pd.DataFrame({"predicted_category": best, "confidence": confidence.round(6)})
+            odds = np.exp(fits - fits.max(axis=1, keepdims=True)).sum(axis=1)
+        best = {"fit": fits.max(axis=1), "category": names[fits.argmax(axis=1)]}
+        return pd.DataFrame({**best, "odds": odds})
 
-    @F.pandas_udf("predicted_category string, confidence double")
+    @F.pandas_udf(_VERDICT)
     def predict(known: pd.Series, features: pd.DataFrame) -> pd.DataFrame:
         parts = 1 + len(known) * len(model.value[0]) // _SCORES_AT_ONCE
         labels = np.array_split(known.to_numpy(object), parts)

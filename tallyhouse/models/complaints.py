@@ -1,43 +1,48 @@
 """Find the recurring themes in the comments of poor reviews.
 
-Words of one theme occur together and seldom with those of another, so themes are the loosely
-connected parts of the graph of words. Spark counts that graph over all comments in one pass, and
-spectral clustering cuts it. Comments this short give topic models too little to go on.
+Words that hardly ever occur without each other make a *topic*, such as "nobody picks phone".
+Topics that keep the same company make a *theme*. Both are connected components of graphs that
+Spark counts over all words of all comments, so neither their number nor their size is fixed, and
+a rare complaint is found as readily as a common one.
 """
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import marker_to_null
 from tallyhouse.operators.cleaning import UNKNOWN_CATEGORY, clean_orders, has_poor_score
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.rollups import smallest_listed
 from tallyhouse.scratch import materialize
-from tallyhouse.sources.literals import small_frame
 
 OTHER_THEME = 0
 
-# The graph holds the most common words, which bounds it at 32 MB however many comments there are.
-_VOCABULARY_SIZE = 2000
-_WORDS_IN_NAME = 6
-# Added to every word's weight in the graph, so that a few rare words don't make a theme.
-_PRIOR_WEIGHT = 5
-_LEXICON_SCHEMA = "word string, theme int, theme_words string, strength double"
+# A word or topic meets this many that follow it, which keeps a long comment's cost linear.
+_REACH = 6
+# Meetings in fewer comments than this are put down to chance.
+_FEWEST_MEETINGS = 3
+# Two words are one topic if they meet in this share of the comments of each.
+_INSEPARABLE = 0.8
+# Two topics are one theme at this cosine between their companies. It lies above the square root
+# of a half, so a word like "wrong" that two unrelated themes share cannot tie them together.
+_SAME_COMPANY = 0.78
+# A topic's company is those that make at least this share of its meetings beyond chance.
+_NOTABLE_COMPANY = 0.01
+_TOPICS_IN_NAME = 3
+_WORDS_IN_NAME = 8
 
 
 def complaint_themes(
     reviews: DataFrame, orders: DataFrame, items: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """Per product category and purchase month: the complaints about each theme, and their share.
+    """Per product category and purchase month: the complaints about each topic, and their share.
 
     A complaint about an order with several categories is divided equally among them, so
     `complaints` adds up to the number of complaints. The month is null for an unknown order.
     """
-    theme = ["theme", "theme_words"]
+    theme = ["theme", "theme_words", "topic"]
     per_order = materialize(classify_complaints(reviews).groupBy("order_id", *theme).count())
     months = clean_orders(attach(orders, per_order, "order_id", how="semi"))
     categories = (
@@ -59,82 +64,130 @@ def complaint_themes(
     )
 
 
-def classify_complaints(
-    reviews: DataFrame, theme_counts: range = range(4, 13), language: str = "english"
-) -> DataFrame:
-    """Each distinct poor review that has a comment, with its theme and the theme's typical words.
+def classify_complaints(reviews: DataFrame, language: str = "english") -> DataFrame:
+    """Each distinct poor review that has a comment, with its theme, that one's name and its topic.
 
-    Of `theme_counts`, the number that divides the words most cleanly is used. A comment without
-    any recurring word belongs to `OTHER_THEME`.
+    A comment belongs to the theme of which it has most words. Words count the more, the more
+    often their theme stands alone, so that a mere turn of phrase never wins. Themes are numbered
+    from 1 by size, and a comment without any belongs to `OTHER_THEME`.
     """
-    comment = marker_to_null(F.col("review_comment_message"))
-    words = F.regexp_extract_all(F.lower("comment"), F.lit(r"\p{L}{3,}"), 0)
+    text = marker_to_null(F.col("review_comment_message"))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0)
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords(language))), " ")
-    identity = ["review_id", "order_id", "comment_hash"]
     complaints = materialize(
-        reviews.where(has_poor_score() & comment.isNotNull())
-        .select("review_id", "order_id", comment.alias("comment"))
+        reviews.where(has_poor_score() & text.isNotNull())
+        .select("review_id", "order_id", text.alias("text"))
         .distinct()
-        .withColumn("comment_hash", F.xxhash64("comment"))
-        .select(*identity, F.array_except(words, stop_words).alias("words"))
+        .select("review_id", "order_id", F.array_except(words, stop_words).alias("items"))
+        .withColumn("comment", F.monotonically_increasing_id())
+    )
+    mentions = materialize(_topic_mentions(complaints))
+    themed = materialize(attach(mentions, _themes(mentions, complaints.count()), "topic", how="inner"))
+
+    leading_topic = F.max(F.struct("words", "topic"))["topic"].alias("topic")
+    per_theme = (
+        themed.groupBy("comment", "theme_words")
+        .agg(F.sum("words").alias("words"), leading_topic)
+        .withColumn("alone", F.count("*").over(Window.partitionBy("comment")) == 1)
+    )
+    standing = per_theme.groupBy("theme_words").agg(
+        F.avg(F.col("alone").cast("int")).alias("independence"),
+        F.row_number().over(Window.orderBy(F.count_if("alone").desc(), "theme_words")).alias("theme"),
     )
-    lexicon = small_frame(reviews.sparkSession, _lexicon(complaints, theme_counts), _LEXICON_SCHEMA)
-    strongest = F.max(F.struct(F.round("strength", 9), "theme", "theme_words"))
+    strongest = F.struct(F.col("words") * F.col("independence"), "theme", "theme_words", "topic")
+    verdicts = attach(per_theme, standing, "theme_words").groupBy("comment")
     return (
-        complaints.select(*identity, F.explode_outer("words").alias("word"))
-        .join(lexicon, "word", "left")
-        .groupBy(*identity, "theme", "theme_words")
-        .agg(F.sum("strength").alias("strength"))
-        .groupBy(identity)
-        .agg(strongest.alias("best"))
-        .select("review_id", "order_id", "best.theme", "best.theme_words")
-        .fillna({"theme": OTHER_THEME, "theme_words": "other"})
-    )
-
-
-def _lexicon(complaints: DataFrame, theme_counts: range) -> list[tuple]:
-    """Rows of `_LEXICON_SCHEMA`, with themes numbered from 1 by falling use of their words."""
-    counter = CountVectorizer(
-        inputCol="words", outputCol="flags", vocabSize=_VOCABULARY_SIZE, minDF=2
-    ).fit(complaints)
-    vocabulary = list(counter.vocabulary)
-    if not vocabulary:
-        return []
-    flagged = counter.transform(complaints)
-    # Scaled to length 1, a long comment adds no more to the graph than it has words.
-    scaled = Normalizer(inputCol="flags", outputCol="vector").transform(flagged)
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(scaled.select("vector")))
-    graph = matrix.computeGramianMatrix().toArray()
-
-    loadings = _spectral_loadings(graph, theme_counts)
-    groups, strengths = loadings.argmax(axis=1), loadings.max(axis=1)
-    use = np.bincount(groups, np.diag(graph))
-    rows = []
-    for theme, group in enumerate(np.argsort(-use)[: np.count_nonzero(use)], start=1):
-        members = [(float(strengths[i]), vocabulary[i]) for i in np.flatnonzero(groups == group)]
-        members.sort(key=lambda member: (-round(member[0], 9), member[1]))
-        name = ", ".join(word for _, word in members[:_WORDS_IN_NAME])
-        rows += [(word, theme, name, strength) for strength, word in members]
-    return rows
-
-
-def _spectral_loadings(graph: np.ndarray, theme_counts: range) -> np.ndarray:
-    """How strongly each word belongs to each theme.
-
-    The leading eigenvectors are turned towards the most distinctive words, as proposed by Damle,
-    Minden and Ying (2019). Unlike k-means, that needs no random start.
-    """
-    weights = np.sqrt(graph.sum(axis=1) + _PRIOR_WEIGHT)
-    values, vectors = np.linalg.eigh(graph / np.outer(weights, weights))
-    possible = [count for count in theme_counts if count < len(values)] or [len(values)]
-    gaps = np.diff(values, prepend=0.0)
-    count = max(possible, key=lambda count: gaps[-count])
-
-    embedding = vectors[:, -count:]
-    unexplained, anchors = embedding.copy(), []
-    for _ in range(count):
-        anchors.append(np.linalg.norm(unexplained, axis=1).argmax())
-        direction = unexplained[anchors[-1]] / np.linalg.norm(unexplained[anchors[-1]])
-        unexplained -= np.outer(unexplained @ direction, direction)
-    left, _, right = np.linalg.svd(embedding[anchors].T)
-    return embedding @ left @ right
+        complaints.join(verdicts.agg(F.max(strongest).alias("best")), "comment", "left")
+        .select("review_id", "order_id", "best.theme", "best.theme_words", "best.topic")
+        .fillna({"theme": OTHER_THEME, "theme_words": "other", "topic": "other"})
+    )
+
+
+def _meetings(lists: DataFrame) -> DataFrame:
+    """For two `items` that recur near each other: the lists with `both`, `one_in` and `other_in`."""
+    items = F.col("items")
+    nearby = F.transform(
+        items,
+        lambda one, at: F.transform(
+            F.slice(items, at + 2, _REACH),
+            lambda other: F.struct(F.least(one, other), F.greatest(one, other)),
+        ),
+    )
+    pairs = lists.select(F.inline(F.flatten(nearby)).alias("one", "other")).groupBy("one", "other")
+    uses = lists.select(F.explode(items).alias("item")).groupBy("item").count()
+    return (
+        pairs.agg(F.count("*").alias("both"))
+        .where(F.col("both") >= _FEWEST_MEETINGS)
+        .transform(attach, uses.toDF("one", "one_in"), "one")
+        .transform(attach, uses.toDF("other", "other_in"), "other")
+    )
+
+
+def _topic_mentions(complaints: DataFrame) -> DataFrame:
+    """Each `topic` of which a `comment` has half the `words` or more, and its first `place`."""
+    inseparable = F.col("both") >= _INSEPARABLE * F.greatest("one_in", "other_in")
+    roots = connected_components(_meetings(complaints).where(inseparable).select("one", "other"))
+    uses = (
+        complaints.select("comment", F.posexplode("items").alias("place", "node"))
+        .transform(attach, roots, "node")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    in_reading_order = F.sort_array(F.collect_list(F.struct("place", "node")))["node"]
+    name = F.array_join(F.slice(in_reading_order, 1, _WORDS_IN_NAME), " ")
+    topics = (
+        uses.groupBy("root", "node")
+        .agg(F.avg("place").alias("place"))
+        .groupBy("root")
+        .agg(name.alias("topic"), F.count("*").alias("size"))
+    )
+    return (
+        uses.groupBy("comment", "root")
+        .agg(F.count("*").alias("words"), F.min("place").alias("place"))
+        .transform(attach, topics, "root")
+        .where(2 * F.col("words") >= F.col("size"))
+        .drop("root")
+    )
+
+
+def _themes(mentions: DataFrame, comments: int) -> DataFrame:
+    """Each `topic` with `theme_words`, its theme's leading topics. A lone word is no theme."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "topic")))["topic"]
+    excess = F.col("both") - F.col("one_in") / max(comments, 1) * F.col("other_in")
+    ties = (
+        _meetings(mentions.groupBy("comment").agg(in_order.alias("items")))
+        .select(F.expr("stack(2, one, other, other, one) AS (topic, companion)"), excess.alias("tie"))
+        .where("tie > 0")
+        .transform(materialize)
+    )
+    totals = ties.groupBy("topic").agg(F.sum("tie").alias("total"), F.max("tie").alias("closest"))
+    # A topic counts as its own closest companion, so that two that only meet each other are alike.
+    company = materialize(
+        ties.union(totals.select("topic", "topic", "closest"))
+        .transform(attach, totals, "topic")
+        .select("topic", "companion", (F.col("tie") / (F.col("total") + F.col("closest"))).alias("share"))
+        .where(F.col("share") >= _NOTABLE_COMPANY)
+    )
+    alike = (
+        company.select("topic", F.col("companion").alias("other"))
+        .join(company, "topic")
+        .join(company.toDF("other", "companion", "other_share"), ["other", "companion"])
+        .groupBy("topic", "other")
+        .agg(F.round(F.sum(F.sqrt(F.col("share") * F.col("other_share"))), 9).alias("cosine"))
+        .where(F.col("cosine") >= _SAME_COMPANY)
+    )
+    topics = (
+        mentions.groupBy("topic", "size")
+        .agg(F.sum("words").alias("use"))
+        .join(connected_components(alike.drop("cosine")).toDF("topic", "root"), "topic", "left")
+        .withColumn("root", F.coalesce("root", "topic"))
+    )
+    rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("use"), "topic"))
+    leading = F.sort_array(F.collect_list(F.struct("rank", "topic")))["topic"]
+    names = (
+        topics.withColumn("rank", rank)
+        .where(F.col("rank") <= _TOPICS_IN_NAME)
+        .groupBy("root")
+        .agg(F.array_join(leading, ", ").alias("theme_words"), F.sum("size").alias("words"))
+        .where("words > 1")
+    )
+    return attach(topics, names, "root", how="inner").select("topic", "theme_words")

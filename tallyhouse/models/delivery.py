@@ -11,15 +11,13 @@ from tallyhouse.functions.numbers import share
 from tallyhouse.functions.times import days_between, is_before
 from tallyhouse.models.features import (
     ORDER_NUMBERS,
-    fit_encoder,
     fit_lateness,
     fit_ridge,
     order_features,
+    with_feature_vector,
 )
 from tallyhouse.scratch import materialize
 
-# With fewer orders than this of either outcome, the late share is predicted for every order.
-_FEWEST_EXAMPLES = 10
 # Predictions are rounded, so that the order in which Spark adds doubles leaves no trace.
 _DECIMALS = 6
 
@@ -48,14 +46,14 @@ def expected_durations(
         )
     )
     orders = materialize(order_features(orders, items, products, sellers))
-    training = orders.where(F.col("is_training") & F.isnotnull("actual_days"))
-    if not (rows := training.count()):
+    orders = orders.withColumn("log_days", F.when(F.col("is_training"), F.log1p("actual_days")))
+    if not (rows := orders.where(F.isnotnull("log_days")).count()):
         return orders.withColumn("expected", F.col("log_promised_days"))
-    encoder = fit_encoder(training, ORDER_NUMBERS)
-    labelled = encoder.transform(training).withColumn("log_days", F.log1p("actual_days"))
-    predicted = fit_ridge(labelled, "log_days", rows).transform(encoder.transform(orders))
     kept = ["order_id", "is_training", "is_late", "actual_days", "log_promised_days"]
-    return materialize(predicted.select(*kept, F.col("prediction").alias("expected")))
+    encoded = with_feature_vector(orders, ORDER_NUMBERS, {"days": F.col("log_days")})
+    encoded = materialize(encoded.select(*kept, "log_days", "features"))
+    model = fit_ridge(encoded.where(F.isnotnull("log_days")), "log_days", rows)
+    return model.transform(encoded).select(*kept, F.col("prediction").alias("expected"))
 
 
 def predict_delivery_days(durations: DataFrame, kept_share: float = 0.9) -> DataFrame:
@@ -83,13 +81,12 @@ def predict_lateness(durations: DataFrame) -> DataFrame:
     """For the later orders of `expected_durations`: the chance of missing the estimate.
 
     A logistic regression turns the gap between promised and expected time into a probability.
+    It starts from even odds, which is all there is without any earlier order.
     """
     has_promise = F.col("log_promised_days") > 0
     slack = F.when(has_promise, F.col("log_promised_days") - F.col("expected"))
     training = durations.where(F.col("is_training") & F.isnotnull("is_late"))
-    late, total, usual_slack = training.agg(
-        F.count_if("is_late"), F.count("*"), F.zeroifnull(F.avg(slack))
-    ).first()
+    total, usual_slack = training.agg(F.count("*"), F.zeroifnull(F.avg(slack))).first()
 
     def with_features(orders: DataFrame) -> DataFrame:
         filled = orders.withColumn("slack", F.coalesce(slack, F.lit(usual_slack)))
@@ -97,10 +94,10 @@ def predict_lateness(durations: DataFrame) -> DataFrame:
         return assembler.transform(filled)
 
     later = durations.where(~F.col("is_training"))
-    if min(late, total - late) < _FEWEST_EXAMPLES:
-        later = later.withColumn("late_probability", F.lit((late + 1) / (total + 2)))
-    else:
+    if total:
         later = fit_lateness(with_features(training), total).transform(with_features(later))
+    else:
+        later = later.withColumn("late_probability", F.lit(0.5))
     chance = F.round("late_probability", _DECIMALS).alias("late_probability")
     return later.select("order_id", "is_late", chance)
 

@@ -1,16 +1,15 @@
 """What is known about an order when it is placed, in a form that linear models can use."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
     LinearRegression,
     LinearRegressionModel,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import log_size
@@ -23,8 +22,8 @@ ORDER_NUMBERS = ("log_promised_days", "log_weight", "log_sellers", "remote_share
 
 # Orders' worth of average behaviour that is added to every seller's and every trait's own.
 PRIOR_ORDERS = 5
-# Traits that get a coefficient, the most common first. This bounds the size of a model.
-MOST_TRAITS = 256
+TRAIT_KINDS = ("month", "paid_by", "to", "has_estimate", "has_weight", "from", "lane")
+_FOLDS = 10
 
 
 def order_features(
@@ -89,21 +88,50 @@ def order_features(
     return joined.drop("origins").fillna(0, list(ORDER_NUMBERS))
 
 
-def _trait(name: str, *values: Column | str) -> Column:
-    return F.concat_ws("=", F.lit(name), *values)
+def _trait(kind: str, *values: Column | str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.concat_ws("=", *values).alias("value"))
 
 
-def fit_encoder(training: DataFrame, numbers: Sequence[str]) -> PipelineModel:
-    """A model that joins `traits` and the `numbers` into the vector column `features`."""
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MOST_TRAITS),
-        VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(training)
+def with_feature_vector(
+    orders: DataFrame, numbers: Sequence[str], outcomes: Mapping[str, Column]
+) -> DataFrame:
+    """Add `features` to stored `order_features`: the `numbers`, and what the traits tell.
+
+    Every trait, however rare, has an effect on each outcome: how far its orders lie from the mean,
+    shrunk by `PRIOR_ORDERS`. Effects are joined by key and averaged per kind of trait, so the
+    vector stays short. An outcome is null where nothing may be learnt from it. Effects come from
+    the other folds only, or else a rare trait would merely echo its own order's outcome.
+    """
+    means = orders.agg(*(F.zeroifnull(F.avg(outcome)) for outcome in outcomes.values())).first()
+    gaps = {name: outcomes[name] - mean for name, mean in zip(outcomes, means, strict=True)}
+    is_known = F.coalesce(*outcomes.values()).isNotNull()
+    fold = F.when(is_known, F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).otherwise(_FOLDS)
+    held = orders.withColumns({**gaps, "fold": fold}).select("order_id", "fold", *gaps, F.inline("traits"))
+
+    def of_other_folds(total: Column) -> Column:
+        return F.sum(total).over(Window.partitionBy("kind", "value")) - total
+
+    def effect(name: str) -> Column:
+        total, count = of_other_folds(F.zeroifnull(F.sum(name))), of_other_folds(F.count(name))
+        return (total / (count + PRIOR_ORDERS)).alias(name)
+
+    trait = ["kind", "value", "fold"]
+    per_kind = {
+        f"{name}_by_{kind}": F.avg(F.when(F.col("kind") == kind, F.col(name)))
+        for name in outcomes
+        for kind in TRAIT_KINDS
+    }
+    effects = (
+        attach(held.drop(*gaps), held.groupBy(trait).agg(*map(effect, outcomes)), *trait)
+        .groupBy("order_id")
+        .agg(*(mean.alias(name) for name, mean in per_kind.items()))
+    )
+    described = orders.join(effects, "order_id", "left").fillna(0, list(per_kind))
+    return VectorAssembler(inputCols=[*numbers, *per_kind], outputCol="features").transform(described)
 
 
 def fit_ridge(training: DataFrame, label: str, rows: int) -> LinearRegressionModel:
-    """Regress `label` on `features` in one pass, pulling rare traits towards no effect."""
+    """Regress `label` on `features` in one pass, pulling weakly backed effects towards none."""
     regression = LinearRegression(
         labelCol=label, solver="normal", regParam=PRIOR_ORDERS / rows, standardization=False
     )
@@ -114,9 +142,11 @@ def fit_lateness(training: DataFrame, rows: int) -> GeneralizedLinearRegressionM
     """A logistic regression of `is_late` on `features`, which adds `late_probability`.
 
     Reweighted least squares needs a handful of passes over the data, where gradient methods
-    need dozens.
+    need dozens. Outcomes are softened by half an order's worth of doubt each way, so a few
+    examples, even all alike, give a cautious model, and many give the plain one.
     """
     regression = GeneralizedLinearRegression(
         family="binomial", predictionCol="late_probability", regParam=PRIOR_ORDERS / rows, tol=1e-4
     )
-    return regression.fit(training.withColumn("label", F.col("is_late").cast("double")))
+    softened = (F.col("is_late").cast("double") * rows + 0.5) / (rows + 1)
+    return regression.fit(training.withColumn("label", softened))

@@ -14,6 +14,8 @@ from tallyhouse.scratch import materialize
 # A category must have sold about this many units in the peak for its own peak to count half.
 _PRIOR_UNITS = 100
 _FITTING_PASSES = 10
+# The fit counts 9% after nine months, half after twelve and 96% after eighteen.
+_TRUST_STEEPNESS = 8
 
 
 def forecast_revenue(facts: DataFrame, first_month: date, months: int) -> DataFrame:
@@ -51,20 +53,24 @@ def forecast_revenue(facts: DataFrame, first_month: date, months: int) -> DataFr
 
 
 def project_total(history: dict[int, int], start: int, months: int) -> list[float]:
-    """Continue monthly totals, keyed by month index, as a straight line times a yearly pattern."""
-    if not history:
-        return [0.0] * months
-    past, future = np.arange(min(history), start), np.arange(start, start + months)
+    """Continue monthly totals, keyed by month index, as a straight line times a yearly pattern.
+
+    Growth and season can be told apart only as calendar months recur. The forecast therefore
+    starts from the mean month, and moves smoothly to the fitted one as history passes a year.
+    """
+    past, future = np.arange(min(history, default=start), start), np.arange(start, start + months)
     totals = np.array([max(history.get(month, 0), 0) for month in past], dtype=float)
-    season, line = np.ones(12), np.array([totals.mean()])
-    # Growth and season can be told apart only once a calendar month has come twice.
-    if len(past) > 12 and totals.any():
-        for _ in range(_FITTING_PASSES):
-            design = season[past % 12, None] * np.vander(past - start, 2)
-            line = np.linalg.lstsq(design, totals, rcond=None)[0]
-            trend = np.maximum(np.polyval(line, past - start), totals.mean() / 100)
-            season = np.bincount(past % 12, totals) / np.bincount(past % 12, trend)
-    return np.maximum(np.polyval(line, future - start) * season[future % 12], 0).tolist()
+    if not totals.any():
+        return [0.0] * months
+    season, seen = np.ones(12), np.unique(past % 12)
+    for _ in range(_FITTING_PASSES):
+        design = season[past % 12, None] * np.vander(past - start, 2)
+        line = np.linalg.lstsq(design, totals, rcond=None)[0]
+        trend = np.maximum(np.polyval(line, past - start), totals.mean() / 100)
+        season[seen] = np.bincount(past % 12, totals)[seen] / np.bincount(past % 12, trend)[seen]
+    fitted = np.maximum(np.polyval(line, future - start) * season[future % 12], 0)
+    trust = 1 / (1 + (12 / len(past)) ** _TRUST_STEEPNESS)
+    return (trust * fitted + (1 - trust) * totals.mean()).tolist()
 
 
 def _in_peak() -> Column:

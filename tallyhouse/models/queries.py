@@ -84,7 +84,7 @@ def revenue_forecast(
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten new products for each customer, learned from purchases alone."""
     purchases = _purchases_in(spark, data_dir, cutoff)
-    return recommendations.recommend(purchases, recommendations.taste_groups(purchases))
+    return recommendations.tuned_recommendations(purchases, cutoff, recommendations.taste_groups)
 
 
 def category_recommendations(
@@ -92,8 +92,8 @@ def category_recommendations(
 ) -> DataFrame:
     """Ten new products for each customer, from the catalog categories that they buy from."""
     groups = recommendations.category_groups(catalog_in(spark, data_dir))
-    # Unlike learned groups, categories need little backing from general popularity.
-    return recommendations.recommend(_purchases_in(spark, data_dir, cutoff), groups, prior=1)
+    purchases = _purchases_in(spark, data_dir, cutoff)
+    return recommendations.tuned_recommendations(purchases, cutoff, lambda _: groups)
 
 
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +114,6 @@ def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_revenue_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The future revenue that late first deliveries cost in each state."""
+    """The future revenue that late deliveries cost in each state."""
     goods = _tables_in(spark, data_dir, *_GOODS)
     return retention.revenue_lost_to_lateness(summary_in(spark, data_dir), *goods)

@@ -6,7 +6,8 @@ customer's liking for that shelf. A customer's best products are thus near the f
 shelves that they have bought from, and nobody is ever scored against the whole catalog.
 """
 
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
@@ -25,14 +26,18 @@ from tallyhouse.scratch import materialize
 _WHOLE_CATALOG = "all"
 # Shelves are cut into sections that double in length, the first holding this many products.
 _FIRST_SECTION = 16
+# The likings for the whole catalog that are tried. With the last, popularity alone decides.
+PRIORS = (1.0, 3.0, 10.0, 30.0, 100.0, 1e9)
+TRIAL_PERIOD = timedelta(days=180)
 
 
 def purchases_before(summary: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
-    """Distinct (customer_id, product_id) of orders placed before `cutoff` and delivered, stored."""
+    """Who bought what in delivered orders placed before `cutoff`, and when first; stored."""
     orders = summary.where(F.col("is_delivered") & is_before("purchased_at", cutoff))
-    buyers = where_known(orders, "customer_id").select("order_id", "customer_id")
+    buyers = where_known(orders, "customer_id").select("order_id", "customer_id", "purchased_at")
     bought = attach(where_known(items, "product_id"), buyers, "order_id", how="inner")
-    return materialize(bought.select("customer_id", "product_id").distinct())
+    first = F.min("purchased_at").alias("purchased_at")
+    return materialize(bought.groupBy("customer_id", "product_id").agg(first))
 
 
 def category_groups(catalog: DataFrame) -> DataFrame:
@@ -44,19 +49,16 @@ def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 16) -> D
     """(product_id, group), with products grouped by having similar buyers.
 
     Implicit matrix factorisation places every product in a space of tastes, and k-means groups
-    them by direction. The factorisation takes 32-bit ids, so ids are hashed, and two that collide
-    share a taste. Where the catalog has categories, `category_groups` serves better, the more so
-    the larger the catalog.
+    them by direction. Where the catalog has categories, `category_groups` serves better.
     """
-    products = purchases.select("product_id").distinct().withColumn("id", F.hash("product_id"))
-    products = materialize(products)
+    products, customers = _numbered(purchases, "product_id"), _numbered(purchases, "customer_id")
     one_group = products.select("product_id", F.lit(0).alias("group"))
     if not (catalog_size := products.count()):
         return one_group
-    ratings = purchases.select(
-        F.hash("customer_id").alias("user"),
-        F.hash("product_id").alias("item"),
-        F.lit(1.0).alias("rating"),
+    ratings = materialize(
+        purchases.join(products.withColumnRenamed("id", "item"), "product_id")
+        .join(customers.withColumnRenamed("id", "user"), "customer_id")
+        .select("user", "item", F.lit(1.0).alias("rating"))
     )
     # A purchase is weighed against all products not bought, so its weight grows with the catalog.
     weights = {"alpha": catalog_size / 20, "regParam": catalog_size / 50}
@@ -71,6 +73,34 @@ def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 16) -> D
     return products.join(grouped, "id").select("product_id", "group")
 
 
+def _numbered(purchases: DataFrame, key: str) -> DataFrame:
+    """Each distinct `key` with an `id` of its own, as the factorisation needs them."""
+    keys = purchases.select(key).distinct().withColumn("keys", F.lit(1))
+    counted = running_sums(keys, [], [key], ["keys"])
+    return materialize(counted.select(key, F.col("running_keys").cast("int").alias("id")))
+
+
+def tuned_recommendations(
+    purchases: DataFrame, cutoff: date, group: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`recommend` with the groups that `group` makes of purchases, and the prior that works best.
+
+    Priors are tried on the last `TRIAL_PERIOD` before `cutoff`, with groups learnt without it.
+    """
+    is_early = is_before("purchased_at", cutoff - TRIAL_PERIOD)
+    early, trial = purchases.where(is_early), purchases.where(~is_early)
+    returning = early.join(trial, "customer_id", "semi")
+    hits = dict(
+        _ranked(returning, _shelves(early, group(early)), PRIORS)
+        .join(trial, ["customer_id", "product_id"], "semi")
+        .groupBy("prior")
+        .agg(F.count_distinct("customer_id"))
+        .collect()
+    )
+    prior = max(PRIORS, key=lambda tried: (hits.get(tried, 0), tried))
+    return recommend(purchases, group(purchases), prior=prior)
+
+
 def recommend(
     purchases: DataFrame, groups: DataFrame, count: int = 10, obvious: int = 10, prior: float = 30
 ) -> DataFrame:
@@ -79,27 +109,40 @@ def recommend(
     A customer's liking for a group is the number of its products that they own, and that for the
     whole catalog is `prior`. The higher it is, the more general popularity decides.
     """
-    shelves = materialize(_shelves(purchases, groups, obvious))
+    return _ranked(purchases, _shelves(purchases, groups, obvious), [prior], count).drop("prior")
+
+
+def _ranked(
+    purchases: DataFrame, shelves: DataFrame, priors: Sequence[float], count: int = 10
+) -> DataFrame:
+    """The best products of the customers in `purchases`, under each of the `priors`."""
+    shelves = materialize(shelves)
     # Going as much deeper into a shelf as they own of it, customers find enough new products.
     visits = _visits(purchases, shelves).withColumn("depth", F.col("owned") + count)
     sections = F.explode(F.sequence(F.lit(0), _section(F.col("depth"))))
-    liking = F.when(F.col("shelf") == _WHOLE_CATALOG, prior).otherwise(F.col("owned"))
+    is_general, appeal = F.col("shelf") == _WHOLE_CATALOG, F.col("appeal")
     offers = (
         visits.withColumn("section", sections)
         .join(shelves.withColumn("section", _section(F.col("place"))), ["shelf", "section"])
         .where(F.col("place") <= F.col("depth"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max(liking * F.col("appeal")).alias("score"))
+        .agg(
+            F.max(F.when(is_general, appeal)).alias("general"),
+            F.max(F.when(~is_general, F.col("owned") * appeal)).alias("personal"),
+        )
     )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    score = F.greatest(F.col("prior") * F.col("general"), "personal")
+    best_first = Window.partitionBy("prior", "customer_id").orderBy(score.desc(), "product_id")
     return (
         offers.join(purchases, ["customer_id", "product_id"], "anti")
-        .select("customer_id", F.row_number().over(best_first).alias("rec_rank"), "product_id")
+        .withColumn("prior", F.explode(F.lit(list(priors))))
+        .withColumn("rec_rank", F.row_number().over(best_first))
         .where(F.col("rec_rank") <= count)
+        .select("prior", "customer_id", "rec_rank", "product_id")
     )
 
 
-def _shelves(purchases: DataFrame, groups: DataFrame, obvious: int) -> DataFrame:
+def _shelves(purchases: DataFrame, groups: DataFrame, obvious: int = 10) -> DataFrame:
     """Each candidate's `place` on its shelves, and as `appeal` its share of their purchases."""
     popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     by_buyers = [F.desc("buyers"), "product_id"]

@@ -3,25 +3,25 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import log_size
+from tallyhouse.functions.numbers import cents, log_size
 from tallyhouse.functions.times import days
 from tallyhouse.models.features import (
     ORDER_NUMBERS,
-    fit_encoder,
     fit_lateness,
     fit_ridge,
     order_features,
+    with_feature_vector,
 )
 from tallyhouse.models.satisfaction import NORMAL_975
 from tallyhouse.operators.filters import where_known
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.ordered import running_sums
 from tallyhouse.scratch import materialize
 from tallyhouse.sources.literals import small_frame
 
 _SCHEMA = (
-    "state string, late_customers bigint, on_time_customers bigint, raw_gap_brl double, "
-    "loss_per_customer_brl double, lost_revenue_brl double, lost_revenue_low_brl double, "
-    "lost_revenue_high_brl double"
+    "state string, late_deliveries bigint, watched_late bigint, watched_on_time bigint, "
+    "raw_gap_brl double, loss_per_delivery_brl double, pooled_share double, "
+    "lost_revenue_brl double, lost_revenue_low_brl double, lost_revenue_high_brl double"
 )
 
 
@@ -32,72 +32,114 @@ def revenue_lost_to_lateness(
     sellers: DataFrame,
     horizon_days: int = 180,
 ) -> DataFrame:
-    """Per state: what customers whose first delivery was late would otherwise have spent.
-
-    Each customer counts once, by their first delivery, so no spending is counted twice and
-    earlier experiences play no part. Spending is watched for `horizon_days` from the promised
-    date. Late and punctual deliveries differ in season, lane, seller, weight, value and payment.
-    Both a regression of spending and weights from the odds of lateness adjust for that, and the
-    estimate is sound if either is right. Review scores are left out: they are one of the ways in
-    which lateness acts. `raw_gap_brl` is the difference without any adjustment, and the low and
-    high values are a 95% interval.
+    """Per state, null included: what customers would have spent but for its late deliveries.
+
+    Spending is watched for `horizon_days` from each promised date. Late and punctual deliveries
+    differ in season, lane, seller, weight, value, payment and the customer's history. Both a
+    regression of spending and weights from the odds of lateness adjust for that, and the estimate
+    is sound if either is right. Review scores are left out: they are one of the ways in which
+    lateness acts.
+
+    The deliveries that could be watched to the end tell what share of spending is lost. Every
+    late delivery, however recent, then costs that share of what the regression expects of it.
+    `pooled_share` is how far a state's estimate rests on all states together, `raw_gap_brl` is the
+    difference without any adjustment, and the low and high values are a 95% interval.
     """
     numbers = {
         "log_value": F.zeroifnull(log_size("value_brl")),
         "log_items": F.log1p("item_count"),
         "log_instalments": F.zeroifnull(log_size("payment_installments")),
         "years": F.unix_date(F.to_date("purchased_at")) / 365,
+        "is_first": (F.col("earlier_orders") == 0).cast("int"),
+        "log_earlier_orders": F.log1p("earlier_orders"),
+        "log_recent_orders": F.log1p("recent_orders"),
+        "earlier_late_share": F.col("earlier_late") / (1 + F.col("earlier_orders")),
     }
-    firsts = materialize(_first_deliveries(summary, horizon_days))
-    late, total = firsts.agg(F.count_if("is_late"), F.count("*")).first()
+    deliveries = materialize(_with_history(summary, horizon_days))
+    is_watched, is_late = F.isnotnull("spend"), F.col("is_late")
+    late, total = deliveries.where(is_watched).agg(F.count_if(is_late), F.count("*")).first()
     if not 0 < late < total:
         return small_frame(summary.sparkSession, [], _SCHEMA)
 
-    firsts = firsts.withColumn("is_training", F.lit(True))
-    described = materialize(order_features(firsts, items, products, sellers).withColumns(numbers))
-    encoded = fit_encoder(described, [*ORDER_NUMBERS, *numbers]).transform(described)
+    deliveries = deliveries.withColumn("is_training", F.lit(True))
+    described = materialize(order_features(deliveries, items, products, sellers).withColumns(numbers))
+    outcomes = {
+        "spending": F.when(~is_late, F.col("spend")),
+        "lateness": F.when(is_watched, is_late.cast("int")),
+    }
+    encoded = with_feature_vector(described, [*ORDER_NUMBERS, *numbers], outcomes)
     encoded = materialize(encoded.select("customer_state", "is_late", "spend", "features"))
-    spending = fit_ridge(encoded.where(~F.col("is_late")), "spend", total - late)
-    lateness = fit_lateness(encoded, late)
+    spending = fit_ridge(encoded.where(is_watched & ~is_late), "spend", total - late)
+    lateness = fit_lateness(encoded.where(is_watched), total)
 
     odds = F.col("late_probability") / (1 - F.col("late_probability"))
-    customers = lateness.transform(spending.transform(encoded)).select(
+    judged = lateness.transform(spending.transform(encoded)).select(
         F.col("customer_state").alias("state"),
         "is_late",
         "spend",
+        F.greatest("prediction", F.lit(0.0)).alias("expected"),
         (F.col("spend") - F.col("prediction")).alias("surprise"),
-        F.when(F.col("is_late"), 1.0).otherwise(odds).alias("weight"),
+        F.when(is_watched, F.when(is_late, 1.0).otherwise(odds)).alias("weight"),
     )
-    return _pooled_across_states(_state_estimates(customers))
-
-
-def _first_deliveries(summary: DataFrame, horizon_days: int) -> DataFrame:
-    """Each customer's first delivery, if old enough, with what they went on to `spend`."""
-    orders = where_known(summary.where("is_delivered"), "customer_id")
-    orders = materialize(orders.drop("review_score"))
-    earliest = F.min_by(F.struct(orders.columns), F.struct("purchased_at", "order_id"))
-    watch_ends = F.col("estimated_at") + days(horizon_days)
-    firsts = materialize(
-        where_known(orders, "is_late", "customer_state")
-        .groupBy("customer_id")
-        .agg(earliest.alias("first"))
-        .select("first.*")
-        .where(watch_ends <= orders.select(F.max("purchased_at")).scalar())
+    return _pooled_across_states(_state_estimates(judged))
+
+
+def _with_history(summary: DataFrame, horizon_days: int) -> DataFrame:
+    """Every late or punctual delivery, with its customer's record so far and later `spend`.
+
+    A frequent buyer's watches overlap, so spending is shared among as many deliveries as the
+    customer had within a horizon. It is null if the watch hasn't ended or the customer is unknown.
+    """
+    orders = materialize(summary.where("is_delivered").drop("review_score"))
+    bought, horizon = F.col("purchased_at"), days(horizon_days)
+    watch_ends = F.greatest(bought, F.col("estimated_at") + horizon)
+    # A customer's totals are read off at these moments. Of equal times, earlier entries go first.
+    moments = {
+        "long_ago": bought - horizon,
+        "before": bought,
+        "purchase": bought,
+        "start": F.greatest(bought, "estimated_at"),
+        "end": watch_ends,
+    }
+    counted = {
+        "orders": ("purchase", F.lit(1)),
+        "cents": ("purchase", cents("value_brl")),
+        "late": ("start", F.col("is_late").cast("int")),
+    }
+
+    def only_at(moment: str, value: Column) -> Column:
+        return F.when(F.col("moment") == list(moments).index(moment), value)
+
+    def by(moment: str, amount: str) -> Column:
+        return F.max(only_at(moment, F.col(f"running_{amount}")))
+
+    timeline = (
+        where_known(orders, "customer_id")
+        .select("*", F.posexplode(F.array(*moments.values())).alias("moment", "time"))
+        .withColumns({name: F.zeroifnull(only_at(*rule)) for name, rule in counted.items()})
+        .select("customer_id", "order_id", "moment", "time", *counted)
     )
-    later = orders.select("customer_id", F.col("purchased_at").alias("bought_at"), "value_brl")
-    watches = firsts.select("customer_id", "purchased_at", "estimated_at")
-    spend = (
-        attach(later, watches, "customer_id", how="inner")
-        .where(F.col("bought_at") > F.greatest("purchased_at", "estimated_at"))
-        .where(F.col("bought_at") <= watch_ends)
-        .groupBy("customer_id")
-        .agg(F.sum("value_brl").alias("spend"))
+    history = (
+        running_sums(timeline, ["customer_id"], ["time", "moment", "order_id"], list(counted))
+        .groupBy("order_id")
+        .agg(
+            by("before", "orders").alias("earlier_orders"),
+            by("before", "late").alias("earlier_late"),
+            (by("before", "orders") - by("long_ago", "orders")).alias("recent_orders"),
+            ((by("end", "cents") - by("start", "cents")) / 100).alias("spend"),
+        )
+    )
+    has_ended = watch_ends <= orders.select(F.max("purchased_at")).scalar()
+    return (
+        where_known(orders, "is_late")
+        .join(history, "order_id", "left")
+        .fillna(0, ["earlier_orders", "earlier_late", "recent_orders"])
+        .withColumn("spend", F.when(has_ended, F.col("spend") / (1 + F.col("recent_orders"))))
     )
-    return firsts.join(spend, "customer_id", "left").fillna({"spend": 0.0})
 
 
-def _state_estimates(customers: DataFrame) -> DataFrame:
-    """Per state: the adjusted loss per late customer from its own data, and how precise it is."""
+def _state_estimates(deliveries: DataFrame) -> DataFrame:
+    """Per state: the share of spending lost according to its own data, and how precise that is."""
     late, weight = F.col("is_late"), F.col("weight")
 
     def weighted_mean(value: Column, belongs: Column) -> Column:
@@ -107,12 +149,16 @@ def _state_estimates(customers: DataFrame) -> DataFrame:
         return F.try_divide(weighted_mean(weight, belongs), F.sum(F.when(belongs, weight)))
 
     spend, surprise = F.col("spend"), F.col("surprise")
-    return customers.groupBy("state").agg(
-        F.count_if(late).alias("late_customers"),
-        F.count_if(~late).alias("on_time_customers"),
+    usual = weighted_mean(F.col("expected"), late)
+    shortfall = weighted_mean(surprise, ~late) - weighted_mean(surprise, late)
+    return deliveries.groupBy("state").agg(
+        F.count_if(late).alias("late_deliveries"),
+        F.count(F.when(late, spend)).alias("watched_late"),
+        F.count(F.when(~late, spend)).alias("watched_on_time"),
         (F.avg(F.when(~late, spend)) - F.avg(F.when(late, spend))).alias("raw_gap_brl"),
-        (weighted_mean(surprise, ~late) - weighted_mean(surprise, late)).alias("own_loss"),
-        F.try_divide(F.lit(1), inverse_size(late) + inverse_size(~late)).alias("size"),
+        F.sum(F.when(late, F.col("expected")).otherwise(0)).alias("at_stake"),
+        F.try_divide(shortfall, usual).alias("own_loss"),
+        F.try_divide(usual * usual, inverse_size(late) + inverse_size(~late)).alias("size"),
         F.sum(surprise * surprise).alias("squares"),
     )
 
@@ -128,25 +174,27 @@ def _pooled_across_states(states: DataFrame) -> DataFrame:
 
     size, own, common = F.col("size"), F.col("own_loss"), F.col("common")
     noise, between = F.col("noise"), F.col("between")
-    customers = F.col("late_customers") + F.col("on_time_customers")
+    watched, at_stake = F.col("watched_late") + F.col("watched_on_time"), F.col("at_stake")
     excess = overall(size * (own - common) ** 2) - noise * (overall(F.signum(size)) - 1)
     spread = F.try_divide(excess, overall(size) - F.try_divide(overall(size**2), overall(size)))
     trust = F.zeroifnull(F.try_divide(between * size, between * size + noise))
     loss = common + trust * F.zeroifnull(own - common)
-    variance = (1 - trust) * between + (1 - trust) ** 2 * noise / overall(size)
+    variance = (1 - trust) * between + (1 - trust) ** 2 * F.try_divide(noise, overall(size))
     reach = NORMAL_975 * F.sqrt(variance)
     return (
-        states.withColumn("noise", overall(F.col("squares")) / overall(customers))
-        .withColumn("common", overall(size * own) / overall(size))
+        states.withColumn("noise", overall(F.col("squares")) / overall(watched))
+        .withColumn("common", F.try_divide(overall(size * own), overall(size)))
         .withColumn("between", F.greatest(spread, F.lit(0.0)))
         .select(
             "state",
-            "late_customers",
-            "on_time_customers",
+            "late_deliveries",
+            "watched_late",
+            "watched_on_time",
             F.round("raw_gap_brl", 2).alias("raw_gap_brl"),
-            F.round(loss, 2).alias("loss_per_customer_brl"),
-            F.round(loss * F.col("late_customers"), 2).alias("lost_revenue_brl"),
-            F.round((loss - reach) * F.col("late_customers"), 2).alias("lost_revenue_low_brl"),
-            F.round((loss + reach) * F.col("late_customers"), 2).alias("lost_revenue_high_brl"),
+            F.round(F.try_divide(loss * at_stake, "late_deliveries"), 2).alias("loss_per_delivery_brl"),
+            F.round(1 - trust, 4).alias("pooled_share"),
+            F.round(loss * at_stake, 2).alias("lost_revenue_brl"),
+            F.round((loss - reach) * at_stake, 2).alias("lost_revenue_low_brl"),
+            F.round((loss + reach) * at_stake, 2).alias("lost_revenue_high_brl"),
         )
     )

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.catalog import QUERIES
-from tallyhouse.models import complaints, recommendations
+from tallyhouse.models import categories, complaints, recommendations
 from tallyhouse.models.categories import impute_categories
 from tallyhouse.models.forecast import forecast_revenue, project_total
 from tallyhouse.models.segments import segment_customers
@@ -16,7 +16,7 @@ from tallyhouse.plans.inputs import facts_in
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import tables
 from tallyhouse.sources.literals import small_frame
-from tests.samples import order, records
+from tests.samples import at, order, records
 from tests.support import (
     assert_same_rows,
     data_dir,
@@ -78,13 +78,42 @@ def test_what_became_of_later_orders_changes_no_prediction(spark, messy_shop, tm
     assert_same_rows(changed, original)
 
 
+def test_the_rarest_of_many_lanes_has_an_effect_of_its_own(spark, tmp_path):
+    orders, items = [], []
+    for origin, destination in np.ndindex(18, 18):
+        is_slow = origin == destination == 17
+        for day in ["2018-01-10"] * (9 if is_slow else 10) + ["2018-08-10"]:
+            times = [str(at(day) + timedelta(days)) for days in (0, 25 if is_slow else 5, 30)]
+            orders.append(order(f"o{len(orders)}", f"c{destination}", "delivered", *times))
+            items.append({"order_id": orders[-1]["order_id"], "seller_id": f"s{origin}"})
+    contents = {
+        tables.ORDERS: orders,
+        tables.ORDER_ITEMS: items,
+        tables.CUSTOMERS: records("customer_id customer_state", *((f"c{n}", f"{n}") for n in range(18))),
+        tables.SELLERS: records("seller_id seller_state", *((f"s{n}", f"{n}") for n in range(18))),
+    }
+    predicted = QUERIES["delivery_days_model"](spark, write_tables(tmp_path, contents))
+    days = dict(tuples(predicted.select("order_id", "predicted_days")))
+    assert days.pop(orders[-1]["order_id"]) > 1.5 * max(days.values())
+
+
 def test_a_line_times_a_season_is_continued():
     def truth(month):
         return (1000 + 30 * month) * (1.6 if month % 12 == 10 else 1.0)
 
     projected = project_total({month: truth(month) for month in range(30)}, 30, 5)
     assert projected == pytest.approx([truth(month) for month in range(30, 35)], rel=1e-3)
-    assert project_total({28: 10, 29: 30}, 30, 2) == [20, 20]
+    assert project_total({28: 10, 29: 30}, 30, 2) == pytest.approx([20, 20], abs=1e-3)
+
+
+def test_trust_in_growth_rises_without_a_jump():
+    def share_of_growth(months):
+        (projected,) = project_total({month: 100 + month for month in range(months)}, months, 1)
+        mean = 100 + (months - 1) / 2
+        return (projected - mean) / (100 + months - mean)
+
+    steps = np.diff([share_of_growth(months) for months in range(2, 30)])
+    assert (steps > 0).all() and steps.max() < 0.2
 
 
 def test_the_forecast_beats_each_categorys_mean_and_ignores_later_sales(spark):
@@ -182,6 +211,12 @@ def test_a_products_own_category_plays_no_part_in_its_prediction(spark):
     assert verdicts(("x", "own", 1.0), ("y", None, None)) == {"x": (None, None), "y": ("Own", 1.0)}
 
 
+def test_categories_may_be_scored_in_blocks(spark, monkeypatch):
+    at_once = tuples(QUERIES["category_imputation"](spark, data_dir("sf0.001")))
+    monkeypatch.setattr(categories, "CATEGORIES_PER_BLOCK", 7)
+    assert_same_rows(tuples(QUERIES["category_imputation"](spark, data_dir("sf0.001"))), at_once)
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, folder):
     customers = QUERIES["customer_segments"](spark, folder).toPandas()
     logs = np.log1p(customers[["recency_days", "order_count", "spend_brl"]].clip(lower=0))
@@ -223,6 +258,24 @@ def test_planted_complaint_themes_are_found(spark):
         assert set(found[f"r{number}"].theme_words.split(", ")) == set(themes[number % 4].split())
 
 
+def test_a_rare_theme_is_found_among_thousands_of_commoner_words(spark):
+    # Comments made up for the test, nearly all of invented words.
+    chance = random.Random(9)
+    common = ["".join(chance.choices("abcdefgh", k=8)) for _ in range(2400)]
+    texts = [" ".join(chance.sample(common, 20)) for _ in range(6000)] + ["battery fire smoke"] * 30
+    rows = [(f"r{number}", text, 1.0) for number, text in enumerate(texts)]
+    reviews = frame(spark, tables.REVIEWS, records("review_id review_comment_message review_score", *rows))
+    found = complaints.classify_complaints(reviews).where("theme_words = 'battery fire smoke'")
+    assert {row.review_id for row in found.collect()} == {row[0] for row in rows[6000:]}
+
+
+def test_support_and_freight_are_separate_topics_in_the_sample_reviews(spark):
+    reviews = spark.read.parquet(f"{data_dir('sf0.1')}/reviews.parquet")
+    found = complaints.classify_complaints(reviews).toPandas()
+    assert {"nobody picks phone", "freight cost goods"} <= set(found.topic)
+    assert found.theme.value_counts(normalize=True).head(4).sum() > 0.98
+
+
 def test_every_complaint_is_counted_once_across_categories(spark, messy_shop):
     weights = QUERIES["complaint_themes"](spark, messy_shop).toPandas()
     commented = sql_frame(
@@ -252,13 +305,18 @@ def test_a_planted_loss_is_recovered_despite_a_confounding_season(spark, tmp_pat
         customers.append({"customer_id": customer, "customer_state": chance.choice("AB")})
         buy(customer, day, 3 if late else -3, 50.0)
         buy(customer, day + timedelta(60), 0, chance.gauss(200 + 150 * in_peak - 40 * late, 20))
-    buy("latest", datetime(2018, 1, 1), 0, 1.0)
+    buy("latest", datetime(2018, 1, 1), 3, 50.0)
     contents = {tables.ORDERS: orders, tables.ORDER_ITEMS: items, tables.CUSTOMERS: customers}
 
     shop = write_tables(tmp_path, contents)
-    states = QUERIES["late_delivery_revenue_loss"](spark, shop).collect()
-    assert sorted(row.state for row in states) == ["A", "B"]
-    for row in states:
+    states = {row.state: row for row in QUERIES["late_delivery_revenue_loss"](spark, shop).collect()}
+    assert set(states) == {"A", "B", None}
+    times = ("order_delivered_customer_date", "order_estimated_delivery_date")
+    all_late = sum(row[times[0]] > row[times[1]] for row in orders)
+    assert sum(row.late_deliveries for row in states.values()) == all_late
+    too_recent = states.pop(None)
+    assert too_recent.pooled_share == 1 and too_recent.lost_revenue_brl > 0
+    for row in states.values():
         assert row.raw_gap_brl < 0
-        assert row.loss_per_customer_brl == pytest.approx(40, abs=3)
-        assert row.lost_revenue_low_brl < 40 * row.late_customers < row.lost_revenue_high_brl
+        assert row.loss_per_delivery_brl == pytest.approx(40, abs=3)
+        assert row.lost_revenue_low_brl < 40 * row.late_deliveries < row.lost_revenue_high_brl
