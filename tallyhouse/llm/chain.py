@@ -131,13 +131,15 @@ def extract_features(texts: pa.Array, vocabulary: HashIndex) -> Features:
 
 
 def evidence(hits: np.ndarray, texts: np.ndarray, base_rate: float) -> np.ndarray:
-    """The G statistic for terms held by `texts` examples, `hits` of them positive.
+    """The G statistic that a term, held by `texts` examples with `hits`, doubles the odds.
 
-    It is zero for terms that are not positive more often than examples in general.
+    Asking for more than a mere difference keeps out the common words, whose slight leanings
+    would fill the feature matrix without telling anything.
     """
-    rate = np.maximum(hits / np.maximum(texts, 1), base_rate)
-    misses = (texts - hits) * np.log(np.maximum(1 - rate, 1e-12) / (1 - base_rate))
-    return 2 * (hits * np.log(rate / base_rate) + misses)
+    doubled = 2 * base_rate / (1 + base_rate)
+    rate = np.maximum(hits / np.maximum(texts, 1), doubled)
+    misses = (texts - hits) * np.log(np.maximum(1 - rate, 1e-12) / (1 - doubled))
+    return 2 * (hits * np.log(rate / doubled) + misses)
 
 
 def smoothed_rate(positives: float, examples: float) -> float:
