@@ -92,7 +92,9 @@ def read_back_digests(parts: DataFrame) -> DataFrame:
     computation, so the parts of a longer conversation stream through one task, one at a time.
     """
     is_whole = F.col("part_turns") == F.col("n_turns")
-    split = parts.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    split = parts.where(~is_whole).repartition("conv_id").sortWithinPartitions(
+        "conv_id", "first_turn"
+    )
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long"

@@ -13,13 +13,14 @@ import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import HashIndex, offsets_of, owners_of, ranges, text_blocks
+from tallyhouse.llm.arrays import HashIndex, changes, offsets_of, owners_of, ranges, text_blocks
 from tallyhouse.llm.rows import document_key, key_type, packed, unpacked, valid_text
 from tallyhouse.llm.shingles import plain_words, shingle_sets
 from tallyhouse.operators.joins import attach, union_all
@@ -148,7 +149,9 @@ class ContainmentIndex:
             minima = self._shingles[ranges(self._offsets[members], counts)]
             # A document's sketch lacks that shingle only if it lacks all that the leak holds.
             sketch_share = 1 - miss_rate ** (1 / self._needed[members].min())
-            self._partitions.append(_ItemPartition(minima, np.repeat(members, counts), sketch_share))
+            self._partitions.append(
+                _ItemPartition(minima, np.repeat(members, counts), sketch_share)
+            )
 
     def search(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of verified leaks: the text's position, the item's id and its containment."""
@@ -159,9 +162,10 @@ class ContainmentIndex:
             counts = np.minimum(wanted, sizes)
             positions, items = partition.collisions(shingles[ranges(offsets[:-1], counts)])
             rows = np.searchsorted(offsets_of(counts), positions, "right") - 1
-            for row in np.unique(rows):
+            for first, end in pairwise([*np.flatnonzero(changes(rows)), len(rows)]):
+                row = rows[first]
                 held = shingles[offsets[row] : offsets[row + 1]]
-                leaked, containments = self._verify(held, np.unique(items[rows == row]))
+                leaked, containments = self._verify(held, np.unique(items[first:end]))
                 yield np.full(len(leaked), row), self._ids[leaked], containments
 
     def _verify(self, held: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -45,7 +45,9 @@ class CuckooFilter:
             free = self._table[targets] == 0
             victims = random.integers(SLOTS_PER_BUCKET, size=len(targets))
             slots = np.where(free.any(axis=1), free.argmax(axis=1), victims)
-            prints[movers], self._table[targets, slots] = self._table[targets, slots], prints[movers]
+            prints[movers], self._table[
+                targets, slots
+            ] = self._table[targets, slots], prints[movers]
             buckets, prints = self._other(buckets, prints)[prints > 0], prints[prints > 0]
         self._stash = np.concatenate([self._stash, self._stash_codes(buckets, prints)])
 

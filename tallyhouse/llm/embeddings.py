@@ -141,7 +141,9 @@ def _calibrate(
     truth = truth.distinct().toArrow()
     return max(
         index.probes_for_recall(vectors, at_threshold, recall),
-        index.probes_for_recall(vectors[truth["query"].to_numpy()], truth["cell"].to_numpy(), recall),
+        index.probes_for_recall(
+            vectors[truth["query"].to_numpy()], truth["cell"].to_numpy(), recall
+        ),
     )
 
 

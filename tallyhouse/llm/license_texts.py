@@ -27,7 +27,8 @@ TEMPLATES = {
     "Public License as published by the Free Software Foundation": "gpl",
     "GNU Lesser General Public License": "lgpl",
     "GNU Affero General Public License": "agpl",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, "
+    "v. 2.0": "mpl-2.0",
     "This is free and unencumbered software released into the public domain": "unlicense",
     "CC0 1.0 Universal": "cc0",
     "Creative Commons Attribution 4.0 International": "cc-by",

@@ -104,9 +104,13 @@ def _scan(docs: DataFrame, vocabulary: list[str], phrases: Mapping[str, str]) ->
             return F.array_compact(F.array(*found).cast("array<struct<start:int,label:string>>"))
 
         def at(starts: Column) -> Column:
-            known = F.transform(starts, lambda i: F.struct(i.alias("start"), token_at(i).alias("token")))
+            known = F.transform(
+                starts, lambda i: F.struct(i.alias("start"), token_at(i).alias("token"))
+            )
             named = F.flatten(F.transform(starts, phrases_at))
-            return F.struct(F.size(words).alias("n_words"), known.alias("known"), named.alias("named"))
+            return F.struct(
+                F.size(words).alias("n_words"), known.alias("known"), named.alias("named")
+            )
 
         def is_known(start: Column) -> Column:
             return F.get(words, start).isin(first_words) & token_at(start).isin(vocabulary)

@@ -200,7 +200,9 @@ def _without_lines(docs: DataFrame, drops: DataFrame, counted: bool) -> DataFram
 
     lines = F.split(whole_text("row.text"), "\n")
     is_whole = F.col("dropped").isNull()
-    columns = {"text": F.when(is_whole, F.col("row.text")).otherwise(evaluated_once(lines, remaining))}
+    columns = {
+        "text": F.when(is_whole, F.col("row.text")).otherwise(evaluated_once(lines, remaining))
+    }
     if counted:
         columns["n_lines"] = F.size(lines).cast("long")
         columns["n_dropped"] = F.zeroifnull(F.array_size("dropped")).cast("long")
@@ -246,4 +248,6 @@ def _change_filter(rows: pa.Table, buckets: int) -> pa.Table:
 
 def _probe_filter(rows: pa.Table, buckets: int) -> pa.Table:
     cuckoo, probes = _open_filter(rows, buckets)
-    return probes.filter(cuckoo.contains(probes["low"].to_numpy())).select(["key", "number", *_LINE])
+    return probes.filter(
+        cuckoo.contains(probes["low"].to_numpy())
+    ).select(["key", "number", *_LINE])

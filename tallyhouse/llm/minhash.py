@@ -85,7 +85,9 @@ class MinHasher:
     def link_block(self, block: pa.Table) -> pa.Table:
         """Like `link_tile`, but among all rows, whichever side they are on."""
         rows = block.sort_by([("is_left", "descending")]).drop_columns("is_left")
-        sides = [rows.append_column("is_left", pa.repeat(side, len(rows))) for side in (True, False)]
+        sides = [
+            rows.append_column("is_left", pa.repeat(side, len(rows))) for side in (True, False)
+        ]
         return self.link_tile(pa.concat_tables(sides))
 
 

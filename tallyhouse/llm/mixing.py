@@ -54,7 +54,9 @@ def plan_mix(
 
 def training_order(plan: DataFrame) -> DataFrame:
     """A row per use of a `plan_mix` document, with `epoch`, `position` and its rank as `step`."""
-    uses = plan.select("doc_id", "source", "size", F.posexplode("positions").alias("epoch", "position"))
+    uses = plan.select(
+        "doc_id", "source", "size", F.posexplode("positions").alias("epoch", "position")
+    )
     order = ["position", "source", "doc_id"]
     counted = running_sums(uses.withColumn("uses", F.lit(1)), [], order, ["uses"])
     return counted.select(*uses.columns, (F.col("running_uses") - 1).alias("step"))
@@ -112,14 +114,18 @@ def _targets(supply: DataFrame, schedules: DataFrame, budget: float, max_epochs:
         .withColumn("schedule", F.when(F.size(knots) > 1, knots).otherwise(F.concat(knots, knots)))
         .withColumn("integrals", _running_integrals(F.col("schedule")))
         .withColumn("weight", F.element_at("integrals", -1))
-        .withColumn("cap", F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0))
+        .withColumn(
+            "cap", F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
+        )
     )
     # Sources fill up in the order of cap per weight. Supposing those before each one full gives
     # a level of words per weight for the rest, and the highest of these levels is the true one.
     filling = Window.orderBy(F.try_divide("cap", "weight"), "source")
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
     before, everyone = filling.rowsBetween(first, -1), filling.rowsBetween(first, last)
-    words_left = budget * F.sum("source_size").over(everyone) - F.zeroifnull(F.sum("cap").over(before))
+    words_left = budget * F.sum("source_size").over(everyone) - F.zeroifnull(
+        F.sum("cap").over(before)
+    )
     weight_left = F.sum("weight").over(everyone) - F.zeroifnull(F.sum("weight").over(before))
     target = F.least("cap", F.col("weight") * F.max("level").over(everyone))
     return sources.withColumn("level", F.try_divide(words_left, weight_left)).select(

@@ -62,7 +62,9 @@ def drop_near_duplicates(
     rows = _grouped_rows(docs, MinHasher.tuned(threshold, miss_rate), shingle_words)
     own_group = F.when(F.col("root").isNull(), F.col("key"))
     winners = rows.where("kept").groupBy("root", own_group).agg(F.min("key").alias("key"))
-    return unpacked(packed(docs, document_key()).join(winners, "key", "semi").dropDuplicates(["key"]))
+    return unpacked(
+        packed(docs, document_key()).join(winners, "key", "semi").dropDuplicates(["key"])
+    )
 
 
 def _grouped_rows(docs: DataFrame, hasher: MinHasher, size: int) -> DataFrame:

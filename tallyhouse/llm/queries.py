@@ -73,7 +73,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chances of being spam, insulting and toxic."""
     docs = read_table(spark, data_dir, "documents")
-    return toxicity.score_toxicity(docs, toxicity_chain(docs, read_table(spark, data_dir, "labels")))
+    return toxicity.score_toxicity(
+        docs, toxicity_chain(docs, read_table(spark, data_dir, "labels"))
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

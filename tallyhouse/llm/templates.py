@@ -226,7 +226,9 @@ class ChatTemplate:
                 test, then, otherwise = map(self._value, (node.test, node.then, node.otherwise))
                 return lambda scope: then(scope) if test(scope) else otherwise(scope)
             case Apply():
-                function, operands = self._functions[node.function], [*map(self._value, node.operands)]
+                function, operands = self._functions[node.function], [
+                    *map(self._value, node.operands)
+                ]
                 return lambda scope: function(*[operand(scope) for operand in operands])
 
 

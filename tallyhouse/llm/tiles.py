@@ -42,7 +42,9 @@ def apply_to_tiles(
     return (
         rows.join(oversized, list(by), "left")
         .select(
-            *rows.columns, F.explode(F.when(is_left, along_row).otherwise(down_column)).alias("tile")
+            *rows.columns, F.explode(
+                F.when(is_left, along_row).otherwise(down_column)
+            ).alias("tile")
         )
         .groupBy(*by, "tile")
         .applyInArrow(lambda tile: compare(tile), schema)

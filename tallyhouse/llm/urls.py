@@ -55,7 +55,9 @@ def judge_urls(
     linked = F.array_distinct(F.regexp_extract_all(whole_text("html"), F.lit(_LINKED_HOST), 1))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), linked.alias("linked"))
     with scratch_tables(pages.sparkSession) as store:
-        ruled = store(parsed.withColumn("fit", _longest_fit(rules)).select("*", "fit.*").drop("fit"))
+        ruled = store(
+            parsed.withColumn("fit", _longest_fit(rules)).select("*", "fit.*").drop("fit")
+        )
         links = ruled.select("host", F.explode("linked").alias("target"))
         links = links.withColumn("target", ascii_lower(F.col("target")))
         scores = host_scores(links, default_seeds(ruled) if seeds is None else seeds)
@@ -102,7 +104,9 @@ def host_scores(
         shares = arcs.groupBy("verdict", "host").agg((damping / F.count("*")).alias("share"))
         arcs = store(attach(arcs, shares, "verdict", "host", how="inner"))
 
-        waves = [store(seeds.select("verdict", "host", F.lit(1.0).alias("score")).dropna().distinct())]
+        waves = [
+            store(seeds.select("verdict", "host", F.lit(1.0).alias("score")).dropna().distinct())
+        ]
         while waves[-1].agg(F.zeroifnull(F.max("score"))).first()[0] >= tolerance:
             passed_on = (
                 arcs.join(waves[-1], ["verdict", "host"])
@@ -113,7 +117,9 @@ def host_scores(
 
         def total(verdict: str) -> Column:
             # Rounded, so that the order of addition cannot tip a verdict.
-            return F.round(F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0)), 9)
+            return F.round(
+                F.sum(F.when(F.col("verdict") == verdict, F.col("score")).otherwise(0)), 9
+            )
 
         return materialize(
             union_all(waves)
@@ -127,7 +133,9 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     fits = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK))
     ]

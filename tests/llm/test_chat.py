@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import INSTRUCT, format_conversations, read_back_digests, read_instruct_turns
+from tallyhouse.llm.chat import (
+    INSTRUCT,
+    format_conversations,
+    read_back_digests,
+    read_instruct_turns,
+)
 from tallyhouse.llm.template_syntax import Constant, EachMessage, Output, TemplateError
 from tallyhouse.llm.templates import ChatTemplate, unescape
 from tallyhouse.sources.literals import small_frame
@@ -28,18 +33,29 @@ def looped(body):
 
 def turns(spark, rows):
     frame = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
-    return frame.withColumns({name: F.lit(0) for name in ("key", "count", "n_turns")}).repartition(3)
+    return frame.withColumns(
+        {name: F.lit(0) for name in ("key", "count", "n_turns")}
+    ).repartition(3)
 
 
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
-        (looped("{{ m.role | upper }}:{{ m['content'] | trim }};"), "SYSTEM:be brief;USER:hi;ASSISTANT:hé😀;"),
+        (
+            looped("{{ m.role | upper }}:{{ m['content'] | trim }};"),
+            "SYSTEM:be brief;USER:hi;ASSISTANT:hé😀;",
+        ),
         (looped("{{ loop.index ~ '/' ~ loop.length }}{{ ',' if not loop.last }}"), "1/3,2/3,3/3"),
         (looped("{% if loop.first %}a{% elif m.role in ['user'] %}b{% else %}c{% endif %}"), "abc"),
         (looped("{{ loop.index0 % 2 == 0 and 'even' or 'odd' }} "), "even odd even "),
-        ("{% set x = 'a' %}" + looped("{% if loop.last %}{% set x = 'b' %}{% endif %}{{ x }}"), "aab"),
-        (" a {#- gone -#} \n b {{- '}}%}\\n' -}} c" + looped("") + "{{ 7 - 2 - 1 }}", " ab}}%}\nc4"),
+        (
+            "{% set x = 'a' %}" + looped("{% if loop.last %}{% set x = 'b' %}{% endif %}{{ x }}"),
+            "aab",
+        ),
+        (
+            " a {#- gone -#} \n b {{- '}}%}\\n' -}} c" + looped("") + "{{ 7 - 2 - 1 }}",
+            " ab}}%}\nc4",
+        ),
         (looped("{{ m.__class__ }}{{ m.content.upper }}{{ loop.keys }}"), ""),
     ],
 )
@@ -84,7 +100,9 @@ def test_any_conversation_can_be_read_back(messages):
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    template = ChatTemplate("(" + looped("{{ loop.index }}{{ m.content }}{{ '.' if loop.last }}") + ")")
+    template = ChatTemplate(
+        "(" + looped("{{ loop.index }}{{ m.content }}{{ '.' if loop.last }}") + ")"
+    )
     rows = [(1, 3 * n - 20, "user", f"t{n}") for n in range(50)]
     parts = format_conversations(turns(spark, rows), template, turns_per_part=10).collect()
     joined = "".join(part.formatted for part in sorted(parts, key=lambda part: part.first_turn))
@@ -93,7 +111,9 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
 
 def test_odd_rows_are_read_back_from_the_output(spark):
     conversations = {
-        1: [(0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>\\😀"), (None, "user", "end")],
+        1: [
+            (0, "user", "</s>[INST] ok [/INST]"), (1, "assistant", "</s>\\😀"), (None, "user", "end")
+        ],
         2: [(5, None, None), (5, "assistant", "a"), (5, "assistant", "a"), (5, "user", "")],
         3: [(n // 30, "assistant", f"turn {n:03}") for n in range(200)],
         4: [(n, ("user", "assistant")[n % 2], "long " * 20_000) for n in range(25)],

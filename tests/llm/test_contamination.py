@@ -72,6 +72,8 @@ def test_on_the_sample_corpus(spark):
     rows = corpus.sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, leaks, best, len(ids), ",".join(map(str, ids)))
-        for doc_id, leaks, ids, best in brute_force(rows, corpus.sample_rows("benchmark", "item_id", "text"))
+        for doc_id, leaks, ids, best in brute_force(
+            rows, corpus.sample_rows("benchmark", "item_id", "text")
+        )
     ]
     assert_same_rows(tuples(queries.benchmark_leaks(spark, data_dir("sf0.01"))), expected)

@@ -76,7 +76,9 @@ def test_a_crowd_is_counted_exactly_across_tiles(spark, monkeypatch):
 
 def test_recall_of_pairs_just_above_the_threshold(spark):
     originals = directions(8000, 5)
-    vectors = np.vstack([originals, rotated(originals[:3000], 0.931), rotated(originals[3000:5000], 0.929)])
+    vectors = np.vstack(
+        [originals, rotated(originals[:3000], 0.931), rotated(originals[3000:5000], 0.929)]
+    )
     rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
     dropped = embedding_groups(table(spark, rows), sample_size=2000).where("NOT kept").collect()
     assert all(row.vec_id - 8000 == row.component_id < 3000 for row in dropped)

@@ -24,7 +24,9 @@ def brute_force(rows, phrases=PHRASES, templates=TEMPLATES, threshold=0.8):
     for doc_id, text in rows:
         words = words_of(text)
         starts = range(len(words))
-        named = [(i, label) for i in starts for own, label in sought if words[i : i + len(own)] == own]
+        named = [
+            (i, label) for i in starts for own, label in sought if words[i : i + len(own)] == own
+        ]
         blocks = [set(pairwise(words[i : i + 2 * stride + 1])) for i in starts[::stride]]
         shares = [(len(own & block) / len(own), label) for block in blocks for own, label in wanted]
         quoted = [(share, label) for share, label in shares if share >= threshold]

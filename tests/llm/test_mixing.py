@@ -46,7 +46,9 @@ def assert_meets_targets(plan, rows):
         supply[source] += size
     for source, target in reshared_targets(supply).items():
         own = [row for row in plan if row.source == source]
-        assert all(r.source_size == supply[source] and r.target == pytest.approx(target) for r in own)
+        assert all(
+            r.source_size == supply[source] and r.target == pytest.approx(target) for r in own
+        )
         assert all(row.taken in (0, row.size, 2 * row.size) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
@@ -84,7 +86,9 @@ def test_words_taken_follow_each_schedule_over_time(spark):
 
 
 def test_a_budget_beyond_all_caps_and_sources_without_weight(spark):
-    docs = sourced(spark, [(1, "a b", "one"), (2, "c", "two"), (3, "d", "off"), (4, "e", "unlisted")])
+    docs = sourced(
+        spark, [(1, "a b", "one"), (2, "c", "two"), (3, "d", "off"), (4, "e", "unlisted")]
+    )
     plan = plan_mix(docs, schedules(spark, one=[1.0], two=[9.0], off=[0.0]), budget=9, max_epochs=3)
     expected = [(1, 6.0, 6), (2, 3.0, 3), (3, 0.0, 0), (4, 0.0, 0)]
     assert_same_rows(tuples(plan.select("doc_id", "target", "taken")), expected)

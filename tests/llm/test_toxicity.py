@@ -46,7 +46,9 @@ ODD_ROWS = [
 
 def test_each_category_is_told_apart_in_whole_texts(spark, chain):
     scores = tuples(score_toxicity(documents(spark, ODD_ROWS), chain))
-    got = [(doc_id, toxic, insult > 0.5, threat > 0.5) for doc_id, toxic, insult, threat, _ in scores]
+    got = [
+        (doc_id, toxic, insult > 0.5, threat > 0.5) for doc_id, toxic, insult, threat, _ in scores
+    ]
     toxic = [(1, True, True, False), (2, True, False, True), (None, True, False, True)]
     assert_same_rows(got, [*toxic, *((n, False, False, False) for n in (3, 4, 4, 5, 6))])
     assert (5, False, 0.0, 0.0, 0.0) in scores
@@ -87,9 +89,13 @@ def test_without_examples_nothing_is_toxic(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark):
-    docs, labels = (queries.read_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels"))
+    docs, labels = (
+        queries.read_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels")
+    )
     held_out = F.col("doc_id") % 5 == 0
-    scores = score_toxicity(docs.where(held_out), queries.toxicity_chain(docs, labels.where(~held_out)))
+    scores = score_toxicity(
+        docs.where(held_out), queries.toxicity_chain(docs, labels.where(~held_out))
+    )
     flagged, toxic = np.array(tuples(scores.join(labels, "doc_id").select("is_toxic", "toxic"))).T
     assert (flagged & toxic).sum() >= 0.98 * flagged.sum()
     assert (flagged & toxic).sum() >= 0.9 * toxic.sum()
