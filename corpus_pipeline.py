@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables `documents`, `labels` and `benchmark`. All but the last return the columns that they get.
-Null, empty, tied and repeated rows are treated as the operator of each stage documents it.
+Further columns pass through whatever their names, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +15,20 @@ from tallyhouse.scratch import new_folder, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a chain fitted on the labelled ones rejects."""
+    """Drop the documents that a chain fitted on the labelled ones rejects.
+
+    Null and empty texts stay, and repeated rows stay or go together. Without labels, all stay.
+    """
     labelled, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity_chain(labelled, labels))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave shared lines with their first holder, and drop documents that lose every word by it."""
+    """Leave shared lines with their first holder, and drop documents that lose every word by it.
+
+    Null and empty texts stay as they are. Rows with one id don't share lines with each other, and
+    rows without an id own none. `n_chars` is brought up to date.
+    """
     cleaned = lines.deduplicate_lines(packed(docs, F.col("doc_id"), F.col("text")))
     emptied = whole_text("row.text").rlike(SPACED_WORD) & ~whole_text().rlike(SPACED_WORD)
     columns = {"text": F.col("text")}
@@ -32,17 +39,26 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group with five-word shingles at a similarity of 0.8 or more."""
+    """Keep one document of each group with five-word shingles at a similarity of 0.8 or more.
+
+    It has the smallest id, null last. A repeated row stays once, and texts without words all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return contamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, a row per use, with `epoch` and `position`."""
+    """The documents in training order, a row per use, with `epoch` and `position`.
+
+    Null is a source of its own, texts without words aren't used, and repeated rows count apart.
+    """
     return mixing.mix_sources(docs, mixing.rotating_schedules(docs, CURRICULUM), WORD_BUDGET)
 
 
