@@ -47,7 +47,9 @@ def impute_categories(products: DataFrame, translation: DataFrame, items: DataFr
     blocks = math.ceil(classes.count() / CATEGORIES_PER_BLOCK)
     verdicts = []
     for block in range(blocks):
-        if some := classes.where(F.pmod(F.hash("known_category"), F.lit(blocks)) == block).collect():
+        if some := classes.where(
+            F.pmod(F.hash("known_category"), F.lit(blocks)) == block
+        ).collect():
             names, sizes, sums = zip(*sorted(some), strict=True)
             model = (np.array(names, object), np.array(sizes), np.nan_to_num(np.array(sums, float)))
             verdicts.append(_verdict(products.sparkSession.sparkContext.broadcast(model)))
@@ -55,7 +57,9 @@ def impute_categories(products: DataFrame, translation: DataFrame, items: DataFr
     possible = F.filter("verdicts", lambda verdict: verdict["odds"].isNotNull())
     best = F.array_max(possible)
     all_odds = F.aggregate(
-        possible, F.lit(0.0), lambda total, one: total + one["odds"] * F.exp(one["fit"] - best["fit"])
+        possible, F.lit(0.0), lambda total, one: total + one["odds"] * F.exp(
+            one["fit"] - best["fit"]
+        )
     )
     return profiles.withColumn("verdicts", F.array(*verdicts).cast(f"array<{_VERDICT}>")).select(
         "product_id",
@@ -103,7 +107,7 @@ def _verdict(model: Broadcast) -> Column:
         powers = np.nan_to_num(np.stack([~np.isnan(values), values, values**2], axis=1))
         fits = np.tensordot(powers, log_density_terms(sums), ([1, 2], [1, 2])) + np.log(sizes)
 
-        rows = np.flatnonzero(pd.notna(known))
+        rows = np.flatnonzero(pd.Index(known).isin(names))
         own = np.searchsorted(names, known[rows])
         without_itself = (powers[rows] * log_density_terms(sums[own] - powers[rows])).sum((1, 2))
         with np.errstate(divide="ignore", invalid="ignore"):

@@ -82,9 +82,11 @@ def classify_complaints(reviews: DataFrame, language: str = "english") -> DataFr
         .withColumn("comment", F.monotonically_increasing_id())
     )
     mentions = materialize(_topic_mentions(complaints))
-    themed = materialize(attach(mentions, _themes(mentions, complaints.count()), "topic", how="inner"))
+    themed = materialize(
+        attach(mentions, _themes(mentions, complaints.count()), "topic", how="inner")
+    )
 
-    leading_topic = F.max(F.struct("words", "topic"))["topic"].alias("topic")
+    leading_topic = F.max_by("topic", F.struct("words", -F.col("place"))).alias("topic")
     per_theme = (
         themed.groupBy("comment", "theme_words")
         .agg(F.sum("words").alias("words"), leading_topic)
@@ -92,7 +94,9 @@ def classify_complaints(reviews: DataFrame, language: str = "english") -> DataFr
     )
     standing = per_theme.groupBy("theme_words").agg(
         F.avg(F.col("alone").cast("int")).alias("independence"),
-        F.row_number().over(Window.orderBy(F.count_if("alone").desc(), "theme_words")).alias("theme"),
+        F.row_number().over(
+            Window.orderBy(F.count_if("alone").desc(), "theme_words")
+        ).alias("theme"),
     )
     strongest = F.struct(F.col("words") * F.col("independence"), "theme", "theme_words", "topic")
     verdicts = attach(per_theme, standing, "theme_words").groupBy("comment")
@@ -104,7 +108,7 @@ def classify_complaints(reviews: DataFrame, language: str = "english") -> DataFr
 
 
 def _meetings(lists: DataFrame) -> DataFrame:
-    """For two `items` that recur near each other: the lists with `both`, `one_in` and `other_in`."""
+    """For `items` that recur near each other: the lists with `both`, `one_in` and `other_in`."""
     items = F.col("items")
     nearby = F.transform(
         items,
@@ -155,7 +159,9 @@ def _themes(mentions: DataFrame, comments: int) -> DataFrame:
     excess = F.col("both") - F.col("one_in") / max(comments, 1) * F.col("other_in")
     ties = (
         _meetings(mentions.groupBy("comment").agg(in_order.alias("items")))
-        .select(F.expr("stack(2, one, other, other, one) AS (topic, companion)"), excess.alias("tie"))
+        .select(
+            F.expr("stack(2, one, other, other, one) AS (topic, companion)"), excess.alias("tie")
+        )
         .where("tie > 0")
         .transform(materialize)
     )
@@ -164,7 +170,11 @@ def _themes(mentions: DataFrame, comments: int) -> DataFrame:
     company = materialize(
         ties.union(totals.select("topic", "topic", "closest"))
         .transform(attach, totals, "topic")
-        .select("topic", "companion", (F.col("tie") / (F.col("total") + F.col("closest"))).alias("share"))
+        .select(
+            "topic",
+            "companion",
+            (F.col("tie") / (F.col("total") + F.col("closest"))).alias("share"),
+        )
         .where(F.col("share") >= _NOTABLE_COMPANY)
     )
     alike = (

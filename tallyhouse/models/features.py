@@ -106,7 +106,9 @@ def with_feature_vector(
     gaps = {name: outcomes[name] - mean for name, mean in zip(outcomes, means, strict=True)}
     is_known = F.coalesce(*outcomes.values()).isNotNull()
     fold = F.when(is_known, F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS))).otherwise(_FOLDS)
-    held = orders.withColumns({**gaps, "fold": fold}).select("order_id", "fold", *gaps, F.inline("traits"))
+    held = orders.withColumns({**gaps, "fold": fold}).select(
+        "order_id", "fold", *gaps, F.inline("traits")
+    )
 
     def of_other_folds(total: Column) -> Column:
         return F.sum(total).over(Window.partitionBy("kind", "value")) - total
@@ -127,14 +129,14 @@ def with_feature_vector(
         .agg(*(mean.alias(name) for name, mean in per_kind.items()))
     )
     described = orders.join(effects, "order_id", "left").fillna(0, list(per_kind))
-    return VectorAssembler(inputCols=[*numbers, *per_kind], outputCol="features").transform(described)
+    return VectorAssembler(
+        inputCols=[*numbers, *per_kind], outputCol="features"
+    ).transform(described)
 
 
 def fit_ridge(training: DataFrame, label: str, rows: int) -> LinearRegressionModel:
     """Regress `label` on `features` in one pass, pulling weakly backed effects towards none."""
-    regression = LinearRegression(
-        labelCol=label, solver="normal", regParam=PRIOR_ORDERS / rows, standardization=False
-    )
+    regression = LinearRegression(labelCol=label, solver="normal", regParam=PRIOR_ORDERS / rows)
     return regression.fit(training)
 
 

@@ -17,6 +17,7 @@ from tallyhouse.models import (
     retention,
     satisfaction,
     segments,
+    tastes,
 )
 from tallyhouse.plans.inputs import catalog_in, facts_in, summary_in, table_in
 from tallyhouse.reports.customers import customer_measures
@@ -84,7 +85,7 @@ def revenue_forecast(
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten new products for each customer, learned from purchases alone."""
     purchases = _purchases_in(spark, data_dir, cutoff)
-    return recommendations.tuned_recommendations(purchases, cutoff, recommendations.taste_groups)
+    return recommendations.tuned_recommendations(purchases, cutoff, tastes.taste_groups)
 
 
 def category_recommendations(

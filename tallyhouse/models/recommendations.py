@@ -9,10 +9,6 @@ shelves that they have bought from, and nobody is ever scored against the whole
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,41 +41,6 @@ def category_groups(catalog: DataFrame) -> DataFrame:
     return categorised(catalog).select("product_id", F.col("category_en").alias("group")).distinct()
 
 
-def taste_groups(purchases: DataFrame, groups: int = 64, factors: int = 16) -> DataFrame:
-    """(product_id, group), with products grouped by having similar buyers.
-
-    Implicit matrix factorisation places every product in a space of tastes, and k-means groups
-    them by direction. Where the catalog has categories, `category_groups` serves better.
-    """
-    products, customers = _numbered(purchases, "product_id"), _numbered(purchases, "customer_id")
-    one_group = products.select("product_id", F.lit(0).alias("group"))
-    if not (catalog_size := products.count()):
-        return one_group
-    ratings = materialize(
-        purchases.join(products.withColumnRenamed("id", "item"), "product_id")
-        .join(customers.withColumnRenamed("id", "user"), "customer_id")
-        .select("user", "item", F.lit(1.0).alias("rating"))
-    )
-    # A purchase is weighed against all products not bought, so its weight grows with the catalog.
-    weights = {"alpha": catalog_size / 20, "regParam": catalog_size / 50}
-    factorisation = ALS(implicitPrefs=True, rank=factors, maxIter=8, seed=0, **weights)
-    tastes = factorisation.setNumBlocks(purchases.rdd.getNumPartitions()).fit(ratings).itemFactors
-    vectors = tastes.select("id", array_to_vector("features").alias("taste"))
-    directions = materialize(Normalizer(inputCol="taste", outputCol="features").transform(vectors))
-    groups = directions.select("features").distinct().limit(groups).count()
-    if groups < 2:
-        return one_group
-    grouped = KMeans(k=groups, predictionCol="group", seed=0).fit(directions).transform(directions)
-    return products.join(grouped, "id").select("product_id", "group")
-
-
-def _numbered(purchases: DataFrame, key: str) -> DataFrame:
-    """Each distinct `key` with an `id` of its own, as the factorisation needs them."""
-    keys = purchases.select(key).distinct().withColumn("keys", F.lit(1))
-    counted = running_sums(keys, [], [key], ["keys"])
-    return materialize(counted.select(key, F.col("running_keys").cast("int").alias("id")))
-
-
 def tuned_recommendations(
     purchases: DataFrame, cutoff: date, group: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -62,7 +62,9 @@ def revenue_lost_to_lateness(
         return small_frame(summary.sparkSession, [], _SCHEMA)
 
     deliveries = deliveries.withColumn("is_training", F.lit(True))
-    described = materialize(order_features(deliveries, items, products, sellers).withColumns(numbers))
+    described = materialize(
+        order_features(deliveries, items, products, sellers).withColumns(numbers)
+    )
     outcomes = {
         "spending": F.when(~is_late, F.col("spend")),
         "lateness": F.when(is_watched, is_late.cast("int")),
@@ -191,7 +193,9 @@ def _pooled_across_states(states: DataFrame) -> DataFrame:
             "watched_late",
             "watched_on_time",
             F.round("raw_gap_brl", 2).alias("raw_gap_brl"),
-            F.round(F.try_divide(loss * at_stake, "late_deliveries"), 2).alias("loss_per_delivery_brl"),
+            F.round(
+                F.try_divide(loss * at_stake, "late_deliveries"), 2
+            ).alias("loss_per_delivery_brl"),
             F.round(1 - trust, 4).alias("pooled_share"),
             F.round(loss * at_stake, 2).alias("lost_revenue_brl"),
             F.round((loss - reach) * at_stake, 2).alias("lost_revenue_low_brl"),

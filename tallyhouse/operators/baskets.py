@@ -30,7 +30,9 @@ def basket_members(items: DataFrame) -> DataFrame:
 def with_basket_size(members: DataFrame, fewest: int = 2) -> DataFrame:
     """The members of baskets with at least `fewest` products, and the basket's `size`, stored."""
     sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    return materialize(attach(members, sizes.where(F.col("size") >= fewest), "order_id", how="inner"))
+    return materialize(
+        attach(members, sizes.where(F.col("size") >= fewest), "order_id", how="inner")
+    )
 
 
 def shared_baskets(members: DataFrame, at_least: int, wide: int = WIDE_BASKET) -> DataFrame:
@@ -67,7 +69,9 @@ def strong_links(
     kinds = _kinds(sized, wide)
     in_narrow = _narrow_pairs(sized, kinds, wide, "orders").where(is_strong)
 
-    able = sized.where(F.col("size") > wide).join(kinds, "product_id").where("wide_orders >= orders")
+    able = sized.where(F.col("size") > wide).join(kinds, "product_id").where(
+        "wide_orders >= orders"
+    )
     leaders = able.groupBy("kind", "orders").agg(F.min("product_id").alias("partner"))
     followers = materialize(attach(able, leaders, "kind", "orders"))
     links = [in_narrow, followers]

@@ -110,7 +110,9 @@ def _heavy_keys(keys: DataFrame, partitions: int) -> list[tuple[int, str | None,
     """The (rows, key, lanes) of each key with more rows than a partition should have."""
     (key,) = keys.columns
     counters = min(max(_COUNTERS_PER_PARTITION * partitions, 1000), _MOST_COUNTERS)
-    leaders = F.call_function("approx_top_k", key, F.lit(min(partitions, counters)), F.lit(counters))
+    leaders = F.call_function(
+        "approx_top_k", key, F.lit(min(partitions, counters)), F.lit(counters)
+    )
     total, nulls, counts = keys.agg(F.count("*"), F.count_if(F.isnull(key)), leaders).first()
     counts = dict(counts) | {None: nulls}
     return [

@@ -134,7 +134,10 @@ def load_accounts(warehouse: Warehouse, report: IngestReport) -> DataFrame:
     """Per loaded table: what the load counted as it read, beside what is found in storage."""
     counted = small_frame(
         warehouse.spark,
-        [(load.table.name, load.records, load.set_aside, load.bad_numbers) for load in report.loads],
+        [
+            (load.table.name, load.records, load.set_aside, load.bad_numbers)
+            for load in report.loads
+        ],
         "table_name string, n_records bigint, set_aside bigint, bad_numbers bigint",
     )
     measures = ["n_records", "set_aside", "n_rows", "n_cols", "bad_numbers", "n_nulls", "n_chars"]

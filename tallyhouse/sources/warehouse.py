@@ -244,7 +244,9 @@ def _plan_merge(table: Table, stored: DataFrame, losing: DataFrame, new: DataFra
 
 def _placed(table: Table, rows: DataFrame, plan: _MergePlan) -> DataFrame:
     """Deal new rows out to the parts that the plan gives to their partition."""
-    places = small_frame(rows.sparkSession, plan.places, "_partition string, _first int, _parts int")
+    places = small_frame(
+        rows.sparkSession, plan.places, "_partition string, _first int, _parts int"
+    )
     whole_row = F.hash(*(f"`{name}`" for name in rows.columns))
     placed = rows.join(places, _folder_of(table.partition_by) == F.col("_partition"))
     return placed.select(rows["*"], (F.col("_first") + F.pmod(whole_row, "_parts")).alias(PART))

@@ -1,11 +1,15 @@
 """Live tables fed by reviews."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.times import days, parse_time
 from tallyhouse.operators.cleaning import has_delivered_status, has_poor_score, has_valid_score
+from tallyhouse.session import SHUFFLE_PARTITIONS
+from tallyhouse.sources.literals import small_frame
 from tallyhouse.sources.review_drops import parse_drops
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,6 +38,7 @@ SUPPORT_ALERTS = Table(
         "reviewed_at": "timestamp_ntz",
     },
 )
+ALERT_LANES = Table("support_alert_lanes", {"lanes": "int"})
 
 
 def ingest_reviews(files: DataFrame, warehouse: Warehouse) -> list[DataStreamWriter]:
@@ -53,19 +58,15 @@ def ingest_reviews(files: DataFrame, warehouse: Warehouse) -> list[DataStreamWri
 
 
 def alert_on_poor_reviews(
-    orders: DataFrame,
-    reviews: DataFrame,
-    warehouse: Warehouse,
-    within_days: int = 14,
-    lanes: int = 4,
+    orders: DataFrame, reviews: DataFrame, warehouse: Warehouse, within_days: int = 14
 ) -> list[DataStreamWriter]:
     """Append to `SUPPORT_ALERTS` each poor review that follows a late delivery, only once.
 
     A review counts from the missed estimate until `within_days` after the delivery. Either side
     may come first and arbitrarily late, so both are filtered and deduplicated before they enter
-    the join's state. One order's reviews are spread over `lanes` join keys; that number must
-    stay the same across restarts.
+    the join's state. One order's reviews are spread over several join keys.
     """
+    lanes = _alert_lanes(warehouse)
     late = (
         orders.where(has_delivered_status() & F.isnotnull("order_id"))
         .select(
@@ -92,3 +93,14 @@ def alert_on_poor_reviews(
         .dropDuplicates(SUPPORT_ALERTS.columns)
     )
     return [append_to(alerts, warehouse, SUPPORT_ALERTS)]
+
+
+def _alert_lanes(warehouse: Warehouse) -> int:
+    """The join keys per order, fixed at the first start because the join's state depends on them.
+
+    Each lane holds a copy of every late order, so they grow only with the root of the partitions.
+    """
+    if not warehouse.has(ALERT_LANES):
+        lanes = 2 * math.isqrt(int(warehouse.spark.conf.get(SHUFFLE_PARTITIONS)))
+        warehouse.replace(ALERT_LANES, small_frame(warehouse.spark, [(lanes,)], ALERT_LANES.schema))
+    return warehouse.read(ALERT_LANES).first().lanes

@@ -201,7 +201,9 @@ def test_the_command_line_runs_a_day_of_jobs(spark, exports, warehouse, tmp_path
     assert main(["query", "kpi_summary", warehouse.root]) == 0
     assert "195.0" in capsys.readouterr().out
     for year in ("2017", "2018"):
-        assert main(["report", warehouse.root, "kpi_summary", "monthly_revenue", "--year", year]) == 0
+        assert main(
+            ["report", warehouse.root, "kpi_summary", "monthly_revenue", "--year", year]
+        ) == 0
         shown = capsys.readouterr().out
         assert "195.0" in shown and ("165.0" in shown) == (year == "2018")
     assert main(["query", "review_rollup", warehouse.root, "--output", f"{tmp_path}/scores"]) == 0

@@ -12,6 +12,7 @@ from tallyhouse.models import categories, complaints, recommendations
 from tallyhouse.models.categories import impute_categories
 from tallyhouse.models.forecast import forecast_revenue, project_total
 from tallyhouse.models.segments import segment_customers
+from tallyhouse.models.tastes import taste_groups
 from tallyhouse.plans.inputs import facts_in
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import tables
@@ -89,7 +90,9 @@ def test_the_rarest_of_many_lanes_has_an_effect_of_its_own(spark, tmp_path):
     contents = {
         tables.ORDERS: orders,
         tables.ORDER_ITEMS: items,
-        tables.CUSTOMERS: records("customer_id customer_state", *((f"c{n}", f"{n}") for n in range(18))),
+        tables.CUSTOMERS: records(
+            "customer_id customer_state", *((f"c{n}", f"{n}") for n in range(18))
+        ),
         tables.SELLERS: records("seller_id seller_state", *((f"s{n}", f"{n}") for n in range(18))),
     }
     predicted = QUERIES["delivery_days_model"](spark, write_tables(tmp_path, contents))
@@ -160,6 +163,35 @@ def test_recommendations_find_more_later_purchases_than_popularity(spark, name,
     assert hits >= gain * popular_hits
 
 
+@pytest.mark.thorough
+def test_recommendations_beat_popularity_on_a_catalog_ten_times_larger(spark):
+    # Made-up purchases, as sparse as the sample's: 38% come from the customer's favourite category.
+    rng, cutoff = np.random.default_rng(0), date.fromisoformat(CUTOFF)
+    category_sizes = np.arange(1, 73) ** -0.8
+    category = np.sort(rng.choice(72, 60_000, p=category_sizes / category_sizes.sum()))
+    demand = np.append(0, (rng.pareto(1.9, 60_000) + 0.3).cumsum())
+    edges = demand[np.searchsorted(category, range(73))]
+    customer = np.repeat(range(180_000), np.ceil(rng.lognormal(0.6, 1, 180_000)).astype(int))
+    liked = rng.choice(72, 180_000, p=np.diff(edges) / demand[-1])[customer]
+    loyal = rng.random(len(customer)) < 0.38
+    draws = rng.uniform(edges[liked] * loyal, np.where(loyal, edges[liked + 1], demand[-1]))
+    bought = pd.DataFrame({"customer_id": customer, "product_id": np.searchsorted(demand, draws)})
+    bought = bought.drop_duplicates()
+    bought["purchased_at"] = np.datetime64(CUTOFF) + rng.integers(-600, 200, len(bought))
+
+    everything = materialize(spark.createDataFrame(bought))
+    early, later = (everything.where(f"purchased_at {side} '{CUTOFF}'") for side in ("<", ">="))
+    one_group = early.selectExpr("product_id", "0 AS group").distinct()
+    hits, popular_hits = (
+        offers.join(later, ["customer_id", "product_id"]).select("customer_id").distinct().count()
+        for offers in (
+            recommendations.tuned_recommendations(early, cutoff, taste_groups),
+            recommendations.recommend(early, one_group),
+        )
+    )
+    assert hits >= 1.2 * popular_hits > 0
+
+
 def test_recommendations_are_the_best_of_all_candidates(spark, many_slices):
     chance = random.Random(4)
     catalog = [f"p{number:03}" for number in range(150)]
@@ -264,16 +296,26 @@ def test_a_rare_theme_is_found_among_thousands_of_commoner_words(spark):
     common = ["".join(chance.choices("abcdefgh", k=8)) for _ in range(2400)]
     texts = [" ".join(chance.sample(common, 20)) for _ in range(6000)] + ["battery fire smoke"] * 30
     rows = [(f"r{number}", text, 1.0) for number, text in enumerate(texts)]
-    reviews = frame(spark, tables.REVIEWS, records("review_id review_comment_message review_score", *rows))
+    reviews = frame(
+        spark, tables.REVIEWS, records("review_id review_comment_message review_score", *rows)
+    )
     found = complaints.classify_complaints(reviews).where("theme_words = 'battery fire smoke'")
     assert {row.review_id for row in found.collect()} == {row[0] for row in rows[6000:]}
 
 
-def test_support_and_freight_are_separate_topics_in_the_sample_reviews(spark):
+def test_the_sample_complaints_fall_into_their_topics_and_themes(spark):
     reviews = spark.read.parquet(f"{data_dir('sf0.1')}/reviews.parquet")
     found = complaints.classify_complaints(reviews).toPandas()
-    assert {"nobody picks phone", "freight cost goods"} <= set(found.topic)
-    assert found.theme.value_counts(normalize=True).head(4).sum() > 0.98
+    related = [
+        ["nobody picks phone", "freight cost goods", "seller answered"],
+        ["tracking stood weeks", "late birthday", "courier rang"],
+        ["seams apart", "scratches lid", "broke"],
+        ["piece missing", "model photo", "paid two received"],
+    ]
+    theme_of = dict(zip(found.topic, found.theme, strict=True))
+    themes = [{theme_of[topic] for topic in topics} for topics in related]
+    assert sorted(map(sorted, themes)) == [[1], [2], [3], [4]]
+    assert (found.theme == complaints.OTHER_THEME).mean() < 0.02
 
 
 def test_every_complaint_is_counted_once_across_categories(spark, messy_shop):
@@ -309,7 +351,9 @@ def test_a_planted_loss_is_recovered_despite_a_confounding_season(spark, tmp_pat
     contents = {tables.ORDERS: orders, tables.ORDER_ITEMS: items, tables.CUSTOMERS: customers}
 
     shop = write_tables(tmp_path, contents)
-    states = {row.state: row for row in QUERIES["late_delivery_revenue_loss"](spark, shop).collect()}
+    states = {
+        row.state: row for row in QUERIES["late_delivery_revenue_loss"](spark, shop).collect()
+    }
     assert set(states) == {"A", "B", None}
     times = ("order_delivered_customer_date", "order_estimated_delivery_date")
     all_late = sum(row[times[0]] > row[times[1]] for row in orders)

@@ -33,7 +33,9 @@ class Shop:
         self.add(tables.ORDERS, " ".join(tables.ORDERS.columns), (order_id, to, status, *times))
         for place, price in enumerate(prices, start=1):
             item = {"order_id": order_id, "order_item_id": place, "product_id": product}
-            self.rows[tables.ORDER_ITEMS].append({**item, "price": price, "freight_value": 0, **more})
+            self.rows[tables.ORDER_ITEMS].append(
+                {**item, "price": price, "freight_value": 0, **more}
+            )
         self.add(tables.REVIEWS, "order_id review_score", (order_id, score))
         return order_id
 
@@ -55,12 +57,19 @@ def shop(spark, tmp_path):
 
 
 def test_order_summary_takes_each_smallest_value_and_counts_equal_items_once(shop):
-    shop.pay(shop.sell("2018-01-02", 10, 10, came="2018-01-09", due="2018-01-09", freight_value=1), 22)
+    shop.pay(
+        shop.sell("2018-01-02", 10, 10, came="2018-01-09", due="2018-01-09", freight_value=1), 22
+    )
     shop.repeat_last(tables.ORDER_ITEMS)
     earlier = "2018-01-01 00:00:00"
-    shop.repeat_last(tables.ORDERS, order_status=None, customer_id="rj", order_purchase_timestamp=earlier)
+    shop.repeat_last(
+        tables.ORDERS, order_status=None, customer_id="rj", order_purchase_timestamp=earlier
+    )
     times = (at(earlier), None, None, at("2018-01-09"), at("2018-01-09"))
-    shop.expect("order_summary", ("o1", "rj", "RJ", True, *times, False, 2, 22.0, 2.0, "card", 1, 22.0, None))
+    shop.expect(
+        "order_summary",
+        ("o1", "rj", "RJ", True, *times, False, 2, 22.0, 2.0, "card", 1, 22.0, None),
+    )
 
 
 def test_order_level_kpis_leave_empty_orders_out_of_values_only(shop):
@@ -88,7 +97,9 @@ def test_a_day_leaves_the_rolling_sums_after_7_and_28_days(shop):
     shop.sell("2018-01-01 23:59:59", 10)
     shop.sell("2021-01-01", 1)
     days = [date(2018, 1, 1) + timedelta(ahead) for ahead in range(1096)]
-    fading = [("Toys", day, *(10.0 * (n < span) for span in (1, 7, 28))) for n, day in enumerate(days)]
+    fading = [
+        ("Toys", day, *(10.0 * (n < span) for span in (1, 7, 28))) for n, day in enumerate(days)
+    ]
     shop.expect("daily_revenue_rolling", *fading, ("Toys", date(2021, 1, 1), 1.0, 1.0, 1.0))
 
 
@@ -163,7 +174,9 @@ def test_the_core_ends_when_exactly_80_percent_are_reached(shop):
     for product, price in (("kite", 70), ("doll", 10), ("car", 10), ("ball", 10)):
         shop.sell("2018-01-01", price, product=product)
     core = [("kite", 70.0, 1, 0.7, True), ("ball", 10.0, 2, 0.8, True)]
-    shop.expect("product_pareto", *core, ("car", 10.0, 3, 0.9, False), ("doll", 10.0, 4, 1.0, False))
+    shop.expect(
+        "product_pareto", *core, ("car", 10.0, 3, 0.9, False), ("doll", 10.0, 4, 1.0, False)
+    )
 
 
 def test_a_product_in_two_categories_competes_in_both(shop):
@@ -181,7 +194,9 @@ def test_a_product_in_two_categories_competes_in_both(shop):
 
 
 def test_a_weight_band_includes_its_lower_end(shop):
-    shop.add(tables.PRODUCTS, "product_id product_weight_g", ("light", 499), ("heavy", 500), ("air", 0))
+    shop.add(
+        tables.PRODUCTS, "product_id product_weight_g", ("light", 499), ("heavy", 500), ("air", 0)
+    )
     for product, freight in (("light", 0), ("heavy", 0), ("heavy", 10), ("heavy", -1), ("air", 1)):
         shop.sell("2018-01-01", 30, product=product, freight_value=freight)
     rows = [("Unknown", 0, 1, 0.0, 0.0, 0.0, 1.0), ("Unknown", 500, 2, 5.0, 12.5, 10.0, 0.5)]
@@ -215,11 +230,15 @@ def test_the_backlog_is_counted_at_midnight(shop):
     shop.sell("2018-01-01 00:00:01", came="2018-01-02 00:00:01")
     shop.sell("2018-01-05 01:00", came="2018-01-06")
     days = [(1, 1, 0), (2, 2, 0), (3, 1, 1)]
-    shop.expect("open_order_backlog", *(("SP", date(2018, 1, day), *counts) for day, *counts in days))
+    shop.expect(
+        "open_order_backlog", *(("SP", date(2018, 1, day), *counts) for day, *counts in days)
+    )
 
 
 def test_exactly_80_percent_on_time_ends_a_streak_as_an_empty_month_does(shop):
-    for month, punctual in (("2017-12", 3), ("2018-01", 0), ("2018-02", 4), ("2018-03", 0), ("2018-05", 0)):
+    for month, punctual in (
+        ("2017-12", 3), ("2018-01", 0), ("2018-02", 4), ("2018-03", 0), ("2018-05", 0)
+    ):
         for came in ["20"] + ["05"] * punctual:
             shop.sell(f"{month}-01", came=f"{month}-{came}", due=f"{month}-10")
     singles = [("SP", month, month, 1, 1, 1) for month in ("2018-03", "2018-05")]
@@ -279,7 +298,9 @@ def test_a_category_set_needs_five_baskets(shop):
 
 
 def test_key_integrity_lets_null_match_nothing(shop):
-    shop.add(tables.CUSTOMERS, "customer_id", ("sp",), ("idle",), ("idle",), (None,), (None,), (None,))
+    shop.add(
+        tables.CUSTOMERS, "customer_id", ("sp",), ("idle",), ("idle",), (None,), (None,), (None,)
+    )
     for customer in ("sp", "sp", "rj", None, "unlisted"):
         shop.sell("2018-01-01", to=customer)
     row = ("shop_orders", "customer_id", "customers", 5, 1, 1, 2, 2, 3)
@@ -318,7 +339,9 @@ def test_equal_times_are_no_fault(shop):
 def test_exactly_five_times_the_median_is_no_outlier(shop):
     shop.sell("2018-01-01", 1, 2, 9, 11, 50, 51, 0)
     shop.sell("2018-01-01", 1, 1, 1, 99, product="car")
-    shop.expect("price_outliers", ("o1", 1, "ball", 1.0, 10.0, 0.1), ("o1", 6, "ball", 51.0, 10.0, 5.1))
+    shop.expect(
+        "price_outliers", ("o1", 1, "ball", 1.0, 10.0, 0.1), ("o1", 6, "ball", 51.0, 10.0, 5.1)
+    )
 
 
 def test_the_audit_follows_every_item(shop):
