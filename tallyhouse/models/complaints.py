@@ -156,11 +156,13 @@ def _topic_mentions(complaints: DataFrame) -> DataFrame:
 def _themes(mentions: DataFrame, comments: int) -> DataFrame:
     """Each `topic` with `theme_words`, its theme's leading topics. A lone word is no theme."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "topic")))["topic"]
-    excess = F.col("both") - F.col("one_in") / max(comments, 1) * F.col("other_in")
+    by_chance = F.col("one_in") / max(comments, 1) * F.col("other_in")
+    # Meetings beyond chance and its spread. The root keeps one close tie from drowning the rest.
+    tie = F.sqrt(F.greatest(F.col("both") - by_chance - F.sqrt(by_chance), F.lit(0.0)))
     ties = (
         _meetings(mentions.groupBy("comment").agg(in_order.alias("items")))
         .select(
-            F.expr("stack(2, one, other, other, one) AS (topic, companion)"), excess.alias("tie")
+            F.expr("stack(2, one, other, other, one) AS (topic, companion)"), tie.alias("tie")
         )
         .where("tie > 0")
         .transform(materialize)
@@ -191,7 +193,8 @@ def _themes(mentions: DataFrame, comments: int) -> DataFrame:
         .join(connected_components(alike.drop("cosine")).toDF("topic", "root"), "topic", "left")
         .withColumn("root", F.coalesce("root", "topic"))
     )
-    rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("use"), "topic"))
+    phrases_first = [F.col("size") == 1, F.desc("use"), "topic"]
+    rank = F.row_number().over(Window.partitionBy("root").orderBy(phrases_first))
     leading = F.sort_array(F.collect_list(F.struct("rank", "topic")))["topic"]
     names = (
         topics.withColumn("rank", rank)

@@ -70,13 +70,12 @@ class Lanes:
             per_key = rollup(self._assign(table.where(F.isnotnull(self.key)), F.lit(False), []))
         else:
             per_key = self._assign(rollup(table), F.lit(False), [])
-        return rows.join(per_key.drop("_is_copy"), self.key, "left")
+        return self._left_join(rows, per_key).drop("_right_key")
 
     def join(self, rows: DataFrame, right: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the right rows. A copy that meets none goes, as its key has rows in other lanes."""
-        right = self._assign(right, ~F.col("_deals_left"), spread_by)
-        joined = rows.join(right.withColumnRenamed("_is_copy", "_matched"), self.key, "left")
-        return joined.where("NOT _is_copy OR _matched IS NOT NULL").drop("_matched")
+        joined = self._left_join(rows, self._assign(right, ~F.col("_deals_left"), spread_by))
+        return joined.where("NOT _is_copy OR _right_key IS NOT NULL").drop("_right_key")
 
     def leave(self, rows: DataFrame) -> DataFrame:
         """The rows with their own key again."""
@@ -84,6 +83,10 @@ class Lanes:
         own_key = F.when(colon > 0, F.substr(self.key, colon + 1))
         return rows.withColumn(self.key, own_key).drop("_is_copy")
 
+    def _left_join(self, rows: DataFrame, right: DataFrame) -> DataFrame:
+        right = right.drop("_is_copy").withColumnRenamed(self.key, "_right_key")
+        return rows.join(right, F.col(self.key) == F.col("_right_key"), "left")
+
     def _assign(self, rows: DataFrame, is_dealt: Column, spread_by: Sequence[str]) -> DataFrame:
         if self.hot is None:
             laned_key = F.concat_ws(":", F.lit("0"), self.key)

@@ -164,7 +164,7 @@ def test_recommendations_find_more_later_purchases_than_popularity(spark, name,
 
 
 @pytest.mark.thorough
-def test_recommendations_beat_popularity_on_a_catalog_ten_times_larger(spark):
+def test_recommendations_beat_popularity_on_a_catalog_ten_times_larger(spark, record_property):
     # Made-up purchases, as sparse as the sample's: 38% come from the customer's favourite category.
     rng, cutoff = np.random.default_rng(0), date.fromisoformat(CUTOFF)
     category_sizes = np.arange(1, 73) ** -0.8
@@ -190,6 +190,7 @@ def test_recommendations_beat_popularity_on_a_catalog_ten_times_larger(spark):
         )
     )
     assert hits >= 1.2 * popular_hits > 0
+    record_property("gain", hits / popular_hits)
 
 
 def test_recommendations_are_the_best_of_all_candidates(spark, many_slices):
