@@ -27,7 +27,7 @@ def _capitalise_letters(run: Column) -> Column:
 
 def marker_to_null(text: Column) -> Column:
     """Null for a field that is exactly one of `MISSING_MARKERS`; other text is unchanged."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), text), text)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import SHUFFLE_PARTITIONS
@@ -60,39 +60,39 @@ class Lanes:
 
     def enter(self, left: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """The left rows with their lane written into the key, which `leave` takes out again."""
-        return self._assign(left, F.col("_deals_left"), spread_by)
+        return self._assign(left, "_deals_left", spread_by)
 
     def attach(
         self, rows: DataFrame, table: DataFrame, rollup: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Add a roll-up per non-null key. Without hot keys, it shares its shuffle with the join."""
         if self.hot is None:
-            per_key = rollup(self._assign(table.where(F.isnotnull(self.key)), F.lit(False), []))
+            per_key = rollup(self._assign(table.where(f"{self.key} IS NOT NULL"), "false", []))
         else:
-            per_key = self._assign(rollup(table), F.lit(False), [])
+            per_key = self._assign(rollup(table), "false", [])
         return self._left_join(rows, per_key).drop("_right_key")
 
     def join(self, rows: DataFrame, right: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add the right rows. A copy that meets none goes, as its key has rows in other lanes."""
-        joined = self._left_join(rows, self._assign(right, ~F.col("_deals_left"), spread_by))
+        joined = self._left_join(rows, self._assign(right, "NOT _deals_left", spread_by))
         return joined.where("NOT _is_copy OR _right_key IS NOT NULL").drop("_right_key")
 
     def leave(self, rows: DataFrame) -> DataFrame:
         """The rows with their own key again."""
-        colon = F.instr(self.key, ":")
-        own_key = F.when(colon > 0, F.substr(self.key, colon + 1))
+        colon = f"instr({self.key}, ':')"
+        own_key = F.expr(f"if({colon} > 0, substr({self.key}, {colon} + 1), NULL)")
         return rows.withColumn(self.key, own_key).drop("_is_copy")
 
     def _left_join(self, rows: DataFrame, right: DataFrame) -> DataFrame:
         right = right.drop("_is_copy").withColumnRenamed(self.key, "_right_key")
-        return rows.join(right, F.col(self.key) == F.col("_right_key"), "left")
+        return rows.join(right, F.expr(f"{self.key} = _right_key"), "left")
 
-    def _assign(self, rows: DataFrame, is_dealt: Column, spread_by: Sequence[str]) -> DataFrame:
+    def _assign(self, rows: DataFrame, is_dealt: str, spread_by: Sequence[str]) -> DataFrame:
         if self.hot is None:
-            laned_key = F.concat_ws(":", F.lit("0"), self.key)
+            laned_key = F.expr(f"concat_ws(':', '0', {self.key})")
             return rows.withColumns({self.key: laned_key, "_is_copy": F.lit(False)})
         lanes = F.coalesce("_lanes", F.lit(1))
-        is_copy = is_dealt.eqNullSafe(False)
+        is_copy = F.expr(f"({is_dealt}) <=> false")
         own_lane = F.array(F.pmod(F.hash(self.key, *spread_by), lanes))
         every_lane = F.sequence(F.lit(0), lanes - 1)
         return (

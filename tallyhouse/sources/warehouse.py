@@ -174,7 +174,9 @@ class Warehouse:
 
     def _publish_staged(self, table: Table, emptied: Sequence[str]) -> None:
         staged = self._staging(table).read(_staged_rows(table))
-        one_file_each = staged.repartition(*_folder_columns(table))
+        # Dealt out by part, each becomes one file, and many small ones are written side by side.
+        tasks = max(len(staged.inputFiles()), self.spark.sparkContext.defaultParallelism)
+        one_file_each = staged.repartition(tasks, *_folder_columns(table))
         self._overwrite(table, _sorted(table, one_file_each), "dynamic")
         nothing = staged.drop(*_folder_columns(table)).limit(0)
         folders = [f"{self.path(table)}/{folder}" for folder in emptied]
