@@ -50,14 +50,6 @@ def local_session() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries: compile each quickly, and keep no history of them.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
-            ),
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.retainedJobs": "50",
-            "spark.ui.retainedStages": "50",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
         },
