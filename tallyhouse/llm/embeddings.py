@@ -2,20 +2,24 @@
 
 Identical vectors are merged first. Every other one lives in a cell of the index's grid and
 visits the cells nearest to it, where it is compared with the residents by exact cosine. How many
-cells that takes is measured against brute force. Crowded cells are compared in tiles, which
-return link counts and a spanning forest but never the pairs themselves.
+cells that takes is measured against brute force.
+
+The cells near a vector lie in few rows of the grid. Rows are therefore bundled into regions, and
+a vector is shuffled once per region, not once per cell. Crowded regions are compared in tiles,
+which return link counts and a spanning forest but never the pairs themselves.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import as_lists, offsets_of
+from tallyhouse.llm.arrays import as_lists, flat_lists, offsets_of, owners_of
 from tallyhouse.llm.clusters import with_component_ids
 from tallyhouse.llm.multi_index import MultiIndex, rotated, unit_vectors
 from tallyhouse.llm.tiles import apply_to_tiles
@@ -24,7 +28,10 @@ from tallyhouse.scratch import Store, materialize, scratch_tables
 
 # The grid grows so that the largest label has about this many vectors per cell.
 VECTORS_PER_CELL = 64
-TILE_VECTORS = 2048
+# The components and cell numbers on each side of a tile, which bound the memory of a task.
+TILE_NUMBERS = 2_000_000
+# The vectors on each side of one matrix product.
+BLOCK_VECTORS = 2048
 BRUTE_FORCE_QUERIES = 512
 _SAMPLE_PER_CODE = 8
 _ROTATED_QUERIES = 4096
@@ -105,21 +112,35 @@ def _compare(
 
     columns = ["space", "node", "copies", "embedding"]
     routed = store(nodes.select(*columns, itinerary("embedding").alias("cells")))
-    stops = routed.select(*columns, F.posexplode("cells").alias("stop", "cell"))
-    # At home a vector is both a resident, on the right, and a visitor.
+    span = _region_cells(index)
+    regions = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / span)))
+    stops = routed.select("*", F.posexplode(regions).alias("stop", "region")).withColumns(
+        {
+            "home": F.col("cells")[0],
+            "cells": F.filter("cells", lambda cell: F.floor(cell / span) == F.col("region")),
+        }
+    )
+    # In its home region a vector is both a resident, on the right, and a visitor.
     sides = F.when(F.col("stop") == 0, F.lit([True, False])).otherwise(F.lit([True]))
     return apply_to_tiles(
-        stops.withColumn("is_left", F.explode(sides)),
-        partial(_compare_tile, threshold=threshold),
+        stops.withColumn("is_left", F.explode(sides)).drop("stop"),
+        partial(_compare_tile, threshold=threshold, block=BLOCK_VECTORS),
         schema,
-        by=["space", "cell"],
+        by=["space", "region"],
         spread=F.col("node"),
-        cost=F.lit(1),
-        limit=TILE_VECTORS,
+        cost=F.size("embedding") + F.size("cells"),
+        limit=TILE_NUMBERS,
         store=store,
     )
 
 
+def _region_cells(index: MultiIndex) -> int:
+    """How many cells make a region: whole rows if possible, whose residents fill half a tile."""
+    row, width = len(index.codebooks[0]), sum(book.shape[1] for book in index.codebooks)
+    cells = max(TILE_NUMBERS // (2 * VECTORS_PER_CELL * width), 1)
+    return cells // row * row or cells
+
+
 def _sample(nodes: DataFrame, size: int) -> pa.Table:
     """Up to `size` nodes with the lowest digests, in that order."""
     # Digests are uniform, so this keeps every partition from sending its own lowest `size`.
@@ -164,23 +185,40 @@ def _brute_force(
         yield pa.record_batch({"query": query, "cell": cell})
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    vectors, is_left = unit_vectors(tile["embedding"]), tile["is_left"].to_numpy()
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    visitors, residents = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-    is_away = tile["stop"].to_numpy()[visitors] > 0
-    linked = vectors[visitors] @ vectors[residents].T >= threshold
-    linked &= is_away[:, None] | (nodes[visitors, None] < nodes[residents])
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    visitors, residents, linked = visitors[rows], residents[columns], linked[rows][:, columns]
-    partners = [linked @ copies[residents], copies[visitors] @ linked]
-    return pa.table(
-        {
-            "node": nodes[np.concatenate([visitors, residents])],
-            "partners": np.concatenate(partners),
-            "anchor": nodes[visitors[_first_connected_rows(linked)]],
-        }
-    )
+def _compare_tile(tile: pa.Table, threshold: float, block: int) -> pa.Table:
+    vectors = unit_vectors(tile["embedding"])
+    nodes, copies, homes = (tile[name].to_numpy() for name in ("node", "copies", "home"))
+    found = {name: [np.empty(0, np.int64)] for name in ("node", "partners", "anchor")}
+    for visitors, residents in _meetings(tile, block):
+        is_away = homes[visitors] != homes[residents[0]]
+        linked = vectors[visitors] @ vectors[residents].T >= threshold
+        linked &= is_away[:, None] | (nodes[visitors, None] < nodes[residents])
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        visitors, residents, linked = visitors[rows], residents[columns], linked[rows][:, columns]
+        found["node"] += [nodes[visitors], nodes[residents]]
+        found["partners"] += [linked @ copies[residents], copies[visitors] @ linked]
+        found["anchor"] += [nodes[visitors[_first_connected_rows(linked)]]]
+    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+
+
+def _meetings(tile: pa.Table, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each cell's visitors and of its residents, at most `block` of either at once."""
+    is_left, homes = tile["is_left"].to_numpy(), tile["home"].to_numpy()
+    cells, offsets = flat_lists(tile["cells"])
+    owners = owners_of(offsets)
+    visitors = _blocks_by_cell(owners[is_left[owners]], cells[is_left[owners]], block)
+    residents = _blocks_by_cell(np.flatnonzero(~is_left), homes[~is_left], block)
+    for cell, blocks in residents.items():
+        yield from product(visitors.get(cell, []), blocks)
+
+
+def _blocks_by_cell(rows: np.ndarray, cells: np.ndarray, block: int) -> dict[int, list[np.ndarray]]:
+    distinct, counts = np.unique(cells, return_counts=True)
+    groups = np.split(rows[np.argsort(cells)], counts.cumsum())[:-1]
+    return {
+        cell: np.split(group, range(block, len(group), block))
+        for cell, group in zip(distinct.tolist(), groups, strict=True)
+    }
 
 
 def _first_connected_rows(linked: np.ndarray) -> np.ndarray:

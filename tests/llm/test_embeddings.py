@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import embeddings, queries
@@ -66,8 +67,11 @@ def test_odd_rows(spark):
     assert_same_rows(got, [*linked, *[(7, 2, 7, True)] * 2, *alone])
 
 
-def test_a_crowd_is_counted_exactly_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "TILE_VECTORS", 50)
+@pytest.mark.parametrize("per_cell", [64, 2], ids=["a cell a region", "many cells a region"])
+def test_a_crowd_is_counted_exactly_across_tiles(spark, monkeypatch, per_cell):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", per_cell)
+    monkeypatch.setattr(embeddings, "TILE_NUMBERS", 50 * 64)
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", 16)
     crowd = directions(1, 2) + 0.27 * directions(200, 3)
     vectors = np.vstack([directions(250, 4), crowd, crowd[:20]])
     rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
