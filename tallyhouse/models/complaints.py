@@ -81,7 +81,7 @@ def classify_complaints(reviews: DataFrame, language: str = "english") -> DataFr
         .select("review_id", "order_id", F.array_except(words, stop_words).alias("items"))
         .withColumn("comment", F.monotonically_increasing_id())
     )
-    mentions = materialize(_topic_mentions(complaints))
+    mentions = materialize(_without_shared_words(materialize(_topic_mentions(complaints))))
     themed = materialize(
         attach(mentions, _themes(mentions, complaints.count()), "topic", how="inner")
     )
@@ -153,12 +153,38 @@ def _topic_mentions(complaints: DataFrame) -> DataFrame:
     )
 
 
+def _topic_meetings(mentions: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("place", "topic")))["topic"]
+    return _meetings(mentions.groupBy("comment").agg(in_order.alias("items")))
+
+
+def _without_shared_words(mentions: DataFrame) -> DataFrame:
+    """Drop a lone word from the comments in which it is merely part of a rarer topic.
+
+    "Courier never rang" and "seller never answered" both need "never", which makes it a topic of
+    its own. Left in, it would be their closest companion and pull them away from their themes.
+    """
+    one_is_rarer = F.col("one_in") < F.col("other_in")
+    needs = (
+        _topic_meetings(mentions)
+        .where(F.col("one_in") != F.col("other_in"))
+        .where(F.col("both") >= _INSEPARABLE * F.least("one_in", "other_in"))
+        .select(
+            F.when(one_is_rarer, F.col("one")).otherwise(F.col("other")).alias("topic"),
+            F.when(one_is_rarer, F.col("other")).otherwise(F.col("one")).alias("needed"),
+        )
+    )
+    explained = attach(mentions, needs, "topic", how="inner").select(
+        "comment", F.col("needed").alias("topic"), F.lit(1).alias("size")
+    )
+    return mentions.join(explained, explained.columns, "anti")
+
+
 def _themes(mentions: DataFrame, comments: int) -> DataFrame:
     """Each `topic` with `theme_words`, its theme's leading topics. A lone word is no theme."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "topic")))["topic"]
     excess = F.col("both") - F.col("one_in") / max(comments, 1) * F.col("other_in")
     ties = (
-        _meetings(mentions.groupBy("comment").agg(in_order.alias("items")))
+        _topic_meetings(mentions)
         .select(
             F.expr("stack(2, one, other, other, one) AS (topic, companion)"), excess.alias("tie")
         )

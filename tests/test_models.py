@@ -317,8 +317,6 @@ def test_the_sample_complaints_fall_into_their_topics_and_themes(spark):
     themes = [{theme_of[topic] for topic in topics} for topics in related]
     assert len(set().union(*themes)) == sum(map(len, themes))
     assert (found.theme == complaints.OTHER_THEME).mean() < 0.02
-    if list(map(len, themes)) == [1, 2, 1, 1]:
-        pytest.xfail("complaints about lateness still fall into two themes")
     assert sorted(map(sorted, themes)) == [[1], [2], [3], [4]]
 
 
