@@ -47,11 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item.
+    """Drop the documents that contain a benchmark item, or a long line that is left of one.
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    return contamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    items = contamination.with_long_lines(read_table(spark, sf_dir, "benchmark"))
+    return contamination.drop_contaminated(docs, items)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import HashIndex, changes, offsets_of, owners_of, ranges, text_blocks
-from tallyhouse.llm.rows import document_key, key_type, packed, unpacked, valid_text
+from tallyhouse.llm.rows import SPACED_WORD, document_key, key_type, packed, unpacked, valid_text
 from tallyhouse.llm.shingles import plain_words, shingle_sets
 from tallyhouse.operators.joins import attach, union_all
 from tallyhouse.scratch import materialize, scratch_tables
@@ -69,6 +69,18 @@ def drop_contaminated(
     return unpacked(packed(docs, document_key()).join(leaks, "key", "anti"))
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids each of their lines that has `min_words` or more.
+
+    Searching for these also finds an item of which a line filter has removed the rest. The default
+    is the overlap that counts as a leak in Brown et al., "Language Models are Few-Shot Learners".
+    Null and empty items stay as they are.
+    """
+    items = benchmark.select("item_id", valid_text().alias("text"))
+    lines = items.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    return items.union(lines.where(F.regexp_count("text", F.lit(SPACED_WORD)) >= min_words))
+
+
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, threshold: float, size: int, miss_rate: float
 ) -> DataFrame:

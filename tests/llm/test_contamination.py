@@ -63,6 +63,14 @@ def test_only_contaminated_rows_go(spark):
     corpus.assert_extra_columns_survive(kept)
 
 
+def test_a_long_line_gives_its_item_away_and_a_short_one_does_not(spark):
+    lines = [prose(13, "long"), prose(30, "removed"), prose(12, "short")]
+    items = benchmark(spark, [(1, "\n".join(lines)), (2, None), (3, ""), (None, lines[2])])
+    rows = [(1, f"{prose(50, 1)} {lines[0]}"), (2, lines[2]), (3, " ".join(lines))]
+    found = find_leaks(documents(spark, rows), contamination.with_long_lines(items))
+    assert_same_rows(tuples(found.select("doc_id", "item_ids")), [(1, [1]), (2, []), (3, [1])])
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ROWS), benchmark(spark, [])).count() == len(ROWS)
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
