@@ -21,6 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 SUSPECT_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 
 _URL = r"(?s)://([^/?#]*)([^?#]*)"
+# What may stand around a host name without changing it: a user, a final dot and a port.
+_AROUND_HOST = r"(?s)\A.*@|\.?:[0-9]*\z|\.\z"
 # Comments and scripts match as a whole and capture nothing, so that links inside them don't count.
 _LINKED_HOST = (
     r"""(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"""
@@ -47,25 +49,29 @@ def judge_urls(
     The longest `rule` that fits decides, and among equals one that blocks. Without one, a page is
     blocked if its host's `distrust` reaches `threshold` and exceeds its `trust`. `seeds` are
     hosts with a known `verdict`, such as a blocklist of any size; `default_seeds` stands in for
-    them. A url that is null or lacks `://` has an empty `host` and `path` and is allowed. Null
-    html holds no links, and repeated rows get the same answer.
+    them. In links and seeds, a host is the same whatever its case, user, port or final dot.
+
+    A url that is null or lacks `://` has an empty `host` and `path` and is allowed. Null html
+    holds no links, and repeated rows get the same answer.
     """
     host = ascii_lower(F.regexp_extract(whole_text("url"), _URL, 1))
     path = F.regexp_extract(whole_text("url"), _URL, 2)
     linked = F.array_distinct(F.regexp_extract_all(whole_text("html"), F.lit(_LINKED_HOST), 1))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), linked.alias("linked"))
     with scratch_tables(pages.sparkSession) as store:
-        ruled = store(
-            parsed.withColumn("fit", _longest_fit(rules)).select("*", "fit.*").drop("fit")
-        )
-        links = ruled.select("host", F.explode("linked").alias("target"))
-        links = links.withColumn("target", ascii_lower(F.col("target")))
-        scores = host_scores(links, default_seeds(ruled) if seeds is None else seeds)
+        fitted = parsed.withColumns({"site": _bare_host("host"), "fit": _longest_fit(rules)})
+        ruled = store(fitted.select("*", "fit.*").drop("fit"))
+        by_site = ruled.select(F.col("site").alias("host"), "verdict", "linked")
+        links = by_site.select("host", F.explode("linked").alias("target"))
+        links = links.withColumn("target", _bare_host("target"))
+        if seeds is None:
+            seeds = default_seeds(by_site, links)
+        scores = host_scores(links, seeds.select(_bare_host("host").alias("host"), "verdict"))
 
         trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
         by_links = F.when((distrust >= threshold) & (distrust > trust), BLOCK).otherwise(ALLOW)
         return materialize(
-            attach(ruled, scores, "host").select(
+            attach(ruled, scores.withColumnRenamed("host", "site"), "site").select(
                 "page_id",
                 "host",
                 "path",
@@ -77,15 +83,20 @@ def judge_urls(
         )
 
 
-def default_seeds(ruled: DataFrame) -> DataFrame:
-    """Hosts named with a `SUSPECT_WORDS` entry, and those on most of whose pages rules agree."""
-    pages = F.count("*")
+def default_seeds(ruled: DataFrame, links: DataFrame) -> DataFrame:
+    """Hosts named with a `SUSPECT_WORDS` entry, and those on most of whose pages rules agree.
+
+    A crawl tends to leave bad hosts out, so a name counts even if it is only a link's `target`.
+    """
+    crawled = ruled.select("host", "verdict", F.lit(True).alias("is_page"))
+    mentions = crawled.unionByName(links.selectExpr("target AS host"), allowMissingColumns=True)
+    pages = F.count("is_page")
     verdict = (
         F.when(F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(SUSPECT_WORDS))), BLOCK)
         .when(2 * F.count_if(F.col("verdict") == BLOCK) > pages, BLOCK)
         .when(2 * F.count_if(F.col("verdict") == ALLOW) > pages, ALLOW)
     )
-    return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
+    return mentions.groupBy("host").agg(verdict.alias("verdict")).dropna()
 
 
 def host_scores(
@@ -128,6 +139,10 @@ def host_scores(
         )
 
 
+def _bare_host(column: str) -> Column:
+    return F.regexp_replace(ascii_lower(F.col(column)), _AROUND_HOST, "")
+
+
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     dotted_host = F.concat(F.lit("."), "host")
     fits = [

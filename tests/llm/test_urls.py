@@ -61,6 +61,26 @@ def test_hosts_are_judged_by_their_links(spark):
     assert (judged["news"].trust, judged["news"].distrust) == (0.85, 0.425)
 
 
+def test_another_spelling_does_not_hide_a_host(spark):
+    # All addresses are made up for the test.
+    targets = ["bad.test:8080", "good.test@bad.test", "BAD.test.", "bad.test.:", "bad.test@ok.test"]
+    rows = [(n, f"http://h{n}.test/", f'<a href="//{to}/">') for n, to in enumerate(targets)]
+    rows += [(5, "http://h0.test:81/", None), (6, "http://guest@bad.test./", None)]
+    judged = judge_urls(pages(spark, rows), seeds=seeds(spark, ("Bad.Test", "block"))).collect()
+    assert [row.page_id for row in judged if row.verdict == "allow"] == [4]
+    assert {row.host for row in judged} >= {"h0.test:81", "guest@bad.test."}
+
+
+def test_distrust_spreads_from_hosts_that_were_not_crawled(spark):
+    # All addresses are made up for the test.
+    rows = [
+        (1, "http://farm.test/", '<a href="http://free-casino.test/">'),
+        (2, "http://blog.test/", '<a href="http://roads.test/">'),
+    ]
+    verdicts = judge_urls(pages(spark, rows)).select("page_id", "verdict")
+    assert_same_rows(tuples(verdicts), [(1, "block"), (2, "allow")])
+
+
 def test_scores_solve_personalised_pagerank(spark):
     rng, hosts, damping = random.Random(0), 30, 0.5
     links = {(rng.randrange(hosts), rng.choice([0, rng.randrange(hosts)])) for _ in range(120)}
