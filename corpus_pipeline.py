@@ -59,6 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, a row per use, with `epoch` and `position`.
 
     Null is a source of its own, texts without words aren't used, and repeated rows count apart.
+    Columns that are already named `epoch` or `position` are replaced.
     """
     return mixing.mix_sources(docs, mixing.rotating_schedules(docs, CURRICULUM), WORD_BUDGET)
 

@@ -67,7 +67,8 @@ def mix_sources(
 ) -> DataFrame:
     """The rows that `plan_mix` takes, once per `epoch` and range-sorted by `position`.
 
-    Rows that agree in id, source and text all get the other columns of one of them.
+    Rows that agree in id, source and text all get the other columns of one of them. Columns that
+    are already named `epoch` or `position` are replaced, so a mix can be mixed again.
     """
     plan = _plan(docs, schedules, budget, max_epochs, seed)
     uses = plan.select("key", F.posexplode("positions").alias("epoch", "position"))

@@ -106,6 +106,14 @@ def test_documents_come_out_in_training_order(spark):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(mixed))
 
 
+def test_an_earlier_epoch_and_position_are_replaced(spark):
+    docs = sourced(spark, [(1, "two words", "web")])
+    docs = docs.withColumns({"epoch": F.lit("old"), "position": F.create_map(F.lit(1), F.lit(2))})
+    mixed = mix_sources(docs, schedules(spark, web=[1.0]), budget=2)
+    assert mixed.columns == docs.columns
+    assert tuples(mixed.select("epoch", "position")) == [(0, 0.25), (1, 0.75)]
+
+
 def test_no_documents(spark):
     docs = sourced(spark, [])
     assert mix_sources(docs, rotating_schedules(docs, queries.CURRICULUM)).count() == 0
