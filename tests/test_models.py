@@ -100,6 +100,19 @@ def test_the_rarest_of_many_lanes_has_an_effect_of_its_own(spark, tmp_path):
     assert days.pop(orders[-1]["order_id"]) > 1.5 * max(days.values())
 
 
+def test_a_handful_of_deliveries_already_tells_lanes_apart(spark, tmp_path):
+    orders = []
+    for customer, duration in (("near", 3), ("far", 25)):
+        for day in ["2018-01-10"] * 4 + ["2018-08-10"]:
+            times = [str(at(day) + timedelta(days)) for days in (0, duration, 30)]
+            orders.append(order(f"o{len(orders)}", customer, "delivered", *times))
+    customers = records("customer_id customer_state", ("near", "SP"), ("far", "AM"))
+    folder = write_tables(tmp_path, {tables.ORDERS: orders, tables.CUSTOMERS: customers})
+    predicted = QUERIES["delivery_days_model"](spark, folder)
+    days = dict(tuples(predicted.select("order_id", "predicted_days")))
+    assert days["o4"] < days["o9"]
+
+
 def test_a_line_times_a_season_is_continued():
     def truth(month):
         return (1000 + 30 * month) * (1.6 if month % 12 == 10 else 1.0)
