@@ -4,14 +4,15 @@ Each link is a logistic model of one category. It sees the words and word stems
 holds, a few measures of the text's shape, and the probabilities that the links before it gave.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import HashIndex, block_bounds, flat_bytes, offsets_of
+from tallyhouse.llm.arrays import HashIndex, block_bounds, changes, flat_bytes, offsets_of, ranges
 from tallyhouse.llm.shingles import Words, plain_words, sorted_distinct
 
 # Stems let a model recognise forms of a word that the examples lack.
@@ -22,6 +23,11 @@ _STEPS = 200
 _STEP_SIZE = 0.15
 _LASSO_PENALTY = 0.5
 _RIDGE_PENALTY = 0.1
+# Columns are multiplied in blocks of about this many entries, to keep temporary arrays small.
+_BLOCK_ENTRIES = 65_536
+
+# Works like `map`, but is free to make its calls elsewhere and side by side.
+Mapper = Callable[[Callable, Sequence], Iterable]
 
 
 class Features(NamedTuple):
@@ -59,7 +65,7 @@ class Link(NamedTuple):
         """The chance that each text is of the category."""
         products = self.term_weights[features.terms] * features.amounts
         sums = np.bincount(features.rows, products, len(features.dense))
-        return (1 + np.tanh((sums + features.dense @ self.dense_weights + self.bias) / 2)) / 2
+        return _logistic(sums + features.dense @ self.dense_weights + self.bias)
 
 
 @dataclass(frozen=True)
@@ -79,19 +85,23 @@ class ClassifierChain:
         labels: np.ndarray,
         folds: np.ndarray,
         min_evidence: float,
+        mapper: Mapper = map,
     ) -> "ClassifierChain":
         """Fit one link per column of `labels`, in which NaN means unknown.
 
         Later links learn from out-of-fold probabilities: each example's comes from a model that
         never saw its fold, so it is as uncertain as those of new texts will be.
         """
-        links = []
-        for position, label in enumerate(labels.T):
-            known = ~np.isnan(label)
-            links.append(_fit_link(features.subset(known), label[known], min_evidence))
-            if position + 1 < len(categories):
-                features = features.extended(out_of_fold(features, label, folds, min_evidence))
-        return cls(tuple(categories), vocabulary, tuple(links))
+        measures = features.dense.shape[1]
+        for label in labels.T[:-1]:
+            features = features.extended(out_of_fold(features, label, folds, min_evidence, mapper))
+
+        def link_at(position: int) -> Link:
+            known = ~np.isnan(labels[:, position])
+            seen = features._replace(dense=features.dense[:, : measures + position])
+            return _fit_link(seen.subset(known), labels[known, position], min_evidence)
+
+        return cls(tuple(categories), vocabulary, tuple(mapper(link_at, range(len(categories)))))
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """A row of probabilities per text. They are all zero for a text without words."""
@@ -131,15 +141,13 @@ def extract_features(texts: pa.Array, vocabulary: HashIndex) -> Features:
 
 
 def evidence(hits: np.ndarray, texts: np.ndarray, base_rate: float) -> np.ndarray:
-    """The G statistic that a term, held by `texts` examples with `hits`, doubles the odds.
+    """The G statistic for terms held by `texts` examples, `hits` of them positive.
 
-    Asking for more than a mere difference keeps out the common words, whose slight leanings
-    would fill the feature matrix without telling anything.
+    It is zero for terms that are not positive more often than examples in general.
     """
-    doubled = 2 * base_rate / (1 + base_rate)
-    rate = np.maximum(hits / np.maximum(texts, 1), doubled)
-    misses = (texts - hits) * np.log(np.maximum(1 - rate, 1e-12) / (1 - doubled))
-    return 2 * (hits * np.log(rate / doubled) + misses)
+    rate = np.maximum(hits / np.maximum(texts, 1), base_rate)
+    misses = (texts - hits) * np.log(np.maximum(1 - rate, 1e-12) / (1 - base_rate))
+    return 2 * (hits * np.log(rate / base_rate) + misses)
 
 
 def smoothed_rate(positives: float, examples: float) -> float:
@@ -148,15 +156,23 @@ def smoothed_rate(positives: float, examples: float) -> float:
 
 
 def out_of_fold(
-    features: Features, label: np.ndarray, folds: np.ndarray, min_evidence: float
+    features: Features,
+    label: np.ndarray,
+    folds: np.ndarray,
+    min_evidence: float,
+    mapper: Mapper = map,
 ) -> np.ndarray:
     """Each example's probability under a link fitted on the other folds."""
-    probabilities = np.zeros(len(label))
-    for fold in np.unique(folds):
+
+    def predict(fold: int) -> np.ndarray:
         held_out = folds == fold
         rest = ~held_out & ~np.isnan(label)
         link = _fit_link(features.subset(rest), label[rest], min_evidence)
-        probabilities[held_out] = link.probabilities(features.subset(held_out))
+        return link.probabilities(features.subset(held_out))
+
+    probabilities, numbers = np.zeros(len(label)), np.unique(folds).tolist()
+    for fold, predicted in zip(numbers, mapper(predict, numbers), strict=True):
+        probabilities[folds == fold] = predicted
     return probabilities
 
 
@@ -170,24 +186,62 @@ def _fit_link(features: Features, label: np.ndarray, min_evidence: float) -> Lin
     base_odds = np.log(base_rate / (1 - base_rate))
     texts = np.bincount(features.terms, minlength=size)
     hits = np.bincount(features.terms, label[features.rows], size)
-    telling = evidence(hits, texts, base_rate) >= min_evidence
-    scales = telling * (np.log((hits + base_rate) / (texts - hits + 1 - base_rate)) - base_odds)
+    telling = (evidence(hits, texts, base_rate) >= min_evidence) & (texts > 0)
+    scales = (np.log((hits + base_rate) / (texts - hits + 1 - base_rate)) - base_odds)[telling]
+    columns, used = _TermColumns(features.entries(telling[features.terms])), len(scales)
     centre = features.dense.sum(axis=0) / max(len(label), 1)
-    centred = features.entries(telling[features.terms])._replace(dense=features.dense - centre)
-
-    def link_of(values: np.ndarray) -> Link:
-        return Link(values[:size] * scales, values[size:-1], values[-1] + base_odds)
+    centred = features.dense - centre
 
-    values, momentum, variance = np.zeros((3, size + len(centre) + 1))
+    values, momentum, variance = np.zeros((3, used + len(centre) + 1))
     for step in range(_STEPS):
-        errors = link_of(values).probabilities(centred) - label
-        by_term = np.bincount(centred.terms, errors[centred.rows] * centred.amounts, size)
-        by_term = by_term * scales + _LASSO_PENALTY
-        gradient = np.concatenate([by_term, errors @ centred.dense, [errors.sum()]])
+        sums = columns.sum_by_text(values[:used] * scales) + centred @ values[used:-1]
+        errors = _logistic(sums + values[-1] + base_odds) - label
+        by_term = columns.sum_by_term(errors) * scales + _LASSO_PENALTY
+        gradient = np.concatenate([by_term, errors @ centred, [errors.sum()]])
         gradient += _RIDGE_PENALTY * values
         momentum += 0.1 * (gradient - momentum)
         variance += 0.05 * (gradient**2 - variance)
         values -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(variance) + 1e-8)
-        values[:size] = np.maximum(values[:size], 0)
-    link = link_of(values)
-    return link._replace(bias=link.bias - centre @ link.dense_weights)
+        values[:used] = np.maximum(values[:used], 0)
+    term_weights, dense_weights = np.zeros(size), values[used:-1]
+    term_weights[telling] = values[:used] * scales
+    return Link(term_weights, dense_weights, values[-1] + base_odds - centre @ dense_weights)
+
+
+class _TermColumns:
+    """The entries of some features as a sparse matrix, with a column per term that occurs."""
+
+    def __init__(self, features: Features):
+        order = np.argsort(features.terms, kind="stable")
+        self.rows, self.amounts = features.rows[order], features.amounts[order]
+        self.texts = len(features.dense)
+        sizes = np.bincount(features.terms)
+        self.sizes = sizes[sizes > 0]
+        self.offsets = offsets_of(self.sizes)
+        firsts = np.flatnonzero(changes(self.offsets[:-1] // _BLOCK_ENTRIES))
+        self.blocks = list(pairwise([*firsts, len(self.sizes)]))
+
+    def sum_by_text(self, weights: np.ndarray) -> np.ndarray:
+        """The matrix times `weights`. The lasso leaves most at zero, and those cost nothing."""
+        sums = np.zeros(self.texts)
+        for first, end in self.blocks:
+            if len(weighted := first + np.flatnonzero(weights[first:end])):
+                sizes = self.sizes[weighted]
+                entries = ranges(self.offsets[weighted], sizes)
+                products = np.repeat(weights[weighted], sizes) * self.amounts[entries]
+                np.add.at(sums, self.rows[entries], products)
+        return sums
+
+    def sum_by_term(self, errors: np.ndarray) -> np.ndarray:
+        """The transposed matrix times `errors`, which has a value per text."""
+        sums = np.empty(len(self.sizes))
+        for first, end in self.blocks:
+            entries = slice(self.offsets[first], self.offsets[end])
+            products = errors.take(self.rows[entries])
+            products *= self.amounts[entries]
+            sums[first:end] = np.add.reduceat(products, self.offsets[first:end] - entries.start)
+        return sums
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

@@ -4,12 +4,14 @@ Fitting reads a bounded sample of the labelled rows. Scoring reads every whole t
 shuffle.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import HashIndex, as_lists, flat_lists, owners_of, text_blocks
@@ -80,7 +82,8 @@ def fit_chain(
     features = Features(owners_of(offsets), terms, amounts, dense, len(vocabulary.keys))
     labels = flat_lists(table["labels"])[0].reshape(-1, len(categories))
     fold = table["fold"].to_numpy()
-    return ClassifierChain.fit(categories, vocabulary, features, labels, fold, min_evidence)
+    mapper = partial(_map_in_tasks, examples.sparkSession)
+    return ClassifierChain.fit(categories, vocabulary, features, labels, fold, min_evidence, mapper)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain, threshold: float = 0.5) -> DataFrame:
@@ -112,6 +115,19 @@ def _probabilities(chain: ClassifierChain) -> Column:
     return predict(valid_text())
 
 
+def _map_in_tasks(spark: SparkSession, function: Callable, values: Sequence) -> list:
+    """Call `function` on each value in a task of its own.
+
+    It travels compressed with all that it refers to, since every executor keeps a copy on disk.
+    """
+    packed = spark.sparkContext.broadcast(zlib.compress(cloudpickle.dumps(function), 1))
+    try:
+        tasks = spark.sparkContext.parallelize(values, max(len(values), 1))
+        return tasks.map(lambda at: cloudpickle.loads(zlib.decompress(packed.value))(at)).collect()
+    finally:
+        packed.destroy()
+
+
 def _screened_terms(
     rows: DataFrame, categories: int, min_evidence: float, store: Store
 ) -> HashIndex:

@@ -76,6 +76,15 @@ def test_out_of_fold_probabilities_ignore_their_own_labels():
     assert (honest[folds != 0] != flipped[folds != 0]).all()
 
 
+def test_a_word_is_learnt_from_four_examples():
+    texts = pa.array([f"plain words {INSULT * (n < 4)}" for n in range(400)] + [INSULT, "plain"])
+    features = extract_features(texts, HashIndex(term_hashes(plain_words(texts))))
+    features = features._replace(dense=np.zeros_like(features.dense))
+    folds, label = np.arange(402) // 400, (np.arange(402) < 52).astype(float)
+    abusive, harmless = out_of_fold(features, label, folds, 12)[400:]
+    assert harmless < 0.5 < abusive
+
+
 def test_the_sample_is_bounded(spark):
     docs = documents(spark, [(n, "text") for n in range(50)])
     labels = small_frame(spark, [(n, 0, 0, 0) for n in range(500)], LABEL_SCHEMA)
@@ -99,3 +108,23 @@ def test_held_out_accuracy_on_the_sample_corpus(spark):
     flagged, toxic = np.array(tuples(scores.join(labels, "doc_id").select("is_toxic", "toxic"))).T
     assert (flagged & toxic).sum() >= 0.98 * flagged.sum()
     assert (flagged & toxic).sum() >= 0.9 * toxic.sum()
+
+
+def test_abuse_is_found_in_every_language_of_a_small_corpus(spark):
+    # How the invented abusive words of the sample corpus begin.
+    stems = "achlich|achkeit|réeux|réê|bomente|boco|clown|idiot|loser|moron|scum|stupid|trash"
+    folder = data_dir("sf0.01")
+    docs, labels = (queries.read_table(spark, folder, t) for t in ("documents", "labels"))
+    abusive = F.regexp_count("text", F.lit(rf"(?iU)\b(?:{stems})")) >= 3
+    scores = (
+        queries.toxic_documents(spark, folder)
+        .join(docs.select("doc_id", "lang", abusive.alias("abusive")), "doc_id")
+        .join(labels, "doc_id", "left")
+        .toPandas()
+    )
+    found = scores[scores.abusive.eq(True)]
+    assert found[found.lang != "en"].is_toxic.mean() > 0.5
+    unlabelled_found = found[found.toxic.isna() & found.is_toxic]
+    assert set(unlabelled_found.lang) == {"de", "en", "es", "fr"}
+    assert (scores[scores.toxic == 1].groupby("lang").is_toxic.mean() >= 0.7).all()
+    assert scores[scores.toxic == 0].is_toxic.mean() < 0.01
