@@ -105,8 +105,9 @@ def host_scores(
     """The `trust` and `distrust` of every `host` that `seeds` reach over `links` to a `target`.
 
     Every seed starts with 1, so a score means the same in a graph of any size. Each step passes
-    `damping` of what a host has just received on to its neighbours in equal parts, until no host
-    receives `tolerance`. Repeated links count once, and a host's links to itself not at all.
+    `damping` of what a host has just received on to its neighbours in equal parts, until all
+    further steps together could add no more than `tolerance` to the sum of all scores. Repeated
+    links count once, and a host's links to itself not at all.
     """
     with scratch_tables(links.sparkSession) as store:
         pairs = links.where("host != target AND host != '' AND target != ''")
@@ -118,7 +119,9 @@ def host_scores(
         waves = [
             store(seeds.select("verdict", "host", F.lit(1.0).alias("score")).dropna().distinct())
         ]
-        while waves[-1].agg(F.zeroifnull(F.max("score"))).first()[0] >= tolerance:
+        # A wave is at most `damping` times the one before, so a geometric series bounds the rest.
+        still_to_come = F.zeroifnull(F.sum("score")) * damping / (1 - damping)
+        while waves[-1].agg(still_to_come).first()[0] >= tolerance:
             passed_on = (
                 arcs.join(waves[-1], ["verdict", "host"])
                 .groupBy("verdict", F.col("neighbour").alias("host"))

@@ -97,6 +97,16 @@ def test_scores_solve_personalised_pagerank(spark):
         assert scores == pytest.approx(exact, abs=2e-3)
 
 
+def test_distrust_that_fans_out_thinly_gathers_again(spark):
+    # All addresses are made up for the test.
+    farms = [f"http://farm{n}.test/" for n in range(100)]
+    rows = [(n, url, '<a href="http://bad.test/">') for n, url in enumerate(farms)]
+    rows.append((100, "http://hub.test/", "".join(f'<a href="{url}">' for url in farms)))
+    judged = judge_urls(pages(spark, rows), seeds=seeds(spark, ("bad.test", "block")))
+    hub = judged.where("host = 'hub.test'").first()
+    assert (hub.verdict, hub.distrust) == ("block", pytest.approx(0.85**2))
+
+
 def test_no_pages(spark):
     assert judge_urls(pages(spark, []), queries.URL_RULES).count() == 0
 
