@@ -7,7 +7,7 @@ a rare complaint is found as readily as a common one.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import marker_to_null
@@ -19,8 +19,8 @@ from tallyhouse.scratch import materialize
 
 OTHER_THEME = 0
 
-# A word or topic meets this many that follow it, which keeps a long comment's cost linear.
-_REACH = 6
+# A comment's pairs are listed in tiles of this many items a side, so tasks share a long one.
+_TILE_ITEMS = 256
 # Meetings in fewer comments than this are put down to chance.
 _FEWEST_MEETINGS = 3
 # Two words are one topic if they meet in this share of the comments of each.
@@ -107,20 +107,40 @@ def classify_complaints(reviews: DataFrame, language: str = "english") -> DataFr
     )
 
 
-def _meetings(lists: DataFrame) -> DataFrame:
-    """For `items` that recur near each other: the lists with `both`, `one_in` and `other_in`."""
-    items = F.col("items")
-    nearby = F.transform(
-        items,
-        lambda one, at: F.transform(
-            F.slice(items, at + 2, _REACH),
-            lambda other: F.struct(F.least(one, other), F.greatest(one, other)),
-        ),
+def _meetings(held: DataFrame) -> DataFrame:
+    """For items that recur together: the comments with `both`, `one_in` and `other_in`.
+
+    `held` has a row per `comment` and distinct `item`. Two items meet however far apart they are.
+    """
+    uses = materialize(held.groupBy("item").count().where(F.col("count") >= _FEWEST_MEETINGS))
+    lists = (
+        attach(held, uses, "item", how="semi")
+        .groupBy("comment")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
+        .groupBy("items")
+        .agg(F.count("*").alias("comments"))
+    )
+
+    def tile_starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("items"), F.lit(_TILE_ITEMS)))
+
+    tiles = (
+        lists.withColumn("top", tile_starts(F.lit(1)))
+        .withColumn("left", tile_starts(F.col("top")))
+        .select(
+            "comments",
+            F.slice("items", F.col("top"), _TILE_ITEMS).alias("ones"),
+            F.slice("items", F.col("left"), _TILE_ITEMS).alias("others"),
+        )
+        .repartition(held.sparkSession.sparkContext.defaultParallelism)
     )
-    pairs = lists.select(F.inline(F.flatten(nearby)).alias("one", "other")).groupBy("one", "other")
-    uses = lists.select(F.explode(items).alias("item")).groupBy("item").count()
     return (
-        pairs.agg(F.count("*").alias("both"))
+        tiles.select("comments", "others", F.explode("ones").alias("one"))
+        .select("comments", "one", F.explode("others").alias("other"))
+        .where("one < other")
+        .groupBy("one", "other")
+        .agg(F.sum("comments").alias("both"))
         .where(F.col("both") >= _FEWEST_MEETINGS)
         .transform(attach, uses.toDF("one", "one_in"), "one")
         .transform(attach, uses.toDF("other", "other_in"), "other")
@@ -130,7 +150,8 @@ def _meetings(lists: DataFrame) -> DataFrame:
 def _topic_mentions(complaints: DataFrame) -> DataFrame:
     """Each `topic` of which a `comment` has half the `words` or more, and its first `place`."""
     inseparable = F.col("both") >= _INSEPARABLE * F.greatest("one_in", "other_in")
-    roots = connected_components(_meetings(complaints).where(inseparable).select("one", "other"))
+    words = complaints.select("comment", F.explode("items").alias("item"))
+    roots = connected_components(_meetings(words).where(inseparable).select("one", "other"))
     uses = (
         complaints.select("comment", F.posexplode("items").alias("place", "node"))
         .transform(attach, roots, "node")
@@ -154,8 +175,7 @@ def _topic_mentions(complaints: DataFrame) -> DataFrame:
 
 
 def _topic_meetings(mentions: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("place", "topic")))["topic"]
-    return _meetings(mentions.groupBy("comment").agg(in_order.alias("items")))
+    return _meetings(mentions.select("comment", F.col("topic").alias("item")))
 
 
 def _without_shared_words(mentions: DataFrame) -> DataFrame:

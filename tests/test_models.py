@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -317,6 +318,22 @@ def test_a_rare_theme_is_found_among_thousands_of_commoner_words(spark):
     assert {row.review_id for row in found.collect()} == {row[0] for row in rows[6000:]}
 
 
+@pytest.mark.parametrize("length", [9, 300])
+def test_topics_meet_however_far_apart_they_stand(spark, length):
+    lists = [range(length), range(length), range(length - 1, -1, -1), (0, length, length - 1)]
+    rows = [(n, at, f"t{t:03}") for n, topics in enumerate(lists) for at, t in enumerate(topics)]
+    holders = {topic: {n for n, _, held in rows if held == topic} for _, _, topic in rows}
+    expected = [
+        (one, other, both, len(holders[one]), len(holders[other]))
+        for one, other in combinations(sorted(holders), 2)
+        if (both := len(holders[one] & holders[other])) >= 3
+    ]
+    met = complaints._topic_meetings(
+        small_frame(spark, rows, "comment long, place int, topic string")
+    )
+    assert_same_rows(tuples(met.select("one", "other", "both", "one_in", "other_in")), expected)
+
+
 def test_the_sample_complaints_fall_into_their_topics_and_themes(spark):
     reviews = spark.read.parquet(f"{data_dir('sf0.1')}/reviews.parquet")
     found = complaints.classify_complaints(reviews).toPandas()
