@@ -18,10 +18,13 @@ from tallyhouse.operators.filters import where_known
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ordered import running_sums
 from tallyhouse.scratch import materialize
+from tallyhouse.session import tasks_for
 
 _WHOLE_CATALOG = "all"
 # Shelves are cut into sections that double in length, the first holding this many products.
 _FIRST_SECTION = 16
+# A task lists or ranks about this many offers. It affects memory only, never results.
+OFFERS_PER_TASK = 500_000
 # The likings for the whole catalog that are tried. With the last, popularity alone decides.
 PRIORS = (1.0, 3.0, 10.0, 30.0, 100.0, 1e9)
 TRIAL_PERIOD = timedelta(days=180)
@@ -79,23 +82,22 @@ def _ranked(
     """The best products of the customers in `purchases`, under each of the `priors`."""
     shelves = materialize(shelves)
     # Going as much deeper into a shelf as they own of it, customers find enough new products.
-    visits = _visits(purchases, shelves).withColumn("depth", F.col("owned") + count)
-    sections = F.explode(F.sequence(F.lit(0), _section(F.col("depth"))))
-    is_general, appeal = F.col("shelf") == _WHOLE_CATALOG, F.col("appeal")
-    offers = (
-        visits.withColumn("section", sections)
-        .join(shelves.withColumn("section", _section(F.col("place"))), ["shelf", "section"])
-        .where(F.col("place") <= F.col("depth"))
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.max(F.when(is_general, appeal)).alias("general"),
-            F.max(F.when(~is_general, F.col("owned") * appeal)).alias("personal"),
-        )
+    visits = materialize(_visits(purchases, shelves).withColumn("depth", F.col("owned") + count))
+    offered = visits.agg(F.zeroifnull(F.sum("depth"))).first()[0]
+    listing_tasks, ranking_tasks = (
+        tasks_for(visits.sparkSession, rows, OFFERS_PER_TASK)
+        for rows in (offered, offered * len(priors))
     )
+    own = purchases.select("customer_id", "product_id", F.lit(True).alias("is_own")).dropna()
     score = F.greatest(F.col("prior") * F.col("general"), "personal")
     best_first = Window.partitionBy("prior", "customer_id").orderBy(score.desc(), "product_id")
     return (
-        offers.join(purchases, ["customer_id", "product_id"], "anti")
+        _offers(visits, shelves, listing_tasks)
+        .unionByName(own, allowMissingColumns=True)
+        .repartition(ranking_tasks, "customer_id")
+        .groupBy("customer_id", "product_id")
+        .agg(*(F.max(name).alias(name) for name in ("general", "personal", "is_own")))
+        .where(F.isnull("is_own"))
         .withColumn("prior", F.explode(F.lit(list(priors))))
         .withColumn("rec_rank", F.row_number().over(best_first))
         .where(F.col("rec_rank") <= count)
@@ -103,6 +105,42 @@ def _ranked(
     )
 
 
+def _offers(visits: DataFrame, shelves: DataFrame, tasks: int) -> DataFrame:
+    """The products down to each visit's `depth`, with their `general` or `personal` appeal.
+
+    Every customer comes to the front of the same few shelves. The visitors of a busy section are
+    therefore dealt out among lanes, each of which has a copy of the section.
+    """
+    spot = ["shelf", "section"]
+    visits = visits.withColumn("section", F.explode(F.sequence(F.lit(0), _section(F.col("depth")))))
+    taken = F.least("depth", _FIRST_SECTION * F.pow(2, "section"))
+    demand = visits.groupBy(spot).agg(F.ceil(F.sum(taken) / OFFERS_PER_TASK).alias("lanes"))
+    # Each of these sections fills a task, so the broadcast is bounded by the number of tasks.
+    busy = F.broadcast(materialize(demand.where(F.col("lanes") > 1)))
+    lanes = F.coalesce("lanes", F.lit(1))
+    dealt = visits.join(busy, spot, "left").withColumn(
+        "lane", F.pmod(F.xxhash64("customer_id"), lanes)
+    )
+    copied = (
+        shelves.withColumn("section", _section(F.col("place")))
+        .join(busy, spot, "left")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    )
+    key = [*spot, "lane"]
+    dealt, copied = (side.drop("lanes").repartition(tasks, *key) for side in (dealt, copied))
+    is_general, appeal = F.col("shelf") == _WHOLE_CATALOG, F.col("appeal")
+    return (
+        dealt.join(copied, key)
+        .where(F.col("place") <= F.col("depth"))
+        .select(
+            "customer_id",
+            "product_id",
+            F.when(is_general, appeal).alias("general"),
+            F.when(~is_general, F.col("owned") * appeal).alias("personal"),
+        )
+    )
+
+
 def _shelves(purchases: DataFrame, groups: DataFrame, obvious: int = 10) -> DataFrame:
     """Each candidate's `place` on its shelves, and as `appeal` its share of their purchases."""
     popularity = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))

@@ -10,12 +10,14 @@ matrix factorisation fails on a large catalog. Ids stay the strings that they ar
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.scratch import materialize, scratch_tables
+from tallyhouse.session import tasks_for
 
 # The assumed share of a customer's purchases that come from their favourite group.
 _LOYALTY = 0.5
 _ENDS = ("customer_id", "product_id")
+# A task holds the beliefs of about this many purchases.
+PURCHASES_PER_TASK = 200_000
 
 
 def taste_groups(purchases: DataFrame, groups: int = 24, sweeps: int = 6) -> DataFrame:
@@ -29,19 +31,47 @@ def taste_groups(purchases: DataFrame, groups: int = 24, sweeps: int = 6) -> Dat
     )
     edges = purchases.join(F.broadcast(seeds), "product_id", "left")
     edges = edges.select(*_ENDS, first_belief.alias("belief"))
+    tasks = tasks_for(purchases.sparkSession, purchases.count(), PURCHASES_PER_TASK)
+    crowded = {end: _crowded(purchases, end) for end in _ENDS}
     with scratch_tables(purchases.sparkSession) as store:
         for end in _ENDS * sweeps:
             seen = Observation()
-            edges = store(edges.observe(seen, _per_group("avg", "belief", groups).alias("sizes")))
-            heard = edges.withColumn("evidence", _evidence(seen.get["sizes"]))
-            totals = heard.groupBy(end).agg(_per_group("sum", "evidence", groups).alias("total"))
-            edges = _without_own_evidence(attach(heard, totals, end))
+            edges = store(edges.observe(seen, _per_group("avg(belief[{}])", groups).alias("sizes")))
+            heard = _with_totals(edges, end, seen.get["sizes"], crowded[end], tasks)
+            edges = _without_own_evidence(heard)
         likeliest = F.array_position("total", F.array_max("total"))
-        return materialize(totals.select("product_id", likeliest.alias("group")))
+        return materialize(heard.select("product_id", likeliest.alias("group")).distinct())
 
 
-def _per_group(aggregate: str, column: str, groups: int) -> Column:
-    return F.expr(f"array({', '.join(f'{aggregate}({column}[{at}])' for at in range(groups))})")
+def _crowded(purchases: DataFrame, end: str) -> DataFrame | None:
+    """The customers or products whose purchases fill several `lanes` of a task each, if any."""
+    lanes = F.ceil(F.count("*") / PURCHASES_PER_TASK).alias("lanes")
+    crowded = materialize(purchases.groupBy(end).agg(lanes).where(F.col("lanes") > 1))
+    return None if crowded.isEmpty() else F.broadcast(crowded)
+
+
+def _with_totals(
+    edges: DataFrame, end: str, sizes: list[float | None], crowded: DataFrame | None, tasks: int
+) -> DataFrame:
+    """Add each purchase's `evidence` and the `total` at its `end`, shuffling the beliefs once.
+
+    The few `crowded` ends are summed up beforehand, so that their purchases need not meet.
+    """
+    evidence, groups = _evidence(sizes), len(sizes)
+    key = [end] if crowded is None else [end, "lane"]
+    total = _per_group(f"sum(evidence[{{}}]) OVER (PARTITION BY {', '.join(key)})", groups)
+    if crowded is not None:
+        heard = edges.join(crowded, end).withColumn("evidence", evidence)
+        sums = _per_group("sum(evidence[{}])", groups).alias("crowd_total")
+        edges = edges.join(F.broadcast(heard.groupBy(end, "lanes").agg(sums)), end, "left")
+        edges = edges.withColumn("lane", F.pmod(F.xxhash64(*_ENDS), "lanes"))
+        total = F.coalesce("crowd_total", total)
+    dealt = edges.repartition(tasks, *key)
+    return dealt.withColumn("evidence", evidence).withColumn("total", total)
+
+
+def _per_group(template: str, groups: int) -> Column:
+    return F.expr(f"array({', '.join(map(template.format, range(groups)))})")
 
 
 def _evidence(sizes: list[float | None]) -> Column:
