@@ -50,3 +50,12 @@ def test_beliefs_are_shuffled_once_and_without_their_evidence(purchases):
     edges = purchases.withColumn("belief", F.lit([0.5, 0.5]))
     heard = tastes._with_totals(edges, "product_id", [0.5, 0.5], None, 8)
     assert shuffles(heard) == [({"customer_id", "product_id", "belief"}, 800)]
+
+
+def test_ranking_by_category_takes_more_tasks_for_more_offers(purchases, monkeypatch):
+    groups = purchases.selectExpr("product_id", "right(product_id, 1) AS group").distinct()
+    expected = tuples(recommendations.recommend(purchases, groups))
+    monkeypatch.setattr(recommendations, "OFFERS_PER_TASK", 300)
+    found = recommendations.recommend(purchases, groups)
+    assert_same_rows(tuples(found), expected)
+    assert max(rows_per_task(found).values()) < len(expected) / 10
