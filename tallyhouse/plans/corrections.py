@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import nan_to_null
-from tallyhouse.operators.joins import join_matching_nulls, sized
+from tallyhouse.operators.joins import Sieve, union_all
 from tallyhouse.plans.incremental import derive_anew, with_applied_updates
 from tallyhouse.plans.inputs import inputs_as_built
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_tables
 from tallyhouse.sources.tables import CUSTOMERS, FACTS, ORDER_ITEMS, PAYMENTS, PRODUCTS, Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -25,6 +25,7 @@ JOIN_KEYS = {
 }
 # Orders whose fact rows lag behind the raw tables. It is empty unless a run was stopped.
 STALE_ORDERS = Table("stale_orders", {"order_id": "string", "order_year": "int"}, ("order_year",))
+_DIGEST = ("first_half", "second_half")
 
 
 class Correction(NamedTuple):
@@ -37,54 +38,53 @@ class Correction(NamedTuple):
 def apply_corrected_table(warehouse: Warehouse, table: Table, corrected: DataFrame) -> Correction:
     """Replace a raw table, and derive anew the fact rows of just the orders that this affects.
 
-    What changed is found by comparing whole rows, repeats counted, with NaN as null and null
-    equal to null. The affected orders are noted before the raw table is replaced, so a stopped
-    run can be started again. Applying the same table twice changes nothing.
+    What changed is found by comparing 128-bit digests of whole rows, repeats counted, with NaN as
+    null and null equal to null. The affected orders are noted before the raw table is replaced,
+    so a stopped run can be started again. Applying the same table twice changes nothing.
     """
     key = JOIN_KEYS[table]
     facts = warehouse.read_for_update(FACTS)
     layout = Table(table.name, {**table.types, **dict(corrected.dtypes)})
-    if warehouse.has(table):
-        changes = materialize(_changed_keys(warehouse.read(layout), layout.conform(corrected), key))
-        stale = join_matching_nulls(facts, sized(changes.select(key)), key, "semi")
-    else:
-        changes = corrected.select(F.lit(1).alias("added"), F.lit(0).alias("removed"))
-        stale = facts
-    totals = changes.agg(*(F.zeroifnull(F.sum(name)) for name in Correction._fields)).first()
-    log.info("%s: %d rows added, %d removed", table.name, *totals)
-
-    warehouse.merge(STALE_ORDERS, materialize(STALE_ORDERS.conform(stale).distinct()), ["order_id"])
-    warehouse.replace(table, corrected)
+    with scratch_tables(warehouse.spark) as store:
+        corrected = store(corrected)
+        if warehouse.has(table):
+            changes, keys = _differences(warehouse.read(layout), layout.conform(corrected), key)
+            stale = Sieve.of(keys).matching(facts)
+        else:
+            changes, stale = corrected.select(F.lit(1).alias("surplus")), facts
+        counts = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (1, -1))
+        totals = changes.agg(*map(F.zeroifnull, counts)).first()
+        log.info("%s: %d rows added, %d removed", table.name, *totals)
+
+        stale = materialize(STALE_ORDERS.conform(stale).distinct())
+        warehouse.merge(STALE_ORDERS, stale, ["order_id"])
+        warehouse.replace(table, corrected)
     _catch_up(warehouse)
     return Correction(*totals)
 
 
-def _changed_keys(stored: DataFrame, corrected: DataFrame, key: str) -> DataFrame:
-    """Per key under which the tables differ: the rows `added` and `removed`."""
-    numbers = {name: nan_to_null(name) for name, kind in stored.dtypes if kind == "double"}
-    signed = [
-        rows.withColumns(numbers).select(F.struct("*").alias("row"), F.lit(sign).alias("sign"))
-        for rows, sign in ((corrected, 1), (stored, -1))
+def _differences(stored: DataFrame, corrected: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `surplus` of each row that `corrected` has more or less often, and those rows' keys."""
+    cells = [
+        nan_to_null(f"`{name}`") if kind == "double" else F.col(f"`{name}`")
+        for name, kind in stored.dtypes
     ]
-    surplus = F.col("surplus")
-    return (
-        signed[0]
-        .union(signed[1])
-        .groupBy("row")
-        .agg(F.sum("sign").alias("surplus"))
-        .where(surplus != 0)
-        .groupBy(f"row.{key}")
-        .agg(
-            F.sum(F.greatest(surplus, F.lit(0))).alias("added"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("removed"),
-        )
+    # The hash skips nulls, so their places go into it as well.
+    content = [*cells, *map(F.isnull, cells)]
+    digest = [F.xxhash64(F.lit(half), *content).alias(half) for half in _DIGEST]
+    signed = union_all(
+        rows.select(key, *digest, F.lit(sign).alias("sign"))
+        for rows, sign in ((corrected, 1), (stored, -1))
     )
+    surplus = signed.groupBy(*_DIGEST).agg(F.sum("sign").alias("surplus"))
+    changes = materialize(surplus.where(F.col("surplus") != 0))
+    differing = Sieve.of(changes.select(*_DIGEST)).matching(signed)
+    return changes, materialize(differing.select(key).distinct())
 
 
 def _catch_up(warehouse: Warehouse) -> None:
     inputs = inputs_as_built(warehouse)
     stale = warehouse.read(STALE_ORDERS).select("order_id")
     orders = with_applied_updates(warehouse, inputs.orders)
-    lagging = join_matching_nulls(orders, stale, "order_id", "semi")
-    derive_anew(warehouse, inputs, materialize(lagging))
+    derive_anew(warehouse, inputs, materialize(Sieve.of(stale).matching(orders)))
     warehouse.clear(STALE_ORDERS)
