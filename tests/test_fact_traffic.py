@@ -30,3 +30,20 @@ def test_a_large_batch_cuts_the_tables_down_without_shuffling_them(inputs, monke
     assert cut.items.count() < inputs.items.count()
     expected = facts.build_facts(inputs).where("order_id = 'o1'")
     assert_same_rows(tuples(facts.build_facts(cut)), tuples(expected))
+
+
+def test_the_join_never_shuffles_an_order_together_with_its_items(inputs):
+    moved = shuffles(facts.build_facts(inputs))
+    assert moved and not any({"order_status", "seller_id"} <= columns for columns, _ in moved)
+
+
+@pytest.mark.parametrize("few", [0, 10_000], ids=["products last", "products first"])
+def test_orders_without_items_meet_every_product_without_an_id(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(facts, "FEW_NAMELESS_PRODUCTS", few)
+    monkeypatch.setattr(facts, "has_hot_key", lambda *_: False)
+    monkeypatch.setattr(lanes, "ONE_TASK_BYTES", 0)
+    contents = messy_tables()
+    contents[tables.PRODUCTS] += [{"product_weight_g": 1.0}, {"product_category_name": "toys"}]
+    contents[tables.ORDERS] += [order("bare", "c1", "created", "2018-01-10 10:00:00")]
+    folder = write_tables(tmp_path, contents)
+    assert_matches_sql(facts_in(spark, folder), definition("analytics_master"), folder)
