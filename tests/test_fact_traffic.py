@@ -47,3 +47,12 @@ def test_orders_without_items_meet_every_product_without_an_id(spark, tmp_path,
     contents[tables.ORDERS] += [order("bare", "c1", "created", "2018-01-10 10:00:00")]
     folder = write_tables(tmp_path, contents)
     assert_matches_sql(facts_in(spark, folder), definition("analytics_master"), folder)
+
+
+def test_extra_columns_of_orders_are_not_shuffled_once_per_item(inputs):
+    wider = inputs.with_extra_columns(
+        inputs.orders.selectExpr("*", "upper(order_status) AS note"),
+        inputs.items.selectExpr("*", "upper(seller_id) AS note"),
+    )
+    carriers = [columns for columns, _ in shuffles(facts.build_facts(wider)) if "note_x" in columns]
+    assert carriers and not any("note_y" in columns for columns in carriers)
