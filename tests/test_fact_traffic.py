@@ -56,3 +56,9 @@ def test_extra_columns_of_orders_are_not_shuffled_once_per_item(inputs):
     )
     carriers = [columns for columns, _ in shuffles(facts.build_facts(wider)) if "note_x" in columns]
     assert carriers and not any("note_y" in columns for columns in carriers)
+
+
+def test_stored_tables_are_compressed_tightly(inputs, warehouse):
+    warehouse.replace(tables.ORDERS, inputs.orders)
+    (file,) = Path(warehouse.path(tables.ORDERS)).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
