@@ -64,3 +64,31 @@ def test_digests_tell_moved_nulls_and_repeats_but_not_nan_or_signed_zero(spark):
     changes, keys = corrections._differences(*sides, "id")
     assert sorted(row.surplus for row in changes.collect()) == [-1, -1, 1]
     assert_same_rows(tuples(keys), [("moved",), ("repeat",)])
+
+
+@pytest.fixture
+def source(spark, small_shop, warehouse, moved):
+    """The raw tables from which the warehouse's fact table has just been built."""
+    source = storage.Warehouse(spark, small_shop)
+    rebuild_facts(source, warehouse)
+    moved.clear()
+    return source
+
+
+def cancel_one_order(spark, source, warehouse):
+    cancelled = order("o2", "c2", "cancelled", "2018-01-10 10:00:00")
+    updates = frame(spark, tables.ORDER_UPDATES, [update(1, "2018-04-01", "2018-04-01", cancelled)])
+    incremental.refresh_facts(warehouse, fact_inputs(source), updates)
+
+
+def restate(spark, warehouse):
+    pages = frame(spark, tables.RATE_PAGES, [page(1, "2018-12-01", "0.5")])
+    incremental.restate_year(warehouse, pages, 2018)
+    return warehouse.read(tables.FACTS).selectExpr("round(price_usd / price, 2)").dropna()
+
+
+def test_an_update_and_a_restatement_shuffle_one_row_between_them(spark, source, warehouse, moved):
+    before = warehouse.read(tables.FACTS).count()
+    cancel_one_order(spark, source, warehouse)
+    assert set(tuples(restate(spark, warehouse))) == {(0.5,)}
+    assert rows_with("price", moved) == 1 and warehouse.read(tables.FACTS).count() == before
