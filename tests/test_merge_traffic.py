@@ -92,3 +92,11 @@ def test_an_update_and_a_restatement_shuffle_one_row_between_them(spark, source,
     cancel_one_order(spark, source, warehouse)
     assert set(tuples(restate(spark, warehouse))) == {(0.5,)}
     assert rows_with("price", moved) == 1 and warehouse.read(tables.FACTS).count() == before
+
+
+def test_an_edited_review_shuffles_only_the_rows_of_its_order(spark, source, warehouse, moved):
+    file = (1, at("2018-03-01"), "review_id,order_id,review_score\nr,o2,5\n")
+    files = frame(spark, tables.REVIEW_FILES, records("file_id received_at content", file))
+    incremental.refresh_scores(warehouse, source.read(tables.REVIEWS), files)
+    assert warehouse.read(tables.FACTS).where("order_id = 'o2'").first().review_score == 3.5
+    assert rows_with("price", moved) == 1
