@@ -100,3 +100,10 @@ def test_an_edited_review_shuffles_only_the_rows_of_its_order(spark, source, war
     incremental.refresh_scores(warehouse, source.read(tables.REVIEWS), files)
     assert warehouse.read(tables.FACTS).where("order_id = 'o2'").first().review_score == 3.5
     assert rows_with("price", moved) == 1
+
+
+def test_an_update_shuffles_only_the_rows_of_its_order(spark, source, warehouse, moved):
+    cancel_one_order(spark, source, warehouse)
+    changed = warehouse.read(tables.FACTS).where("order_id = 'o2'")
+    assert tuples(changed.select("order_status")) == [("cancelled",)]
+    assert rows_with("price", moved) == 1
