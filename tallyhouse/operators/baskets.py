@@ -35,6 +35,20 @@ def with_basket_size(members: DataFrame, fewest: int = 2) -> DataFrame:
     )
 
 
+def numbered_baskets(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`with_basket_size` with numbers for ids, and each `product_id` with its `number`.
+
+    Numbers take a fraction of the room in the shuffles that follow.
+    """
+    number = F.monotonically_increasing_id()
+    sizes = members.groupBy("order_id").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
+    baskets = materialize(sizes.withColumn("basket", number))
+    sized = materialize(members.join(baskets, "order_id").drop("order_id"))
+    products = materialize(sized.select("product_id").distinct().withColumn("number", number))
+    numbered = sized.join(products, "product_id").select("basket", "number", "size")
+    return materialize(numbered.toDF("order_id", "product_id", "size")), products
+
+
 def shared_baskets(members: DataFrame, at_least: int, wide: int = WIDE_BASKET) -> DataFrame:
     """Product pairs that share `at_least` baskets, with their number and each product's own.
 
@@ -223,7 +237,7 @@ def _with_held(sized: DataFrame, count: int, wide: int) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "order_id")))["order_id"].alias("held"))
     )
-    nothing = F.array().cast("array<string>")
+    nothing = F.array().cast(held.schema["held"].dataType)
     return attach(sized, held, "product_id").withColumn("held", F.coalesce("held", nothing))
 
 

@@ -5,19 +5,23 @@ within a pool is never built: values flow into their pools and back.
 
 The method is conjugate gradients with diagonal scaling, in the form of Chronopoulos and Gear
 (1989), which stores its vectors once per step. Only three numbers per step leave the cluster.
+The links are stored once by node and once by pool, so a step shuffles values but no links.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
 from tallyhouse.scratch import materialize
+from tallyhouse.session import tasks_for, temporary_settings
 
 log = logging.getLogger(__name__)
 
-_FIXED = ("own", "diagonal", "tolerance")
+# A node or pool with more links than this is dealt out among several lanes, one for each task.
+LINKS_PER_TASK = 500_000
+
+_FIXED = ("own", "diagonal", "tolerance", "lanes")
 _MOVING = ("value", "residual", "direction", "image")
 
 
@@ -31,16 +35,26 @@ def solve_pooled(equations: DataFrame, links: DataFrame, max_steps: int = 500) -
     """
     # Every step shuffles the ids, so they are replaced by numbers.
     equations = materialize(equations.withColumn("id", F.monotonically_increasing_id()))
-    pools = links.select("pool").distinct().withColumn("pool_id", F.monotonically_increasing_id())
-    links = links.join(materialize(pools), "pool").join(equations.select("node", "id"), "node")
-    links = materialize(links.select("id", "pool_id", "weight"))
+    lanes = F.ceil(F.count("*") / LINKS_PER_TASK)
+    pools = links.groupBy("pool").agg(lanes.alias("pool_lanes"))
+    pools = materialize(pools.withColumn("pool_id", F.monotonically_increasing_id()))
+    links = links.join(pools, "pool").join(equations.select("node", "id"), "node")
+    links = materialize(links.select("id", "pool_id", "pool_lanes", "weight"))
 
-    echoes = links.groupBy("id").agg(F.sum(F.col("weight") ** 2).alias("echo"))
+    echo = F.sum(F.col("weight") ** 2)
+    echoes = materialize(links.groupBy("id").agg(echo.alias("echo"), lanes.alias("lanes")))
+    tasks = tasks_for(links.sparkSession, links.count(), LINKS_PER_TASK)
+    outward = materialize(links.join(echoes.select("id", "lanes"), "id"))
+    routes = (
+        _stored_by(outward, "id", F.pmod(F.xxhash64("pool_id"), "lanes"), tasks),
+        _stored_by(links, "pool_id", F.pmod(F.xxhash64("id"), "pool_lanes"), tasks),
+    )
     state = equations.join(echoes, "id", "left").selectExpr(
         "id",
         "own",
         "own - zeroifnull(echo) AS diagonal",
         "tolerance",
+        "lanes",
         "target AS residual",
         *(f"0D AS {name}" for name in ("value", "direction", "image")),
     )
@@ -55,7 +69,7 @@ def solve_pooled(equations: DataFrame, links: DataFrame, max_steps: int = 500) -
 
     step_size = last_energy = None
     for step in range(max_steps):
-        inflows = _through_pools(state.select("id", probe.alias("probe")), links)
+        inflows = _through_pools(state.select("id", "lanes", probe.alias("probe")), *routes)
         state = state.unionByName(inflows, allowMissingColumns=True).groupBy("id").agg(*totals)
         state = materialize(state)
         energy, curvature, unsolved = state.agg(*measures).first()
@@ -80,6 +94,19 @@ def solve_pooled(equations: DataFrame, links: DataFrame, max_steps: int = 500) -
     raise ArithmeticError(f"{unsolved} equations are still unsolved after {max_steps} steps")
 
 
-def _through_pools(probes: DataFrame, links: DataFrame) -> DataFrame:
-    pooled = links.join(probes, "id").groupBy("pool_id").agg(F.expr("sum(weight * probe) AS held"))
-    return attach(links, pooled, "pool_id", how="inner").selectExpr("id", "weight * held AS inflow")
+def _stored_by(links: DataFrame, end: str, lane: Column, tasks: int) -> DataFrame:
+    """The links, stored so that a join on `end` and `lane` neither shuffles nor sorts them."""
+    links = links.withColumn("lane", lane).drop("lanes")
+    # A checkpoint remembers its partitioning only if that is known before the plan runs.
+    with temporary_settings(links.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(links.repartition(tasks, end, "lane").sortWithinPartitions(end, "lane"))
+
+
+def _through_pools(probes: DataFrame, by_node: DataFrame, by_pool: DataFrame) -> DataFrame:
+    def in_every_lane(values: DataFrame, lanes: str) -> DataFrame:
+        return values.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane").drop(lanes)
+
+    sent = by_node.join(in_every_lane(probes, "lanes"), ["id", "lane"])
+    pooled = sent.groupBy("pool_id", "pool_lanes").agg(F.expr("sum(weight * probe) AS held"))
+    returned = by_pool.join(in_every_lane(pooled, "pool_lanes"), ["pool_id", "lane"])
+    return returned.selectExpr("id", "weight * held AS inflow")

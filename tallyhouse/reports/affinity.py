@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import (
     basket_members,
+    numbered_baskets,
     partner_counts,
     shared_baskets,
     strong_links,
-    with_basket_size,
 )
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.facts import categorised
@@ -53,7 +53,7 @@ def anchor_products(
     score per unit of weight the equations are symmetric, and if none is off by more than
     `relative_error` of its constant term, then no score is off by more than that fraction.
     """
-    sized = with_basket_size(basket_members(items))
+    sized, products = numbered_baskets(materialize(basket_members(items)))
     node = F.col("product_id").alias("node")
     weight = F.sum(F.col("size") - 1)
     equations = sized.groupBy(node).agg(
@@ -67,7 +67,8 @@ def anchor_products(
     scores = solve_pooled(equations, links).select(
         F.col("node").alias("product_id"), (F.col("value") * F.col("total_weight")).alias("score")
     )
-    return partner_counts(sized).join(scores, "product_id")
+    ranked = partner_counts(sized).join(scores, "product_id")
+    return products.join(ranked.withColumnRenamed("product_id", "number"), "number").drop("number")
 
 
 def frequent_category_sets(
