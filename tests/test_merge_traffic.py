@@ -107,3 +107,8 @@ def test_an_update_shuffles_only_the_rows_of_its_order(spark, source, warehouse,
     changed = warehouse.read(tables.FACTS).where("order_id = 'o2'")
     assert tuples(changed.select("order_status")) == [("cancelled",)]
     assert rows_with("price", moved) == 1
+
+
+def test_a_restatement_shuffles_nothing(spark, source, warehouse, moved):
+    assert set(tuples(restate(spark, warehouse))) == {(0.5,)}
+    assert not moved
