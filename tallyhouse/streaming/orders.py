@@ -74,7 +74,8 @@ def append_facts(
     """Enrich arriving orders from the static `inputs` and append them to `LIVE_FACTS`."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(LIVE_FACTS, build_facts(inputs.for_orders(batch)), batch_id)
+        facts = build_facts(inputs.for_orders(batch))
+        warehouse.append_batch(LIVE_FACTS, facts, batch_id, inputs.derive)
 
     return [maintain(orders, warehouse, LIVE_FACTS, "append", store)]
 

@@ -62,3 +62,16 @@ def test_stored_tables_are_compressed_tightly(inputs, warehouse):
     warehouse.replace(tables.ORDERS, inputs.orders)
     (file,) = Path(warehouse.path(tables.ORDERS)).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.usefixtures("inputs")
+def test_a_rebuild_derives_columns_after_its_last_shuffle(small_shop, warehouse, monkeypatch):
+    overwrite, moved = warehouse._overwrite, set()
+
+    def watched(table, rows, mode):
+        moved.update(*(columns for columns, _ in shuffles(rows)))
+        overwrite(table, rows, mode)
+
+    monkeypatch.setattr(warehouse, "_overwrite", watched)
+    rebuild_facts(Warehouse(warehouse.spark, small_shop), warehouse)
+    assert "price" in moved and not moved & {"price_usd", "order_month_name", "delivery_days"}
