@@ -75,3 +75,9 @@ def test_a_rebuild_derives_columns_after_its_last_shuffle(small_shop, warehouse,
     monkeypatch.setattr(warehouse, "_overwrite", watched)
     rebuild_facts(Warehouse(warehouse.spark, small_shop), warehouse)
     assert "price" in moved and not moved & {"price_usd", "order_month_name", "delivery_days"}
+
+
+@pytest.mark.usefixtures("inputs")
+def test_facts_for_an_export_shuffle_no_derived_column(spark, small_shop):
+    moved = set().union(*(columns for columns, _ in shuffles(facts_in(spark, small_shop))))
+    assert "price" in moved and not moved & {"item_revenue", "order_yearmonth", "on_time"}
