@@ -78,8 +78,10 @@ def _repeated_suffixes(
     if largest > limit and finer_anchors:
         oversized = store(sizes.where(F.col("size") > limit).select("digit"))
         crowd = store(pieces.join(oversized, "digit", "semi").select("key", "bytes", "copies"))
+        # Finer passes answer in fragments, which every copy of a piece would otherwise receive.
+        fragments = _repeated_suffixes(crowd, depth, finer_anchors, limit, store)
         found = sort_in_tasks(pieces.join(oversized, "digit", "anti")).union(
-            _repeated_suffixes(crowd, depth, finer_anchors, limit, store)
+            _merged(fragments, 1).select("key", "start", F.col("end") - F.col("start"))
         )
     else:
         found = sort_in_tasks(pieces)
@@ -121,16 +123,20 @@ def _pieces_in_shared_buckets(texts: DataFrame, depth: int, anchor: int, store:
 
 def _covered_spans(repeated: DataFrame, depth: int) -> DataFrame:
     """Merge the windows of repeated suffixes into each document's maximal `spans`."""
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return _merged(repeated, depth).groupBy("key").agg(spans.alias("spans"))
+
+
+def _merged(runs: DataFrame, width: int) -> DataFrame:
+    """Per `key`, the maximal (`start`, `end`) that the first `width` bytes of suffixes cover."""
     in_order = Window.partitionBy("key").orderBy("first")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeated.withColumn("end", F.col("first") + F.col("suffixes") + depth - 1)
+        runs.withColumn("end", F.col("first") + F.col("suffixes") + width - 1)
         .withColumn("after_gap", F.col("first") > reached)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("key", "span")
         .agg(F.min("first").alias("start"), F.max("end").alias("end"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
