@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import scratch
 from tallyhouse.session import temporary_settings
-from tallyhouse.sources import csv_lines, tables
+from tallyhouse.sources import csv_lines, filesystem, tables
 from tallyhouse.sources import warehouse as storage
 from tallyhouse.sources.csv_files import read_csv, read_export, write_csv
 from tallyhouse.sources.csv_lines import BadExportError
@@ -95,6 +95,24 @@ def test_a_merge_that_dies_while_swapping_partitions_loses_nothing(spark, wareho
     assert_same_rows(tuples(warehouse.read(STOCK)), [*tuples(changes), ("bystander", 1, 1)])
 
 
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_merge_that_dies_between_two_files_loses_nothing(spark, warehouse, monkeypatch, moves):
+    monkeypatch.setattr(storage, "SMALL_FILE_BYTES", 0)
+    warehouse.replace(STOCK, stock(spark, ("a", 1, 1), ("bystander", 1, 1)))
+    move, done = filesystem.move, []
+
+    def move_or_die(*arguments):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(move(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(filesystem, "move", move_or_die)
+        warehouse.merge(STOCK, stock(spark, ("a", 2, 1)), ["id"])
+    recovered = warehouse.read_for_update(warehouse.as_stored(STOCK))
+    assert_same_rows(tuples(recovered), [("a", 2, 1), ("bystander", 1, 1)])
+
+
 def test_a_repeated_batch_is_stored_once(spark, warehouse):
     log = Table("log", {"id": "bigint", BATCH_ID: "bigint"}, (BATCH_ID,))
     for batch_id in (0, 0, 1, 1):
