@@ -112,3 +112,21 @@ def test_an_update_shuffles_only_the_rows_of_its_order(spark, source, warehouse,
 def test_a_restatement_shuffles_nothing(spark, source, warehouse, moved):
     assert set(tuples(restate(spark, warehouse))) == {(0.5,)}
     assert not moved
+
+
+@pytest.mark.usefixtures("either_batch_size")
+def test_rescoring_shuffles_no_other_order(spark, source, warehouse, monkeypatch):
+    materialize, seen = incremental.materialize, []
+
+    def watched(rows):
+        seen.extend(shuffles(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(incremental, "materialize", watched)
+    file = (1, at("2018-03-01"), "review_id,order_id,review_score\nr,o2,5\n")
+    files = frame(spark, tables.REVIEW_FILES, records("file_id received_at content", file))
+    exported = [("q", "o2", 2.0), *((f"s{number}", "o1", 4.5) for number in range(20))]
+    reviews = frame(spark, tables.REVIEWS, records("review_id order_id review_score", *exported))
+    incremental.refresh_scores(warehouse, reviews, files)
+    assert warehouse.read(tables.FACTS).where("order_id = 'o2'").first().review_score == 3.5
+    assert max(rows for _, rows in seen) <= 2
