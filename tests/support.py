@@ -130,17 +130,16 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
-    """Run the query and return the columns and the number of rows in each of its shuffles."""
+def exchanges(rows: DataFrame) -> list:
+    """Run the query and return the plan node of each of its shuffles."""
 
-    def below(node) -> Iterator[tuple[set[str], int]]:
+    def below(node) -> Iterator:
         if node.nodeName() == "AdaptiveSparkPlan":
             yield from below(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         elif node.nodeName() == "Exchange":
-            written = node.metrics().apply("shuffleRecordsWritten").value()
-            yield set(node.schema().fieldNames()), written
+            yield node
         for at in range(node.children().size()):
             yield from below(node.children().apply(at))
 
@@ -148,6 +147,14 @@ def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
     return list(below(rows._jdf.queryExecution().executedPlan()))
 
 
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """Run the query and return the columns and the number of rows in each of its shuffles."""
+    return [
+        (set(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in exchanges(rows)
+    ]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]
