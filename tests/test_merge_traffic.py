@@ -46,6 +46,17 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, moved):
     assert rows_with("units", moved) <= len(old + new)
 
 
+@pytest.mark.usefixtures("either_batch_size")
+def test_small_files_are_shuffled_only_where_new_rows_arrive(spark, warehouse, moved, monkeypatch):
+    monkeypatch.setattr(storage, "SMALL_FILE_BYTES", 2**30)
+    staying = [*((f"id{number}", 1, 1) for number in range(500)), ("neighbour", 1, 2)]
+    warehouse.replace(STOCK, small_frame(spark, [*staying, ("a", 1, 1)], STOCK.schema))
+    moved.clear()
+    warehouse.merge(STOCK, small_frame(spark, [("a", 2, 2)], STOCK.schema), ["id"])
+    assert_same_rows(tuples(warehouse.read(STOCK)), [*staying, ("a", 2, 2)])
+    assert rows_with("units", moved) <= 4 and len(warehouse.read(STOCK).inputFiles()) == 2
+
+
 def test_rows_that_pass_a_full_sieve_by_chance_are_kept(spark, warehouse, moved, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
