@@ -54,7 +54,8 @@ def test_small_files_are_shuffled_only_where_new_rows_arrive(spark, warehouse, m
     moved.clear()
     warehouse.merge(STOCK, small_frame(spark, [("a", 2, 2)], STOCK.schema), ["id"])
     assert_same_rows(tuples(warehouse.read(STOCK)), [*staying, ("a", 2, 2)])
-    assert rows_with("units", moved) <= 4 and len(warehouse.read(STOCK).inputFiles()) == 2
+    assert rows_with("units", moved) <= 4
+    assert warehouse.read(STOCK).selectExpr("input_file_name()").distinct().count() == 2
 
 
 def test_rows_that_pass_a_full_sieve_by_chance_are_kept(spark, warehouse, moved, monkeypatch):
