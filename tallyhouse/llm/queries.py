@@ -43,15 +43,23 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> ClassifierChain:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document once all repeated strings of 400 bytes are removed."""
-    cleaned = remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """What is left of each document once all repeated strings of 400 bytes are removed.
+
+    Passages of over 50 words that another document holds too are counted, whatever their bytes.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeats(docs, min_bytes=400, shared_words=51)
     size = F.octet_length(whole_text()).cast("long")
+    shared = F.aggregate("shared_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("shared_spans") > 0).alias("has_shared_passage"),
+        shared.cast("long").alias("n_shared_words"),
+        F.size("shared_spans").cast("long").alias("n_shared_spans"),
     )
 
 

@@ -11,6 +11,8 @@ makes, go through another Spark pass with a finer digit.
 
 Minimizers only decide where suffixes meet. Equality rests on the bytes themselves, or on
 SHA-256 where identical pieces of text are merged before the shuffle.
+
+The same sort finds passages measured in words; its symbols are then 64-bit hashes of the words.
 """
 
 from collections.abc import Sequence
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.rows import document_key, evaluated_once, key_type, packed, unpacked, whole_text
-from tallyhouse.llm.suffix_sort import digit_runs, finish_buckets
+from tallyhouse.llm.suffix_sort import WORD_CODE_BYTES, digit_runs, finish_buckets, word_codes
 from tallyhouse.operators.joins import attach
 from tallyhouse.scratch import Store, materialize, scratch_tables
 
@@ -29,7 +31,10 @@ _ANCHOR_SHARES = (1 / 4, 7 / 8, 63 / 64, 1)
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, sort_suffixes: int = 250_000
+    docs: DataFrame,
+    min_bytes: int = 400,
+    sort_suffixes: int = 250_000,
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Add `removed_spans` and `kept_bytes` to every row of `docs`.
 
@@ -38,48 +43,73 @@ def remove_repeats(
     lose everything; null, empty and shorter texts lose nothing. `removed_spans` are the maximal
     runs as (`start`, `end`) byte offsets, end excluded. `kept_bytes` is binary because a cut may
     fall inside a character. A task sorts about `sort_suffixes` at once, which affects no result.
+
+    A passage of many short words can stay under `min_bytes`. With `shared_words`, `shared_spans`
+    is added too: the maximal runs, as word offsets, covered by passages of that many words that
+    another document also holds. Words lie between ASCII white space, A-Z lower-cased. Rows equal
+    in id and text are one document here. These spans are only reported, and remove nothing more.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    texts = docs.select(
-        document_key(),
-        whole_text().cast("binary").alias("bytes"),
-        F.lit(1).cast("long").alias("copies"),
-    ).where(F.length("bytes") >= min_bytes)
-    anchors = sorted({max(int(share * min_bytes), 1) for share in _ANCHOR_SHARES})
-    with scratch_tables(docs.sparkSession) as store:
-        repeated = _repeated_suffixes(texts, min_bytes, anchors, sort_suffixes, store)
-        spans = materialize(_covered_spans(repeated, min_bytes))
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("shared_words must be at least 1")
+    texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
+    spans = _repeated_spans(texts.withColumnRenamed("text", "bytes"), min_bytes, sort_suffixes)
 
     rows = packed(docs, document_key()).join(spans, "key", "left")
     removed = F.coalesce("spans", F.array())
     kept = evaluated_once(whole_text("row.text").cast("binary"), partial(_without, removed))
-    return unpacked(rows, removed_spans=removed, kept_bytes=kept)
+    added = {"removed_spans": removed, "kept_bytes": kept}
+    if shared_words is not None:
+        rows = rows.join(_shared_passages(texts, shared_words, sort_suffixes), "key", "left")
+        added["shared_spans"] = F.coalesce("shared", F.array())
+    return unpacked(rows, **added)
+
+
+def _shared_passages(texts: DataFrame, words: int, limit: int) -> DataFrame:
+    """Per `key`, the `shared` spans under runs of `words` words that another key has too."""
+    codes = texts.mapInArrow(word_codes, f"key {key_type(texts)}, bytes binary")
+    held = codes.withColumn("holder", F.xxhash64("key"))
+    # Fewer suffixes of wider symbols give a task about as many bytes.
+    spans = _repeated_spans(held, words, max(limit // WORD_CODE_BYTES, 1), WORD_CODE_BYTES)
+    return spans.withColumnRenamed("spans", "shared")
+
+
+def _repeated_spans(texts: DataFrame, depth: int, limit: int, width: int = 1) -> DataFrame:
+    """Per `key`, the `spans` under repeated windows of `depth` symbols of `width` bytes each.
+
+    If texts have a `holder`, a window is repeated only where two holders have it.
+    """
+    texts = texts.where(F.length("bytes") >= depth * width)
+    texts = texts.withColumn("copies", F.lit(1).cast("long"))
+    anchors = sorted({max(int(share * depth), 1) for share in _ANCHOR_SHARES})
+    with scratch_tables(texts.sparkSession) as store:
+        repeated = _repeated_suffixes(texts, depth, anchors, limit, store, width)
+        # Storing frees this sort's shuffle files before another sort begins.
+        return materialize(store(_covered_spans(repeated, depth)))
 
 
 def _repeated_suffixes(
-    texts: DataFrame, depth: int, anchors: Sequence[int], limit: int, store: Store
+    texts: DataFrame, depth: int, anchors: Sequence[int], limit: int, store: Store, width: int = 1
 ) -> DataFrame:
     """One Spark pass and all after it: runs (`key`, `first`, `suffixes`) that have an equal."""
     anchor, *finer_anchors = anchors
-    places = store(_pieces_in_shared_buckets(texts, depth, anchor, store))
-    pieces = places.groupBy("digit", F.col("piece").alias("key"), "suffixes").agg(
-        F.first("bytes").alias("bytes"), F.sum("copies").alias("copies")
-    )
+    places = store(_pieces_in_shared_buckets(texts, depth, anchor, store, width))
+    pieces = _distinct_pieces(places)
     sizes = store(pieces.groupBy("digit").agg(F.sum("suffixes").alias("size")))
     total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
 
     def sort_in_tasks(buckets: DataFrame) -> DataFrame:
         dealt = buckets.withColumn("load", F.pmod(F.xxhash64("digit"), F.lit(total // limit + 1)))
         return dealt.groupBy("load").applyInArrow(
-            lambda load: finish_buckets(load, depth), "key binary, first int, suffixes int"
+            lambda load: finish_buckets(load, depth, width), "key binary, first int, suffixes int"
         )
 
     if largest > limit and finer_anchors:
         oversized = store(sizes.where(F.col("size") > limit).select("digit"))
-        crowd = store(pieces.join(oversized, "digit", "semi").select("key", "bytes", "copies"))
+        crowd = store(pieces.join(oversized, "digit", "semi").select(texts.columns))
         # Finer passes answer in fragments, which every copy of a piece would otherwise receive.
-        fragments = _repeated_suffixes(crowd, depth, finer_anchors, limit, store)
+        fragments = _repeated_suffixes(crowd, depth, finer_anchors, limit, store, width)
         found = sort_in_tasks(pieces.join(oversized, "digit", "anti")).union(
             _merged(fragments, 1).select("key", "start", F.col("end") - F.col("start"))
         )
@@ -92,10 +122,23 @@ def _repeated_suffixes(
     )
 
 
-def _pieces_in_shared_buckets(texts: DataFrame, depth: int, anchor: int, store: Store) -> DataFrame:
+def _distinct_pieces(places: DataFrame) -> DataFrame:
+    """Identical pieces as one row. Those of a single `holder` are not copies of one another."""
+    pieces = places.groupBy("digit", F.col("piece").alias("key"), "suffixes")
+    text, copies = F.first("bytes").alias("bytes"), F.sum("copies")
+    if "holder" not in places.columns:
+        return pieces.agg(text, copies.alias("copies"))
+    copies = F.when(F.min("holder") == F.max("holder"), F.max("copies")).otherwise(copies)
+    return pieces.agg(text, copies.alias("copies"), F.min("holder").alias("holder"))
+
+
+def _pieces_in_shared_buckets(
+    texts: DataFrame, depth: int, anchor: int, store: Store, width: int
+) -> DataFrame:
     """The text under every run of suffixes that is not alone in its bucket."""
     schema = f"key {key_type(texts)}, digit long, first int, suffixes int, weight long"
-    runs = store(texts.mapInArrow(partial(digit_runs, depth=depth, anchor=anchor), schema))
+    list_runs = partial(digit_runs, depth=depth, anchor=anchor, width=width)
+    runs = store(texts.mapInArrow(list_runs, schema))
     shared = runs.groupBy("digit").agg(F.sum("weight").alias("runs")).where("runs > 1")
     wanted = (
         attach(runs, shared, "digit", how="semi")
@@ -104,7 +147,8 @@ def _pieces_in_shared_buckets(texts: DataFrame, depth: int, anchor: int, store:
     )
 
     def cut(run: Column) -> Column:
-        piece = F.col("bytes").substr(run["first"] + 1, run["suffixes"] + depth - 1)
+        symbols = run["suffixes"] + depth - 1
+        piece = F.col("bytes").substr(run["first"] * width + 1, symbols * width)
         return F.struct(
             run["digit"].alias("digit"),
             run["first"].alias("offset"),
@@ -116,7 +160,7 @@ def _pieces_in_shared_buckets(texts: DataFrame, depth: int, anchor: int, store:
     pieces = F.inline(F.transform(F.sort_array("runs"), cut))
     return (
         texts.join(wanted, "key")
-        .select("key", "copies", pieces)
+        .select(*texts.drop("bytes").columns, pieces)
         .withColumn("piece", F.unhex(F.sha2("bytes", 256)))
     )
 
@@ -127,12 +171,12 @@ def _covered_spans(repeated: DataFrame, depth: int) -> DataFrame:
     return _merged(repeated, depth).groupBy("key").agg(spans.alias("spans"))
 
 
-def _merged(runs: DataFrame, width: int) -> DataFrame:
-    """Per `key`, the maximal (`start`, `end`) that the first `width` bytes of suffixes cover."""
+def _merged(runs: DataFrame, depth: int) -> DataFrame:
+    """Per `key`, the maximal (`start`, `end`) that suffixes' first `depth` symbols cover."""
     in_order = Window.partitionBy("key").orderBy("first")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("end", F.col("first") + F.col("suffixes") + width - 1)
+        runs.withColumn("end", F.col("first") + F.col("suffixes") + depth - 1)
         .withColumn("after_gap", F.col("first") > reached)
         .withColumn("span", F.count_if("after_gap").over(in_order))
         .groupBy("key", "span")

@@ -1,4 +1,8 @@
-"""The passes of a depth-limited suffix sort that run inside a task."""
+"""The passes of a depth-limited suffix sort that run inside a task.
+
+A text is a string of symbols of `width` bytes each: its own bytes, or codes of its words.
+Positions, depths and anchors count symbols.
+"""
 
 from collections.abc import Iterable, Iterator
 
@@ -13,19 +17,35 @@ from tallyhouse.llm.arrays import (
     flat_bytes,
     mix,
     ranges,
+    text_blocks,
 )
+from tallyhouse.llm.shingles import NOT_SPACE, split_words
+
+WORD_CODE_BYTES = 8
 
 _CHUNK_SUFFIXES = 64 * 1024
 # Periodic text keeps one digit for ever; cutting its run leaves few distinct pieces.
 _MAX_RUN_SUFFIXES = 1024
+# Digits are read faster from an aligned copy, but that takes eight bytes for every symbol.
+_MAX_COPIED_SYMBOLS_PER_SUFFIX = 16
+
+
+def word_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each `text` into `bytes` that hold the 64-bit hash of every word, in order."""
+    for block in text_blocks(batches):
+        words = split_words(block["text"], NOT_SPACE)
+        offsets = (words.offsets * WORD_CODE_BYTES).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(words.hashes())]
+        codes = pa.Array.from_buffers(pa.binary(), len(block), buffers)
+        yield pa.record_batch({"key": block["key"], "bytes": codes})
 
 
 def digit_runs(
-    batches: Iterable[pa.RecordBatch], depth: int, anchor: int
+    batches: Iterable[pa.RecordBatch], depth: int, anchor: int, width: int = 1
 ) -> Iterator[pa.RecordBatch]:
-    """Give every suffix of at least `depth` bytes a digit, and list the runs of equal digits.
+    """Give every suffix of at least `depth` symbols a digit, and list the runs of equal digits.
 
-    The digit is the least hash of any `anchor` consecutive bytes among the suffix's first
+    The digit is the least hash of any `anchor` consecutive symbols among the suffix's first
     `depth`. A run's `weight` is its text's `copies`, doubled if the anchor recurs nearby, since
     only then can two suffixes of the same run be equal.
     """
@@ -57,6 +77,7 @@ def digit_runs(
 
     for batch in batches:
         data, offsets = flat_bytes(batch["bytes"])
+        data, offsets = data.view(f"u{width}"), offsets // width
         origins = range(0, len(data) - depth + 1, _CHUNK_SUFFIXES)
         chunks = [chunk_runs(data, offsets, origin) for origin in origins]
         texts, digits, firsts, counts, recurs = map(np.concatenate, zip(*chunks, strict=True))
@@ -71,24 +92,34 @@ def digit_runs(
         )
 
 
-def finish_buckets(pieces: pa.Table, depth: int) -> pa.Table:
-    """Sort whole buckets of distinct pieces, and list the runs of suffixes that have an equal."""
+def finish_buckets(pieces: pa.Table, depth: int, width: int = 1) -> pa.Table:
+    """Sort whole buckets of distinct pieces, and list the runs of suffixes that have an equal.
+
+    If pieces have a `holder`, the equal must be another holder's.
+    """
     data, offsets = flat_bytes(pieces["bytes"].combine_chunks())
+    offsets = offsets // width
     counts = np.diff(offsets) - depth + 1
     has_copies = pieces["copies"].to_numpy() > 1
     buckets = np.unique(pieces["digit"].to_numpy(), return_inverse=True)[1]
     undecided = np.isin(buckets, buckets[~has_copies])
     order = np.flatnonzero(undecided)[np.argsort(buckets[undecided])]
 
-    repeated = np.zeros(len(data), bool)
+    holders = None
+    if "holder" in pieces.column_names:
+        numbers = np.unique(pieces["holder"].to_numpy(), return_inverse=True)[1]
+        # A piece with copies has several holders, so it differs from any single one.
+        holders = np.repeat(np.where(has_copies, -1, numbers), np.diff(offsets))
+
+    repeated = np.zeros(offsets[-1], bool)
     repeated[ranges(offsets[:-1][has_copies], counts[has_copies])] = True
     starts, groups = ranges(offsets[order], counts[order]), np.repeat(buckets[order], counts[order])
-    repeated[equal_suffixes(data, starts, changes(groups), depth)] = True
+    repeated[equal_suffixes(data, starts, changes(groups), depth, width, holders)] = True
 
     begins = changes(repeated)
     begins[offsets[:-1]] = True
     firsts = np.flatnonzero(begins)
-    lengths = np.diff(firsts, append=len(data))[repeated[firsts]]
+    lengths = np.diff(firsts, append=len(repeated))[repeated[firsts]]
     firsts = firsts[repeated[firsts]]
     owners = np.searchsorted(offsets, firsts, "right") - 1
     return pa.table(
@@ -101,27 +132,41 @@ def finish_buckets(pieces: pa.Table, depth: int) -> pa.Table:
 
 
 def equal_suffixes(
-    data: np.ndarray, starts: np.ndarray, begins: np.ndarray, depth: int
+    data: np.ndarray,
+    starts: np.ndarray,
+    begins: np.ndarray,
+    depth: int,
+    width: int = 1,
+    holders: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The suffixes that equal another of their group through `depth` bytes, in sorted order.
+    """The suffixes that equal another of their group through `depth` symbols, in sorted order.
 
     `begins` marks the first of each group. Every pass orders the groups by their next eight
-    bytes, splits them where those differ, and lets go of suffixes that are left alone.
+    bytes, splits them where those differ, and lets go of suffixes that are left alone. Given the
+    `holders` of all symbols, suffixes whose equals all have the same holder are let go as well.
     """
-    eights = eight_bytes_from(data)
+    eights = eight_bytes_from(data)[::width]
+    if len(eights) <= _MAX_COPIED_SYMBOLS_PER_SUFFIX * len(starts):
+        eights = eights.astype(np.uint64)
     starts, begins = starts.copy(), begins.copy()
-    for done in range(0, depth, 8):
-        digits = eights[starts + done] >> np.uint64(8 * max(done + 8 - depth, 0))
-        groups = np.cumsum(begins)
-        is_mixed = np.zeros(len(groups) + 1, bool)
-        is_mixed[groups[changes(digits) & ~begins]] = True
-        mixed = np.flatnonzero(is_mixed[groups])
-        order = mixed[np.lexsort((digits[mixed], groups[mixed]))]
+    for done in range(0, depth, 8 // width):
+        digits = eights[done:][starts] >> np.uint64(8 * max(8 - (depth - done) * width, 0))
+        mixed, groups = _in_mixed_groups(digits, begins)
+        order = mixed[np.lexsort((digits[mixed], groups))]
         starts[mixed], digits[mixed] = starts[order], digits[order]
         begins |= changes(digits)
         in_company = ~(begins & np.roll(begins, -1))
         starts, begins = starts[in_company], begins[in_company]
-    return starts
+    return starts if holders is None else starts[_in_mixed_groups(holders[starts], begins)[0]]
+
+
+def _in_mixed_groups(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in groups whose values are not all equal, and the group of each."""
+    bounds = np.flatnonzero(np.append(begins, True))
+    groups = np.searchsorted(bounds, np.flatnonzero(changes(values) & ~begins)) - 1
+    groups = groups[changes(groups)]
+    counts = bounds[groups + 1] - bounds[groups]
+    return ranges(bounds[groups], counts), np.repeat(groups, counts)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
